@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchcredit.operators.history import History
+from touchcredit.operators.paths import openings
 from touchcredit.operators.skew import hot_keys, lookup
 from touchcredit.schemas import LONG, TEXT, TableSpec
 from touchcredit.sources.workspace import materialize
@@ -57,12 +59,34 @@ def stitch(links: DataFrame, finish_below: int = 200_000) -> DataFrame:
     )
 
 
-def as_persons(rows: DataFrame, persons: DataFrame) -> DataFrame:
-    """The rows with the person's id in ``user_id``. An id without links is its own person."""
+def journey_gain(sessions: DataFrame, conversions: DataFrame, persons: DataFrame) -> DataFrame:
+    """Each order's journey length and first channel, under its own id and as part of a person.
+
+    Only persons with several ids are looked at twice; for everybody else the two are the same.
+    """
+    linked = persons.where("id_count > 1").select("user_id", "person_id")
+
+    def by_person(rows: DataFrame) -> DataFrame:
+        renamed = lookup(rows, linked, "user_id", "inner").withColumn("user_id", F.col("person_id"))
+        return materialize(renamed.select(*rows.columns))
+
+    def journeys(history: History, name: str) -> DataFrame:
+        journey = F.struct("user_id", "session_count", "first_label").alias(name)
+        return openings(history).select("conv_id", journey)
+
+    together = History(by_person(sessions), by_person(conversions))
+    own, stitched = F.col("own"), F.coalesce("stitched", "own")
     return (
-        lookup(rows, persons.select("user_id", "person_id"), "user_id")
-        .withColumn("user_id", F.coalesce("person_id", "user_id"))
-        .select(*rows.columns)
+        journeys(History(sessions, conversions), "own")
+        .join(journeys(together, "stitched"), "conv_id", "left")
+        .select(
+            "conv_id",
+            stitched["user_id"].alias("person_id"),
+            own["session_count"].alias("own_sessions"),
+            stitched["session_count"].alias("stitched_sessions"),
+            own["first_label"].alias("own_first_label"),
+            stitched["first_label"].alias("stitched_first_label"),
+        )
     )
 
 

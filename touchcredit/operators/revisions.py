@@ -57,7 +57,7 @@ SOURCED_CREDITS = schemas.CREDITS.extended(response_id=LONG, sent_at=TIMESTAMP)
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
-    """Add ``reject_reason`` and the session columns, which are null for a rejected line.
+    """Turn each ``raw_line`` into the session columns, or keep it with a ``reject_reason``.
 
     A line is accepted even without a user or with a malformed date or time, as a stored session is.
     """
@@ -75,11 +75,17 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     return (
         feed.withColumn("fields", computed_once(csv_fields("raw_line", len(names))))
         .withColumn("reject_reason", reason)
-        .withColumns(typed)
+        .withColumns(typed | {"raw_line": F.when(~is_accepted, F.col("raw_line"))})
         .drop("fields")
     )
 
 
+def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted and the rejected rows of ``parse_feed``."""
+    is_accepted = F.col("reject_reason").isNull()
+    return lines.where(is_accepted), lines.where(~is_accepted)
+
+
 def split_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The order changes of a known kind, and the others."""
     is_known = F.col("change_kind").isin(*CHANGE_KINDS).eqNullSafe(True)

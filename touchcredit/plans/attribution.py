@@ -104,9 +104,7 @@ def run_in_database(
 ) -> RunResult:
     """Run against the database at a JDBC address, replacing its credits and report tables."""
     database = Database(spark, url, properties)
-    outputs = Outputs.in_database(database, output_dir)
-    outputs.credits.create()
-    return run_attribution(database, outputs, settings)
+    return run_attribution(database, Outputs.in_database(database, output_dir), settings)
 
 
 def run_without_limit(
@@ -157,6 +155,7 @@ def store_credits(outputs: Outputs, credits: DataFrame) -> tuple[bool, int]:
     """
     if not outputs.credits.replace(credits, unless_empty=True):
         log.warning("there are no new credits; the stored ones stay")
+        outputs.credits.create()
         return False, 0
     return True, warn_if_unbalanced(unbalanced_conversions(outputs.credits.read()))
 

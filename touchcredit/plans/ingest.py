@@ -23,19 +23,12 @@ def revised_table(output_dir: str, revised: Revised, original: DataFrame) -> Key
     return table
 
 
-def split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse raw lines once, into the accepted sessions and the rejected lines."""
-    lines = materialize(revisions.parse_feed(feed))
-    is_accepted = F.col("reject_reason").isNull()
-    return lines.where(is_accepted), lines.where(~is_accepted)
-
-
 def ingest_feed(feed: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
     """Store a feed's accepted sessions and its rejected lines, and read both back."""
     sessions, quarantine = (
         StoredTable(feed.sparkSession, output_dir, spec) for spec in (FED_SESSIONS, REJECTED_LINES)
     )
-    accepted, rejected = split_feed(feed)
+    accepted, rejected = revisions.split_lines(materialize(revisions.parse_feed(feed)))
     sessions.replace(accepted)
     quarantine.replace(rejected)
     return sessions.read(), quarantine.read()

@@ -36,7 +36,7 @@ def rescore_late_sessions(
     Afterwards the stored credits equal those of a full run on the merged sessions. The result has
     each credit that appeared, disappeared or changed, as ``old_ihc`` and ``new_ihc``.
     """
-    accepted = revisions.parse_feed(feed).where(F.col("reject_reason").isNull())
+    accepted, _ = revisions.split_lines(revisions.parse_feed(feed))
     fed = materialize(revisions.REVISED_SESSIONS.newest(accepted).select(*SESSIONS.columns))
     users = _users_of_changed_sessions(sessions, fed)
     affected = materialize(lookup(conversions, users, "user_id", "left_semi").distinct())

@@ -1,14 +1,16 @@
 """What the queries return, stated in plain DuckDB SQL over views named after the input tables.
 
 The files in ``sql/`` take the direct route, pair by pair and row by row, so they are an independent
-check on the Spark jobs. A file uses another by writing its name in double braces.
+check on the Spark jobs. A file uses another by writing its name in double braces. In
+``{{with_ratios of channel_report}}``, the second name takes the place of the first file's
+``$source``.
 """
 
 import re
 from importlib import resources
 
 _FOLDER = resources.files(__package__) / "sql"
-_USE = re.compile(r"\{\{(\w+)\}\}")
+_USE = re.compile(r"\{\{([\w ]+)\}\}")
 
 
 def definition(name: str) -> str:
@@ -22,20 +24,21 @@ def has_definition(name: str) -> bool:
 
 def expand(sql: str) -> str:
     """Put the files that a statement uses, directly or not, ahead of it in a WITH clause."""
-    parts: dict[str, str] = {}
+    clauses: dict[str, str] = {}
 
-    def resolve(text: str) -> str:
-        for name in _USE.findall(text):
-            if name not in parts:
-                parts[name] = resolve(_text(name))
-        return _USE.sub(r"\1", text).strip()
+    def include(use: re.Match) -> str:
+        alias = use[1].replace(" ", "_")
+        if alias not in clauses:
+            clauses[alias] = _USE.sub(include, _text(use[1]))
+        return alias
 
-    body = resolve(sql)
-    if not parts:
+    body = _USE.sub(include, sql)
+    if not clauses:
         return body
-    clauses = ",\n".join(f"{name} AS (\n{text}\n)" for name, text in parts.items())
-    return f"WITH {clauses}\nSELECT * FROM (\n{body}\n)"
+    named = ",\n".join(f"{alias} AS (\n{text})" for alias, text in clauses.items())
+    return f"WITH {named}\nSELECT * FROM (\n{body}\n)"
 
 
-def _text(name: str) -> str:
-    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+def _text(use: str) -> str:
+    name, _, source = use.partition(" of ")
+    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8").replace("$source", source)

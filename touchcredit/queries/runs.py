@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchcredit.operators import capacity
 from touchcredit.operators.history import History
 from touchcredit.operators.journeys import DateBound
-from touchcredit.operators.scoring import Scores
+from touchcredit.operators.scoring import Endpoint, Scores, ScoringService
 from touchcredit.plans import attribution
 from touchcredit.plans.attribution import Outputs, Settings
 from touchcredit.plans.resume import ResumableRun
@@ -63,6 +63,19 @@ def uncapped_attribution_run(
     return attribution.run_without_limit(inputs, outputs).report
 
 
+def hosted_service_run(
+    spark: SparkSession,
+    data_dir: str,
+    endpoint: Endpoint,
+    conversion_type: str,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run with every batch scored by a service, such as an ``HttpEndpoint``, skipping failed calls."""
+    inputs, outputs = FolderInputs(spark, data_dir), Outputs.in_folder(spark, output_dir)
+    settings = Settings(scorer=ScoringService(endpoint, conversion_type))
+    return attribution.run_attribution(inputs, outputs, settings).report
+
+
 def recorded_response_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

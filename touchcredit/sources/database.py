@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
 from touchcredit.schemas import TableSpec
 from touchcredit.sources.inputs import Inputs
@@ -38,7 +39,7 @@ class Database(Inputs):
     def open(self, spec: TableSpec) -> DataFrame:
         stored = self.scan(spec.name)
         spec.conform(stored)
-        (key,) = [name for name in stored.columns if name.lower() == spec.key[0]]
+        (key,) = [field for field in stored.schema if field.name.lower() == spec.key[0]]
         ranges = self.key_ranges(spec.name, key)
         return materialize(spec.conform(self.scan(spec.name, ranges)))
 
@@ -51,15 +52,21 @@ class Database(Inputs):
             self.url, table, predicates=predicates, properties=self.properties
         )
 
-    def key_ranges(self, table: str, key: str) -> list[str]:
+    def key_ranges(self, table: str, key: StructField) -> list[str]:
         """Predicates on the key that split the table evenly; each row meets exactly one."""
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        column = dialect.quoteIdentifier(key)
+        column = dialect.quoteIdentifier(key.name)
+        if key.metadata.get("jdbcClientType", "").upper().endswith("CLOB"):
+            # Large objects cannot be compared, but their beginnings place them just as well.
+            column = f"CAST({column} AS VARCHAR(255))"
         cuts = [str(dialect.compileValue(cut)) for cut in self._cuts(table, column)]
         if not cuts:
             return ["1 = 1"]
-        between = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(cuts, cuts[1:])]
-        return [f"({column} < {cuts[0]} OR {column} IS NULL)", *between, f"{column} >= {cuts[-1]}"]
+        # A row belongs to the first cut above it. That is unambiguous even if the database
+        # returned the cuts out of order, as some do for a sorted subquery.
+        passed = [f"{column} >= {cut}" for cut in cuts]
+        ranges = [" AND ".join([*passed[:at], f"{column} < {cut}"]) for at, cut in enumerate(cuts)]
+        return [*ranges, f"({' AND '.join(passed)} OR {column} IS NULL)"]
 
     def _cuts(self, table: str, column: str) -> list:
         """Up to ``connections - 1`` key values, ascending by the database's own collation."""
@@ -73,9 +80,7 @@ class Database(Inputs):
         length = len(commonprefix([low, high])) + _PREFIX_CHARACTERS
         keys = f"SELECT SUBSTR({column}, 1, {length}) AS p FROM {table}"
         counts = f"SELECT p, COUNT(*) AS n FROM ({keys} WHERE LENGTH({column}) >= {length}) k"
-        prefixes = self.spark.read.jdbc(
-            self.url, f"({counts} GROUP BY p ORDER BY p) t", properties=self.properties
-        )
+        prefixes = self.scan(f"({counts} GROUP BY p ORDER BY p) t")
         cuts, passed = [], 0
         for prefix, rows in prefixes.toLocalIterator():
             if passed * self.connections >= count * (len(cuts) + 1):
@@ -90,9 +95,13 @@ class DatabaseTable:
     def __init__(self, database: Database, spec: TableSpec):
         self.database = database
         self.spec = spec
+        self._copy: DataFrame | None = None
 
     def read(self) -> DataFrame:
-        return self.database.read(self.spec)
+        """The stored rows, fetched once after each write."""
+        if self._copy is None:
+            self._copy = self.database.read(self.spec)
+        return self._copy
 
     def create(self) -> None:
         """Create the table, empty. An existing table is left as it is."""
@@ -116,6 +125,6 @@ class DatabaseTable:
         raise RuntimeError(f"{self.spec.name} holds {found} rows after writing {expected}")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        database = self.database
+        database, self._copy = self.database, None
         writer = rows.write.option("numPartitions", database.connections)
         writer.jdbc(database.url, self.spec.name, mode, database.properties)

@@ -40,13 +40,13 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{folder.child(name)}/rows"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, into a scratch table, and read them from there.
 
     The table survives the loss of executors and cuts the lineage. Being Parquet, it also gives
     later steps a true size, cheap counts, column pruning and filter pushdown.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

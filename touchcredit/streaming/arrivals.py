@@ -1,20 +1,40 @@
 """Telling a row's first arrival from its copies, within a streaming aggregation.
 
-``dropDuplicates`` on a stream shuffles every copy of a row to one task. An aggregation merges copies
-before the shuffle, and can also bring together the halves of a record that arrive on two streams. It
-needs the output mode ``update``, in which each micro-batch emits the keys it touched.
+``dropDuplicates`` on a stream shuffles every copy of a row to one task. An aggregation merges
+copies before the shuffle, and can also bring together the halves of a record that arrive on two
+streams. It needs the output mode ``update``, in which each micro-batch emits the keys it touched.
+
+On a stream ``current_timestamp`` is the micro-batch's own time, which Spark records and uses again
+for a replay. It serves here as the micro-batch's name.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def arrived_just_now(condition: Column) -> Column:
-    """An aggregate: whether all of a key's rows that meet the condition are in this micro-batch.
+def stamped(stream: DataFrame) -> DataFrame:
+    """Add ``arrived_at``, which ``arrivals`` reads."""
+    return stream.withColumn("arrived_at", F.current_timestamp())
+
+
+def arrivals(condition: Column) -> Column:
+    """An aggregate: the first and last micro-batch that brought a row meeting the condition."""
+    arrival = F.when(condition, F.col("arrived_at"))
+    return F.struct(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
 
-    It is null while there are none. On a stream ``current_timestamp`` is the micro-batch's own time,
-    which Spark records and uses again for a replay.
-    """
+
+def is_first_time(arrived: str) -> Column:
+    """Whether ``arrivals`` all lie in the present micro-batch; null while there are none."""
     now = F.current_timestamp()
-    arrival = F.when(condition, now)
-    return (F.min(arrival) == now) & (F.max(arrival) == now)
+    return (F.col(arrived)["first"] == now) & (F.col(arrived)["last"] == now)
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch that first brings it."""
+    return (
+        stamped(stream)
+        .groupBy(*stream.columns)
+        .agg(arrivals(F.lit(True)).alias("arrived"))
+        .where(is_first_time("arrived"))
+        .drop("arrived")
+    )

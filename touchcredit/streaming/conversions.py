@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.operators.credits import built_in_credits
-from touchcredit.schemas import CONVERSIONS, CREDITS, DOUBLE, SESSIONS, TEXT
+from touchcredit.schemas import CREDITS, DOUBLE, SESSIONS, TEXT
 from touchcredit.sources.inputs import Inputs
-from touchcredit.sources.workspace import materialize
-from touchcredit.streaming.arrivals import arrived_just_now
+from touchcredit.streaming.arrivals import first_arrivals
 from touchcredit.streaming.job import StreamJob
 
 LABELLED_CREDITS = CREDITS.extended(channel_label=TEXT, ihc_revenue=DOUBLE)
@@ -23,18 +22,12 @@ class ConversionAttribution(StreamJob):
     output_mode = "update"
 
     def __init__(self, conversions: DataFrame, stored: Inputs, output_dir: str):
-        arrivals = (
-            conversions.groupBy(*CONVERSIONS.columns)
-            .agg(arrived_just_now(F.lit(True)).alias("is_new"))
-            .where("is_new")
-            .drop("is_new")
-        )
-        super().__init__(arrivals, output_dir)
+        super().__init__(first_arrivals(conversions), output_dir)
         self.stored = stored
         self.credits = self.table(LABELLED_CREDITS)
 
     def write(self, rows: DataFrame, tag: str) -> None:
-        credits = built_in_credits(self.stored.read(SESSIONS), materialize(rows))
+        credits = built_in_credits(self.stored.read(SESSIONS), self.settle(rows))
         revenue = F.col("ihc") * F.col("revenue")
         # A conversion passes the stream only once, so inserting its credits is the whole upsert.
         self.credits.append(credits.withColumn("ihc_revenue", revenue), tag=tag)

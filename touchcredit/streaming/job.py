@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchcredit.schemas import TableSpec
 from touchcredit.sources.stored import KeyedTable, StoredTable
+from touchcredit.sources.workspace import materialize
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -63,6 +64,10 @@ class StreamJob(ABC):
         self.tables.append(KeyedTable(*where, fold) if fold else StoredTable(*where))
         return self.tables[-1]
 
+    def settle(self, rows: DataFrame) -> DataFrame:
+        """Compute a micro-batch once, for use in the caller's session, where joins are adaptive."""
+        return materialize(rows, self.stream.sparkSession)
+
     def _take(self, rows: DataFrame, number: int) -> None:
         tag = f"batch{number}"
         if any(table.has_tag(tag) for table in self.tables):

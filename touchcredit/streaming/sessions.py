@@ -9,10 +9,10 @@ from touchcredit.functions.moments import whole_seconds
 from touchcredit.functions.text import strip
 from touchcredit.operators.history import interleave, place_sessions
 from touchcredit.operators.journeys import MAX_SESSIONS
-from touchcredit.operators.revisions import REVISED_SESSIONS
-from touchcredit.plans.ingest import REJECTED_LINES, split_feed
+from touchcredit.operators.revisions import REVISED_SESSIONS, parse_feed, split_lines
+from touchcredit.plans.ingest import REJECTED_LINES
 from touchcredit.schemas import DOUBLE, LONG, TEXT, TableSpec
-from touchcredit.streaming.arrivals import arrived_just_now
+from touchcredit.streaming.arrivals import arrivals, first_arrivals, is_first_time, stamped
 from touchcredit.streaming.job import StreamJob
 
 CHANNEL_SPEND = TableSpec(
@@ -39,7 +39,7 @@ class SessionUpsert(StreamJob):
         self.sessions.create(REVISED_SESSIONS.unrevised(sessions))
 
     def write(self, rows: DataFrame, tag: str) -> None:
-        accepted, rejected = split_feed(rows)
+        accepted, rejected = split_lines(self.settle(parse_feed(rows)))
         self.rejected.append(rejected, tag=tag)
         self.sessions.upsert(accepted, tag=tag)
 
@@ -57,17 +57,16 @@ class ChannelSpend(StreamJob):
     output_mode = "update"
 
     def __init__(self, sessions: DataFrame, costs: DataFrame, output_dir: str):
-        is_new, is_newly_billed = F.col("session_is_new"), F.col("is_newly_billed")
-        is_complete_now = F.col("cost").isNotNull() & (is_new | F.col("cost_is_new"))
+        is_new, cost_is_new = is_first_time("session_arrived"), is_first_time("cost_arrived")
+        is_newly_billed = is_new.isNotNull() & cost_is_new.isNotNull() & (is_new | cost_is_new)
         increments = (
-            interleave(sessions, costs)
+            stamped(interleave(sessions.select("session_id", "channel_name", "event_date"), costs))
             .groupBy("session_id")
             .agg(
                 *[F.max(name).alias(name) for name in ("channel_name", "event_date", "cost")],
-                arrived_just_now(F.col("is_session")).alias("session_is_new"),
-                arrived_just_now(F.col("cost").isNotNull()).alias("cost_is_new"),
+                arrivals(F.col("is_session")).alias("session_arrived"),
+                arrivals(F.col("cost").isNotNull()).alias("cost_arrived"),
             )
-            .withColumn("is_newly_billed", is_new.isNotNull() & is_complete_now)
             .where(is_new | is_newly_billed)
             .select(
                 strip("channel_name").alias("channel_label"),
@@ -98,14 +97,9 @@ class OpenJourneys(StreamJob):
 
     def __init__(self, sessions: DataFrame, output_dir: str, max_sessions: int = MAX_SESSIONS):
         touch = F.struct(*_TOUCH.names)
-        arrivals = (
-            place_sessions(sessions)
-            .groupBy("user_id", *_TOUCH.names)
-            .agg(arrived_just_now(F.lit(True)).alias("is_new"))
-            .where("is_new")
-            .withColumns({"sessions": F.lit(1), "first": touch, "last": touch})
-        )
-        super().__init__(arrivals, output_dir)
+        visits = first_arrivals(place_sessions(sessions).select("user_id", *_TOUCH.names))
+        increments = visits.withColumns({"sessions": F.lit(1), "first": touch, "last": touch})
+        super().__init__(increments, output_dir)
         self.max_sessions = max_sessions
         self.users = self.table(OPEN_JOURNEYS, self._per_user)
 
