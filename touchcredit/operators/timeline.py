@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.functions.measures import or_zero
 from touchcredit.operators.skew import Slices
-from touchcredit.sources.workspace import materialize
+from touchcredit.sources.workspace import materialize, small_frame
 
 Direction = Callable[[str], Column]
 
@@ -146,7 +146,7 @@ class Timeline:
         )
         carry = [v.fold(name).over(earlier_slices).alias(name) for name, v in values.items()]
         carries = slice_ends.select(*self.partition, F.struct(*carry).alias("carry"))
-        return carries.sparkSession.createDataFrame(carries.toArrow(), carries.schema)
+        return small_frame(carries.sparkSession, carries.collect(), carries.schema)
 
     def _resume(
         self, rows: DataFrame, carries: DataFrame | None, values: dict[str, Running]

@@ -56,6 +56,6 @@ def small_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
     """A few local rows as a frame whose size Spark knows and that needs no Python worker."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
