@@ -8,6 +8,7 @@ def computed_once(value: Column | str) -> Column:
     """The value, evaluated once per row however often later steps use it.
 
     Spark pushes a filter below a projection by pasting the projected expression into it, so a
-    parser would run again for every mention. It never pastes what a generator produces.
+    parser would run again for every mention, and ahead of cheaper filters. It never pastes what a
+    generator produces.
     """
     return F.explode(F.array(value))

@@ -41,16 +41,21 @@ def whole_seconds(stamp: Column | str) -> Column:
     return F.substring(stamp, 1, _MOMENT_LENGTH)
 
 
+def as_moment(stamp: Column | str) -> Column:
+    """The moment of a valid timestamp text or position, as a timestamp without a zone."""
+    return whole_seconds(stamp).cast("timestamp_ntz")
+
+
 def epoch_seconds(stamp: Column | str) -> Column:
     """Seconds since 1970 of a valid timestamp text or position."""
-    hours, minutes, seconds = (F.substring(stamp, at, 2).cast("long") for at in (12, 15, 18))
-    days = F.unix_date(_date_of(stamp)).cast("long")
-    return days * SECONDS_PER_DAY + hours * 3600 + minutes * 60 + seconds
+    since_epoch = as_moment(stamp) - F.lit("1970-01-01").cast("timestamp_ntz")
+    return since_epoch.cast("long")
 
 
 def days_earlier(stamp: Column | str, days: Column | int) -> Column:
     """The same second of the day, that many days before a timestamp text or position."""
-    return F.concat(F.date_sub(_date_of(stamp), days).cast("string"), F.substring(stamp, 11, 9))
+    date, time = F.substring(stamp, 1, 10), F.substring(stamp, 11, 9)
+    return F.concat(F.date_sub(date.cast("date"), days).cast("string"), time)
 
 
 def session_position(stamp: Column | str, session_id: Column | str) -> Column:
@@ -66,7 +71,3 @@ def position_before_sessions(stamp: Column | str, row_id: Column | str) -> Colum
 def position_after_sessions(stamp: Column | str, row_id: Column | str) -> Column:
     """A position behind every session in the stamp's second."""
     return F.concat(whole_seconds(stamp), F.lit(_AFTER_SESSIONS), row_id)
-
-
-def _date_of(stamp: Column | str) -> Column:
-    return F.substring(stamp, 1, 10).cast("date")

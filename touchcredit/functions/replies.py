@@ -7,7 +7,6 @@ STATUS_OK = 200
 STATUS_THROTTLED = 429
 
 _RECORDS = "array<struct<conv_id: string, conversion_id: string, session_id: string, ihc: variant>>"
-_JSON_NUMBER_START = r"\A[-0-9]"
 
 
 def parse_body(body: str) -> Column:
@@ -31,7 +30,8 @@ def credit_records(reply: Column) -> Column:
     """The objects in a reply's ``value`` list as credits; empty if there is no such list."""
 
     def credit(record: Column) -> Column:
-        is_number = F.to_json(record["ihc"]).rlike(_JSON_NUMBER_START)
+        kind = F.substring_index(F.schema_of_variant(record["ihc"]), "(", 1)
+        is_number = kind.isin("BIGINT", "DECIMAL", "DOUBLE")
         return F.struct(
             F.coalesce(record["conv_id"], record["conversion_id"]).alias("conv_id"),
             record["session_id"].alias("session_id"),

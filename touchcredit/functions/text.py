@@ -12,7 +12,10 @@ _CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+'
 
 def strip(text: Column | str) -> Column:
     """The text without outer Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Nearly every name begins and ends in visible ASCII, which is quicker to see than to trim.
+    starts_plain, ends_plain = (F.substring(text, at, 1).between("!", "~") for at in (1, -1))
+    trimmed = F.when(~(starts_plain & ends_plain), F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.coalesce(trimmed, text)
 
 
 def spelling_key(text: Column | str) -> Column:
@@ -28,7 +31,12 @@ def csv_fields(line: str, count: int) -> Column:
     """
     record = rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD})){{{count - 1}}}\z"
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_CSV_FIELD}),"), 1)
-    return F.when(F.col(line).rlike(record), fields)
+    text = F.col(line)
+    is_plain = ~(text.contains('"') | text.contains("\n") | text.contains("\r"))
+    commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+    return F.when(is_plain & (commas == count - 1), F.split(text, ",")).when(
+        text.rlike(record), fields
+    )
 
 
 def csv_value(field: Column) -> Column:

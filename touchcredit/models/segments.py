@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.functions.measures import add_up
 from touchcredit.operators.catalog import channel_groups, with_groups
-from touchcredit.operators.history import History
+from touchcredit.operators.history import History, of_session
 from touchcredit.operators.timeline import running_count
 from touchcredit.schemas import DOUBLE, INT, LONG, TEXT, TableSpec
 from touchcredit.sources.workspace import materialize, small_frame
@@ -33,19 +33,15 @@ class Segmentation:
 
 
 def segment_journeys(
-    sessions: DataFrame,
-    conversions: DataFrame,
-    catalog: DataFrame,
-    segments: int = 5,
-    seed: int = 0,
+    history: History, catalog: DataFrame, segments: int = 5, seed: int = 0
 ) -> Segmentation:
     """Cluster journeys of any length by k-means on the share of their sessions in each group."""
     groups = channel_groups(catalog, _MAX_GROUPS)
     shares = [f"share_{at}" for at in range(len(groups))]
-    counts = {s: running_count(F.col("channel_group") == g) for s, g in zip(shares, groups)}
+    counts = {s: running_count(of_session("channel_group") == g) for s, g in zip(shares, groups)}
+    timeline = history.timeline().transform(lambda rows: with_groups(rows, catalog))
     journeys = materialize(
-        History(with_groups(sessions, catalog), conversions)
-        .summarize(**counts)
+        history.summarize(timeline, **counts)
         .where("session_count > 0")
         .withColumns({share: F.col(share) / F.col("session_count") for share in shares})
         .select("conv_id", "session_count", *shares)
@@ -68,7 +64,7 @@ def segment_journeys(
     profiles = [(s, size, *entry) for s, size, mix in found for entry in zip(groups, mix)]
     return Segmentation(
         journeys.select("conv_id", "session_count", "segment", distance),
-        small_frame(sessions.sparkSession, profiles, SEGMENT_PROFILES.schema),
+        small_frame(catalog.sparkSession, profiles, SEGMENT_PROFILES.schema),
     )
 
 

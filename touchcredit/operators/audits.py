@@ -98,28 +98,43 @@ def _profile(rows: DataFrame, spec: TableSpec, checks: dict[str, Column]) -> Dat
 def orphans(
     sessions: DataFrame, conversions: DataFrame, costs: DataFrame, credits: DataFrame
 ) -> DataFrame:
-    """Costs and credits that name a session or conversion which does not exist."""
-
-    def claims(issue: str, rows: DataFrame, key: str, amount: str) -> DataFrame:
-        return (
-            rows.where(F.col(key).isNotNull())
-            .groupBy(F.col(key).alias("missing_id"))
-            .agg(F.count("*").alias("row_count"), total(amount).alias("amount"))
-            .withColumn("issue", F.lit(issue))
-        )
+    """Costs and credits that name a session or conversion which does not exist.
 
-    def unknown_to(claimed: DataFrame, table: DataFrame, key: str) -> DataFrame:
-        known = table.select(F.col(key).alias("missing_id")).distinct()
-        return claimed.join(known, "missing_id", "left_anti")
+    All mentions of an id meet in one aggregation, which needs neither a sort nor a join.
+    """
 
-    distinct_costs = costs.dropDuplicates(["session_id"])
-    on_sessions = claims("cost_without_session", distinct_costs, "session_id", "cost").unionByName(
-        claims("credit_without_session", credits, "session_id", "ihc")
-    )
-    on_conversions = claims("credit_without_conversion", credits, "conv_id", "ihc")
+    def mentions(rows: DataFrame, key: str, role: str, amount: Column | str) -> DataFrame:
+        return rows.select(F.lit(key == "session_id"), key, F.lit(role), amount)
+
+    none, amount = F.lit(None).cast("double"), F.col("amount")
+    parts = [
+        mentions(sessions, "session_id", "source", none),
+        mentions(conversions, "conv_id", "source", none),
+        mentions(costs, "session_id", "cost", "cost"),
+        mentions(credits, "session_id", "credit", "ihc"),
+        mentions(credits, "conv_id", "credit", "ihc"),
+    ]
+    is_source, is_cost, is_credit = (F.col("role") == r for r in ("source", "cost", "credit"))
+    issues = """stack(
+        2,
+        'cost_without_session', least(cost_rows, 1), cost,
+        if(names_session, 'credit_without_session', 'credit_without_conversion'), credit_rows, ihc
+    ) AS (issue, row_count, amount)"""
     return (
-        unknown_to(on_sessions, sessions, "session_id")
-        .unionByName(unknown_to(on_conversions, conversions, "conv_id"))
+        reduce(DataFrame.union, parts)
+        .toDF("names_session", "missing_id", "role", "amount")
+        .where(F.col("missing_id").isNotNull())
+        .groupBy("missing_id", "names_session")
+        .agg(
+            F.bool_or(is_source).alias("exists"),
+            F.count_if(is_cost).alias("cost_rows"),
+            or_zero(F.max(F.when(is_cost, amount))).alias("cost"),
+            F.count_if(is_credit).alias("credit_rows"),
+            total(F.when(is_credit, amount)).alias("ihc"),
+        )
+        .where(~F.col("exists"))
+        .selectExpr("missing_id", issues)
+        .where("row_count > 0")
         .select("issue", "missing_id", "row_count", "amount")
     )
 

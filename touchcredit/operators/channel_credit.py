@@ -21,7 +21,8 @@ from touchcredit.operators.timeline import Running, Timeline, last_met, running_
 
 
 def _touch() -> Running:
-    return last_met(of_session(F.struct("channel_label", F.col("event_date").alias("date"))))
+    date = F.substring("position", 1, len("YYYY-MM-DD")).alias("date")
+    return last_met(of_session(F.struct("channel_label", date)))
 
 
 def _journey_totals() -> dict[str, Running]:
@@ -36,6 +37,18 @@ def _is_journey() -> Column:
     return ~F.col("is_session") & (F.col("session_count") > 0)
 
 
+def _flow(history: History, owed: dict[str, Column]) -> DataFrame:
+    """The rows of all journeys, with the totals so far and the sums of what later orders owe."""
+    later = {name: running_sum(F.when(_is_journey(), rate)) for name, rate in owed.items()}
+    return (
+        history.timeline()
+        .keeping("is_session", "channel_label", "holder", "closer", "revenue")
+        .forward(landmarks=~F.col("is_session"), touch=_touch(), **_journey_totals())
+        .backward(journeys=running_count(_is_journey()), **later)
+        .rows.where("journeys > 0 AND session_count > 0")
+    )
+
+
 def _phase_rates(weights: PhaseWeights) -> tuple[dict[str, Column], Column]:
     """What a journey pays per unit of each phase, and what it owes its last session besides."""
     holder_total, closer_total = F.col("holder_total"), F.col("closer_total")
@@ -56,7 +69,7 @@ def _phase_flow(history: History, amounts: dict[str, Column], weights: PhaseWeig
     is_session = F.col("is_session")
     rates, to_last = _phase_rates(weights)
     owed = {
-        f"{phase}_{name}": running_sum(F.when(_is_journey(), rate * amount))
+        f"{phase}_{name}": rate * amount
         for phase, rate in rates.items()
         for name, amount in amounts.items()
     }
@@ -68,16 +81,10 @@ def _phase_flow(history: History, amounts: dict[str, Column], weights: PhaseWeig
         credit = credit.otherwise(to_last * amounts[name]) if phase == "closer" else credit
         return credit.alias(f"{phase}_{name}")
 
-    return (
-        history.timeline()
-        .forward(touch=_touch(), **_journey_totals())
-        .backward(journeys=running_count(_is_journey()), **owed)
-        .rows.where("journeys > 0 AND session_count > 0")
-        .select(
-            "touch.*",
-            of_session("journeys").alias("touchpoints"),
-            *[earned(phase, name) for phase in PHASES for name in amounts],
-        )
+    return _flow(history, owed).select(
+        "touch.*",
+        of_session("journeys").alias("touchpoints"),
+        *[earned(phase, name) for phase in PHASES for name in amounts],
     )
 
 
@@ -120,17 +127,10 @@ def credit_by_rule(history: History, end_share: float = 0.4) -> DataFrame:
     for model, (to_each, to_first, to_last) in rules.items():
         for name, amount in {"credit": whole, "credited_revenue": F.col("revenue")}.items():
             each, first = f"{model}_{name}_each", f"{model}_{name}_first"
-            owed[each] = running_sum(F.when(_is_journey(), to_each * amount))
-            owed[first] = running_sum(F.when(_is_journey(), to_first * amount))
+            owed |= {each: to_each * amount, first: to_first * amount}
             on_session = F.col(each) + F.when(length == 1, F.col(first)).otherwise(none)
             sums[model][name] = total(F.when(is_session, on_session).otherwise(to_last * amount))
-    flow = (
-        history.timeline()
-        .forward(touch=_touch(), session_count=running_count(is_session))
-        .backward(journeys=running_count(_is_journey()), **owed)
-        .rows.where("journeys > 0 AND session_count > 0")
-    )
-    return _per_channel_and_variant(flow, "model", sums)
+    return _per_channel_and_variant(_flow(history, owed), "model", sums)
 
 
 def credit_by_lookback(
@@ -139,7 +139,8 @@ def credit_by_lookback(
     """Unrounded channel credit when journeys reach back only so many days, for several limits.
 
     A shortened journey is a window on the timeline. Scanning backward, its rates start to apply at
-    its end and stop at its start.
+    its end and stop at its start. The end also pays the session before it what the last session is
+    owed, and the start pays the initializer's share to the session after it.
     """
     slices = history.session_slices | Slices.plan(
         history.conversions, "user_id", lambda rows: _marks(place_conversions(rows), lookback_days)
@@ -163,11 +164,9 @@ def credit_by_lookback(
             on_session = add_up(F.col(phase) * F.col(f"{phase}_{name}_{days}") for phase in rates)
             is_covered = is_session & (F.col(covering) > 0)
             sums[days][name] = total(F.when(is_covered, on_session).when(is_edge, at_edge * amount))
-    flow = (
-        Timeline.of(interleave(history.visits, edges), slices, has_copies=True)
-        .backward(next_touch=_touch(), **owed)
-        .rows.withColumn("touch", F.when(sign == 1, F.col("last_touch")).otherwise(F.col("next_touch")))
-    )
+    timeline = Timeline.of(interleave(history.visits, edges), slices, has_copies=True)
+    touch = F.when(sign == 1, F.col("last_touch")).otherwise(F.col("next_touch"))
+    flow = timeline.backward(next_touch=_touch(), **owed).rows.withColumn("touch", touch)
     return _per_channel_and_variant(flow, "lookback_days", sums).where("touchpoints > 0")
 
 

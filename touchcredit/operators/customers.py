@@ -94,10 +94,10 @@ def spend_by_stage(sessions: DataFrame, costs: DataFrame, conversions: DataFrame
         .when(stamp < F.col("last_order"), "before_order")
         .otherwise("after_last_order")
     )
-    hot_users = hot_keys(sessions, "user_id")
+    staged = lookup(sessions, last_orders, "user_id").withColumn("stage", stage)
     return (
-        lookup(with_costs(sessions, costs), last_orders, "user_id", hot=hot_users)
-        .groupBy(strip("channel_name").alias("channel_label"), stage.alias("stage"))
+        with_costs(staged, costs)
+        .groupBy(strip("channel_name").alias("channel_label"), "stage")
         .agg(F.count("*").alias("sessions"), *totals("cost"))
     )
 

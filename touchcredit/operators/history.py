@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.functions import moments
+from touchcredit.functions.evaluation import computed_once
 from touchcredit.functions.phases import strength
 from touchcredit.functions.text import strip
 from touchcredit.operators.skew import Slices, hot_keys, lookup, narrow
@@ -33,12 +34,12 @@ def is_traceable_conversion() -> Column:
 
 def place_sessions(sessions: DataFrame) -> DataFrame:
     """The traceable sessions with ``timestamp``, ``position``, ``channel_label`` and strengths."""
-    stamp = moments.timestamp_text("event_date", "event_time")
+    stamp = F.when(is_traceable_session(), moments.timestamp_text("event_date", "event_time"))
+    sessions = sessions.withColumn("timestamp", computed_once(stamp))
     impression = F.col("impression_interaction")
-    return sessions.where(is_traceable_session()).withColumns(
+    return sessions.where(F.col("timestamp").isNotNull()).withColumns(
         {
-            "timestamp": stamp,
-            "position": moments.session_position(stamp, "session_id"),
+            "position": moments.session_position("timestamp", "session_id"),
             "channel_label": strip("channel_name"),
             "holder": strength(F.col("holder_engagement"), impression),
             "closer": strength(F.col("closer_engagement"), impression),
@@ -115,10 +116,13 @@ class History:
         """The visits alone on one timeline per user."""
         return Timeline.of(self.visits, self.session_slices, has_copies=True)
 
-    def summarize(self, **values: Running) -> DataFrame:
-        """Each order with its journey's ``session_count``, possibly 0, and the running values."""
+    def summarize(self, timeline: Timeline | None = None, **values: Running) -> DataFrame:
+        """Each order with its journey's ``session_count``, possibly 0, and the running values.
+
+        Pass this history's ``timeline`` if the values need columns that were added to it.
+        """
         is_session = F.col("is_session")
-        return self.timeline().read_off(
+        return (timeline or self.timeline()).read_off(
             ~is_session, self.orders.columns, session_count=running_count(is_session), **values
         )
 

@@ -15,8 +15,7 @@ from pyspark.sql import types as T
 from touchcredit.operators.history import History
 from touchcredit.operators.skew import lookup
 from touchcredit.operators.timeline import last_met, running_count
-from touchcredit.schemas import CONVERSIONS, DOUBLE, FLAGS, LONG, TEXT, TOUCHPOINTS, TableSpec
-from touchcredit.sources.workspace import materialize
+from touchcredit.schemas import DOUBLE, FLAGS, LONG, TEXT, TOUCHPOINTS, TableSpec
 
 MAX_SESSIONS = 200
 
@@ -130,13 +129,18 @@ def shortened_journeys(history: History, max_sessions: int = MAX_SESSIONS) -> Da
 
     ``session_count`` is the length before the cut.
     """
-    length = F.col("session_count")
-    too_long = materialize(history.summarize().where(length > max_sessions))
-    sessions = (
-        History(history.sessions, too_long.select(*CONVERSIONS.columns))
-        .session_timeline()
-        .forward(number=running_count(F.lit(True)))
-        .rows.select("user_id", "number", F.struct(*_TOUCH).alias("touch"))
+    timeline, is_session, length = history.timeline(), F.col("is_session"), F.col("session_count")
+    has_many_rows = F.count("*").over(Window.partitionBy(*timeline.partition)) > max_sessions
+    rows = timeline.read_off(
+        timeline.slices.is_hot | has_many_rows,
+        ["user_id", "is_session", "conv_id", "revenue", *_TOUCH],
+        number=running_count(is_session),
+    )
+    sessions = rows.where(is_session).select("user_id", "number", F.struct(*_TOUCH).alias("touch"))
+    too_long = (
+        rows.where(~is_session)
+        .select("user_id", "conv_id", "revenue", F.col("number").alias("session_count"))
+        .where(length > max_sessions)
     )
     latest = F.slice(F.sequence(length - max_sessions + 1, length), 2, max_sessions)
     wanted = too_long.withColumn("number", F.explode(F.array_prepend(latest, 1)))

@@ -193,7 +193,8 @@ def exclusive_journeys(history: History) -> DataFrame:
     is_order, number = ~F.col("is_session"), F.col("number")
     return (
         history.timeline()
-        .forward(number=running_count(~is_order))
+        .keeping("is_session", "session_id", "conv_id")
+        .forward(landmarks=is_order, number=running_count(~is_order))
         .forward(used_up=last_met(F.when(is_order, number)))
         .backward(order=last_met(F.when(is_order, F.struct("conv_id", "number"))))
         .rows.where(~is_order & F.col("order").isNotNull())

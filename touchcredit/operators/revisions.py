@@ -27,9 +27,9 @@ class Revised:
     order: tuple[str, str]
 
     def unrevised(self, rows: DataFrame) -> DataFrame:
-        """Original rows, each key once, in the columns of the revised table."""
+        """Original rows without their copies, in the columns of the revised table."""
         nulls = {name: F.lit(None) for name in self.spec.columns if name not in rows.columns}
-        return self.spec.conform(rows.dropDuplicates(list(self.spec.key)).withColumns(nulls))
+        return self.spec.conform(rows.distinct().withColumns(nulls))
 
     def newest(self, rows: DataFrame) -> DataFrame:
         """The newest row of each key. An aggregate, unlike a window, thins out hot keys early."""

@@ -23,7 +23,7 @@ _DEFAULT_MIN_SLICE_ROWS = 25_000
 
 # No table is cut into more slices than this, which bounds all that is collected or broadcast here.
 MAX_SLICES = 20_000
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 16
 _SAMPLES_PER_SLICE = 20
 _HASH_BYTES = 8
 
@@ -34,25 +34,41 @@ def parallelism(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def _sample(table: DataFrame, row_count: int | None) -> DataFrame | None:
-    """About ``_SAMPLES_PER_SLICE`` rows of each slice's worth; None for a table too small to cut."""
-    spark = table.sparkSession
-    row_count = table.count() if row_count is None else row_count
-    slices = min(_SLICES_PER_TASK * parallelism(spark), MAX_SLICES)
-    fewest = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(row_count / slices, fewest, _SAMPLES_PER_SLICE)
-    if row_count < 2 * slice_rows:
-        return None
-    return table.sample(_SAMPLES_PER_SLICE / slice_rows, seed=0)
+@dataclass(frozen=True)
+class _Sample:
+    """About ``_SAMPLES_PER_SLICE`` rows of each slice's worth of a table.
+
+    A key is hot if it has ``hot_from`` of them: half a task's share, and at least two slices.
+    """
+
+    rows: DataFrame
+    hot_from: int
+
+    @classmethod
+    def of(cls, table: DataFrame, row_count: int | None) -> _Sample | None:
+        """Sample a table; None if it is too small to have a hot key."""
+        spark = table.sparkSession
+        row_count = table.count() if row_count is None else row_count
+        task_rows = row_count / parallelism(spark)
+        slice_rows = max(
+            task_rows / _SLICES_PER_TASK,
+            row_count / MAX_SLICES,
+            int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))),
+            _SAMPLES_PER_SLICE,
+        )
+        hot_rows, fraction = max(2 * slice_rows, task_rows / 2), _SAMPLES_PER_SLICE / slice_rows
+        if row_count < hot_rows:
+            return None
+        return cls(table.sample(fraction, seed=0), round(hot_rows * fraction))
 
 
 def hot_keys(table: DataFrame, key: str, row_count: int | None = None) -> list:
-    """The values of a column, null among them, that hold two slices' worth of rows or more."""
-    sample = _sample(table, row_count)
+    """The values of a column, null among them, that would weigh on the task they fall to."""
+    sample = _Sample.of(table, row_count)
     if sample is None:
         return []
-    counts = Counter(value for (value,) in sample.select(key).collect())
-    return [value for value, count in counts.items() if count >= 2 * _SAMPLES_PER_SLICE]
+    counts = Counter(value for (value,) in sample.rows.select(key).collect())
+    return [value for value, count in counts.items() if count >= sample.hot_from]
 
 
 def lookup(
@@ -117,16 +133,16 @@ class Slices:
         row_count: int | None = None,
     ) -> Slices:
         """Choose cuts from a sample of the table; ``place`` gives sampled rows their position."""
-        sample = _sample(table, row_count)
+        sample = _Sample.of(table, row_count)
         if sample is None:
             return cls(owner)
         positions = defaultdict(list)
-        for key, position in place(sample).select(owner, "position").collect():
+        for key, position in place(sample.rows).select(owner, "position").collect():
             positions[key].append(position)
         cuts = {
             key: sorted(found)[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
             for key, found in positions.items()
-            if len(found) >= 2 * _SAMPLES_PER_SLICE
+            if len(found) >= sample.hot_from
         }
         # Two equal cuts mean that the copies of one row fill a slice, which no cut can divide.
         distinct = {key: sorted(set(found)) for key, found in cuts.items()}

@@ -1,7 +1,9 @@
 """Running values along each owner's ordered rows, without putting a whole owner in one task.
 
 A plain window over ``user_id`` sorts all rows of the largest user in a single task. Here the window
-runs within each slice of an owner, and every slice starts from what the slices before it carry in.
+runs within each slice of an owner, and every slice starts from a *carry*: what the slices before it
+have accumulated. Finding the carries takes one more pass over the rows of hot owners, and none at
+all where no owner is hot.
 """
 
 from __future__ import annotations
@@ -66,6 +68,7 @@ class Timeline:
     rows: DataFrame
     slices: Slices
     has_copies: bool = False
+    landmarks: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, slices: Slices, has_copies: bool = False) -> Timeline:
@@ -82,6 +85,14 @@ class Timeline:
         """The columns that the rows are shuffled by."""
         return [self.slices.owner, "slice"] if self.slices.cuts else [self.slices.owner]
 
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> Timeline:
+        """Add or drop columns before the first scan."""
+        return replace(self, rows=change(self.rows))
+
+    def keeping(self, *columns: str) -> Timeline:
+        """Only the named columns, besides those that place the rows."""
+        return self.transform(lambda rows: rows.select(*self.partition, "position", *columns))
+
     def distinct(self, direction: Direction = F.asc) -> Timeline:
         """Keep one row of each position. Copies are neighbours, so this needs no extra shuffle."""
         if not self.has_copies:
@@ -90,63 +101,83 @@ class Timeline:
         rows = self.rows.withColumn("is_copy", is_copy).where(~F.col("is_copy")).drop("is_copy")
         return Timeline(rows, self.slices)
 
-    def forward(self, **values: Running) -> Timeline:
-        """Add values accumulated from each owner's oldest row on."""
-        return self._scan(F.asc, values)
+    def forward(self, landmarks: Column | None = None, **values: Running) -> Timeline:
+        """Add values accumulated from each owner's oldest row on.
+
+        If all later scans take their values from a few rows only, such as orders, give the condition
+        for those rows as ``landmarks``. They are set aside, and the later carries come from them.
+        """
+        return self._scan(F.asc, values, landmarks)
 
     def backward(self, **values: Running) -> Timeline:
         """Add values accumulated from each owner's newest row back."""
         return self._scan(F.desc, values)
 
     def read_off(self, wanted: Column, columns: list[str], **values: Running) -> DataFrame:
-        """The given columns and ``forward`` values of the wanted rows, which should be few.
+        """The given columns and ``forward`` values of the wanted rows, in a single pass.
 
-        The wanted rows are set aside together with the last row of each slice, which spares hot
-        owners the second pass that ``forward`` needs. The values must include their own row.
+        The wanted rows are set aside together with the last row of each slice, and get their
+        carries afterwards.
         """
-        rows = self.distinct()._accumulate(F.asc, values)
-        if not self.slices.cuts:
-            return self._resume(rows.where(wanted), None, values).select(*columns, *values)
-        kept = dict.fromkeys([*self.partition, *columns, *values])
-        rows = rows.select(*kept, wanted.alias("wanted"), self._ends_slice(F.asc))
-        rows = materialize(rows.where("wanted OR ends_slice"))
-        carries = self._carries(rows.where("ends_slice"), F.asc, values)
+        rows = self._accumulate(self.distinct().rows, F.asc, values).withColumn("wanted", wanted)
+        carries = None
+        if self.slices.cuts:
+            kept = dict.fromkeys([*self.partition, *columns, *values, "wanted", "slice_total"])
+            rows = materialize(rows.where("wanted OR slice_total IS NOT NULL").select(*kept))
+            carries = self._carries(rows, F.asc, values)
         return self._resume(rows.where("wanted"), carries, values).select(*columns, *values)
 
-    def _scan(self, direction: Direction, values: dict[str, Running]) -> Timeline:
-        timeline = self.distinct(direction)
-        carries = None
+    def _scan(
+        self, direction: Direction, values: dict[str, Running], keep: Column | None = None
+    ) -> Timeline:
+        rows, carries, landmarks = self.distinct(direction).rows, None, self.landmarks
         if self.slices.cuts:
-            hot = replace(timeline, rows=timeline.rows.where(self.slices.is_hot))
-            whole = {name: replace(value, includes_own_row=True) for name, value in values.items()}
-            ends = hot._accumulate(direction, whole).select("*", self._ends_slice(direction))
-            carries = self._carries(ends.where("ends_slice"), direction, values)
-        rows = self._resume(timeline._accumulate(direction, values), carries, values)
-        return Timeline(rows, self.slices)
+            hot = rows.where(self.slices.is_hot) if landmarks is None else landmarks
+            hot = self._accumulate(hot, direction, values)
+            if keep is not None:
+                hot = materialize(hot.where(keep | F.col("slice_total").isNotNull()))
+            carries = self._carries(hot, direction, values)
+            if keep is not None or landmarks is not None:
+                landmarks = self._resume(hot, carries, values)
+        rows = self._resume(self._accumulate(rows, direction, values), carries, values)
+        return Timeline(rows, self.slices, landmarks=landmarks)
 
     def _order(self, direction: Direction) -> WindowSpec:
         return Window.partitionBy(*self.partition).orderBy(direction("position"))
 
-    def _accumulate(self, direction: Direction, values: dict[str, Running]) -> DataFrame:
+    def _accumulate(
+        self, rows: DataFrame, direction: Direction, values: dict[str, Running]
+    ) -> DataFrame:
+        """Add the values within each slice, and ``slice_total`` on a hot slice's last row."""
         order = self._order(direction)
-        return self.rows.withColumns({name: value.over(order) for name, value in values.items()})
-
-    def _ends_slice(self, direction: Direction) -> Column:
-        is_last = F.lead("position").over(self._order(direction)).isNull()
-        return (self.slices.is_hot & is_last).alias("ends_slice")
+        columns = {name: value.over(order) for name, value in values.items()}
+        if not self.slices.cuts:
+            return rows.withColumns(columns)
+        totals = [
+            (F.col(n) if v.includes_own_row else v.resume(F.col(n), v.value)).alias(n)
+            for n, v in values.items()
+        ]
+        ends_slice = self.slices.is_hot & F.lead("position").over(order).isNull()
+        return (
+            rows.withColumns(columns | {"ends_slice": ends_slice})
+            .withColumn("slice_total", F.when(F.col("ends_slice"), F.struct(*totals)))
+            .drop("ends_slice")
+        )
 
     def _carries(
-        self, slice_ends: DataFrame, direction: Direction, values: dict[str, Running]
+        self, rows: DataFrame, direction: Direction, values: dict[str, Running]
     ) -> DataFrame:
         """What each slice of a hot owner starts from: one row per slice, computed right away."""
-        earlier_slices = (
+        earlier = (
             Window.partitionBy(self.slices.owner)
             .orderBy(direction("slice"))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        carry = [v.fold(name).over(earlier_slices).alias(name) for name, v in values.items()]
-        carries = slice_ends.select(*self.partition, F.struct(*carry).alias("carry"))
-        return small_frame(carries.sparkSession, carries.collect(), carries.schema)
+        carry = [v.fold(f"slice_total.{n}").over(earlier).alias(n) for n, v in values.items()]
+        carries = rows.where(F.col("slice_total").isNotNull()).select(
+            *self.partition, F.struct(*carry).alias("carry")
+        )
+        return small_frame(rows.sparkSession, carries.collect(), carries.schema)
 
     def _resume(
         self, rows: DataFrame, carries: DataFrame | None, values: dict[str, Running]
@@ -156,4 +187,4 @@ class Timeline:
             rows = rows.join(F.broadcast(carries), self.partition, "left")
             carried = {name: F.col("carry")[name] for name in values}
         resumed = {name: value.resume(carried[name], F.col(name)) for name, value in values.items()}
-        return rows.withColumns(resumed).drop("carry")
+        return rows.withColumns(resumed).drop("carry", "slice_total")

@@ -1,17 +1,17 @@
 """Who is behind the sessions: bursts that betray bots and shared ids, and distinct reach."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions import moments
 from touchcredit.functions.measures import totals
 from touchcredit.functions.text import strip
-from touchcredit.operators.history import is_traceable_session, place_sessions
+from touchcredit.operators.history import History
 from touchcredit.operators.reporting import with_costs
-from touchcredit.operators.skew import Slices, narrow
+from touchcredit.operators.skew import Slices, lookup
 from touchcredit.operators.timeline import Timeline, running_sum
 from touchcredit.schemas import BINARY, TEXT, TableSpec
-from touchcredit.sources.workspace import materialize
+from touchcredit.sources.workspace import materialize, small_frame
 
 REACH_SKETCHES = TableSpec(
     "reach_sketches",
@@ -23,43 +23,56 @@ REACH_SKETCHES = TableSpec(
 _SKETCH_BITS = 14
 
 
-def daily_peaks(sessions: DataFrame) -> DataFrame:
-    """Each user's ``peak_sessions``: the most sessions that lie less than 24 hours apart.
-
-    Every session steps a counter up a day before its moment and down again at that moment, and the
-    peak is the counter's maximum. A sliding window would recount a busy day for each of its rows.
-    """
-
-    def steps(rows: DataFrame) -> DataFrame:
-        day_before = moments.days_earlier("timestamp", 1)
-        up = moments.position_after_sessions(day_before, "session_id")
-        both = F.stack(F.lit(2), up, F.lit(1), F.col("position"), F.lit(-1))
-        return place_sessions(rows).select("user_id", both.alias("position", "step"))
-
-    slices = Slices.plan(sessions, "user_id", steps)
-    rows = steps(sessions.distinct() if slices.has_hot_copies else sessions)
-    counted = Timeline.of(rows, slices, has_copies=True).forward(level=running_sum("step"))
-    return counted.rows.groupBy("user_id").agg(F.max("level").alias("peak_sessions"))
-
-
 def suspect_users(
     sessions: DataFrame, costs: DataFrame, conversions: DataFrame, min_peak: int = 10
 ) -> DataFrame:
-    """Users with a burst of at least ``min_peak`` sessions, and their sessions, cost and orders."""
-    suspects = materialize(daily_peaks(sessions).where(F.col("peak_sessions") >= min_peak))
-    count = suspects.count()
-    visits = narrow(sessions, suspects, "user_id", count).where(is_traceable_session())
-    spend = (
-        with_costs(visits, costs)
-        .groupBy("user_id")
+    """Users with at least ``min_peak`` sessions less than 24 hours apart, and what they cost."""
+    history = History(sessions, conversions, everyone=True)
+    hot_users = history.session_slices.hot_owners
+    candidates = materialize(_burst_candidates(history, min_peak))
+    seconds = materialize(
+        with_costs(lookup(history.visits, candidates, "user_id", "left_semi", hot_users), costs)
+        .groupBy("user_id", moments.whole_seconds("timestamp").alias("second"))
         .agg(F.count("*").alias("sessions"), *totals("cost"))
     )
-    orders = (
-        narrow(conversions, suspects, "user_id", count)
-        .groupBy("user_id")
-        .agg(F.count_distinct("conv_id").alias("conversions"))
+    spend = seconds.groupBy("user_id").agg(*totals("sessions", "cost"))
+    orders = conversions.groupBy("user_id").agg(F.count_distinct("conv_id").alias("conversions"))
+    return (
+        _daily_peaks(seconds)
+        .where(F.col("peak_sessions") >= min_peak)
+        .join(spend, "user_id")
+        .join(orders, "user_id", "left")
+        .fillna(0, "conversions")
+    )
+
+
+def _burst_candidates(history: History, min_peak: int) -> DataFrame:
+    """The hot users, and the others who have such a burst: telling is cheaper than measuring."""
+    slices = history.session_slices
+    visits = history.visits.where(~slices.is_hot)
+    order = Window.partitionBy("user_id").orderBy("position")
+    span = moments.epoch_seconds("position") - moments.epoch_seconds("burst_start")
+    bursts = (
+        Timeline.of(visits, Slices("user_id"), has_copies=True)
+        .distinct()
+        .rows.withColumn("burst_start", F.lag("position", min_peak - 1).over(order))
+        .where(span < moments.SECONDS_PER_DAY)
     )
-    return suspects.join(spend, "user_id").join(orders, "user_id", "left").fillna(0, "conversions")
+    hot_users = small_frame(visits.sparkSession, zip(slices.hot_owners), "user_id string")
+    return bursts.select("user_id").distinct().union(hot_users)
+
+
+def _daily_peaks(seconds: DataFrame) -> DataFrame:
+    """Each user's ``peak_sessions``, from their number of sessions in each second.
+
+    Every second steps a counter up a day before it and down again on the dot, and the peak is the
+    counter's maximum. A sliding window would recount a busy day for each of its rows.
+    """
+    up = moments.position_after_sessions(moments.days_earlier("second", 1), F.lit(""))
+    steps = F.stack(F.lit(2), up, F.col("sessions"), F.col("second"), -F.col("sessions"))
+    timeline = Timeline.planned(seconds.select("user_id", steps.alias("position", "step")), "user_id")
+    levels = timeline.forward(level=running_sum("step")).rows
+    return levels.groupBy("user_id").agg(F.max("level").alias("peak_sessions"))
 
 
 def reach_sketches(sessions: DataFrame) -> DataFrame:

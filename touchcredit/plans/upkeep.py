@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchcredit.operators import revisions
 from touchcredit.operators.credits import built_in_credits
 from touchcredit.operators.reporting import channel_report, compare_reports, session_ledger
-from touchcredit.operators.skew import lookup, narrow
+from touchcredit.operators.skew import hot_keys, lookup, narrow
 from touchcredit.schemas import CREDITS, REPORT, SESSIONS
 from touchcredit.sources.inputs import Inputs
 from touchcredit.sources.stored import StoredTable
@@ -42,7 +42,7 @@ def rescore_late_sessions(
     affected = materialize(lookup(conversions, users, "user_id", "left_semi").distinct())
 
     relevant = narrow(sessions, affected, "user_id", affected.count())
-    unchanged = relevant.dropDuplicates(["session_id"]).join(fed, "session_id", "left_anti")
+    unchanged = lookup(relevant, fed, "session_id", "left_anti", hot_keys(sessions, "session_id"))
     merged = materialize(unchanged.unionByName(fed))
     new = materialize(built_in_credits(merged, affected).select(*CREDITS.columns))
 

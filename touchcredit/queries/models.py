@@ -75,7 +75,7 @@ def journey_segments(
 ) -> DataFrame:
     """Group journeys by their mix of channel groups, and store each segment's size and mean mix."""
     inputs = FolderInputs(spark, data_dir)
-    found = segments.segment_journeys(inputs.sessions, inputs.conversions, inputs.catalog, count)
+    found = segments.segment_journeys(History.of(inputs), inputs.catalog, count)
     profiles = StoredTable(spark, output_folder(spark, output_dir), segments.SEGMENT_PROFILES)
     profiles.replace(found.profiles)
     return found.journeys

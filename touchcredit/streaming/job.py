@@ -1,5 +1,6 @@
 """What the streaming jobs share: checkpoints, exactly-once writes and upkeep of their tables."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -11,8 +12,15 @@ from touchcredit.schemas import TableSpec
 from touchcredit.sources.stored import KeyedTable, StoredTable
 from touchcredit.sources.workspace import materialize
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the number of sessions, so it belongs on disk and not on the heap. Counting its
+# rows would cost a read for every write.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -86,12 +94,13 @@ class StreamJob(ABC):
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries on RocksDB unless the session chose a store; the default one lives on the heap."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    """Apply the state settings that the session leaves open, for as long as a query starts."""
+    with _STARTING:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

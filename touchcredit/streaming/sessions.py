@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchcredit.functions.measures import totals
-from touchcredit.functions.moments import whole_seconds
+from touchcredit.functions.moments import as_moment
 from touchcredit.functions.text import strip
 from touchcredit.operators.history import interleave, place_sessions
 from touchcredit.operators.journeys import MAX_SESSIONS
@@ -109,8 +109,8 @@ class OpenJourneys(StreamJob):
     def result(self) -> DataFrame:
         columns = [F.col("user_id"), F.col("sessions")]
         for end in ("first", "last"):
-            moment = whole_seconds(f"{end}.position").cast("timestamp_ntz")
-            columns += [moment.alias(f"{end}_at"), F.col(end)["channel_label"].alias(f"{end}_label")]
+            columns.append(as_moment(f"{end}.position").alias(f"{end}_at"))
+            columns.append(F.col(f"{end}.channel_label").alias(f"{end}_label"))
         over_limit = (F.col("sessions") > self.max_sessions).alias("over_limit")
         return self.users.read().select(*columns, over_limit)
 
