@@ -202,7 +202,9 @@ def _changes(chance):
 
 
 def _corrections(chance):
-    return [(n, _logged_at(chance), f"s{chance.randrange(60)}", _amount(chance)) for n in range(120)]
+    return [
+        (n, _logged_at(chance), f"s{chance.randrange(60)}", _amount(chance)) for n in range(120)
+    ]
 
 
 def _links(chance):

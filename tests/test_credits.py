@@ -4,7 +4,16 @@ from fractions import Fraction
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import SHOP, SHOP_CREDITS, assert_rows, frame, history_of, inputs_of, order, session
+from tests.support import (
+    SHOP,
+    SHOP_CREDITS,
+    assert_rows,
+    frame,
+    history_of,
+    inputs_of,
+    order,
+    session,
+)
 from touchcredit.functions.phases import PhaseWeights
 from touchcredit.operators import channel_credit, credits
 from touchcredit.operators.history import History
@@ -21,7 +30,8 @@ def exact_shares(flags, weights):
     first = [1] + [0] * (len(flags) - 1)
     holders = [s * (holder == 1) for s, (holder, _, _) in zip(strengths, flags)]
     closers = [s * (closer == 1) for s, (_, closer, _) in zip(strengths, flags)]
-    phases = [(weights.initializer, first), (weights.closer, closers if any(closers) else first[::-1])]
+    closers = closers if any(closers) else first[::-1]
+    phases = [(weights.initializer, first), (weights.closer, closers)]
     phases += [(weights.holder, holders)] if any(holders) else []
     whole = sum(weight for weight, _ in phases)
     return [
@@ -59,7 +69,8 @@ def test_rounded_credits_equal_exact_arithmetic(spark, journeys, weights):
 
 def test_unequal_weights_reach_the_unrounded_and_the_summed_credits(spark):
     flags, weights = [(1, 0, 1), (1, 1, 0), (0, 1, 1), (0, 0, 0)], PhaseWeights(2, 3, 5)
-    sessions = [session(f"s{n}", "u", f"2024-01-01 10:00:0{n}", f"s{n}", *f) for n, f in enumerate(flags)]
+    at = "2024-01-01 10:00:00"
+    sessions = [session(f"s{n}", "u", at, f"s{n}", *three) for n, three in enumerate(flags)]
     history = history_of(spark, sessions, [order("c", "u", "2024-01-01 11:00:00")])
     expected = [(f"s{n}", float(share)) for n, share in enumerate(exact_shares(flags, weights))]
     assert_rows(credits.unrounded_credits(history, weights).drop("conv_id"), expected)

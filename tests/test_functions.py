@@ -16,7 +16,8 @@ from touchcredit.sources.workspace import small_frame
 
 def evaluate(spark, expression, values):
     rows = [value if isinstance(value, tuple) else (value, None) for value in values]
-    return [row[0] for row in small_frame(spark, rows, "a string, b string").select(expression).collect()]
+    results = small_frame(spark, rows, "a string, b string").select(expression)
+    return [value for (value,) in results.collect()]
 
 
 def test_only_real_zero_padded_moments_are_valid(spark):
@@ -30,7 +31,8 @@ def test_only_real_zero_padded_moments_are_valid(spark):
 
 def test_seconds_ignore_the_session_zone_and_fractions(spark):
     stamps = ["1969-12-31 23:59:59.9", "2025-03-09 02:30:00", "2025-11-02 01:30:00#s1"]
-    expected = [calendar.timegm(datetime.datetime.fromisoformat(s[:19]).timetuple()) for s in stamps]
+    parsed = [datetime.datetime.fromisoformat(stamp[:19]) for stamp in stamps]
+    expected = [calendar.timegm(moment.timetuple()) for moment in parsed]
     assert evaluate(spark, moments.epoch_seconds("a"), stamps) == expected
 
 

@@ -21,7 +21,8 @@ def test_fractions_order_sessions_but_do_not_decide_membership(spark):
         session("a", "u", "2024-01-01 10:00:00.900", "\xa0Late\t"),
         session("b", "u", "2024-01-01 10:00:00", None),
     ]
-    history = history_of(spark, sessions * 2, [order("c", "u", "2024-01-01 10:00:00.100", None)] * 2)
+    orders = [order("c", "u", "2024-01-01 10:00:00.100", None)]
+    history = history_of(spark, sessions * 2, orders * 2)
     assert_rows(
         journeys.touchpoints(history),
         [

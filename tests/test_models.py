@@ -10,7 +10,17 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import SHOP, assert_rows, frame, history_of, inputs_of, order, run_sql, session, sql_rows
+from tests.support import (
+    SHOP,
+    assert_rows,
+    frame,
+    history_of,
+    inputs_of,
+    order,
+    run_sql,
+    session,
+    sql_rows,
+)
 from touchcredit.models import markov, media_mix, propensity, segments, spend, surrogate
 from touchcredit.operators import identity, sampling
 from touchcredit.operators.history import History
@@ -133,7 +143,7 @@ def test_the_surrogate_beats_an_equal_split_without_seeing_later_labels(spark, d
 
 
 @pytest.mark.parametrize("split_date", ["2025-02-01", "1900-01-01"])
-def test_the_surrogate_splits_one_unit_over_every_later_journey(spark, awkward_dir, skewed, split_date):
+def test_the_surrogate_splits_one_unit_over_later_journeys(spark, awkward_dir, skewed, split_date):
     predictions = models.credit_surrogate_model(spark, awkward_dir, split_date)
     in_range = F.every(F.col("predicted_ihc").between(0, 1))
     found = predictions.groupBy("conv_id").agg(F.count("*"), F.sum("predicted_ihc"), in_range)
@@ -148,8 +158,8 @@ def test_propensity_ranks_buyers_without_seeing_the_future(spark, data_dir):
         " WHERE order_moment::DATE BETWEEN '2025-03-01' AND '2025-03-28' AND user_id IS NOT NULL"
     )
     known = "FROM {{distinct_sessions}} WHERE user_id IS NOT NULL AND moment < '2025-03-01'"
-    facts = sql_rows(data_dir, f"SELECT user_id, count(*), user_id IN ({buyers}) {known} GROUP BY 1")
-    assert_rows(predictions.drop("probability"), facts)
+    facts = f"SELECT user_id, count(*), user_id IN ({buyers}) {known} GROUP BY user_id"
+    assert_rows(predictions.drop("probability"), sql_rows(data_dir, facts))
 
     scored = pd.DataFrame(predictions.collect(), columns=predictions.columns)
     mean_rank, wins = scored.probability.rank()[scored.converted].mean(), scored.converted.sum()
@@ -198,13 +208,15 @@ def test_bucketed_intervals_agree_with_resampling_every_user(spark, data_dir):
         " FROM {{session_earnings}} WHERE is_paid AND real_date IS NOT NULL"
         " GROUP BY channel, user_id, CASE WHEN user_id IS NULL THEN session_id END",
     )
-    intervals = {row.channel: row for row in models.roas_bootstrap_intervals(spark, data_dir).collect()}
+    rows = models.roas_bootstrap_intervals(spark, data_dir).collect()
+    intervals = {row.channel: row for row in rows}
     assert set(intervals) == set(units.channel)
     for channel, own in units.groupby("channel"):
         picks = np.random.default_rng(1).integers(len(own), size=(4_000, len(own)))
         ratios = own.revenue.to_numpy()[picks].sum(axis=1) / own.cost.to_numpy()[picks].sum(axis=1)
         row = intervals[channel]
-        assert (row.units, row.roas) == (len(own), pytest.approx(own.revenue.sum() / own.cost.sum()))
+        assert row.units == len(own)
+        assert row.roas == pytest.approx(own.revenue.sum() / own.cost.sum())
         assert 0.005 <= (ratios < row.roas_low).mean() <= 0.06
         assert 0.94 <= (ratios < row.roas_high).mean() <= 0.995
 
@@ -215,7 +227,8 @@ def test_a_tenth_of_the_conversions_estimates_channel_credit(spark, data_dir):
         "SELECT channel_label, coalesce(sum(ihc), 0) FROM {{distinct_sessions}}"
         " LEFT JOIN {{ihc_credits}} USING (session_id) GROUP BY ALL",
     )
-    rows = {row.channel_label: row for row in models.sampled_attribution_estimate(spark, data_dir).collect()}
+    estimates = models.sampled_attribution_estimate(spark, data_dir)
+    rows = {row.channel_label: row for row in estimates.collect()}
     assert set(rows) == {label for label, _ in truth}
     assert all(abs(rows[label].estimated_ihc - ihc) <= 40 + 15 * ihc**0.5 for label, ihc in truth)
     drawn = sum(row.sampled_ihc for row in rows.values())
@@ -308,7 +321,8 @@ def test_the_media_mix_moves_budget_to_the_channel_that_works(spark):
     daily = [(name, day(n), True, c, None) for name in costs for n, c in enumerate(costs[name])]
     orders = [order(f"c{n}", None, f"{day(n)} 10:00:00", r) for n, r in enumerate(revenue)]
 
-    budget = media_mix.plan_budget(small_frame(spark, daily, DAILY), frame(spark, CONVERSIONS, orders * 2))
+    conversions = frame(spark, CONVERSIONS, orders * 2)
+    budget = media_mix.plan_budget(small_frame(spark, daily, DAILY), conversions)
     idle, works = budget.orderBy("channel").collect()
     assert works.carry_over == pytest.approx(0.5, abs=0.15)
     assert works.marginal_roas == pytest.approx(5, rel=0.3) and idle.marginal_roas < 0.5
@@ -322,10 +336,12 @@ def test_no_other_split_of_the_budget_earns_more(ceilings):
     ceilings, half = np.array(ceilings, float), np.array([20.0, 80.0, 50.0])
     present = np.array([10.0, 60.0, 30.0])
     proposed = media_mix.split_budget(ceilings, half, present, 0.3)
-    assert proposed.sum() == pytest.approx(100) and (abs(proposed / present - 1) <= 0.3 + 1e-9).all()
+    assert proposed.sum() == pytest.approx(100)
+    assert (abs(proposed / present - 1) <= 0.3 + 1e-9).all()
+    best = ceilings @ (proposed / (proposed + half))
     for first, third in itertools.product(np.linspace(7, 13, 20), np.linspace(21, 39, 20)):
         other = np.array([first, 100 - first - third, third])
-        assert ceilings @ (other / (other + half)) <= ceilings @ (proposed / (proposed + half)) + 1e-9
+        assert ceilings @ (other / (other + half)) <= best + 1e-9
 
 
 def test_contraction_alone_resolves_chains_and_hubs(spark, awkward_dir):

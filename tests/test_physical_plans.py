@@ -44,14 +44,15 @@ def test_date_bounds_reach_the_conversion_scan(spark, data_dir, large):
     assert "LessThanOrEqual(conv_date,2025-01-31)" in plan
 
 
-def test_the_report_reads_three_session_columns_and_shuffles_each_table_once(spark, data_dir, large):
+def test_the_report_prunes_columns_and_shuffles_each_table_once(spark, data_dir, large):
     plan = physical_plan(reports.channel_true_spend(spark, data_dir))
     assert "ReadSchema: struct<session_id:string,event_date:string,channel_name:string>" in plan
     assert plan.count("Exchange hashpartitioning(session_id") == 3
 
 
 @pytest.mark.parametrize(
-    "query", [journeys.journey_sizes, credits.uncapped_channel_credit, credits.rule_model_comparison]
+    "query",
+    [journeys.journey_sizes, credits.uncapped_channel_credit, credits.rule_model_comparison],
 )
 def test_totals_over_journeys_never_pair_sessions_with_orders(spark, data_dir, large, query):
     plan = physical_plan(query(spark, data_dir))

@@ -6,7 +6,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import SHOP, SHOP_CREDITS, SHOP_REPORT, assert_rows, frame, inputs_of, write_tables
+from tests.support import (
+    SHOP,
+    SHOP_CREDITS,
+    SHOP_REPORT,
+    assert_rows,
+    frame,
+    inputs_of,
+    write_tables,
+)
 from touchcredit.__main__ import main
 from touchcredit.operators.batching import Limits
 from touchcredit.operators.reporting import CostMode
@@ -50,7 +58,7 @@ def test_a_run_stores_credits_report_payloads_and_csv_and_can_be_repeated(shop,
     header, *lines = csv.reader(Path(result.export_path).read_text().splitlines())
     assert header == ["channel_name", "date", "cost", "ihc", "ihc_revenue", "CPO", "ROAS"]
     assert [tuple(line[:2]) for line in lines] == [row[:2] for row in SHOP_REPORT]
-    assert [lines[at][5:] for at in (0, 2, 4, 6)] == [["", ""], ["0.0", ""], ["4.0", "7.5"], ["", "0.0"]]
+    assert [line[5:] for line in lines[::2]] == [["", ""], ["0.0", ""], ["4.0", "7.5"], ["", "0.0"]]
 
 
 def test_a_period_replaces_all_credits_but_reports_all_sessions(spark, shop, outputs):

@@ -53,7 +53,8 @@ def test_a_failed_call_costs_only_its_own_batch_and_none_is_repeated(spark):
 
     requests = enumerate([*replies, "unknown"], 1)
     payloads = small_frame(spark, requests, "batch_id long, payload string")
-    scores = scoring.Scores.from_responses(scoring.ScoringService(endpoint, "orders").send(payloads))
+    log = scoring.ScoringService(endpoint, "orders").send(payloads)
+    scores = scoring.Scores.from_responses(log)
 
     assert_rows(scores.credits, [(1, "c", "s", 1.0)])
     failures = {row.batch_id: row for row in scores.failures.collect()}

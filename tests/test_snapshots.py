@@ -8,7 +8,16 @@ from contextlib import closing
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import SHOP, SHOP_CREDITS, SHOP_REPORT, SPECS, assert_rows, frame, sql_rows, write_tables
+from tests.support import (
+    SHOP,
+    SHOP_CREDITS,
+    SHOP_REPORT,
+    SPECS,
+    assert_rows,
+    frame,
+    sql_rows,
+    write_tables,
+)
 from touchcredit.plans.snapshots import Shops
 from touchcredit.queries.runs import snapshot_attribution_run
 from touchcredit.schemas import ARCHIVES
@@ -103,8 +112,9 @@ def test_every_sample_shop_equals_a_run_on_its_own_tables(spark, data_dir, tmp_p
             member = next(name for name in zipped.namelist() if name.endswith(".db"))
             folder = tmp_path / str(row["archive_id"])
             with closing(sqlite3.connect(zipped.extract(member, folder))) as shop:
-                selects = {name: f"SELECT {', '.join(SPECS[name].columns)} FROM {name}" for name in SHOP}
-                write_tables(folder, **{n: shop.execute(s).fetchall() for n, s in selects.items()})
+                for name in SHOP:
+                    rows = shop.execute(f"SELECT {', '.join(SPECS[name].columns)} FROM {name}")
+                    write_tables(folder, **{name: rows})
         except (zipfile.BadZipFile, StopIteration, sqlite3.Error):
             continue
         report = sql_rows(folder, "SELECT * FROM {{attribution_run}}")

@@ -18,9 +18,15 @@ from touchcredit.sources.inputs import CatalogInputs, FolderInputs
 from touchcredit.sources.stored import KeyedTable, StoredTable
 from touchcredit.sources.workspace import materialize, shared_folder, small_frame
 
+TEXT_KEYS = [None, "", "s", "s'", "s1 ", "é", *[f"s{n * 37 % 1000}" for n in range(300)]]
+NUMBER_KEYS = [None, *range(-50, 250)]
+
 
 def test_compatible_types_are_converted_and_extra_columns_dropped(spark):
-    schema = "extra int, REVENUE decimal(9,2), conv_time string, conv_date date, user_id long, conv_id string"
+    schema = (
+        "extra int, REVENUE decimal(9,2), conv_time string, conv_date date, user_id long, "
+        "conv_id string"
+    )
     row = (0, Decimal("1.50"), "10:00:00", datetime.date(2024, 1, 2), 7, "c")
     conformed = CONVERSIONS.conform(small_frame(spark, [row], schema))
     assert conformed.collect() == [("c", "7", "2024-01-02", "10:00:00", 1.5)]
@@ -114,13 +120,7 @@ class TestDatabase:
     def url(self):
         return f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
 
-    @pytest.mark.parametrize(
-        ("kind", "keys"),
-        [
-            ("string", [None, "", "s", "s'", "s1 ", "é", *[f"s{n * 37 % 1000}" for n in range(300)]]),
-            ("long", [None, *range(-50, 250)]),
-        ],
-    )
+    @pytest.mark.parametrize(("kind", "keys"), [("string", TEXT_KEYS), ("long", NUMBER_KEYS)])
     def test_key_ranges_share_out_every_row_once(self, spark, url, kind, keys):
         small_frame(spark, zip(keys), f"id {kind}").write.jdbc(url, "things")
         database = Database(spark, url, connections=4)

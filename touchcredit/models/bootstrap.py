@@ -37,7 +37,8 @@ def roas_intervals(
         if cost <= 0:
             return pd.DataFrame()
         random, size = np.random.default_rng(seed), len(sums)
-        picks = (np.bincount(random.integers(size, size=size), None, size) for _ in range(resamples))
+        draws = (random.integers(size, size=size) for _ in range(resamples))
+        picks = (np.bincount(draw, minlength=size) for draw in draws)
         ratios = [earned / spent for spent, earned in (pick @ sums for pick in picks) if spent > 0]
         low, high = np.quantile(ratios or [revenue / cost], [tail, 1 - tail])
         return pd.DataFrame([(*key, buckets["units"].sum(), revenue / cost, low, high)])

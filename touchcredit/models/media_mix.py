@@ -53,7 +53,7 @@ class Series:
 
 @dataclass(frozen=True)
 class Shape:
-    """What the regression cannot fit itself: each channel's decay and saturation, and the penalty."""
+    """What the regression cannot fit itself: decay and saturation per channel, and the penalty."""
 
     carry_over: np.ndarray
     half_saturation: np.ndarray

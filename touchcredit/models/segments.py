@@ -22,6 +22,8 @@ SEGMENT_PROFILES = TableSpec(
 
 # Each group becomes a column.
 _MAX_GROUPS = 200
+# Clustering stops once no centre moves further than this, in shares of a journey.
+_CENTRE_TOLERANCE = 2e-3
 
 
 @dataclass(frozen=True)
@@ -71,8 +73,11 @@ def segment_journeys(
 def _centres(mixes: DataFrame, shares: list[str], segments: int, seed: int) -> list[list[float]]:
     """Cluster the distinct mixes, each weighted by its number of journeys."""
     mixes = materialize(mixes)
-    if mixes.isEmpty():
-        return [[0.0] * len(shares)]
+    few = mixes.select(*shares).take(segments + 1)
+    if len(few) <= segments:
+        return sorted(map(list, few)) or [[0.0] * len(shares)]
     points = mixes.select(array_to_vector(F.array(*shares)).alias("features"), "count")
-    model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=50, tol=1e-3).fit(points)
-    return [centre.tolist() for centre in model.clusterCenters()]
+    k_means = KMeans(
+        k=segments, seed=seed, weightCol="count", tol=_CENTRE_TOLERANCE, maxIter=60, solver="row"
+    )
+    return [centre.tolist() for centre in k_means.fit(points).clusterCenters()]

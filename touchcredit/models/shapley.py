@@ -29,11 +29,9 @@ def group_values(sessions: DataFrame, conversions: DataFrame, catalog: DataFrame
     players = {name: member for name, member in members.items() if member.any()}
     sets = sum((member << bit for bit, member in enumerate(players.values())), np.zeros_like(masks))
     values = shapley_values(_worth(sets, users, buyers, len(players)))
-    return small_frame(
-        sessions.sparkSession,
-        [(name, int(users @ member), value) for (name, member), value in zip(players.items(), values)],
-        "channel_group string, users long, shapley_value double",
-    )
+    counts = [int(users @ member) for member in players.values()]
+    schema = "channel_group string, users long, shapley_value double"
+    return small_frame(sessions.sparkSession, zip(players, counts, values), schema)
 
 
 def _coalitions(

@@ -6,6 +6,7 @@ lengths. Each journey then finds its batch by arithmetic on its rank within its
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -106,7 +107,7 @@ def batch_count(layout: Sequence[Stretch]) -> int:
 
 
 class LengthHistogram:
-    """Journeys, touchpoints and revenue per length, with all lengths over a bound taken together."""
+    """Journeys, sessions and revenue per length, with all lengths over a bound taken together."""
 
     def __init__(self, journeys: DataFrame, longest: int):
         length = F.least("session_count", F.lit(longest + 1))
@@ -133,7 +134,7 @@ class Packing:
     """Journeys packed into batches that are numbered from 1 without gaps.
 
     Takes any frame with ``conv_id``, ``session_count`` and ``revenue``, and computes it once.
-    Journeys over the session limit, or with a null length, are left out and counted in ``too_long``.
+    Journeys over the session limit or of null length are left out, and counted in ``too_long``.
     """
 
     def __init__(
@@ -156,13 +157,22 @@ class Packing:
         timeline = Timeline.planned(rows, "session_count", row_count)
         ranked = timeline.forward(rank=running_count(F.lit(True)).before_this_row()).rows
 
-        # The layout's size depends on the limits alone.
-        schema = ", ".join(f"{name} long" for name in Stretch._fields)
-        layout = F.broadcast(small_frame(rows.sparkSession, self._layout, schema))
-        offset = F.col("rank") - F.col("first_rank")
-        within = [F.col("session_count") == F.col("length"), offset >= 0, offset < F.col("journeys")]
-        batch_id = F.col("first_batch") + F.call_function("div", offset, F.col("per_batch"))
-        return ranked.join(layout, within).select(*self._packed.columns, batch_id.alias("batch_id"))
+        # Joining on the length alone lets Spark skip the ranking where no batch id is used.
+        # The size of the layout depends only on the limits.
+        by_length = defaultdict(list)
+        for stretch in self._layout:
+            by_length[stretch.length].append(stretch)
+        fields = ", ".join(f"{name}: long" for name in Stretch._fields)
+        schema = f"session_count long, stretches array<struct<{fields}>>"
+        layout = F.broadcast(small_frame(rows.sparkSession, by_length.items(), schema))
+
+        begun = F.filter("stretches", lambda stretch: stretch["first_rank"] <= F.col("rank"))
+        batch_id = F.expr("own.first_batch + (rank - own.first_rank) div own.per_batch")
+        return (
+            ranked.join(layout, "session_count")
+            .withColumn("own", F.element_at(begun, -1))
+            .select(*self._packed.columns, batch_id.alias("batch_id"))
+        )
 
 
 def with_batch_totals(journeys: DataFrame) -> DataFrame:

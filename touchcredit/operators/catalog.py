@@ -41,7 +41,7 @@ def with_groups(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def channel_groups(catalog: DataFrame, at_most: int) -> list[str]:
-    """The names that ``with_groups`` can give, sorted. Raises ``ValueError`` if there are too many."""
+    """The sorted names that ``with_groups`` can give; ``ValueError`` if there are too many."""
     found = catalog.select("channel_group").distinct().take(at_most + 1)
     groups = sorted({UNMAPPED, *(group for (group,) in found)})
     if len(groups) > at_most:

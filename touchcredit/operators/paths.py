@@ -154,7 +154,7 @@ def frequent_sets(history: History, min_support: float = 0.02, min_journeys: int
 
 
 def openings(history: History) -> DataFrame:
-    """Each order with its journey's length, and the label of and seconds since its first session."""
+    """Each order with its journey's length, first channel and duration in seconds."""
     first_touch = first_met(of_session(F.struct("position", "channel_label")))
     seconds = epoch_seconds("position") - epoch_seconds("first_touch.position")
     return history.summarize(first_touch=first_touch).select(

@@ -21,7 +21,7 @@ CHANGE_KINDS = ("insert", "update", DELETE)
 
 @dataclass(frozen=True)
 class Revised:
-    """A table whose rows carry the time and log number of their revision; null if they have none."""
+    """A table whose rows carry the time and log number of their revision, if they have one."""
 
     spec: TableSpec
     order: tuple[str, str]

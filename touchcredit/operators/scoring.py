@@ -1,4 +1,4 @@
-"""Scoring batches, with the built-in model or through a service, and reading a service's replies."""
+"""Scoring batches with the built-in model or through a service, and reading its replies."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import datetime
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -88,29 +89,33 @@ class ScoringService:
     def send(self, payloads: DataFrame) -> DataFrame:
         """Make the calls now, and give their log: one row per batch, with the reply or error."""
         arrow_schema = to_arrow_schema(CALLS.schema)
+        call = partial(_call, self.endpoint, self.conversion_type)
 
         def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                calls = [self._call(**request) for request in batch.to_pylist()]
-                yield pa.RecordBatch.from_pylist(calls, arrow_schema)
+                for batch_id, payload in zip(*batch.columns):
+                    entry = call(batch_id.as_py(), payload.as_py())
+                    yield pa.RecordBatch.from_pylist([entry], arrow_schema)
 
         requests = payloads.select("batch_id", "payload").repartition(self.concurrency, "batch_id")
         return materialize(requests.mapInArrow(send_all, CALLS.schema))
 
-    def _call(self, batch_id: int, payload: str) -> dict:
-        sent_at = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
-        call = {"response_id": batch_id, "batch_id": batch_id, "sent_at": sent_at}
-        started = time.monotonic()
-        try:
-            status, body = self.endpoint(payload, self.conversion_type)
-            # Converting here makes a reply of the wrong type fail its own batch, not the task.
-            call |= {
-                "status_code": pa.scalar(status, pa.int32()).as_py(),
-                "body": pa.scalar(body, pa.string()).as_py(),
-            }
-        except Exception as error:
-            call["error"] = repr(error)
-        return call | {"elapsed_ms": round((time.monotonic() - started) * 1000)}
+
+def _call(endpoint: Endpoint, conversion_type: str, batch_id: int, payload: str) -> dict:
+    """Make one call and describe it, whatever happens."""
+    sent_at = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
+    entry = {"response_id": batch_id, "batch_id": batch_id, "sent_at": sent_at}
+    started = time.monotonic()
+    try:
+        status, body = endpoint(payload, conversion_type)
+        # Converting here makes a reply of the wrong type fail its own batch, not the task.
+        entry |= {
+            "status_code": pa.scalar(status, pa.int32()).as_py(),
+            "body": pa.scalar(body, pa.string()).as_py(),
+        }
+    except Exception as error:
+        entry["error"] = repr(error)
+    return entry | {"elapsed_ms": round((time.monotonic() - started) * 1000)}
 
 
 def with_replies(responses: DataFrame) -> DataFrame:

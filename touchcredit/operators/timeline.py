@@ -104,8 +104,8 @@ class Timeline:
     def forward(self, landmarks: Column | None = None, **values: Running) -> Timeline:
         """Add values accumulated from each owner's oldest row on.
 
-        If all later scans take their values from a few rows only, such as orders, give the condition
-        for those rows as ``landmarks``. They are set aside, and the later carries come from them.
+        If all later scans take their values from a few rows only, such as orders, pick those rows
+        with ``landmarks``. They are set aside, and the later carries come from them alone.
         """
         return self._scan(F.asc, values, landmarks)
 

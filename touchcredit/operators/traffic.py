@@ -70,8 +70,8 @@ def _daily_peaks(seconds: DataFrame) -> DataFrame:
     """
     up = moments.position_after_sessions(moments.days_earlier("second", 1), F.lit(""))
     steps = F.stack(F.lit(2), up, F.col("sessions"), F.col("second"), -F.col("sessions"))
-    timeline = Timeline.planned(seconds.select("user_id", steps.alias("position", "step")), "user_id")
-    levels = timeline.forward(level=running_sum("step")).rows
+    rows = seconds.select("user_id", steps.alias("position", "step"))
+    levels = Timeline.planned(rows, "user_id").forward(level=running_sum("step")).rows
     return levels.groupBy("user_id").agg(F.max("level").alias("peak_sessions"))
 
 

@@ -25,7 +25,7 @@ def oversize_journey_credits(
     return credits.three_phase_credits(journeys).select(*CREDITS.columns, "session_count")
 
 
-def time_decay_credits(spark: SparkSession, data_dir: str, half_life_days: float = 7.0) -> DataFrame:
+def time_decay_credits(spark: SparkSession, data_dir: str, half_life_days: float = 7) -> DataFrame:
     """Split each conversion over its journey so that recent sessions weigh more."""
     return credits.time_decay_credits(History.of(FolderInputs(spark, data_dir)), half_life_days)
 

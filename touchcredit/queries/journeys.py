@@ -18,7 +18,9 @@ def customer_journeys(
     return journeys.touchpoints(History(inputs.sessions, conversions))
 
 
-def journey_sizes(spark: SparkSession, data_dir: str, max_sessions: int = MAX_SESSIONS) -> DataFrame:
+def journey_sizes(
+    spark: SparkSession, data_dir: str, max_sessions: int = MAX_SESSIONS
+) -> DataFrame:
     """Each journey's number of sessions, and whether it is short enough to be scored."""
     return journeys.journey_sizes(History.of(FolderInputs(spark, data_dir))).select(
         F.col("conv_id").alias("conversion_id"),

@@ -95,6 +95,6 @@ def channel_spend_forecast(
 
 
 def media_mix_budget(spark: SparkSession, data_dir: str, max_shift: float = 0.3) -> DataFrame:
-    """Learn how spend per channel drives total revenue, and propose a better split of the budget."""
+    """Learn how spend per channel drives total revenue, and propose a better budget split."""
     inputs = FolderInputs(spark, data_dir)
     return media_mix.plan_budget(daily_spend(inputs), inputs.conversions, max_shift)

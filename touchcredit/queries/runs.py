@@ -21,7 +21,7 @@ def attribution_run(
     start_date: DateBound = None,
     end_date: DateBound = None,
 ) -> DataFrame:
-    """Score all journeys with the built-in model; store credits, report and CSV; give the report."""
+    """Score with the built-in model, store credits, report and CSV, and give the report."""
     inputs, outputs = FolderInputs(spark, data_dir), Outputs.in_folder(spark, output_dir)
     return attribution.run_attribution(inputs, outputs, Settings(start_date, end_date)).report
 
@@ -70,7 +70,7 @@ def hosted_service_run(
     conversion_type: str,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Run with every batch scored by a service, such as an ``HttpEndpoint``, skipping failed calls."""
+    """Run with a service, such as an ``HttpEndpoint``, as the scorer; failed calls are skipped."""
     inputs, outputs = FolderInputs(spark, data_dir), Outputs.in_folder(spark, output_dir)
     settings = Settings(scorer=ScoringService(endpoint, conversion_type))
     return attribution.run_attribution(inputs, outputs, settings).report

@@ -45,7 +45,9 @@ def request_tier_comparison(
     return capacity.compare_limits(history, [Limits(limit) for limit in session_limits])
 
 
-def request_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def request_payloads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save every batch's JSON request, and list the records that the saved requests hold."""
     folder = Outputs.in_folder(spark, output_dir).payloads
     packing = attribution.prepare_batches(FolderInputs(spark, data_dir))
@@ -60,7 +62,7 @@ def custom_scorer_batches(
     conversion_type: str,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Score all batches through a function; store credits and failures; tell how each batch fared."""
+    """Score all batches through a function, store credits and failures, and tell how each fared."""
     outputs = Outputs.in_folder(spark, output_dir)
     packing = attribution.prepare_batches(FolderInputs(spark, data_dir))
     service = scoring.ScoringService(endpoint, conversion_type)

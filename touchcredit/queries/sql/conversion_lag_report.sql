@@ -13,6 +13,7 @@ WITH lags AS (
 SELECT
     *,
     CASE WHEN sum(ihc) OVER channel > 0
-        THEN sum(ihc) OVER (channel ORDER BY lag_days) / sum(ihc) OVER channel END AS cumulative_share
+        THEN sum(ihc) OVER (channel ORDER BY lag_days) / sum(ihc) OVER channel
+    END AS cumulative_share
 FROM lags
 WINDOW channel AS (PARTITION BY channel_label)

@@ -1,9 +1,11 @@
 -- Every subset of every journey's frequent labels, counted.
 WITH RECURSIVE threshold AS (
-    SELECT count(*) AS all_journeys, greatest(10, ceil(count(*) / 50)) AS needed FROM {{journey_sizes}}
+    SELECT count(*) AS all_journeys, greatest(10, ceil(count(*) / 50)) AS needed
+    FROM {{journey_sizes}}
 ), items AS (
     SELECT *
-    FROM (SELECT DISTINCT conv_id, channel_label FROM {{touchpoints}} WHERE channel_label IS NOT NULL)
+    FROM (SELECT DISTINCT conv_id, channel_label FROM {{touchpoints}})
+    WHERE channel_label IS NOT NULL
     QUALIFY count(*) OVER (PARTITION BY channel_label) >= (SELECT needed FROM threshold)
 ), baskets AS (
     SELECT basket, count(*) AS copies

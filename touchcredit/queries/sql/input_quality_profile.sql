@@ -38,5 +38,6 @@ WITH sessions AS (
 )
 SELECT table_name, check_name, bad_rows, total_rows
 FROM (
-    UNPIVOT counts ON COLUMNS(* EXCLUDE (table_name, total_rows)) INTO NAME check_name VALUE bad_rows
+    UNPIVOT counts ON COLUMNS(* EXCLUDE (table_name, total_rows))
+    INTO NAME check_name VALUE bad_rows
 )

@@ -1,5 +1,9 @@
 WITH chosen AS (
-    SELECT conv_id, session_id, channel_label, date_diff('second', moment, order_moment) AS seconds_before
+    SELECT
+        conv_id,
+        session_id,
+        channel_label,
+        date_diff('second', moment, order_moment) AS seconds_before
     FROM {{touchpoints}}
     QUALIFY row_number() OVER (
         PARTITION BY conv_id

@@ -3,8 +3,9 @@ WITH orders AS (
         *,
         CASE
             WHEN user_id IS NULL OR order_moment IS NULL THEN 'unknown'
-            WHEN row_number() OVER (PARTITION BY user_id ORDER BY order_moment NULLS LAST, conv_id) = 1
-                THEN 'new'
+            WHEN row_number() OVER (
+                PARTITION BY user_id ORDER BY order_moment NULLS LAST, conv_id
+            ) = 1 THEN 'new'
             ELSE 'repeat'
         END AS buyer_kind
     FROM {{distinct_conversions}}

@@ -15,6 +15,7 @@ WITH shares AS (
         ]) AS part
     FROM {{touchpoints}}
 )
-SELECT model, channel_label, sum(part) AS credit, coalesce(sum(part * revenue), 0) AS credited_revenue
+SELECT
+    model, channel_label, sum(part) AS credit, coalesce(sum(part * revenue), 0) AS credited_revenue
 FROM shares
 GROUP BY model, channel_label

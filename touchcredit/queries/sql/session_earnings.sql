@@ -4,7 +4,8 @@ WITH earned AS (
     FROM attribution_customer_journey LEFT JOIN {{distinct_conversions}} USING (conv_id)
     GROUP BY session_id
 ), entries AS (
-    SELECT lower(trim(channel_name)) AS spelling, channel_name AS proper_name, channel_group, is_paid
+    SELECT
+        lower(trim(channel_name)) AS spelling, channel_name AS proper_name, channel_group, is_paid
     FROM channel_catalog
     QUALIFY row_number() OVER (PARTITION BY spelling ORDER BY channel_name) = 1
 )

@@ -1,12 +1,14 @@
 WITH raw_fields AS (
-    SELECT line_id, raw_line, regexp_extract_all(raw_line || ',', '("([^"]|"")*"|[^",\r\n]*),') AS raw
+    SELECT *, regexp_extract_all(raw_line || ',', '("([^"]|"")*"|[^",\r\n]*),') AS raw
     FROM session_feed
 ), fields AS (
     SELECT
         line_id,
         len(raw) = 8 AND array_to_string(raw, '') = raw_line || ',' AS is_record,
-        [nullif(CASE WHEN r[1] = '"' THEN replace(r[2:-3], '""', '"') ELSE r[:-2] END, '') FOR r IN raw]
-            AS f
+        [
+            nullif(CASE WHEN r[1] = '"' THEN replace(r[2:-3], '""', '"') ELSE r[:-2] END, '')
+            FOR r IN raw
+        ] AS f
     FROM raw_fields
 ), judged AS (
     SELECT

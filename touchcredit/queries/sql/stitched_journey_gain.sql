@@ -3,7 +3,7 @@ WITH orders AS (
     FROM {{distinct_conversions}} LEFT JOIN {{identity_stitching}} USING (user_id)
     WHERE user_id IS NOT NULL AND order_moment IS NOT NULL
 ), sessions AS (
-    SELECT session_id, user_id, moment, stamp, channel_label, coalesce(person_id, user_id) AS visitor
+    SELECT * EXCLUDE (person_id), coalesce(person_id, user_id) AS visitor
     FROM {{distinct_sessions}} LEFT JOIN {{identity_stitching}} USING (user_id)
 )
 SELECT

@@ -3,7 +3,7 @@ WITH bursts AS (
         user_id,
         cost,
         count(*) OVER (
-            PARTITION BY user_id ORDER BY epoch(moment) RANGE BETWEEN 86399 PRECEDING AND CURRENT ROW
+            PARTITION BY user_id ORDER BY epoch(moment) RANGE 86399 PRECEDING
         ) AS burst
     FROM {{costed_sessions}}
     WHERE user_id IS NOT NULL AND moment IS NOT NULL

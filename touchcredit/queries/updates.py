@@ -15,7 +15,7 @@ from touchcredit.sources.workspace import output_folder
 def session_feed_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the tracker's raw lines as typed sessions or in quarantine, and tell each line's fate."""
+    """Store the tracker's raw lines as typed sessions or in quarantine, and tell which is which."""
     feed = FolderInputs(spark, data_dir).feed
     accepted, rejected = ingest.ingest_feed(feed, output_folder(spark, output_dir))
     lines = accepted.unionByName(rejected, allowMissingColumns=True)

@@ -33,7 +33,7 @@ def suspect_traffic_users(spark: SparkSession, data_dir: str, min_peak: int = 10
 def approx_channel_reach(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch of each channel's daily users, and estimate monthly and total reach from it."""
+    """Store sketches of each channel's daily users, and merge them into monthly and total reach."""
     sketches = StoredTable(spark, output_folder(spark, output_dir), traffic.REACH_SKETCHES)
     sketches.replace(traffic.reach_sketches(FolderInputs(spark, data_dir).sessions))
     return traffic.reach_by_period(sketches.read())

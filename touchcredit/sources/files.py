@@ -32,6 +32,7 @@ class Folder:
     def delete(self, name: str) -> None:
         """Remove an entry. Only for entries that the caller made itself, in this run."""
         self._files.delete(self._entry(name), True)
+        self._files.cancelDeleteOnExit(self._entry(name))
 
     def delete_on_exit(self, name: str) -> None:
         """Create a subfolder that is removed when the application ends."""

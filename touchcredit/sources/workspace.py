@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from touchcredit.sources.files import Folder
 
+_made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -32,11 +36,24 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or f"{shared_folder(spark)}/touchcredit-output-{uuid.uuid4().hex}"
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """A fresh path in the shared folder, for data that may go when the application ends."""
-    folder = Folder(spark, shared_folder(spark))
-    name = f"touchcredit-scratch-{uuid.uuid4().hex}"
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made within the block when it ends, not with the application."""
+    made: list[tuple[Folder, str]] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder, name in made:
+            folder.delete(name)
+
+
+def _new_scratch_path(spark: SparkSession) -> str:
+    folder, name = Folder(spark, shared_folder(spark)), f"touchcredit-scratch-{uuid.uuid4().hex}"
     folder.delete_on_exit(name)
+    if (made := _made_in_scope.get()) is not None:
+        made.append((folder, name))
     return f"{folder.child(name)}/rows"
 
 
@@ -44,10 +61,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute the rows once, into a scratch table, and read them from there.
 
     The table survives the loss of executors and cuts the lineage. Being Parquet, it also gives
-    later steps a true size, cheap counts, column pruning and filter pushdown.
+    later steps a true size, cheap counts, column pruning and filter pushdown. It is removed when
+    the application ends.
     """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark)
+    path = _new_scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

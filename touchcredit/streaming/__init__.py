@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 None of them has a watermark: a journey has no lower time bound, so no row is ever too late. Their
-results depend neither on the order of arrival nor on the cut into micro-batches, and each job can be
-stopped and started again on the same output folder without losing or doubling anything.
+results depend neither on the order of arrival nor on the cut into micro-batches, and each job can
+be stopped and started again on the same output folder without losing or doubling anything.
 """

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchcredit.schemas import TableSpec
 from touchcredit.sources.stored import KeyedTable, StoredTable
-from touchcredit.sources.workspace import materialize
+from touchcredit.sources.workspace import materialize, scratch_scope
 
 # State grows with the number of sessions, so it belongs on disk and not on the heap. Counting its
 # rows would cost a read for every write.
@@ -26,9 +26,9 @@ _STARTING = threading.Lock()
 class StreamJob(ABC):
     """A stream that is written to stored tables, one micro-batch at a time.
 
-    After a stop, Spark replays the unfinished micro-batch under its old number. Each write is tagged
-    with that number, and a table accepts a tag only once. The checkpoint lies beside the tables, so
-    that the two are kept or discarded together.
+    After a stop, Spark replays the unfinished micro-batch under its old number. Each write is
+    tagged with that number, and a table accepts a tag only once. The checkpoint lies beside the
+    tables, so that the two are kept or discarded together.
     """
 
     output_mode = "append"
@@ -83,7 +83,8 @@ class StreamJob(ABC):
             rows.write.format("noop").mode("append").save()
         else:
             self._tidy_tables()
-        self.write(rows, tag)
+        with scratch_scope():
+            self.write(rows, tag)
 
     def _tidy_tables(self) -> None:
         for table in self.tables:

@@ -17,7 +17,13 @@ from touchcredit.streaming.job import StreamJob
 
 CHANNEL_SPEND = TableSpec(
     "channel_spend",
-    {"channel_label": TEXT, "date": TEXT, "sessions": LONG, "billed_sessions": LONG, "cost": DOUBLE},
+    {
+        "channel_label": TEXT,
+        "date": TEXT,
+        "sessions": LONG,
+        "billed_sessions": LONG,
+        "cost": DOUBLE,
+    },
     key=("channel_label", "date"),
 )
 
@@ -91,7 +97,7 @@ class ChannelSpend(StreamJob):
 
 
 class OpenJourneys(StreamJob):
-    """Tracks each user's sessions so far, and whether their next order would be too long to score."""
+    """Tracks each user's sessions so far, and whether their next journey would be too long."""
 
     output_mode = "update"
 
