@@ -3,7 +3,7 @@ import datetime
 import pytest
 
 from tests.support import SHOP, assert_rows, history_of, inputs_of, many_sessions, order, session
-from touchcredit.operators import journeys
+from touchcredit.operators import journeys, paths
 from touchcredit.operators.history import History
 
 
@@ -88,3 +88,11 @@ def test_a_null_flag_stops_only_if_it_is_in_a_journey(spark, build):
     assert build(history_of(spark, sessions, [order("c", "u", "2024-01-02 09:59:59")])).count() == 1
     with pytest.raises(ValueError, match="null flag"):
         build(history_of(spark, sessions, [order("c", "u", "2024-01-02 10:00:00")]))
+
+
+def test_frequent_sets_refuse_a_result_too_large_to_list(spark):
+    at = "2024-01-01 10:00:00"
+    sessions = [session(f"s{n}", "u", at, f"channel {n}") for n in range(40)]
+    history = history_of(spark, sessions, [order(f"c{n}", "u", at) for n in range(10)])
+    with pytest.raises(ValueError, match="higher min_support"):
+        paths.frequent_sets(history)

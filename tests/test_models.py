@@ -62,10 +62,12 @@ def test_removal_effects_equal_solving_the_chain_without_each_state(spark, awkwa
     paths = sum(count for _, target, count, _ in moves if target == "conversion")
     expected = [(s, base, e, paths * e / sum(effects.values())) for s, e in effects.items()]
     assert_rows(models.markov_removal_attribution(spark, awkward_dir), expected)
+    chain = small_frame(spark, moves, TRANSITIONS)
+    assert_rows(markov.removal_effects(chain, max_hubs=6), expected)
 
 
-@pytest.mark.parametrize("local_states", [0, 10])
-def test_a_dead_end_has_no_effect_whether_solved_in_memory_or_by_joins(spark, local_states):
+@pytest.mark.parametrize("max_hubs", [0, 10])
+def test_a_dead_end_has_no_effect_whether_solved_in_memory_or_by_joins(spark, max_hubs):
     moves = [
         ("start", "channel:a", 2, 0.5),
         ("start", "channel:dead", 2, 0.5),
@@ -74,7 +76,7 @@ def test_a_dead_end_has_no_effect_whether_solved_in_memory_or_by_joins(spark, lo
         ("channel:a", "conversion", 1, 0.25),
         ("channel:dead", "lost", 3, 1.0),
     ]
-    effects = markov.removal_effects(small_frame(spark, moves, TRANSITIONS), local_states).collect()
+    effects = markov.removal_effects(small_frame(spark, moves, TRANSITIONS), max_hubs).collect()
     assert_rows(effects, [("channel:a", 0.25, 1.0, 1.0), ("channel:dead", 0.25, 0.0, 0.0)])
     assert min(row.removal_effect for row in effects) == 0
 

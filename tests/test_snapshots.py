@@ -20,8 +20,14 @@ from tests.support import (
 )
 from touchcredit.plans.snapshots import Shops
 from touchcredit.queries.runs import snapshot_attribution_run
-from touchcredit.schemas import ARCHIVES
-from touchcredit.sources.archives import read_archive_files
+from touchcredit.schemas import ARCHIVES, RUN_INPUTS
+from touchcredit.sources.archives import (
+    MANIFEST,
+    ArchiveInputs,
+    read_archive_files,
+    unpack,
+    unpacked_table,
+)
 
 
 def database(tables, *statements):
@@ -104,6 +110,23 @@ def test_archives_are_read_from_files(spark, shops, tmp_path):
     assert_rows(shops.load(read_archive_files(spark, str(inbox))).select("state"), [("loaded",)])
 
 
+def test_the_stripes_of_a_large_archive_add_up_to_its_tables(spark):
+    content = archive({"a.db": database(SHOP)})
+    unpacked = unpack(archives(spark, [content]), stripe_bytes=len(content) // 5)
+    assert unpacked_table(unpacked, MANIFEST).count() == 1
+    assert unpacked.where("session_sources IS NOT NULL").count() == 4
+    for spec in RUN_INPUTS:
+        assert_rows(unpacked_table(unpacked, spec).drop("archive_id"), SHOP[spec.name])
+
+
+def test_one_archive_serves_as_the_inputs_of_a_run(spark, tmp_path):
+    (tmp_path / "shop.zip").write_bytes(archive({"a.db": database(SHOP)}))
+    (tmp_path / "notes.zip").write_bytes(archive({"about.txt": ""}))
+    assert_rows(ArchiveInputs(spark, f"{tmp_path}/shop.zip").costs, SHOP["session_costs"])
+    with pytest.raises(ValueError, match="no_database"):
+        ArchiveInputs(spark, f"{tmp_path}/notes.zip")
+
+
 def test_every_sample_shop_equals_a_run_on_its_own_tables(spark, data_dir, tmp_path):
     expected = []
     for row in pq.read_table(f"{data_dir}/source_archives.parquet").to_pylist():

@@ -19,6 +19,7 @@ from touchcredit.sources.stored import KeyedTable, StoredTable
 from touchcredit.sources.workspace import materialize, shared_folder, small_frame
 
 TEXT_KEYS = [None, "", "s", "s'", "s1 ", "é", *[f"s{n * 37 % 1000}" for n in range(300)]]
+PREFIXED_KEYS = ["odd one", *[f"session-{n:03d}" for n in range(300)]]
 NUMBER_KEYS = [None, *range(-50, 250)]
 
 
@@ -120,7 +121,9 @@ class TestDatabase:
     def url(self):
         return f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
 
-    @pytest.mark.parametrize(("kind", "keys"), [("string", TEXT_KEYS), ("long", NUMBER_KEYS)])
+    @pytest.mark.parametrize(
+        ("kind", "keys"), [("string", TEXT_KEYS), ("string", PREFIXED_KEYS), ("long", NUMBER_KEYS)]
+    )
     def test_key_ranges_share_out_every_row_once(self, spark, url, kind, keys):
         small_frame(spark, zip(keys), f"id {kind}").write.jdbc(url, "things")
         database = Database(spark, url, connections=4)

@@ -13,6 +13,7 @@ from touchcredit.operators.reporting import CostMode
 from touchcredit.operators.scoring import BuiltInModel, ScoringService
 from touchcredit.plans.attribution import Outputs, Settings, run_attribution
 from touchcredit.plans.resume import ResumableRun
+from touchcredit.sources.archives import ArchiveInputs
 from touchcredit.sources.database import Database
 from touchcredit.sources.inputs import FolderInputs
 from touchcredit.sources.service import HttpEndpoint
@@ -25,7 +26,7 @@ def parse_options(arguments: Sequence[str] | None) -> argparse.Namespace:
         prog="touchcredit", description="Credit conversions to sessions and report per channel."
     )
     add = parser.add_argument
-    add("source", help="folder of the input tables, or a jdbc: address")
+    add("source", help="folder of the input tables, a zipped SQLite database, or a jdbc: address")
     add("output_dir", help="folder for credits, report, request payloads and the CSV")
     add("--format", default="parquet", help="file format of the input tables")
     add("--start-date", help="first conversion date to score, as YYYY-MM-DD")
@@ -53,12 +54,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     settings = Settings(options.start_date, options.end_date, limits, scorer, options.cost_mode)
 
     spark = SparkSession.builder.appName("touchcredit").getOrCreate()
+    outputs = Outputs.in_folder(spark, options.output_dir)
     if options.source.startswith("jdbc:"):
         inputs = Database(spark, options.source)
         outputs = Outputs.in_database(inputs, options.output_dir)
+    elif options.source.endswith(".zip"):
+        inputs = ArchiveInputs(spark, options.source)
     else:
         inputs = FolderInputs(spark, options.source, options.format)
-        outputs = Outputs.in_folder(spark, options.output_dir)
 
     if not options.resumable:
         run_attribution(inputs, outputs, settings)

@@ -7,34 +7,42 @@ expected visits to ``b`` on a walk from ``a``, their probability is::
 
 So one matrix serves every state. It is the series ``I + P + P^2 + ...``, summed by repeated
 squaring. That only adds and multiplies non-negative numbers, so what is impossible stays exactly 0.
+
+Matrices in Spark are frames of ``from_state``, ``to_state`` and ``value``.
 """
 
+from functools import reduce
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.functions.measures import total
-from touchcredit.operators.paths import CHANNEL_STATE, CONVERSION, START
-from touchcredit.sources.workspace import materialize, small_frame
+from touchcredit.functions.measures import total, totals
+from touchcredit.operators.paths import CHANNEL_STATE, CONVERSION, LOST, START
+from touchcredit.sources.workspace import materialize
 
 # The series has converged once no longer walk is more likely than this.
 _NEGLIGIBLE = 1e-18
 _MAX_SQUARINGS = 64
-_MATRIX = "from_state string, to_state string, value double"
 
 
-def removal_effects(transitions: DataFrame, local_states: int = 2_000) -> DataFrame:
+def removal_effects(transitions: DataFrame, max_hubs: int = 500) -> DataFrame:
     """Each channel state's removal effect, and its share of the converting paths.
 
-    A chain of up to ``local_states`` states is solved in memory, and a larger one by joins.
+    Only the ``max_hubs`` busiest states are solved in memory. Junk channel names can add any number
+    of rare states, which are handled exactly, by joins.
     """
     transitions = materialize(transitions)
-    converting = total(F.when(F.col("to_state") == CONVERSION, F.col("transitions")))
-    states, paths = transitions.agg(F.count_distinct("from_state"), converting).first()
-    steps = transitions.select("from_state", "to_state", F.col("probability").alias("value"))
-    visits = _visits_in_memory(steps) if states <= local_states else _visits_by_joins(steps)
-
     source, target, value = F.col("from_state"), F.col("to_state"), F.col("value")
+    steps = transitions.select(source, target, F.col("probability").alias("value"))
+    traffic = transitions.groupBy(source).agg(*totals("transitions"))
+    busiest = traffic.orderBy(F.desc("transitions"), source).take(max_hubs + 1)
+    if len(busiest) <= max_hubs:
+        visits = _series_in_memory(steps)
+    else:
+        visits = _visits_around_hubs(steps, [row.from_state for row in busiest[:max_hubs]])
+
     arrivals, stays, onward = (
         total(F.when(entry, value))
         for entry in (source == START, source == target, target == CONVERSION)
@@ -45,6 +53,7 @@ def removal_effects(transitions: DataFrame, local_states: int = 2_000) -> DataFr
         .groupBy("state")
         .agg((arrivals / stays * onward).alias("through"))
     )
+    (paths,) = transitions.where(target == CONVERSION).agg(total("transitions")).first()
     (base,) = visits.where((source == START) & (target == CONVERSION)).agg(total(value)).first()
     (through_all,) = through.agg(total("through")).first()
     return through.select(
@@ -55,39 +64,68 @@ def removal_effects(transitions: DataFrame, local_states: int = 2_000) -> DataFr
     )
 
 
-def _visits_in_memory(steps: DataFrame) -> DataFrame:
-    """The entries of ``N`` that the effects need: its diagonal, start row and conversion column."""
+def _visits_around_hubs(steps: DataFrame, hubs: list[str]) -> DataFrame:
+    """``N`` among the hubs, and its diagonal, start row and conversion column for the rare states.
+
+    A detour through rare states is folded into one step between hubs. Moves from one rare state to
+    another are few, so all matrices here stay sparse.
+    """
+    source, target = F.col("from_state"), F.col("to_state")
+    from_hub, to_hub = (end.isin(*hubs, START, CONVERSION, LOST) for end in (source, target))
+    among_rare = _series_by_joins(steps.where(~from_hub & ~to_hub), steps.where(~from_hub))
+    entering = _summed(_terms(steps.where(from_hub & ~to_hub), among_rare))
+    leaving = _summed(_terms(among_rare, steps.where(~from_hub & to_hub)))
+    detours = _terms(steps.where(from_hub & ~to_hub), leaving)
+    among_hubs = _series_in_memory(_summed(steps.where(from_hub & to_hub), detours))
+
+    round_trips = (
+        leaving.toDF("state", "from_state", "out")
+        .join(entering.toDF("to_state", "state", "back"), "state")
+        .join(among_hubs, ["from_state", "to_state"])
+        .select("state", "state", F.col("out") * F.col("value") * F.col("back"))
+    )
+    return _summed(
+        among_hubs,
+        among_rare.where(source == target),
+        round_trips,
+        _terms(among_hubs.where(source == START), entering),
+        _terms(leaving, among_hubs.where(target == CONVERSION)),
+    )
+
+
+def _series_in_memory(steps: DataFrame) -> DataFrame:
     entries = steps.collect()
-    states = sorted({START, CONVERSION, *(state for entry in entries for state in entry[:2])})
+    states = sorted({START, *(state for entry in entries for state in entry[:2])})
     index = {state: at for at, state in enumerate(states)}
-    visits, power = np.eye(len(states)), np.zeros((len(states), len(states)))
+    series, power = np.eye(len(states)), np.zeros((len(states), len(states)))
     for source, target, probability in entries:
         power[index[source], index[target]] = probability
     for _ in range(_MAX_SQUARINGS):
         if power.max() < _NEGLIGIBLE:
             break
-        visits, power = visits + visits @ power, power @ power
-    needed = {pair for s in states for pair in ((START, s), (s, s), (s, CONVERSION))}
-    rows = [(a, b, float(visits[index[a], index[b]])) for a, b in sorted(needed)]
-    return small_frame(steps.sparkSession, rows, _MATRIX)
-
-
-def _visits_by_joins(steps: DataFrame) -> DataFrame:
-    """``N`` as a sparse matrix of rows."""
-
-    def terms(left: DataFrame, right: DataFrame) -> DataFrame:
-        left, right = left.toDF("from_state", "via", "a"), right.toDF("via", "to_state", "b")
-        value = (F.col("a") * F.col("b")).alias("value")
-        return left.join(right, "via").select("from_state", "to_state", value)
+        series, power = series + series @ power, power @ power
+    names, (rows, columns) = pa.array(states), series.nonzero()
+    matrix = {"from_state": names.take(rows), "to_state": names.take(columns)}
+    return steps.sparkSession.createDataFrame(pa.table(matrix | {"value": series[rows, columns]}))
 
-    def summed(entries: DataFrame) -> DataFrame:
-        value = F.sum("value").alias("value")
-        return materialize(entries.groupBy("from_state", "to_state").agg(value))
 
-    identity = steps.select("from_state", F.col("from_state").alias("to_state")).distinct()
-    visits, power = identity.withColumn("value", F.lit(1.0)), steps
+def _series_by_joins(steps: DataFrame, states: DataFrame) -> DataFrame:
+    identity = states.select("from_state", F.col("from_state").alias("to_state")).distinct()
+    series, power = identity.withColumn("value", F.lit(1.0)), steps
     for _ in range(_MAX_SQUARINGS):
         if power.where(F.col("value") >= _NEGLIGIBLE).isEmpty():
             break
-        visits, power = summed(visits.union(terms(visits, power))), summed(terms(power, power))
-    return visits
+        series, power = _summed(series, _terms(series, power)), _summed(_terms(power, power))
+    return series
+
+
+def _terms(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The terms of a matrix product, not yet added up."""
+    left, right = left.toDF("from_state", "via", "a"), right.toDF("via", "to_state", "b")
+    value = (F.col("a") * F.col("b")).alias("value")
+    return left.join(right, "via").select("from_state", "to_state", value)
+
+
+def _summed(*matrices: DataFrame) -> DataFrame:
+    entries = reduce(DataFrame.union, matrices)
+    return materialize(entries.groupBy("from_state", "to_state").agg(*totals("value")))

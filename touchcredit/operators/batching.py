@@ -6,6 +6,7 @@ lengths. Each journey then finds its batch by arithmetic on its rank within its
 """
 
 import logging
+import math
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -18,13 +19,16 @@ from pyspark.sql import types as T
 
 from touchcredit.functions.measures import total
 from touchcredit.operators.journeys import MAX_SESSIONS, touchpoint_records
+from touchcredit.operators.skew import parallelism
 from touchcredit.operators.timeline import Timeline, running_count
 from touchcredit.schemas import TOUCHPOINTS
 from touchcredit.sources.workspace import materialize, small_frame
 
 log = logging.getLogger(__name__)
 
-BATCHES_PER_FILE = 250
+# About 2 MB and 100 MB of requests at the standard limits.
+MIN_BATCHES_PER_FILE = 50
+MAX_BATCHES_PER_FILE = 2_000
 
 
 @dataclass(frozen=True)
@@ -174,6 +178,12 @@ class Packing:
             .select(*self._packed.columns, batch_id.alias("batch_id"))
         )
 
+    def payloads(self) -> DataFrame:
+        """The ``batch_payloads`` of nested journeys, in enough files to keep all tasks busy."""
+        per_task = math.ceil(self.batch_count / parallelism(self._packed.sparkSession))
+        per_file = min(max(per_task, MIN_BATCHES_PER_FILE), MAX_BATCHES_PER_FILE)
+        return batch_payloads(self.journeys, per_file)
+
 
 def with_batch_totals(journeys: DataFrame) -> DataFrame:
     """Add the number of conversions and sessions in each packed journey's batch."""
@@ -196,7 +206,7 @@ def batch_stats(journeys: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFra
     )
 
 
-def batch_payloads(journeys: DataFrame, batches_per_file: int = BATCHES_PER_FILE) -> DataFrame:
+def batch_payloads(journeys: DataFrame, batches_per_file: int = MAX_BATCHES_PER_FILE) -> DataFrame:
     """The JSON request of each batch of nested journeys: ``{"customer_journeys": [...]}``.
 
     Touchpoints are listed by conversion, then in journey order, with nulls spelled out. Batches

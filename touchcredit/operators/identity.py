@@ -36,7 +36,7 @@ def stitch(links: DataFrame, finish_below: int = 200_000) -> DataFrame:
         edges = materialize(_contract(edges, merges[-1], edge_count))
         edge_count = edges.count()
 
-    roots = edges.coalesce(1).mapInArrow(_union_find, "node string, root string")
+    roots = materialize(edges.coalesce(1).mapInArrow(_union_find, "node string, root string"))
     for merge in reversed(merges):
         later = roots.select(F.col("node").alias("root"), F.col("root").alias("final"))
         final = F.coalesce("final", "root").alias("root")

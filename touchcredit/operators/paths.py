@@ -7,7 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchcredit.functions.measures import ratio, total, totals
+from touchcredit.functions.measures import or_zero, ratio, total, totals
 from touchcredit.functions.moments import epoch_seconds
 from touchcredit.operators.history import History, interleave, of_session
 from touchcredit.operators.skew import lookup
@@ -17,6 +17,9 @@ from touchcredit.sources.workspace import materialize, small_frame
 START, CONVERSION, LOST = "start", "conversion", "lost"
 CHANNEL_STATE = "channel:"
 
+# All subsets of a frequent set are frequent too, so a larger one means billions of result rows.
+_MAX_SET_SIZE = 32
+
 
 def top_paths(journeys: DataFrame, count: int = 100) -> DataFrame:
     """The most common channel sequences of nested journeys, with runs of a channel as one step."""
@@ -120,7 +123,8 @@ def frequent_sets(history: History, min_support: float = 0.02, min_journeys: int
     """The sets of channels found together in enough journeys, of any length.
 
     Channels too rare to be in such a set are removed first. A shared id that has met millions of
-    junk names therefore still has a short list.
+    junk names therefore still has a short list. Raises ``ValueError`` where the result is plainly
+    too large to list.
     """
     events = materialize(interleave(_debuts(history), history.orders.select("user_id", "position")))
     timeline = Timeline.planned(events, "user_id")
@@ -143,9 +147,15 @@ def frequent_sets(history: History, min_support: float = 0.02, min_journeys: int
     met = F.filter("debuts", lambda debut: debut["position"] < F.col("position"))
     orders = events.where(~F.col("is_session"))
     baskets = lookup(orders, debuts, "user_id", "inner", timeline.slices.hot_owners)
-    baskets = materialize(baskets.select(met["channel_label"].alias("items")))
+    baskets = materialize(baskets.select(F.sort_array(met["channel_label"]).alias("items")))
+    frequent_size = F.when(F.col("count") >= needed, F.array_size("items")).otherwise(0)
+    basket_count, largest = (
+        baskets.groupBy("items").count().agg(total("count"), or_zero(F.max(frequent_size))).first()
+    )
+    if largest > _MAX_SET_SIZE:
+        raise ValueError(f"at least 2^{largest} - 1 sets are frequent; choose a higher min_support")
     # Aiming half a journey low keeps the threshold exact when Spark turns it back into a count.
-    model = FPGrowth(minSupport=min((needed - 0.5) / max(baskets.count(), 1), 1.0)).fit(baskets)
+    model = FPGrowth(minSupport=min((needed - 0.5) / max(basket_count, 1), 1.0)).fit(baskets)
     return model.freqItemsets.select(
         F.sort_array("items").alias("channels"),
         F.col("freq").alias("journeys"),

@@ -84,7 +84,7 @@ class ScoringService:
     concurrency: int = 8
 
     def __call__(self, journeys: DataFrame) -> Scores:
-        return Scores.from_responses(self.send(batch_payloads(journeys)))
+        return Scores.from_responses(self.send(batch_payloads(journeys, batches_per_file=1)))
 
     def send(self, payloads: DataFrame) -> DataFrame:
         """Make the calls now, and give their log: one row per batch, with the reply or error."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchcredit.functions.phases import EQUAL_WEIGHTS, PhaseWeights
 from touchcredit.operators.audits import unbalanced_conversions
-from touchcredit.operators.batching import DEFAULT_LIMITS, Limits, Packing, batch_payloads
+from touchcredit.operators.batching import DEFAULT_LIMITS, Limits, Packing
 from touchcredit.operators.credits import unrounded_credits
 from touchcredit.operators.history import History
 from touchcredit.operators.journeys import DateBound, in_period, nested_journeys
@@ -70,7 +70,7 @@ class Outputs:
 
 @dataclass(frozen=True)
 class RunResult:
-    """The stored report with its ratios, and what an operator should know about the run."""
+    """The stored report with its ratios, by date and channel, and how the run went."""
 
     report: DataFrame
     export_path: str | None
@@ -90,7 +90,7 @@ def run_attribution(
     stored. The new credits replace all stored ones, and the report covers every session.
     """
     packing = prepare_batches(inputs, settings)
-    outputs.payloads.write(batch_payloads(packing.journeys))
+    outputs.payloads.write(packing.payloads())
     result = publish(inputs, outputs, settings.scorer(packing.journeys), settings.cost_mode)
     return replace(result, batches=packing.batch_count, dropped_journeys=packing.too_long)
 
@@ -133,9 +133,10 @@ def publish(
     """Store and check new credits, then report and export whatever credits are stored."""
     failed_calls = store_failures(outputs, scores.failures)
     replaced, unbalanced = store_credits(outputs, scores.credits)
-    report = store_report(inputs, outputs, outputs.credits.read(), cost_mode)
-    path = outputs.export.write(with_ratios(report))
-    return RunResult(with_ratios(report), path, replaced, unbalanced, failed_calls)
+    report = with_ratios(store_report(inputs, outputs, outputs.credits.read(), cost_mode))
+    path = outputs.export.write(report)
+    ordered = report.orderBy("date", "channel_name")
+    return RunResult(ordered, path, replaced, unbalanced, failed_calls)
 
 
 def store_failures(outputs: Outputs, failures: DataFrame | None) -> int:

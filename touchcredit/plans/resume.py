@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchcredit.operators.batching import batch_payloads
 from touchcredit.operators.journeys import NESTED_JOURNEYS
 from touchcredit.operators.scoring import Scores
 from touchcredit.plans.attribution import (
@@ -85,9 +84,9 @@ class ResumableRun:
             return
         if self._packed.exists():
             raise ValueError(f"{self._folder.path} holds a run with other dates or limits")
-        journeys = prepare_batches(self.inputs, settings).journeys
-        self.outputs.payloads.write(batch_payloads(journeys))
-        self._packed.replace(journeys, tag=tag)
+        packing = prepare_batches(self.inputs, settings)
+        self.outputs.payloads.write(packing.payloads())
+        self._packed.replace(packing.journeys, tag=tag)
 
     def _unfinished(self) -> DataFrame:
         return self._packed.read().join(self._finished.read(), "batch_id", "left_anti")

@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit.operators.credits import built_in_credits
+from touchcredit.operators.journeys import DateBound, in_period
 from touchcredit.operators.reporting import channel_report, session_ledger, with_ratios
-from touchcredit.operators.skew import parallelism
 from touchcredit.schemas import CREDITS, LONG, REPORT, RUN_INPUTS, TableSpec
 from touchcredit.sources.archives import LOADED, MANIFEST, unpack, unpacked_table
 from touchcredit.sources.stored import StoredTable
-from touchcredit.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 _IDS = ("session_id", "user_id", "conv_id")
-_ARCHIVES_PER_TASK = 32
 
 
 class Shops:
@@ -38,8 +36,7 @@ class Shops:
         An unusable archive loads nothing and affects no other. The credits and report tables are
         created if absent, and otherwise left alone.
         """
-        tasks = min(parallelism(archives.sparkSession), archives.count() // _ARCHIVES_PER_TASK + 1)
-        unpacked = materialize(unpack(archives, tasks))
+        unpacked = unpack(archives)
         for table in (*self.inputs, self.manifest):
             table.replace(unpacked_table(unpacked, table.spec))
         self.credits.create()
@@ -52,14 +49,15 @@ class Shops:
         """The archives that could not be loaded, with their state."""
         return self.manifest.read().where(F.col("state") != LOADED)
 
-    def attribute(self) -> DataFrame:
+    def attribute(self, start_date: DateBound = None, end_date: DateBound = None) -> DataFrame:
         """Credit and report all loaded shops, and give their reports with ratios.
 
         Ids are qualified with their shop's, after which all shops go through one ordinary run. A
         shop that dwarfs the others is thus spread over the cluster like any other data.
         """
         sessions, conversions, costs = (_qualified(table.read()) for table in self.inputs)
-        self.credits.replace(_unqualified(built_in_credits(sessions, conversions)))
+        credits = built_in_credits(sessions, in_period(conversions, start_date, end_date))
+        self.credits.replace(_unqualified(credits))
         ledger = session_ledger(
             sessions, costs.drop("archive_id"), _qualified(self.credits.read()), conversions
         )

@@ -51,7 +51,7 @@ def request_payloads(
     """Save every batch's JSON request, and list the records that the saved requests hold."""
     folder = Outputs.in_folder(spark, output_dir).payloads
     packing = attribution.prepare_batches(FolderInputs(spark, data_dir))
-    folder.write(batching.batch_payloads(packing.journeys))
+    folder.write(packing.payloads())
     return batching.payload_records(folder.read())
 
 
@@ -66,7 +66,7 @@ def custom_scorer_batches(
     outputs = Outputs.in_folder(spark, output_dir)
     packing = attribution.prepare_batches(FolderInputs(spark, data_dir))
     service = scoring.ScoringService(endpoint, conversion_type)
-    responses = service.send(batching.batch_payloads(packing.journeys))
+    responses = service.send(packing.payloads())
     attribution.store_failures(outputs, scoring.failed_responses(responses))
     attribution.store_credits(outputs, scoring.response_credits(responses))
     outcomes = scoring.response_outcomes(responses)

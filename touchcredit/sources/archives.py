@@ -1,17 +1,19 @@
 """Zipped SQLite databases, one per shop, unpacked side by side on the executors.
 
-Each archive is opened in memory, so the work scales with the number of archives. A single
-database too large for one task belongs in ``touchcredit.sources.database``.
+A task opens a database in memory and streams its rows. A large archive is opened by several tasks,
+each of which takes a stripe of the rows. Databases too large for memory are read through JDBC.
 """
 
 import io
 import lzma
+import math
 import sqlite3
 import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
 from contextlib import closing
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
@@ -21,6 +23,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchcredit.schemas import DOUBLE, INT, LONG, RUN_INPUTS, TEXT, TableSpec
+from touchcredit.sources.inputs import Inputs
+from touchcredit.sources.workspace import materialize
 
 LOADED = "loaded"
 
@@ -44,6 +48,10 @@ _SQLITE_TYPES = {TEXT: "TEXT", INT: "INTEGER", DOUBLE: "REAL"}
 _ROWS_PER_CHUNK = 1_000
 _CHUNKS_PER_BATCH = 200
 
+# Each stripe gets a copy of its archive, so their number is limited.
+_STRIPE_BYTES = 4 * 2**20
+_MAX_STRIPES = 32
+
 # What damaged, encrypted or unsupported ZIP files raise.
 _ZIP_ERRORS = (
     zipfile.BadZipFile,
@@ -70,8 +78,8 @@ def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def unpack(archives: DataFrame, tasks: int) -> DataFrame:
-    """Open every archive once. ``unpacked_table`` picks the tables out of the result."""
+def unpack(archives: DataFrame, stripe_bytes: int = _STRIPE_BYTES) -> DataFrame:
+    """Open every archive now. ``unpacked_table`` picks the tables out of the result."""
     arrow_schema = to_arrow_schema(_UNPACKED)
 
     def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +88,13 @@ def unpack(archives: DataFrame, tasks: int) -> DataFrame:
         while some := list(islice(chunks, _CHUNKS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    return archives.repartition(tasks, "archive_id").mapInArrow(unpack_batches, _UNPACKED)
+    stripes = F.greatest(F.ceil(F.length("content") / stripe_bytes), F.lit(1))
+    return materialize(
+        archives.withColumn("stripes", F.least(stripes, F.lit(_MAX_STRIPES)))
+        .withColumn("stripe", F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)))
+        .repartition("archive_id", "stripe")
+        .mapInArrow(unpack_batches, _UNPACKED)
+    )
 
 
 def unpacked_table(unpacked: DataFrame, spec: TableSpec) -> DataFrame:
@@ -88,43 +102,56 @@ def unpacked_table(unpacked: DataFrame, spec: TableSpec) -> DataFrame:
     return unpacked.select("archive_id", F.inline(spec.name))
 
 
-def _chunks(archive_id: int, file_name: str, content: bytes | None) -> Iterator[dict]:
-    """One archive's manifest entry and, if it is sound throughout, its rows."""
-    state, member, tables = _load(content)
-    counts = [len(tables[spec.name]) if tables else None for spec in RUN_INPUTS]
-    yield {"archive_id": archive_id, MANIFEST.name: [(file_name, state, member, *counts)]}
-    for name, rows in tables.items():
-        for start in range(0, len(rows), _ROWS_PER_CHUNK):
-            yield {"archive_id": archive_id, name: rows[start : start + _ROWS_PER_CHUNK]}
+class ArchiveInputs(Inputs):
+    """The input tables of a single shop, from the zipped database at a path."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._unpacked = unpack(read_archive_files(spark, path))
+        states = [entry.state for entry in unpacked_table(self._unpacked, MANIFEST).take(2)]
+        if states != [LOADED]:
+            raise ValueError(f"{path} should be one usable archive, but gives {states}")
+
+    def open(self, spec: TableSpec) -> DataFrame:
+        return unpacked_table(self._unpacked, spec)
+
 
+def _chunks(
+    archive_id: int, file_name: str, content: bytes | None, stripe: int, stripes: int
+) -> Iterator[dict]:
+    """One stripe of an archive's rows, if it is sound throughout; the first adds the manifest."""
+    with closing(sqlite3.connect(":memory:")) as database:
+        database.text_factory = partial(str, encoding="utf-8", errors="replace")
+        state, member, counts = _load(content, database)
+        if stripe == 0:
+            entry = (file_name, state, member, *(counts or [None] * len(RUN_INPUTS)))
+            yield {"archive_id": archive_id, MANIFEST.name: [entry]}
+        for spec, count in zip(RUN_INPUTS, counts):
+            size = math.ceil(count / stripes)
+            cursor = database.execute(f"{_select(spec)} LIMIT ? OFFSET ?", [size, size * stripe])
+            while rows := cursor.fetchmany(_ROWS_PER_CHUNK):
+                yield {"archive_id": archive_id, spec.name: rows}
 
-def _load(content: bytes | None) -> tuple[str, str | None, dict[str, list[tuple]]]:
-    """The archive's state, the name of its database, and the rows of each input table."""
+
+def _load(content: bytes | None, database: sqlite3.Connection) -> tuple[str, str | None, list[int]]:
+    """Open an archive's database; give its state, its name and the size of each input table."""
     try:
         with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
             member = next((m for m in archive.infolist() if m.filename.endswith(".db")), None)
             if member is None:
-                return "no_database", None, {}
+                return "no_database", None, []
             image = bytearray(archive.read(member))
     except _ZIP_ERRORS:
-        return "bad_archive", None, {}
+        return "bad_archive", None, []
     try:
-        with closing(_open_in_memory(image)) as database:
-            if not all(_has_columns(database, spec) for spec in RUN_INPUTS):
-                return "bad_schema", member.filename, {}
-            tables = {spec.name: _select(database, spec) for spec in RUN_INPUTS}
+        if image:
+            # SQLite refuses to open an image in memory whose header asks for a write-ahead log.
+            image[_JOURNAL_MODE] = _ROLLBACK_JOURNAL
+            database.deserialize(image)
+        if not all(_has_columns(database, spec) for spec in RUN_INPUTS):
+            return "bad_schema", member.filename, []
+        return LOADED, member.filename, [_checked_count(database, spec) for spec in RUN_INPUTS]
     except (sqlite3.Error, UnicodeDecodeError):
-        return "bad_database", member.filename, {}
-    return LOADED, member.filename, tables
-
-
-def _open_in_memory(image: bytearray) -> sqlite3.Connection:
-    database = sqlite3.connect(":memory:")
-    if image:
-        # SQLite refuses to open an image in memory whose header asks for a write-ahead log.
-        image[_JOURNAL_MODE] = _ROLLBACK_JOURNAL
-        database.deserialize(image)
-    return database
+        return "bad_database", member.filename, []
 
 
 def _has_columns(database: sqlite3.Connection, spec: TableSpec) -> bool:
@@ -132,12 +159,18 @@ def _has_columns(database: sqlite3.Connection, spec: TableSpec) -> bool:
     return set(spec.columns) <= {name for (name,) in found}
 
 
-def _select(database: sqlite3.Connection, spec: TableSpec) -> list[tuple]:
-    """A table's rows. SQLite lets any column hold any type, so every value is converted."""
+def _checked_count(database: sqlite3.Connection, spec: TableSpec) -> int:
+    """Count a table's rows while reading every value, so that damage shows before any is loaded."""
+    readings = ", ".join(f"max({name})" for name in spec.columns)
+    return database.execute(f"SELECT count(*), {readings} FROM {spec.name}").fetchone()[0]
+
+
+def _select(spec: TableSpec) -> str:
+    """A query for a table's rows. SQLite lets any column hold any type, so all are converted."""
 
     def converted(name: str, kind: T.DataType) -> str:
         value = f"CAST({name} AS {_SQLITE_TYPES[kind]})"
         return f"max(min({value}, {2**31 - 1}), {-(2**31)})" if kind == INT else value
 
     values = ", ".join(converted(name, kind) for name, kind in spec.columns.items())
-    return database.execute(f"SELECT {values} FROM {spec.name}").fetchall()
+    return f"SELECT {values} FROM {spec.name}"

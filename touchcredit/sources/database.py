@@ -5,15 +5,19 @@ from __future__ import annotations
 from collections.abc import Mapping
 from os.path import commonprefix
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructField
 
 from touchcredit.schemas import TableSpec
 from touchcredit.sources.inputs import Inputs
 from touchcredit.sources.workspace import materialize, small_frame
 
-# Key ranges are planned from counts of the first few characters in which keys differ.
-_PREFIX_CHARACTERS = 2
+# Text keys are cut by counts of their prefixes, which grow until they tell the rows apart. These
+# bounds affect only how evenly a table is split.
+_MAX_PREFIX_GROWTH = 32
+_ENOUGH_PREFIXES = 500
+_MAX_PREFIXES = 200_000
+
 _WRITE_ATTEMPTS = 3
 
 
@@ -77,17 +81,23 @@ class Database(Inputs):
         if not isinstance(low, str):
             steps = range(1, self.connections)
             return sorted({int(low + (high - low) * step // self.connections) for step in steps})
-        length = len(commonprefix([low, high])) + _PREFIX_CHARACTERS
-        keys = f"SELECT SUBSTR({column}, 1, {length}) AS p FROM {table}"
-        counts = f"SELECT p, COUNT(*) AS n FROM ({keys} WHERE LENGTH({column}) >= {length}) k"
-        prefixes = self.scan(f"({counts} GROUP BY p ORDER BY p) t")
+        share, shared_length = count / self.connections, len(commonprefix([low, high]))
+        for length in range(shared_length + 2, shared_length + _MAX_PREFIX_GROWTH, 2):
+            prefixes = self._prefix_counts(table, column, length)
+            if len(prefixes) > _ENOUGH_PREFIXES or all(rows <= share for _, rows in prefixes):
+                break
         cuts, passed = [], 0
-        for prefix, rows in prefixes.toLocalIterator():
-            if passed * self.connections >= count * (len(cuts) + 1):
+        for prefix, rows in prefixes:
+            if passed >= share * (len(cuts) + 1):
                 cuts.append(prefix)
             passed += rows
         return cuts
 
+    def _prefix_counts(self, table: str, column: str, length: int) -> list[Row]:
+        keys = f"SELECT SUBSTR({column}, 1, {length}) AS p FROM {table}"
+        counts = f"SELECT p, COUNT(*) AS n FROM ({keys} WHERE LENGTH({column}) >= {length}) k"
+        return self.scan(f"({counts} GROUP BY p ORDER BY p) t").take(_MAX_PREFIXES)
+
 
 class DatabaseTable:
     """An output table in a database, usable wherever a run takes a ``StoredTable``."""

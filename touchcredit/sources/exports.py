@@ -65,7 +65,7 @@ class PayloadFolder:
     """The request of every batch, one JSON line each: ``{"batch_id": 7, "payload": {...}}``.
 
     A file per batch would mean billions of files on large inputs. Consecutive batches therefore
-    share a subfolder, named after the first of them: ``first_batch=1``, ``first_batch=251``, ...
+    share a subfolder, named after the first of them: ``first_batch=1``, ``first_batch=51``, ...
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):

@@ -5,25 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchcredit.functions.measures import totals
-from touchcredit.operators.reporting import with_credits
 from touchcredit.operators.revisions import Revised
 from touchcredit.operators.scoring import hourly_health, with_replies
-from touchcredit.operators.skew import narrow
-from touchcredit.schemas import (
-    CONVERSIONS,
-    CREDITS,
-    DOUBLE,
-    INT,
-    LONG,
-    SESSIONS,
-    TEXT,
-    TIMESTAMP,
-    TableSpec,
-)
+from touchcredit.operators.skew import hot_keys, lookup, narrow
+from touchcredit.schemas import CONVERSIONS, DOUBLE, INT, LONG, SESSIONS, TEXT, TIMESTAMP, TableSpec
 from touchcredit.sources.inputs import Inputs
-from touchcredit.sources.workspace import materialize
 from touchcredit.streaming.job import StreamJob
 
+_MEASURES = {"credit_rows": LONG, "ihc": DOUBLE, "ihc_revenue": DOUBLE}
+
+CREDIT_REPORT = TableSpec(
+    "credit_report", {"channel_name": TEXT, "date": TEXT, **_MEASURES}, ("channel_name", "date")
+)
 LATEST_REPLIES = Revised(
     TableSpec(
         "latest_replies",
@@ -31,17 +24,12 @@ LATEST_REPLIES = Revised(
             "batch_id": LONG,
             "response_id": LONG,
             "sent_at": TIMESTAMP,
-            "records": T.ArrayType(CREDITS.schema),
+            "lines": T.ArrayType(CREDIT_REPORT.schema),
         },
         key=("batch_id",),
     ),
     order=("sent_at", "response_id"),
 )
-CREDIT_REPORT = TableSpec(
-    "credit_report",
-    {"channel_name": TEXT, "date": TEXT, "credit_rows": LONG, "ihc": DOUBLE, "ihc_revenue": DOUBLE},
-    key=("channel_name", "date"),
-)
 SCORING_HEALTH = TableSpec(
     "scoring_health",
     {
@@ -60,8 +48,9 @@ SCORING_HEALTH = TableSpec(
 class CreditReport(StreamJob):
     """Keeps credit per channel and day, counting only each batch's latest successful reply.
 
-    The report is summed afresh from the replies that count. Superseded credits thus vanish exactly,
-    where subtracting them would leave floating-point dust and empty rows behind.
+    A reply is joined to sessions and conversions once, and stored as its own few report lines. The
+    report is summed from the lines that count, so superseded credits vanish exactly. Subtracting
+    them would leave floating-point dust behind.
     """
 
     def __init__(self, responses: DataFrame, stored: Inputs, output_dir: str):
@@ -71,20 +60,37 @@ class CreditReport(StreamJob):
         self.report = self.table(CREDIT_REPORT)
 
     def write(self, rows: DataFrame, tag: str) -> None:
-        self.replies.upsert(rows, tag=tag)
-        credits = materialize(self.replies.read().select(F.inline("records")))
-        sessions = narrow(self.stored.read(SESSIONS), credits, "session_id", credits.count())
-        sessions = sessions.dropDuplicates(["session_id"])
-        self.report.replace(
-            with_credits(sessions, credits, self.stored.read(CONVERSIONS))
-            .where(F.col("credit_rows").isNotNull())
-            .groupBy("channel_name", F.col("event_date").alias("date"))
-            .agg(*totals("credit_rows", "ihc", "ihc_revenue"))
-        )
+        replies = rows.select("batch_id", "response_id", "sent_at", "records")
+        replies = self.settle(replies.dropDuplicates(["response_id"]))
+        self.replies.upsert(replies.join(self._lines(replies), "response_id", "left"), tag=tag)
+        lines = self.replies.read().select(F.inline("lines"))
+        self.report.replace(lines.groupBy(*CREDIT_REPORT.key).agg(*totals(*_MEASURES)))
 
     def result(self) -> DataFrame:
         return self.report.read()
 
+    def _lines(self, replies: DataFrame) -> DataFrame:
+        """Each reply's credit per channel and day, as an array no longer than its records."""
+        records = replies.select("response_id", F.inline("records"))
+        count = records.count()
+        sessions = narrow(self.stored.read(SESSIONS), records, "session_id", count).select(
+            "session_id", "channel_name", F.col("event_date").alias("date")
+        )
+        revenues = self.stored.read(CONVERSIONS).select("conv_id", "revenue")
+        revenues = narrow(revenues, records, "conv_id", count)
+        rows = records
+        for key, table, how in (("conv_id", revenues, "left"), ("session_id", sessions, "inner")):
+            hot = hot_keys(records, key, count)
+            rows = lookup(rows, table.dropDuplicates([key]), key, how, hot)
+        revenue = F.col("ihc") * F.col("revenue")
+        return (
+            rows.withColumns({"credit_rows": F.lit(1), "ihc_revenue": revenue})
+            .groupBy("response_id", *CREDIT_REPORT.key)
+            .agg(*totals(*_MEASURES))
+            .groupBy("response_id")
+            .agg(F.collect_list(F.struct(*CREDIT_REPORT.columns)).alias("lines"))
+        )
+
 
 class ScoringHealth(StreamJob):
     """Keeps the service's failure rate and response times per hour."""
