@@ -15,6 +15,7 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with daylight saving time shows up any result that depends on the zone.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()

@@ -97,6 +97,17 @@ def test_a_lookback_includes_its_very_first_second(spark):
     assert_rows(channel_credit.credit_by_lookback(history, [1]), [(1, "In", 1, 1.0, 8.0)])
 
 
+def test_closed_lookback_windows_leave_no_dust_on_earlier_sessions(spark):
+    sessions = [
+        session("a", "u", "2024-01-01 10:00:00", "Early", holder=1),
+        session("b", "u", "2024-02-01 10:00:00", "Late", holder=1),
+    ]
+    orders = [order(f"c{n}", "u", "2024-02-01 11:00:00", 10**n / 7) for n in range(5)]
+    history = history_of(spark, sessions, [*orders, order("c", "u", "2024-01-01 11:00:00", None)])
+    early = channel_credit.credit_by_lookback(history, [1]).where("channel_label = 'Early'")
+    assert early.first().ihc_revenue == 0
+
+
 def test_the_direct_channel_wins_only_where_there_is_no_other(spark):
     found = credits.last_non_direct_touch(History.of(inputs_of(spark, **SHOP)), " SEARCH")
     assert_rows(

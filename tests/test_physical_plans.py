@@ -33,7 +33,7 @@ def test_joins_are_by_key_and_rows_stay_in_the_jvm(spark, awkward_dir, skewed, q
 
 def test_scoring_shuffles_sessions_once_after_cutting_each_user_short(spark, data_dir, large):
     plan = physical_plan(credits.ihc_credits(spark, data_dir))
-    session_side = plan[plan.index("collect_set") :]
+    session_side = plan[plan.index("collect_set") : plan.index("session_sources.parquet")]
     assert session_side.count("Exchange") == 1
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*201, Partial", session_side)
 

@@ -3,6 +3,7 @@ import datetime
 import json
 import uuid
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from touchcredit.sources.database import Database
 from touchcredit.sources.exports import ReportExport
 from touchcredit.sources.inputs import CatalogInputs, FolderInputs
 from touchcredit.sources.stored import KeyedTable, StoredTable
-from touchcredit.sources.workspace import materialize, shared_folder, small_frame
+from touchcredit.sources.workspace import materialize, scratch_scope, shared_folder, small_frame
 
 TEXT_KEYS = [None, "", "s", "s'", "s1 ", "é", *[f"s{n * 37 % 1000}" for n in range(300)]]
 PREFIXED_KEYS = ["odd one", *[f"session-{n:03d}" for n in range(300)]]
@@ -55,6 +56,17 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_in_it(spark):
+    def exists(table):
+        return all(Path(file.removeprefix("file:")).exists() for file in table.inputFiles())
+
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        inside = materialize(spark.range(3))
+        assert exists(inside)
+    assert exists(outside) and not exists(inside)
+
+
 class TestStoredTable:
     @pytest.fixture
     def table(self, spark, tmp_path):

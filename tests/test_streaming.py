@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.support import assert_rows, sql_rows, write_tables
+from tests.support import SHOP, assert_rows, sql_rows, write_tables
 from touchcredit.queries import streams
 from touchcredit.queries.definitions import definition
 from touchcredit.schemas import SESSIONS
@@ -55,3 +55,11 @@ def test_a_long_stream_compacts_its_tables(spark, awkward_dir, tmp_path):
     job.compact_after = 2
     assert_rows(job.catch_up(), sql_rows(awkward_dir, definition("stream_open_journeys")))
     assert len(job.users.versions.committed()) == 3
+
+
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
+    (tmp_path / "in" / "session_sources.parquet").mkdir(parents=True)
+    job = OpenJourneys(FolderInputs(spark, tmp_path / "in").stream(SESSIONS), str(tmp_path / "out"))
+    assert job.catch_up().isEmpty()
+    write_tables(tmp_path / "in", session_sources=SHOP["session_sources"])
+    assert_rows(job.catch_up().select("user_id", "sessions"), [("u1", 4), ("u2", 2)])

@@ -142,6 +142,8 @@ def credit_by_lookback(
     its end and stop at its start. The end also pays the session before it what the last session is
     owed, and the start pays the initializer's share to the session after it.
     """
+    if len(set(lookback_days)) < len(lookback_days) or min(lookback_days) < 0:
+        raise ValueError(f"lookbacks must be distinct and not negative, unlike {lookback_days}")
     slices = history.session_slices | Slices.plan(
         history.conversions, "user_id", lambda rows: _marks(place_conversions(rows), lookback_days)
     )
@@ -150,26 +152,34 @@ def credit_by_lookback(
     own = ["user_id", "days", "revenue", "holder_total", "closer_total", "last_touch"]
     edges = windows.select(*own, ends.alias("position", "sign"))
 
-    is_session, sign = F.col("is_session"), F.col("sign")
-    rates, to_last = _phase_rates(weights)
-    at_edge = F.when(sign == 1, to_last).otherwise(rates.pop("initializer"))
     owed, sums = {}, {}
     for days in lookback_days:
-        is_edge, covering = F.col("days") == days, f"windows_{days}"
-        owed[covering] = running_sum(F.when(is_edge, sign))
-        sums[days] = {"touchpoints": total(of_session(covering))}
+        sums[days] = {"touchpoints": total(of_session(f"ihc_{days}_windows"))}
         for name, amount in {"ihc": F.lit(1.0), "ihc_revenue": F.col("revenue")}.items():
-            for phase, rate in rates.items():
-                owed[f"{phase}_{name}_{days}"] = running_sum(F.when(is_edge, sign * rate * amount))
-            on_session = add_up(F.col(phase) * F.col(f"{phase}_{name}_{days}") for phase in rates)
-            is_covered = is_session & (F.col(covering) > 0)
-            sums[days][name] = total(F.when(is_covered, on_session).when(is_edge, at_edge * amount))
+            own_amount = F.when(F.col("days") == days, amount)
+            running, earned = _window_payout(f"{name}_{days}", own_amount, weights)
+            owed |= running
+            sums[days][name] = total(earned)
     timeline = Timeline.of(interleave(history.visits, edges), slices, has_copies=True)
-    touch = F.when(sign == 1, F.col("last_touch")).otherwise(F.col("next_touch"))
+    touch = F.when(F.col("sign") == 1, F.col("last_touch")).otherwise(F.col("next_touch"))
     flow = timeline.backward(next_touch=_touch(), **owed).rows.withColumn("touch", touch)
     return _per_channel_and_variant(flow, "lookback_days", sums).where("touchpoints > 0")
 
 
+def _window_payout(
+    prefix: str, amount: Column, weights: PhaseWeights
+) -> tuple[dict[str, Running], Column]:
+    """The running sums by which windows hand out an amount, and what each row earns from them."""
+    sign, windows = F.col("sign"), f"{prefix}_windows"
+    rates, to_last = _phase_rates(weights)
+    on_edge = F.when(sign == 1, to_last).otherwise(rates.pop("initializer")) * amount
+    running = {f"{prefix}_{p}": running_sum(sign * rate * amount) for p, rate in rates.items()}
+    on_session = add_up(F.col(phase) * F.col(f"{prefix}_{phase}") for phase in rates)
+    # Rates that were added and taken off again leave rounding dust, so open windows are counted.
+    running[windows] = running_sum(F.when(amount != 0, sign))
+    return running, F.when(~F.col("is_session"), on_edge).when(F.col(windows) > 0, on_session)
+
+
 def _marks(orders: DataFrame, lookback_days: Sequence[int]) -> DataFrame:
     """Each order at its own position, with null ``days``, and at the start of each window."""
     start = moments.days_earlier("position", F.col("days"))

@@ -16,7 +16,7 @@ from touchcredit.functions import moments
 from touchcredit.functions.evaluation import computed_once
 from touchcredit.functions.phases import strength
 from touchcredit.functions.text import strip
-from touchcredit.operators.skew import Slices, hot_keys, lookup, narrow
+from touchcredit.operators.skew import Slices, can_narrow, hot_keys, lookup, narrow
 from touchcredit.operators.timeline import Running, Timeline, running_count
 from touchcredit.schemas import FLAGS
 from touchcredit.sources.inputs import Inputs
@@ -105,6 +105,16 @@ class History:
         """The placed conversions, each once."""
         return place_conversions(self.conversions.distinct())
 
+    def of_buyers(self, visits: DataFrame) -> DataFrame:
+        """Drop the visits of users who never converted, if ``visits`` could not leave them out.
+
+        That is cheap for visits that are already sorted by user and have no hot user left.
+        """
+        if can_narrow(visits.sparkSession, self._conversion_count) and not self.everyone:
+            return visits
+        # Unlike a semi-join, an inner join is not moved ahead of the steps that tame hot users.
+        return visits.join(self.conversions.select("user_id").distinct(), "user_id")
+
     def timeline(self) -> Timeline:
         """Visits and orders on one timeline per user."""
         has_hot_copies = self.order_slices.has_hot_copies

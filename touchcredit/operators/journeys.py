@@ -91,7 +91,7 @@ def nested_journeys(
     """
     history.require_flags()
     openings = (
-        _first_sessions(history, max_sessions + 1)
+        history.of_buyers(_first_sessions(history, max_sessions + 1))
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_set(F.struct(*_TOUCH))).alias("opening"))
     )

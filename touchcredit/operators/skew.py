@@ -25,7 +25,9 @@ _DEFAULT_MIN_SLICE_ROWS = 25_000
 MAX_SLICES = 20_000
 _SLICES_PER_TASK = 16
 _SAMPLES_PER_SLICE = 20
+
 _HASH_BYTES = 8
+_BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -100,16 +102,17 @@ def narrow(rows: DataFrame, wanted: DataFrame, key: str, wanted_count: int) -> D
     Hashes of the wanted keys are broadcast if ``wanted_count`` of them fit the session's broadcast
     threshold. Otherwise the rows are returned as they are, so the join must not rely on this.
     """
-    if wanted_count * _HASH_BYTES > _broadcast_threshold(rows.sparkSession):
+    if not can_narrow(rows.sparkSession, wanted_count):
         return rows
     hashes = wanted.select(F.xxhash64(key).alias("wanted_hash"))
     return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("wanted_hash"), "left_semi")
 
 
-def _broadcast_threshold(spark: SparkSession) -> int:
+def can_narrow(spark: SparkSession, wanted_count: int) -> bool:
+    """Whether that many key hashes fit the session's broadcast threshold."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+    return wanted_count * _HASH_BYTES <= int(number) * _BYTE_UNITS[unit]
 
 
 @dataclass(frozen=True)

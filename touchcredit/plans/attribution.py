@@ -131,6 +131,7 @@ def publish(
     inputs: Inputs, outputs: Outputs, scores: Scores, cost_mode: CostMode = CostMode.PER_CREDIT
 ) -> RunResult:
     """Store and check new credits, then report and export whatever credits are stored."""
+    inputs.for_run()
     failed_calls = store_failures(outputs, scores.failures)
     replaced, unbalanced = store_credits(outputs, scores.credits)
     report = with_ratios(store_report(inputs, outputs, outputs.credits.read(), cost_mode))

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from touchcredit import schemas
@@ -19,6 +20,8 @@ CSV_READ_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+
 
 def _table(spec: TableSpec) -> cached_property:
     return cached_property(lambda inputs: inputs.read(spec))
@@ -66,12 +69,16 @@ class FolderInputs(Inputs):
         # Self-describing formats are opened as they are: imposing the declared schema on them
         # would turn a missing column into nulls.
         if self.file_format in ("csv", "json"):
-            reader = reader.schema(spec.schema)
+            reader = reader.schema(spec.schema).option("mode", "FAILFAST")
         return reader.load(f"{self.folder}/{spec.name}.{self.file_format}")
 
     def stream(self, spec: TableSpec, max_files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of the files that appear in it."""
-        self.read(spec)
+        """The table as a stream of the files that appear in it, in exactly the declared types."""
+        try:
+            self.read(spec)
+        except AnalysisException as error:
+            if error.getCondition() != _NO_FILES_YET:
+                raise
         reader = self.spark.readStream.format(self.file_format).options(**self._options)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
