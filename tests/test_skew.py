@@ -64,6 +64,12 @@ def test_sliced_scans_equal_one_window_per_owner(events, skewed, scan, direction
     assert_rows(timeline.rows.select("position", *values), expected)
 
 
+def test_the_next_position_is_found_across_cuts(events, skewed):
+    found = Timeline.planned(events, "owner").with_next_position().rows
+    following = F.lead("position").over(Window.partitionBy("owner").orderBy("position"))
+    assert_rows(found.select("position", "next_position"), events.select("position", following))
+
+
 def test_reading_off_a_few_rows_equals_the_full_scan(events, skewed):
     timeline = Timeline.of(events.union(events), Slices.plan(events, "owner"), has_copies=True)
     wanted, values = F.col("position").endswith("77"), {"total": running_sum("value")}

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from touchcredit.functions import moments
@@ -21,6 +21,8 @@ from touchcredit.operators.timeline import Running, Timeline, running_count
 from touchcredit.schemas import FLAGS
 from touchcredit.sources.inputs import Inputs
 
+_LACKS_FLAG = " OR ".join(f"{flag} IS NULL" for flag in FLAGS)
+
 
 def is_traceable_session() -> Column:
     """Whether a session has a user and a valid moment, without which it is in no journey."""
@@ -84,18 +86,18 @@ class History:
 
     @cached_property
     def session_slices(self) -> Slices:
-        return Slices.plan(self.sessions, "user_id", place_sessions)
+        return Slices.plan(self.sessions, "user_id", place_sessions, self._counts.sessions)
 
     @cached_property
     def order_slices(self) -> Slices:
-        return Slices.plan(self.conversions, "user_id", place_conversions, self._conversion_count)
+        return Slices.plan(self.conversions, "user_id", place_conversions, self._counts.conversions)
 
     @cached_property
     def visits(self) -> DataFrame:
         """The placed sessions. Copies may remain, but never enough of them to overload a task."""
         sessions = self.sessions
         if not self.everyone:
-            sessions = narrow(sessions, self.conversions, "user_id", self._conversion_count)
+            sessions = narrow(sessions, self.conversions, "user_id", self._counts.conversions)
         if self.session_slices.has_hot_copies:
             sessions = sessions.distinct()
         return place_sessions(sessions)
@@ -110,7 +112,7 @@ class History:
 
         That is cheap for visits that are already sorted by user and have no hot user left.
         """
-        if can_narrow(visits.sparkSession, self._conversion_count) and not self.everyone:
+        if can_narrow(visits.sparkSession, self._counts.conversions) and not self.everyone:
             return visits
         # Unlike a semi-join, an inner join is not moved ahead of the steps that tame hot users.
         return visits.join(self.conversions.select("user_id").distinct(), "user_id")
@@ -171,19 +173,27 @@ class History:
 
     def require_flags(self) -> None:
         """Raise ``ValueError`` if a session in some journey lacks an engagement flag."""
-        lacking = self.sessions.where(" OR ".join(f"{flag} IS NULL" for flag in FLAGS))
-        if not lacking.count():
+        if not self._counts.sessions_lacking_flags:
             return
-        first_lacking = place_sessions(lacking).select("user_id", F.col("position").alias("lack"))
+        lacking = place_sessions(self.sessions.where(_LACKS_FLAG))
+        last_order = F.max(F.when(~F.col("is_session"), F.col("position")))
         users = (
-            first_lacking.unionByName(self.orders, allowMissingColumns=True)
+            interleave(lacking, self.orders)
             .groupBy("user_id")
-            .agg(F.min("lack").alias("lack"), F.max("position").alias("last_order"))
-            .where(F.col("lack") < F.col("last_order"))
+            .agg((F.min(of_session("position")) < last_order).alias("is_in_journey"))
         )
-        if example := users.first():
+        if example := users.where("is_in_journey").first():
             raise ValueError(f"a journey of user {example.user_id} has a session with a null flag")
 
     @cached_property
-    def _conversion_count(self) -> int:
-        return self.conversions.count()
+    def _counts(self) -> Row:
+        sessions = self.sessions.select(F.expr(_LACKS_FLAG).alias("lacks_flag"))
+        return (
+            interleave(sessions, self.conversions.select())
+            .agg(
+                F.count_if("is_session").alias("sessions"),
+                F.count_if(~F.col("is_session")).alias("conversions"),
+                F.count_if("lacks_flag").alias("sessions_lacking_flags"),
+            )
+            .first()
+        )

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from touchcredit.operators.history import History
 from touchcredit.operators.skew import lookup
-from touchcredit.operators.timeline import last_met, running_count
+from touchcredit.operators.timeline import running_count
 from touchcredit.schemas import DOUBLE, FLAGS, LONG, TEXT, TOUCHPOINTS, TableSpec
 
 MAX_SESSIONS = 200
@@ -63,8 +63,7 @@ def _iso_date(bound: str | datetime.date) -> str:
 def touchpoints(history: History, ordered: bool = False) -> DataFrame:
     """Every journey, however long, as touchpoints. ``conversion`` is 1 on the last session."""
     history.require_flags()
-    following = last_met("position").before_this_row()
-    sessions = history.session_timeline().backward(next_position=following)
+    sessions = history.session_timeline().with_next_position()
     is_last = F.coalesce(F.col("next_position") > F.col("order_position"), F.lit(True))
     rows = (
         history.pair(history.orders, sessions)

@@ -182,6 +182,10 @@ class Slices:
         numbers = F.explode(F.sequence(F.lit(0), last))
         return self._with_cuts(rows).withColumn(name, numbers).drop("cuts")
 
+    def with_end(self, rows: DataFrame) -> DataFrame:
+        """Add ``slice_end``, the cut that ends each row's slice; null in an owner's last slice."""
+        return self._with_cuts(rows).withColumn("slice_end", F.get("cuts", "slice")).drop("cuts")
+
     def _with_cuts(self, rows: DataFrame) -> DataFrame:
         schema = rows.select(self.owner).schema.add("cuts", T.ArrayType(T.StringType()))
         cuts = small_frame(rows.sparkSession, self.cuts.items(), schema)

@@ -101,6 +101,18 @@ class Timeline:
         rows = self.rows.withColumn("is_copy", is_copy).where(~F.col("is_copy")).drop("is_copy")
         return Timeline(rows, self.slices)
 
+    def with_next_position(self) -> Timeline:
+        """Add the ``next_position`` of the same owner, for slices planned from these very rows.
+
+        Each cut is then the position of the row that opens a slice, so no carry is needed.
+        """
+        rows, following = self.distinct().rows, F.lead("position").over(self._order(F.asc))
+        rows = rows.withColumn("next_position", following)
+        if self.slices.cuts:
+            rows = self.slices.with_end(rows)
+            rows = rows.withColumn("next_position", F.coalesce("next_position", "slice_end"))
+        return Timeline(rows.drop("slice_end"), self.slices)
+
     def forward(self, landmarks: Column | None = None, **values: Running) -> Timeline:
         """Add values accumulated from each owner's oldest row on.
 

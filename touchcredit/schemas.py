@@ -49,21 +49,20 @@ class TableSpec:
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the declared columns in their declared types, or raise ``SchemaError``."""
         found = {field.name.lower(): field.dataType for field in rows.schema}
-        faults = []
+        columns, faults = [], []
         for name, declared in self.columns.items():
-            stored = found.get(name.lower())
+            stored, wanted = found.get(name.lower()), declared.simpleString()
             if stored is None:
                 faults.append(f"{name} is missing")
-            elif not _converts(stored, declared):
-                faults.append(f"{name} is {stored.simpleString()}, not {declared.simpleString()}")
+            elif stored.simpleString() == wanted:
+                columns.append(name)
+            elif isinstance(stored, (T.NullType, *_CONVERTIBLE.get(declared, ()))):
+                columns.append(F.col(name).cast(declared).alias(name))
+            else:
+                faults.append(f"{name} is {stored.simpleString()}, not {wanted}")
         if faults:
             raise SchemaError(f"{self.name}: {'; '.join(faults)}")
-        return rows.select(*[F.col(n).cast(kind).alias(n) for n, kind in self.columns.items()])
-
-
-def _converts(stored: T.DataType, declared: T.DataType) -> bool:
-    accepted = (T.NullType, *_CONVERTIBLE.get(declared, ()))
-    return stored.simpleString() == declared.simpleString() or isinstance(stored, accepted)
+        return rows.select(*columns)
 
 
 FLAGS = ("holder_engagement", "closer_engagement", "impression_interaction")
