@@ -1,9 +1,11 @@
 """Merges and upkeep jobs: order of arrival does not matter, and repeating them changes nothing."""
 
+import datetime
+
 import pytest
 
 from tests import awkward
-from tests.support import assert_rows, frame, sql_rows, write_tables
+from tests.support import SHOP, SHOP_CREDITS, assert_rows, frame, sql_rows, write_tables
 from touchcredit.operators import audits
 from touchcredit.plans import ingest
 from touchcredit.queries import updates
@@ -67,6 +69,18 @@ def test_rescoring_leaves_the_credits_of_a_full_run(spark, awkward_dir, tmp_path
     assert updates.late_session_rescore(spark, awkward_dir, str(tmp_path)).isEmpty()
 
 
+def test_a_later_feed_can_undo_an_earlier_one(spark, tmp_path):
+    def feed(number, line):
+        row = (number, datetime.datetime(2024, 2, number), line)
+        folder = write_tables(tmp_path / str(number), **SHOP, session_feed=[row])
+        return updates.late_session_rescore(spark, folder, str(tmp_path))
+
+    moved = feed(1, "s5,u3,2024-01-02,08:00:00,Direct,0,0,0")
+    assert_rows(moved, [("c3", "s5", 0.5, None), ("c3", "s6", 0.5, 1.0), ("c4", "s5", None, 1.0)])
+    feed(2, "s5,u2,2024-01-02,08:00:00,Direct,0,0,0")
+    assert_rows(StoredTable(spark, str(tmp_path), CREDITS).read(), SHOP_CREDITS)
+
+
 def test_a_second_restatement_writes_nothing(spark, awkward_dir, tmp_path):
     first = updates.report_restatement(spark, awkward_dir, str(tmp_path))
     files = sorted(tmp_path.rglob("*"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,11 @@ def add_up(terms: Iterable[Column]) -> Column:
     return reduce(add, terms)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of several conditions holds for a row."""
+    return reduce(or_, conditions)
+
+
 def ratio(dividend: str, divisor: str) -> Column:
     """The quotient of two columns; null unless the divisor is positive."""
     return F.when(F.col(divisor) > 0, F.col(dividend) / F.col(divisor))

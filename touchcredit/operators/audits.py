@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.functions.measures import or_zero, total
+from touchcredit.functions.measures import any_of, or_zero, total
 from touchcredit.functions.moments import is_moment
 from touchcredit.functions.text import strip
 from touchcredit.operators.history import History
@@ -17,10 +17,6 @@ from touchcredit.schemas import CONVERSIONS, COSTS, FLAGS, SESSIONS, TableSpec
 _SUM_DECIMALS = 6
 
 
-def _any_of(conditions: list[Column]) -> Column:
-    return reduce(lambda left, right: left | right, conditions)
-
-
 def unbalanced_conversions(credits: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Conversions whose credits do not sum to 1 within the tolerance. A null sum passes."""
     low, high = (round(1 + sign * tolerance, _SUM_DECIMALS) for sign in (-1, 1))
@@ -43,7 +39,7 @@ def key_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     null_rows = {
         f"null_{name}_rows": total(F.when(F.isnull(name), F.col("count"))) for name in values
     }
-    is_complete = ~_any_of([F.isnull(name) for name in values])
+    is_complete = ~any_of([F.isnull(name) for name in values])
     faults = [F.col("row_count") > 1, F.col("null_key"), *[F.col(name) > 0 for name in null_rows]]
     return (
         rows.groupBy(*spec.columns)
@@ -51,11 +47,11 @@ def key_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
         .groupBy(*spec.key)
         .agg(
             F.sum("count").alias("row_count"),
-            _any_of([F.isnull(name) for name in spec.key]).alias("null_key"),
+            any_of([F.isnull(name) for name in spec.key]).alias("null_key"),
             *[count.alias(name) for name, count in null_rows.items()],
             F.count_if(is_complete).alias("distinct_values"),
         )
-        .where(_any_of(faults))
+        .where(any_of(faults))
     )
 
 
@@ -71,7 +67,7 @@ def input_quality(sessions: DataFrame, conversions: DataFrame, costs: DataFrame)
     session_checks = placement_checks("event_date", "event_time") | {
         "null_channel": F.isnull("channel_name"),
         "padded_channel": strip("channel_name") != F.col("channel_name"),
-        "bad_flag": _any_of([F.isnull(flag) | ~F.col(flag).isin(0, 1) for flag in FLAGS]),
+        "bad_flag": any_of([F.isnull(flag) | ~F.col(flag).isin(0, 1) for flag in FLAGS]),
     }
     conversion_checks = placement_checks("conv_date", "conv_time") | amount_checks("revenue")
     return (

@@ -16,7 +16,7 @@ from touchcredit.operators.history import (
     place_sessions,
 )
 from touchcredit.operators.reporting import with_costs
-from touchcredit.operators.skew import hot_keys, lookup
+from touchcredit.operators.skew import hot_keys, lookup, lookup_each
 from touchcredit.sources.workspace import materialize
 
 
@@ -25,10 +25,7 @@ def _credits_in_context(credits: DataFrame, sessions: DataFrame, orders: DataFra
     visits = sessions.dropDuplicates(["session_id"]).select(
         "session_id", "channel_name", "event_date"
     )
-    count, rows = credits.count(), credits
-    for key, dimension in (("conv_id", orders), ("session_id", visits)):
-        rows = lookup(rows, dimension, key, "inner", hot_keys(credits, key, count))
-    return rows.withColumns(
+    return lookup_each(credits, {"conv_id": orders, "session_id": visits}).withColumns(
         {"channel_label": strip("channel_name"), "ihc_revenue": F.col("ihc") * F.col("revenue")}
     )
 

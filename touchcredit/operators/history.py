@@ -16,7 +16,7 @@ from touchcredit.functions import moments
 from touchcredit.functions.evaluation import computed_once
 from touchcredit.functions.phases import strength
 from touchcredit.functions.text import strip
-from touchcredit.operators.skew import Slices, can_narrow, hot_keys, lookup, narrow
+from touchcredit.operators.skew import Slices, can_narrow, lookup_each, narrow
 from touchcredit.operators.timeline import Running, Timeline, running_count
 from touchcredit.schemas import FLAGS
 from touchcredit.sources.inputs import Inputs
@@ -162,11 +162,9 @@ class History:
 
         ``source`` is the stored table behind the pairs, which is sampled for hot ids.
         """
-        count = source.count()
         orders = orders.withColumnsRenamed({"user_id": "buyer", "position": "order_position"})
         visits = self.visits.dropDuplicates(["session_id"])
-        for key, dimension in (("conv_id", orders), ("session_id", visits)):
-            pairs = lookup(pairs, dimension, key, "inner", hot_keys(source, key, count))
+        pairs = lookup_each(pairs, {"conv_id": orders, "session_id": visits}, source)
         # A plain equality would become a second join key and cost the visits another shuffle.
         reached = F.when(F.col("user_id") == F.col("buyer"), F.col("order_position"))
         return pairs.where(F.col("position") < reached)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.operators.history import History
 from touchcredit.operators.paths import openings
-from touchcredit.operators.skew import hot_keys, lookup
+from touchcredit.operators.skew import lookup, lookup_each
 from touchcredit.schemas import LONG, TEXT, TableSpec
 from touchcredit.sources.workspace import materialize
 
@@ -30,11 +30,10 @@ def stitch(links: DataFrame, finish_below: int = 200_000) -> DataFrame:
     """
     edges = links.select(F.col("user_id").alias("left"), F.col("linked_user_id").alias("right"))
     edges = edges.where("left != right")
-    merges, edge_count = [], edges.count()
-    while not merges or edge_count > finish_below:
+    merges = []
+    while not merges or edges.count() > finish_below:
         merges.append(materialize(_choose_roots(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1], edge_count))
-        edge_count = edges.count()
+        edges = materialize(_contract(edges, merges[-1]))
 
     roots = materialize(edges.coalesce(1).mapInArrow(_union_find, "node string, root string"))
     for merge in reversed(merges):
@@ -104,15 +103,13 @@ def _choose_roots(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, roots: DataFrame, edge_count: int) -> DataFrame:
+def _contract(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """The distinct edges between different roots."""
-    moved = edges
-    for side in ("left", "right"):
-        renamed = roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
-        moved = lookup(moved, renamed, side, "inner", hot_keys(edges, side, edge_count))
+    sides = {side: roots.toDF(side, f"{side}_root") for side in ("left", "right")}
     ends = ("left_root", "right_root")
     return (
-        moved.where("left_root != right_root")
+        lookup_each(edges, sides)
+        .where("left_root != right_root")
         .select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right"))
         .distinct()
     )

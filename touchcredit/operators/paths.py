@@ -19,6 +19,7 @@ CHANNEL_STATE = "channel:"
 
 # All subsets of a frequent set are frequent too, so a larger one means billions of result rows.
 _MAX_SET_SIZE = 32
+_BROADCAST_LABELS = 10_000
 
 
 def top_paths(journeys: DataFrame, count: int = 100) -> DataFrame:
@@ -137,18 +138,30 @@ def frequent_sets(history: History, min_support: float = 0.02, min_journeys: int
         schema = "channels array<string>, journeys long, support double"
         return small_frame(events.sparkSession, [], schema)
 
+    orders, hot_users = events.where(~F.col("is_session")), timeline.slices.hot_owners
+    baskets = lookup(orders, _frequent_debuts(reached, needed), "user_id", "inner", hot_users)
+    met = F.filter("debuts", lambda debut: debut["position"] < F.col("position"))
+    sets = _mine(baskets.select(F.sort_array(met["channel_label"]).alias("items")), needed)
+    return sets.withColumn("support", F.col("journeys") / journey_count)
+
+
+def _frequent_debuts(reached: DataFrame, needed: int) -> DataFrame:
+    """Each user's ``debuts`` of the channels that enough journeys reach."""
     frequent = reached.groupBy("channel_label").agg(*totals("journeys"))
     frequent = materialize(frequent.where(F.col("journeys") >= needed))
-    debuts = (
+    if frequent.count() <= _BROADCAST_LABELS:
+        frequent = F.broadcast(frequent)
+    return (
         reached.join(frequent, "channel_label", "left_semi")
         .groupBy("user_id")
         .agg(F.collect_list(F.struct("position", "channel_label")).alias("debuts"))
     )
-    met = F.filter("debuts", lambda debut: debut["position"] < F.col("position"))
-    orders = events.where(~F.col("is_session"))
-    baskets = lookup(orders, debuts, "user_id", "inner", timeline.slices.hot_owners)
-    baskets = materialize(baskets.select(F.sort_array(met["channel_label"]).alias("items")))
-    frequent_size = F.when(F.col("count") >= needed, F.array_size("items")).otherwise(0)
+
+
+def _mine(baskets: DataFrame, needed: int) -> DataFrame:
+    """The sets of ``items`` that at least ``needed`` baskets contain."""
+    baskets = materialize(baskets)
+    frequent_size = F.when(F.col("count") >= needed, F.array_size("items"))
     basket_count, largest = (
         baskets.groupBy("items").count().agg(total("count"), or_zero(F.max(frequent_size))).first()
     )
@@ -157,9 +170,7 @@ def frequent_sets(history: History, min_support: float = 0.02, min_journeys: int
     # Aiming half a journey low keeps the threshold exact when Spark turns it back into a count.
     model = FPGrowth(minSupport=min((needed - 0.5) / max(basket_count, 1), 1.0)).fit(baskets)
     return model.freqItemsets.select(
-        F.sort_array("items").alias("channels"),
-        F.col("freq").alias("journeys"),
-        (F.col("freq") / journey_count).alias("support"),
+        F.sort_array("items").alias("channels"), F.col("freq").alias("journeys")
     )
 
 

@@ -10,6 +10,8 @@ from touchcredit.functions.measures import ratio, total, totals
 from touchcredit.operators.skew import lookup
 from touchcredit.schemas import REPORT
 
+MEASURES = ("cost", "ihc", "ihc_revenue")
+
 
 class CostMode(StrEnum):
     """How often a session's cost counts.
@@ -72,7 +74,7 @@ def channel_report(
 def true_spend_report(ledger: DataFrame) -> DataFrame:
     """The report at real spend, with the standard report's figure as ``reported_cost``."""
     reported = total(CostMode.PER_CREDIT.cost()).alias("reported_cost")
-    return ledger.groupBy(*REPORT.key).agg(*totals("cost", "ihc", "ihc_revenue"), reported)
+    return ledger.groupBy(*REPORT.key).agg(*totals(*MEASURES), reported)
 
 
 def with_ratios(report: DataFrame, suffix: str = "") -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,6 +96,17 @@ def lookup(
     )
 
 
+def lookup_each(
+    facts: DataFrame, dimensions: Mapping[str, DataFrame], source: DataFrame | None = None
+) -> DataFrame:
+    """Inner ``lookup`` of one dimension per key. Hot keys are sought in ``source``, if given."""
+    source = facts if source is None else source
+    row_count = source.count()
+    for key, dimension in dimensions.items():
+        facts = lookup(facts, dimension, key, "inner", hot_keys(source, key, row_count))
+    return facts
+
+
 def narrow(rows: DataFrame, wanted: DataFrame, key: str, wanted_count: int) -> DataFrame:
     """Spare a later join the rows that cannot match, where that is possible without a shuffle.
 

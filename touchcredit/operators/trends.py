@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions.measures import totals
-from touchcredit.operators.reporting import with_ratios
+from touchcredit.operators.reporting import MEASURES, with_ratios
 from touchcredit.sources.workspace import materialize
 
-MEASURES = ("cost", "ihc", "ihc_revenue")
-
 
 def fill_calendar(
     daily: DataFrame,

@@ -67,4 +67,4 @@ def merge_credits(credits: DataFrame, responses: DataFrame, output_dir: str) ->
 def _quarantine(spark: SparkSession, output_dir: str, spec: TableSpec, rows: DataFrame) -> None:
     """Add the rows that the quarantine does not hold yet."""
     table = StoredTable(spark, output_dir, spec)
-    table.append(spec.conform(rows).subtract(table.read()))
+    table.append(spec.conform(rows).distinct().subtract(table.read()))

@@ -1,17 +1,27 @@
-"""Keeping stored credits and the stored report current without running everything again."""
+"""Keeping stored credits and the stored report current without scoring everything again."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchcredit.functions.measures import any_of
 from touchcredit.operators import revisions
 from touchcredit.operators.credits import built_in_credits
-from touchcredit.operators.reporting import channel_report, compare_reports, session_ledger
+from touchcredit.operators.reporting import (
+    MEASURES,
+    channel_report,
+    compare_reports,
+    session_ledger,
+)
+from touchcredit.operators.revisions import REVISED_SESSIONS
 from touchcredit.operators.skew import hot_keys, lookup, narrow
-from touchcredit.schemas import CREDITS, REPORT, SESSIONS
+from touchcredit.schemas import CREDITS, SESSIONS, TableSpec
 from touchcredit.sources.inputs import Inputs
 from touchcredit.sources.stored import StoredTable
 from touchcredit.sources.workspace import materialize
 
+# The fed sessions that the stored credits already reflect.
+LATE_SESSIONS = TableSpec("late_sessions", REVISED_SESSIONS.spec.columns, SESSIONS.key)
+
 # Report values this close, relatively or absolutely, differ only by the order of summation.
 _SAME_VALUE = 1e-11
 
@@ -28,46 +38,30 @@ def score_pending(sessions: DataFrame, conversions: DataFrame, credits: StoredTa
     return credits.added_after(version)
 
 
-def rescore_late_sessions(
-    sessions: DataFrame, conversions: DataFrame, feed: DataFrame, credits: StoredTable
-) -> DataFrame:
+def rescore_late_sessions(inputs: Inputs, credits: StoredTable, late: StoredTable) -> DataFrame:
     """Score again the conversions of users whose sessions the feed changes, and show what moved.
 
-    Afterwards the stored credits equal those of a full run on the merged sessions. The result has
-    each credit that appeared, disappeared or changed, as ``old_ihc`` and ``new_ihc``.
+    Afterwards the stored credits equal those of a full run on the sessions with all feeds so far
+    merged in; ``late`` keeps those feeds' sessions. It is written last, so a stopped run can be
+    repeated. The result has each credit that appeared, disappeared or changed.
     """
-    accepted, _ = revisions.split_lines(revisions.parse_feed(feed))
-    fed = materialize(revisions.REVISED_SESSIONS.newest(accepted).select(*SESSIONS.columns))
-    users = _users_of_changed_sessions(sessions, fed)
-    affected = materialize(lookup(conversions, users, "user_id", "left_semi").distinct())
+    sessions, earlier = inputs.sessions, late.read()
+    accepted, _ = revisions.split_lines(revisions.parse_feed(inputs.feed))
+    fed = materialize(REVISED_SESSIONS.apply(earlier, accepted))
+    users = _users_of_changed_sessions(sessions, earlier, fed)
+    affected = materialize(lookup(inputs.conversions, users, "user_id", "left_semi").distinct())
 
     relevant = narrow(sessions, affected, "user_id", affected.count())
     unchanged = lookup(relevant, fed, "session_id", "left_anti", hot_keys(sessions, "session_id"))
-    merged = materialize(unchanged.unionByName(fed))
-    new = materialize(built_in_credits(merged, affected).select(*CREDITS.columns))
-
-    stored, rescored = credits.read(), affected.select("conv_id", F.lit(True).alias("is_rescored"))
-    stored = lookup(stored, rescored, "conv_id")
-    credits.replace(stored.where("is_rescored IS NULL").drop("is_rescored").unionByName(new))
-    old = stored.where("is_rescored").select(*CREDITS.key, F.col("ihc").alias("old_ihc"))
-    both = old.join(new.withColumnRenamed("ihc", "new_ihc"), list(CREDITS.key), "full")
-    return both.where(~F.col("old_ihc").eqNullSafe(F.col("new_ihc")))
+    merged = materialize(unchanged.unionByName(SESSIONS.conform(fed)))
+    new = materialize(CREDITS.conform(built_in_credits(merged, affected)))
 
+    old, others = _split_credits(credits.read(), affected)
+    credits.replace(others.unionByName(new))
+    late.replace(fed)
 
-def _users_of_changed_sessions(sessions: DataFrame, fed: DataFrame) -> DataFrame:
-    """The old and the new user of every fed session that differs from the stored one."""
-
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("session_id", F.struct(*SESSIONS.columns).alias(name))
-
-    stored = narrow(sessions, fed, "session_id", fed.count()).dropDuplicates(["session_id"])
-    return (
-        packed(fed, "new")
-        .join(packed(stored, "old"), "session_id", "left")
-        .where(~F.col("new").eqNullSafe(F.col("old")))
-        .select(F.explode(F.array("old.user_id", "new.user_id")).alias("user_id"))
-        .distinct()
-    )
+    old, new = old.withColumnRenamed("ihc", "old_ihc"), new.withColumnRenamed("ihc", "new_ihc")
+    return old.join(new, list(CREDITS.key), "full").where("old_ihc IS DISTINCT FROM new_ihc")
 
 
 def restate_report(inputs: Inputs, credits: StoredTable, report: StoredTable) -> None:
@@ -80,22 +74,50 @@ def restate_report(inputs: Inputs, credits: StoredTable, report: StoredTable) ->
     changes, _ = revisions.split_changes(inputs.conversion_changes)
     conversions = materialize(revisions.REVISED_CONVERSIONS.apply(inputs.conversions, changes))
     cancelled = conversions.where(F.col("change_kind") == revisions.DELETE)
-    marked = lookup(credits.read(), cancelled.select("conv_id", "change_kind"), "conv_id")
-    if not marked.where("change_kind IS NOT NULL").isEmpty():
-        credits.replace(marked.where("change_kind IS NULL"))
+    void, remaining = _split_credits(credits.read(), cancelled)
+    if not void.isEmpty():
+        credits.replace(remaining)
 
     costs = revisions.REVISED_COSTS.apply(inputs.costs, inputs.cost_corrections)
     live = revisions.without_cancelled(conversions)
-    fresh = channel_report(session_ledger(inputs.sessions, costs, credits.read(), live))
-    rows = materialize(compare_reports(fresh, report.read()))
-    measures = [name for name in REPORT.columns if name not in REPORT.key]
-    is_same = F.least(*[_is_close(name, f"old_{name}") for name in measures])
-    is_restated = F.col(measures[0]).isNotNull() & ~is_same
-    if not rows.where(is_restated).isEmpty():
-        values = {n: F.when(is_restated, F.col(n)).otherwise(F.col(f"old_{n}")) for n in measures}
-        report.replace(rows.withColumns(values))
+    ledger = session_ledger(inputs.sessions, costs, credits.read(), live)
+    _upsert_changed_rows(report, channel_report(ledger))
+
+
+def _users_of_changed_sessions(stored: DataFrame, earlier: DataFrame, fed: DataFrame) -> DataFrame:
+    """The old and the new user of every fed session that differs from its version so far."""
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("session_id", F.struct(*SESSIONS.columns).alias(name))
+
+    stored = narrow(stored, fed, "session_id", fed.count()).dropDuplicates(["session_id"])
+    old, new = F.coalesce("earlier", "stored"), F.col("fed")
+    return (
+        packed(fed, "fed")
+        .join(packed(earlier, "earlier"), "session_id", "left")
+        .join(packed(stored, "stored"), "session_id", "left")
+        .where(~new.eqNullSafe(old))
+        .select(F.explode(F.array(old["user_id"], new["user_id"])).alias("user_id"))
+        .distinct()
+    )
 
 
-def _is_close(new: str, old: str) -> Column:
-    tolerance = _SAME_VALUE * F.greatest(F.abs(old), F.lit(1.0))
-    return (F.abs(F.col(new) - F.col(old)) <= tolerance).eqNullSafe(True)
+def _split_credits(credits: DataFrame, conversions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The credits of some distinct conversions, and all the others."""
+    ids, hot = conversions.select("conv_id"), hot_keys(credits, "conv_id")
+    return tuple(lookup(credits, ids, "conv_id", how, hot) for how in ("left_semi", "left_anti"))
+
+
+def _upsert_changed_rows(report: StoredTable, fresh: DataFrame) -> None:
+    """Insert the fresh rows that the report lacks, and update those whose values have moved."""
+
+    def has_moved(name: str) -> Column:
+        new, old = F.col(name), F.col(f"old_{name}")
+        is_apart = F.abs(new - old) > _SAME_VALUE * F.greatest(F.abs(old), F.lit(1.0))
+        return new.isNotNull() & (old.isNull() | is_apart)
+
+    rows = materialize(compare_reports(fresh, report.read()))
+    is_changed = any_of(map(has_moved, MEASURES))
+    if not rows.where(is_changed).isEmpty():
+        values = {n: F.when(is_changed, F.col(n)).otherwise(F.col(f"old_{n}")) for n in MEASURES}
+        report.replace(rows.withColumns(values))

@@ -45,7 +45,7 @@ def channel_true_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report at real spend, under the catalog's channel names."""
     inputs = FolderInputs(spark, data_dir)
-    return daily_totals(session_ledger(inputs), inputs.catalog, *trends.MEASURES)
+    return daily_totals(session_ledger(inputs), inputs.catalog, *reporting.MEASURES)
 
 
 def channel_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from touchcredit.plans import ingest, upkeep
 from touchcredit.plans.attribution import Outputs, store_report
 from touchcredit.schemas import CONVERSIONS, COSTS, CREDITS, SESSIONS
 from touchcredit.sources.inputs import FolderInputs
+from touchcredit.sources.stored import StoredTable
 from touchcredit.sources.workspace import output_folder
 
 
@@ -62,10 +63,11 @@ def late_session_rescore(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Take in the feed's sessions, score again the conversions they touch, and show what moved."""
-    inputs, credits = FolderInputs(spark, data_dir), Outputs.in_folder(spark, output_dir).credits
-    if not credits.exists():
-        credits.create(built_in_credits(inputs.sessions, inputs.conversions))
-    return upkeep.rescore_late_sessions(inputs.sessions, inputs.conversions, inputs.feed, credits)
+    inputs, outputs = FolderInputs(spark, data_dir), Outputs.in_folder(spark, output_dir)
+    if not outputs.credits.exists():
+        outputs.credits.create(built_in_credits(inputs.sessions, inputs.conversions))
+    late = StoredTable(spark, outputs.folder, upkeep.LATE_SESSIONS)
+    return upkeep.rescore_late_sessions(inputs, outputs.credits, late)
 
 
 def report_restatement(
