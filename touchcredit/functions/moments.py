@@ -63,6 +63,15 @@ def session_position(stamp: Column | str, session_id: Column | str) -> Column:
     return F.concat(stamp, F.lit(_SESSION), session_id)
 
 
+def session_at(position: Column | str) -> dict[str, Column]:
+    """The ``timestamp`` and ``session_id`` within a session's position.
+
+    Taking them from there after a shuffle saves sending them twice.
+    """
+    parts = F.split(position, _SESSION, 2)
+    return {"timestamp": F.get(parts, 0), "session_id": F.get(parts, 1)}
+
+
 def position_before_sessions(stamp: Column | str, row_id: Column | str) -> Column:
     """A position ahead of every session in the stamp's second."""
     return F.concat(whole_seconds(stamp), F.lit(_BEFORE_SESSIONS), row_id)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions.measures import add_up
-from touchcredit.functions.moments import SECONDS_PER_DAY, epoch_seconds
+from touchcredit.functions.moments import SECONDS_PER_DAY, epoch_seconds, session_at
 from touchcredit.functions.phases import EQUAL_WEIGHTS, PhaseWeights, phase_shares, strength
 from touchcredit.functions.text import spelling_key
 from touchcredit.operators.history import History, of_session
@@ -123,12 +123,15 @@ def last_non_direct_touch(history: History, direct_channel: str) -> DataFrame:
     Every conversion has a row; the session is null for those without a journey.
     """
     is_direct = spelling_key("channel_label").eqNullSafe(spelling_key(F.lit(direct_channel)))
-    touch = of_session(F.struct("session_id", "channel_label", "position"))
+    touch = of_session(F.struct("channel_label", "position"))
     chosen = history.summarize(
         latest=last_met(touch), latest_indirect=last_met(F.when(~is_direct, touch))
     ).select("conv_id", "position", F.coalesce("latest_indirect", "latest").alias("touch"))
     seconds_before = epoch_seconds("position") - epoch_seconds("touch.position")
     touches = chosen.select(
-        "conv_id", "touch.session_id", "touch.channel_label", seconds_before.alias("seconds_before")
+        "conv_id",
+        session_at("touch.position")["session_id"].alias("session_id"),
+        "touch.channel_label",
+        seconds_before.alias("seconds_before"),
     )
     return history.conversions.select("conv_id").distinct().join(touches, "conv_id", "left")

@@ -146,7 +146,7 @@ class History:
         order slices.
         """
         sessions = (sessions or self.session_timeline()).distinct()
-        visits, keys = sessions.rows, sessions.partition
+        visits, keys = sessions.rows.withColumns(moments.session_at("position")), sessions.partition
         orders = orders.withColumnRenamed("position", "order_position")
         if self.session_slices.cuts:
             orders = self.session_slices.assign(orders, position="order_position")

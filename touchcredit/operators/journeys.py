@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchcredit.functions.moments import session_at
 from touchcredit.operators.history import History
 from touchcredit.operators.skew import lookup
 from touchcredit.operators.timeline import running_count
@@ -132,10 +133,10 @@ def shortened_journeys(history: History, max_sessions: int = MAX_SESSIONS) -> Da
     has_many_rows = F.count("*").over(Window.partitionBy(*timeline.partition)) > max_sessions
     rows = timeline.read_off(
         timeline.slices.is_hot | has_many_rows,
-        ["user_id", "is_session", "conv_id", "revenue", *_TOUCH],
+        ["user_id", "position", "is_session", "conv_id", "revenue", "channel_label", *FLAGS],
         number=running_count(is_session),
     )
-    sessions = rows.where(is_session).select("user_id", "number", F.struct(*_TOUCH).alias("touch"))
+    sessions = rows.where(is_session).drop("conv_id", "revenue")
     too_long = (
         rows.where(~is_session)
         .select("user_id", "conv_id", "revenue", F.col("number").alias("session_count"))
@@ -145,8 +146,9 @@ def shortened_journeys(history: History, max_sessions: int = MAX_SESSIONS) -> Da
     wanted = too_long.withColumn("number", F.explode(F.array_prepend(latest, 1)))
     return (
         wanted.join(sessions, ["user_id", "number"])
+        .withColumns(session_at("position"))
         .groupBy("conv_id", "revenue", "session_count")
-        .agg(F.sort_array(F.collect_list("touch")).alias("touches"))
+        .agg(F.sort_array(F.collect_list(F.struct(*_TOUCH))).alias("touches"))
     )
 
 

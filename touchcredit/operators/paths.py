@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions.measures import or_zero, ratio, total, totals
-from touchcredit.functions.moments import epoch_seconds
+from touchcredit.functions.moments import epoch_seconds, session_at
 from touchcredit.operators.history import History, interleave, of_session
 from touchcredit.operators.skew import lookup
 from touchcredit.operators.timeline import Timeline, first_met, last_met, running_count, running_sum
@@ -214,14 +214,14 @@ def exclusive_journeys(history: History) -> DataFrame:
     is_order, number = ~F.col("is_session"), F.col("number")
     return (
         history.timeline()
-        .keeping("is_session", "session_id", "conv_id")
+        .keeping("is_session", "conv_id")
         .forward(landmarks=is_order, number=running_count(~is_order))
         .forward(used_up=last_met(F.when(is_order, number)))
         .backward(order=last_met(F.when(is_order, F.struct("conv_id", "number"))))
         .rows.where(~is_order & F.col("order").isNotNull())
         .fillna(0, "used_up")
         .select(
-            "session_id",
+            session_at("position")["session_id"].alias("session_id"),
             "order.conv_id",
             (number - F.col("used_up")).alias("touch_number"),
             (F.col("order.number") - F.col("used_up")).alias("session_count"),

@@ -74,6 +74,10 @@ class VersionedFolder:
         self._folder.touch(version.name + _DONE)
         self._written.append(version)
 
+    def abandon(self, version: Version) -> None:
+        """Delete a version that was just reserved and written, instead of committing it."""
+        self._folder.delete(version.name)
+
     @contextmanager
     def replacing(self) -> Iterator[str]:
         """Give a path to write a whole version to, and commit it if the block succeeds."""
@@ -147,6 +151,7 @@ class StoredTable:
         self.spec.conform(rows).write.parquet(self.versions.path(version))
         # Asking the written files is cheap; asking the frame would compute it a second time.
         if unless_empty and self._scan([version]).isEmpty():
+            self.versions.abandon(version)
             return False
         self.versions.commit(version)
         return True
