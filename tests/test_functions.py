@@ -6,7 +6,6 @@ import io
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests.awkward import BAD_DATES, BAD_TIMES
 from touchcredit.functions import moments, text
@@ -67,13 +66,13 @@ def test_csv_records_round_trip(spark, records):
         csv.writer(buffer).writerow(record)
         return buffer.getvalue().removesuffix("\r\n")
 
-    values = F.transform(text.csv_fields("a", 3), text.csv_value)
+    values = text.csv_values("a", 3)
     expected = [[field or None for field in record] for record in records]
     assert evaluate(spark, values, [*map(line, records)]) == expected
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
-    value = text.csv_value(text.csv_fields("a", 2)[1])
+    value = text.csv_values("a", 2)[1]
     assert evaluate(spark, value, ['x,"' + 'a""' * 100_000 + '"']) == ['a"' * 100_000]
 
 

@@ -23,24 +23,22 @@ def spelling_key(text: Column | str) -> Column:
     return F.lower(F.upper(strip(text)))
 
 
-def csv_fields(line: str, count: int) -> Column:
-    """The raw fields of a CSV record; null unless the line is one record of ``count`` fields.
+def csv_values(line: str, count: int) -> Column:
+    """A CSV record's values, empty ones as null; null unless it has exactly ``count`` sound fields.
 
     ``from_csv`` repairs stray and unclosed quotes without telling, so it cannot decide which lines
-    belong in quarantine.
+    belong in quarantine. Most lines have no quotes, and are simply split.
     """
-    record = rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD})){{{count - 1}}}\z"
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_CSV_FIELD}),"), 1)
     text = F.col(line)
     is_plain = ~(text.contains('"') | text.contains("\n") | text.contains("\r"))
     commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
-    return F.when(is_plain & (commas == count - 1), F.split(text, ",")).when(
-        text.rlike(record), fields
-    )
+    is_record = text.rlike(rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD})){{{count - 1}}}\z")
+    matched = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_CSV_FIELD}),"), 1)
+    fields = F.when(is_plain & (commas == count - 1), F.split(text, ",")).when(is_record, matched)
+    return F.transform(fields, _csv_value)
 
 
-def csv_value(field: Column) -> Column:
-    """What a raw CSV field stands for: its unquoted text, or null if that is empty."""
+def _csv_value(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     text = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
     return F.when(~field.isin("", '""'), text)

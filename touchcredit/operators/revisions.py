@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchcredit import schemas
 from touchcredit.functions.evaluation import computed_once
-from touchcredit.functions.text import csv_fields, csv_value
+from touchcredit.functions.text import csv_values
 from touchcredit.operators.skew import hot_keys, lookup
 from touchcredit.schemas import FLAGS, LONG, SESSIONS, TEXT, TIMESTAMP, TableSpec
 
@@ -62,7 +62,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     A line is accepted even without a user or with a malformed date or time, as a stored session is.
     """
     names = list(SESSIONS.columns)
-    values = {name: csv_value(F.get("fields", at)) for at, name in enumerate(names)}
+    values = {name: F.get("fields", at) for at, name in enumerate(names)}
     reason = (
         F.when(F.col("fields").isNull(), "malformed")
         .when(values["session_id"] == "session_id", "header")
@@ -73,7 +73,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     is_accepted = F.col("reject_reason").isNull()
     typed = {n: F.when(is_accepted, values[n].try_cast(t)) for n, t in SESSIONS.columns.items()}
     return (
-        feed.withColumn("fields", computed_once(csv_fields("raw_line", len(names))))
+        feed.withColumn("fields", computed_once(csv_values("raw_line", len(names))))
         .withColumn("reject_reason", reason)
         .withColumns(typed | {"raw_line": F.when(~is_accepted, F.col("raw_line"))})
         .drop("fields")
