@@ -6,7 +6,6 @@ lengths. Each journey then finds its batch by arithmetic on its rank within its
 """
 
 import logging
-import math
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -29,6 +28,7 @@ log = logging.getLogger(__name__)
 # About 2 MB and 100 MB of requests at the standard limits.
 MIN_BATCHES_PER_FILE = 50
 MAX_BATCHES_PER_FILE = 2_000
+_FILES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -180,8 +180,8 @@ class Packing:
 
     def payloads(self) -> DataFrame:
         """The ``batch_payloads`` of nested journeys, in enough files to keep all tasks busy."""
-        per_task = math.ceil(self.batch_count / parallelism(self._packed.sparkSession))
-        per_file = min(max(per_task, MIN_BATCHES_PER_FILE), MAX_BATCHES_PER_FILE)
+        files = _FILES_PER_TASK * parallelism(self._packed.sparkSession)
+        per_file = min(max(self.batch_count // files, MIN_BATCHES_PER_FILE), MAX_BATCHES_PER_FILE)
         return batch_payloads(self.journeys, per_file)
 
 
