@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -15,6 +15,8 @@ from touchcredit.sources.files import Folder
 
 _made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -70,6 +72,25 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Run a computation of many steps and keep nothing on disk but its result.
+
+    The shuffle files of a step go as soon as the step has ended, and the scratch tables made on
+    the way once the result is stored.
+    """
+    path = _new_scratch_path(spark)
+    released = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        with scratch_scope():
+            rows = steps()
+            rows.write.parquet(path)
+    finally:
+        if released != "true":
+            spark.conf.set(_RELEASE_SHUFFLES, released)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
