@@ -16,7 +16,8 @@ CLASHING = "start end kind text_hash found kept copied shard rank label fold sco
 def prose(seed, words):
     """Words of one to four syllables, the short ones frequent."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    spellings = (chance.choices(SYLLABLES, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spellings))
 
 
 def documents(spark, rows):

@@ -44,7 +44,8 @@ def test_ids_equal_the_librarys(tokenizers, texts):
 
 def test_very_long_pre_tokens(tokenizers):
     vocabulary, expected = tokenizers
-    texts = ["a" * 20_001, "=" * 9_999, "the" * 5_000, prose(1, 4_000).replace(" ", ""), " " * 5_000]
+    texts = ["a" * 20_001, "=" * 9_999, "the" * 5_000, " " * 5_000]
+    texts.append(prose(1, 4_000).replace(" ", ""))
     assert encoded(vocabulary, texts) == list(map(expected, texts))
 
 
@@ -70,7 +71,8 @@ def test_the_queue_gives_ranks_in_order_with_their_positions():
 @pytest.mark.parametrize("packed", [False, True])
 def test_odd_rows_make_the_round_trip(spark, tokenizers, packed):
     vocabulary, _ = tokenizers
-    rows = [(1, None), (2, ""), (None, "x <|endoftext|>"), (3, "é😀"), (3, "é😀"), (4, "ab" * 300_000)]
+    rows = [(1, None), (2, ""), (None, "x <|endoftext|>"), (3, "é😀"), (3, "é😀")]
+    rows.append((4, "ab" * 300_000))
     docs = documents(spark, rows).withColumnRenamed("kind", "token_ids")
     ids = bpe.encode(docs, vocabulary, keep=docs.columns, packed=packed)
     decoded = bpe.decode(ids, vocabulary, keep=["doc_id", "score"])

@@ -25,8 +25,8 @@ def labels_of(spark, rows):
 
 def insulting(n):
     """Prose with insults that are made up for the test."""
-    chance = random.Random(n)
-    insults = [chance.choice(["grubnax", "zorlix"]) + chance.choice(["", "er", "ish"]) for _ in "ab"]
+    words = [stem + ending for stem in ("grubnax", "zorlix") for ending in ("", "er", "ish")]
+    insults = random.Random(n).choices(words, k=2)
     return f"{prose(n, 30)} you {insults[0]} {prose(-n, 30)} {insults[1]}"
 
 
@@ -84,7 +84,8 @@ def test_unseen_and_odd_rows_are_scored(spark, fit, marked, mark):
     marks = [mark if n % 5 == 0 else 1 - mark for n in range(800)]
     rows = [(n, marked(n) if marks[n] == mark else prose(n, 62)) for n in range(800)]
     rows += [(800, None), (801, ""), (None, rows[0][1]), rows[0], (802, prose(1, 200_000))]
-    labels = labels_of(spark, [*enumerate(marks[:500]), (None, 1), (500, None), (900, 1), (0, mark)])
+    odd_marks = [(None, 1), (500, None), (900, 1), (0, mark)]
+    labels = labels_of(spark, [*enumerate(marks[:500]), *odd_marks])
     docs = documents(spark, rows)
     scored = docs.select("doc_id", fit(docs, labels, "mark").score()).collect()
     scores = dict(scored)
@@ -97,9 +98,11 @@ def test_unseen_and_odd_rows_are_scored(spark, fit, marked, mark):
 def test_next_to_no_examples(spark, fit):
     docs = documents(spark, [(1, "ba"), (2, None)])
     for marks, expected in [([], 0.5), ([(1, 1), (2, 1)], 0.75)]:
-        assert_rows(docs.select(fit(docs, labels_of(spark, marks), "mark").score()), [(expected,)] * 2)
+        model = fit(docs, labels_of(spark, marks), "mark")
+        assert_rows(docs.select(model.score()), [(expected,)] * 2)
     both = labels_of(spark, [(1, 1), (2, 0)])
-    assert all(0 <= score <= 1 for (score,) in docs.select(fit(docs, both, "mark").score()).collect())
+    scored = docs.select(fit(docs, both, "mark").score()).collect()
+    assert all(0 <= score <= 1 for (score,) in scored)
     assert docs.limit(0).select(fit(docs.limit(0), both, "mark").score()).isEmpty()
 
 

@@ -22,20 +22,22 @@ def test_descent_and_search_find_the_nearest_in_clusters(spark):
 
     links = dict(graph.links.collect())
     assert len(links) == 4000
-    linked = [n in links[node] for node in range(200) for n, _ in plain_nearest(indexed, points[node], 5, node)]
-    assert np.mean(linked) >= 0.9
+    nearest = {node: dict(plain_nearest(indexed, points[node], 5, node)) for node in range(200)}
+    assert np.mean([n in links[node] for node in nearest for n in nearest[node]]) >= 0.9
 
     found = nearest_neighbours(graph, embeddings(spark, rows[3960:], "query_id"), beam_width=64)
     scores = {(row.query_id, row.vec_id): row.score for row in found.collect()}
-    truth = {(q, n): d for q in range(3960, 4040) for n, d in plain_nearest(indexed, points[q], 10, q)}
+    truth = {(q, n): d for q, point in rows[3960:] for n, d in plain_nearest(indexed, point, 10, q)}
     assert len(scores) == len(truth) and len(scores.keys() & truth.keys()) >= 0.9 * len(truth)
     assert all(math.isclose(scores[pair], truth[pair]) for pair in scores.keys() & truth.keys())
 
 
 def test_copies_ties_and_odd_rows(spark, skewed):
-    points = np.array([[1, 1]] * 150 + [[n % 5 + 2, n // 5] for n in range(25)] + [[9, 0], [2.0**100, 0]])
+    grid = [[n % 5 + 2, n // 5] for n in range(25)]
+    points = np.array([[1, 1]] * 150 + grid + [[9, 0], [2.0**100, 0]])
     rows = [(n, vector[:1] if n == 175 else vector) for n, vector in enumerate(points.tolist())]
-    unusable = [(200, None), (201, [None, 1.0]), (202, [math.nan]), (203, [0.0, 0.0]), (None, [1.0])]
+    unusable = [(200, None), (201, [None, 1.0]), (202, [math.nan])]
+    unusable += [(203, [0.0, 0.0]), (None, [1.0])]
     graph = NeighbourGraph.build(embeddings(spark, rows + unusable + rows[:2]))
     asked = [rows[n] for n in (0, 149, 150, 162, 175)]
     expected = [
@@ -43,11 +45,13 @@ def test_copies_ties_and_odd_rows(spark, skewed):
         for q, _ in asked
         for rank, (n, distance) in enumerate(plain_nearest(points, points[q], 10, q), 1)
     ]
-    assert_rows(nearest_neighbours(graph, embeddings(spark, asked + unusable, "query_id")), expected)
+    found = nearest_neighbours(graph, embeddings(spark, asked + unusable, "query_id"))
+    assert_rows(found, expected)
     assert nearest_neighbours(graph, embeddings(spark, [], "query_id")).isEmpty()
 
 
 def test_graphs_of_one_node_and_of_none(spark):
     asked = embeddings(spark, [(0, [4.0])], "query_id")
     for rows, expected in [([(0, [1.0]), (1, [1.0])], [(0, 1, 1, 3.0)]), ([], [])]:
-        assert_rows(nearest_neighbours(NeighbourGraph.build(embeddings(spark, rows)), asked), expected)
+        graph = NeighbourGraph.build(embeddings(spark, rows))
+        assert_rows(nearest_neighbours(graph, asked), expected)

@@ -90,10 +90,12 @@ def test_the_fit_finds_what_greed_misses():
 
 def test_odd_rows_are_packed_and_assembled(spark):
     rows = [(n, prose(n, n)) for n in range(60)] + [(n, prose(0, 9)) for n in range(60, 160)]
-    rows += [(160, None), (None, "a <|endoftext|>"), rows[7], (161, prose(1, 30_000)), (162, " a" * 63)]
+    rows += [(160, None), (None, "a <|endoftext|>"), rows[7]]
+    rows += [(161, prose(1, 30_000)), (162, " a" * 63)]
     tokenizer = queries.tokenizer_file("byte_bpe_50k.json")
     pieces = packing.cut_pieces(documents(spark, rows), tokenizer, window=64)
-    packed = packing.pack(pieces.selectExpr("*", "1 AS rank", "2 AS piece", "3 AS offset"), window=64)
+    pieces = pieces.selectExpr("*", "1 AS rank", "2 AS piece", "3 AS offset")
+    packed = packing.pack(pieces, window=64)
     found = packed.collect()
     assert fill_of(found, rows, 64) > 0.98
 

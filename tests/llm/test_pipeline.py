@@ -25,8 +25,8 @@ def corpus(spark, tmp_path_factory):
     texts = {n: prose(n, 120).replace(" ", " " if n % 4 else " | ") for n in range(300)} | PLANTED
     docs = documents(spark, texts.items()).withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(f"{folder}/documents.parquet")
-    labels = small_frame(spark, [(n, int(n % 4 > 0)) for n in range(200)], "doc_id long, quality int")
-    labels.write.parquet(f"{folder}/labels.parquet")
+    marks = [(n, int(n % 4 > 0)) for n in range(200)]
+    small_frame(spark, marks, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

@@ -45,12 +45,13 @@ def summary(docs):
 
 
 def test_base_spans_equal_a_plain_scan(spark):
-    parts = ["a", "@", "@b.c", ".", "_", "+1", " ", "-", "(", "😀", "\n", "0", "25.", "256.", "1.2."]
-    parts += ["4111 1111 1111 1111", "5550123", "000000000007."]
+    parts = ["a", "@", "@b.c", ".", "_", "+1", " ", "-", "(", "😀", "\n", "0"]
+    parts += ["25.", "256.", "1.2.", "4111 1111 1111 1111", "5550123", "000000000007."]
     chance = random.Random(0)
     rows = [(n, "".join(chance.choices(parts, k=40))) for n in range(600)]
     rows += [(600, None), (601, ""), (None, "a@b.c_d@e.f"), (0, "1.2.3.4.5.6.7.8"), rows[5]]
-    assert_rows(summary(documents(spark, rows)).drop("spans"), [plain_summary(*row) for row in rows])
+    found = summary(documents(spark, rows)).drop("spans")
+    assert_rows(found, [plain_summary(*row) for row in rows])
 
 
 def test_long_runs_take_neither_stack_nor_quadratic_time(spark):
@@ -71,7 +72,8 @@ def test_the_corpus_is_scanned_without_python(spark, data_dir, monkeypatch):
     found = queries.personal_data_spans(spark, data_dir)
     docs = read_documents(spark, data_dir).collect()
     assert_rows(found.drop("spans"), [plain_summary(row.doc_id, row.text) for row in docs])
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans) + physical_plan(found))
+    plans.append(physical_plan(found))
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
 
 
 def test_revealing_terms_are_generalised_or_removed(spark, skewed):

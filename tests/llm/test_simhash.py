@@ -46,7 +46,8 @@ def test_the_index_finds_exactly_the_close_pairs(size, radius):
     prints = prints[gray_rank(prints).argsort()]
     batches = GrayIndex(prints, prints).search(prints, radius, np.arange(size))
     found = sorted(pair for batch in batches for pair in zip(*batch))
-    assert found == list(zip(*np.triu(np.bitwise_count(prints[:, None] ^ prints) <= radius).nonzero()))
+    is_close = np.bitwise_count(prints[:, None] ^ prints) <= radius
+    assert found == list(zip(*np.triu(is_close).nonzero()))
 
 
 @pytest.mark.parametrize("distance", [2, 4])

@@ -46,7 +46,11 @@ def patchwork(count):
     return [(n, " ".join(patch() for _ in range(3))) for n in chance.sample(range(-99, 999), count)]
 
 
-@given(st.lists(st.text("abc", max_size=12), max_size=4), st.text("abcd", max_size=20), st.integers(0, 4))
+@given(
+    passages=st.lists(st.text("abc", max_size=12), max_size=4),
+    probe=st.text("abcd", max_size=20),
+    before=st.integers(0, 4),
+)
 def test_matching_statistics_equal_brute_force(passages, probe, before):
     def longest(stop):
         known = "|".join(passages[:before])

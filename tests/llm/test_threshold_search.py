@@ -12,7 +12,8 @@ from touchcredit.llm.threshold_search import SortedLists, top_inner_products
 def plain_top(rows, query_ids, k):
     whole = {key: [math.floor(64 * value) for value in vector] for key, vector in rows}
     for query_id in query_ids:
-        products = {key: sum(map(math.prod, zip(whole[query_id], row))) for key, row in whole.items()}
+        query = whole[query_id]
+        products = {key: sum(map(math.prod, zip(query, row))) for key, row in whole.items()}
         best = sorted(whole.keys() - {query_id}, key=lambda key: (-products[key], key))[:k]
         yield from ((query_id, rank, key, products[key]) for rank, key in enumerate(best, 1))
 
@@ -38,7 +39,8 @@ def test_odd_rows_across_shards_and_blocks(spark):
     rows = list(enumerate((np.random.default_rng(1).integers(-9, 9, (120, 3)) / 128).tolist()))
     rows += [(120, [0.0] * 3), (121, [1.0]), (122, []), (123, [2.0**22 + 1, 0.0, 1.0])]
     rows += [(124, [2.0**22 + 3, 1.0, 1 / 64])]
-    unusable = [(200, None), (201, [None, 1.0]), (202, [math.nan]), (203, [-math.inf]), (None, [1.0])]
+    unusable = [(200, None), (201, [None, 1.0]), (202, [math.nan])]
+    unusable += [(203, [-math.inf]), (None, [1.0])]
     asked = rows[::10] + rows[121:]
     found = top_inner_products(
         embeddings(spark, rows + unusable + rows[:3]),

@@ -1,9 +1,13 @@
 """A suffix automaton over the words of several documents (Blumer et al., 1985)."""
 
+from __future__ import annotations
+
 from collections.abc import Hashable, Iterable, Sequence
+from dataclasses import dataclass
 from itertools import chain
 
 
+@dataclass(frozen=True)
 class SuffixAutomaton:
     """Accepts every run of words of its passages, and knows the first document that has each.
 
@@ -12,11 +16,13 @@ class SuffixAutomaton:
     there are at most ``2n`` states and ``3n`` moves.
     """
 
-    def __init__(self, moves: list[dict], link: list[int], longest: list[int], first_doc: list[int]):
-        self.moves, self.link, self.longest, self.first_doc = moves, link, longest, first_doc
+    moves: list[dict[Hashable, int]]
+    link: list[int]
+    longest: list[int]
+    first_doc: list[int]
 
     @classmethod
-    def of(cls, passages: Iterable[tuple[int, Sequence[Hashable]]]) -> "SuffixAutomaton":
+    def of(cls, passages: Iterable[tuple[int, Sequence[Hashable]]]) -> SuffixAutomaton:
         """Build it from pairs of a document's id and words, in ascending order of id."""
         moves, link, longest, first_doc = [{}], [-1], [0], [0]
 

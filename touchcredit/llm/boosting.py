@@ -15,7 +15,7 @@ _MIN_GAIN = 1.0
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete trees of one depth, a row each. Node ``i`` has children ``2i + 1`` and ``2i + 2``."""
+    """Complete trees, a row each. Node ``i`` has children ``2i + 1`` and ``2i + 2``."""
 
     bias: float
     features: np.ndarray
@@ -24,7 +24,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int = 3, rate: float = 0.3
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 40,
+        depth: int = 3,
+        rate: float = 0.3,
     ) -> BoostedTrees:
         """Newton boosting of the log loss."""
         edges = np.array([_edges(column) for column in rows.T])

@@ -42,7 +42,8 @@ def nearest_neighbours(
         beams = beams.where("searching")
 
     nearest = F.explode(F.slice("beam.node", 1, width // 4)).alias("node")
-    found = reduce(DataFrame.union, finished).select("query_id", F.col("vector").alias("own"), nearest)
+    beams = reduce(DataFrame.union, finished)
+    found = beams.select("query_id", F.col("vector").alias("own"), nearest)
     gaps = F.zip_with("own", "vector", lambda a, b: F.zeroifnull(a) - F.zeroifnull(b))
     distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
     scored = (
@@ -56,25 +57,26 @@ def nearest_neighbours(
 
 
 def _starts(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
-    """Empty beams that will set out from a few fixed nodes, and from the query's own if it has one."""
+    """Empty beams, to set out from a few fixed nodes and from the query's own if it has one."""
     entries = graph.nodes.select("node").orderBy(F.xxhash64("node")).take(_ENTRY_NODES)
     frontier = F.array_compact(F.array("node", *(F.lit(entry.node) for entry in entries)))
     return (
         with_digest(searchable_vectors(queries, "query_id"))
         .join(graph.nodes.select("digest", "node"), "digest", "left")
-        .select("query_id", "vector", F.array().cast(_MET).alias("beam"), frontier.alias("frontier"))
-        .withColumn("searching", F.lit(True))
+        .select("query_id", "vector", frontier.alias("frontier"))
+        .withColumns({"beam": F.array().cast(_MET), "searching": F.lit(True)})
     )
 
 
 def _hop(graph: NeighbourGraph, beams: DataFrame, width: int) -> DataFrame:
     radius = F.coalesce(F.get("beam.distance", width - 1), F.lit(float("inf")))
+    onward = F.array_append(F.coalesce("links", F.array()), F.col("node"))
     visits = (
         beams.select("query_id", F.explode("frontier").alias("node"))
         .join(graph.links, "node", "left")
-        .select("query_id", F.explode(F.array_append(F.coalesce("links", F.array()), F.col("node"))))
-        .groupBy("query_id", bucket("col", graph.blocks).alias("block"))
-        .agg(F.collect_set("col").alias("nodes"))
+        .select("query_id", F.explode(onward).alias("node"))
+        .groupBy("query_id", bucket("node", graph.blocks).alias("block"))
+        .agg(F.collect_set("node").alias("nodes"))
         .join(beams.select("query_id", "vector", radius.alias("radius")), "query_id")
     )
     met = (

@@ -3,7 +3,8 @@
 Neighbours in Gray order share most of their bits. Each node of the tree covers a run of that order
 and holds the bits that the whole run shares and no node above has yet accounted for. A search adds
 up differences on its way down and leaves a group as soon as they exceed the radius. After Tang et
-al., "Efficient processing of Hamming-distance-based similarity-search queries over MapReduce", 2015.
+al., "Efficient processing of Hamming-distance-based similarity-search queries over MapReduce",
+2015.
 """
 
 from collections.abc import Iterator

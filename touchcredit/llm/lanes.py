@@ -38,4 +38,5 @@ def probe_shards(
 
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
     one_lane = F.pmod(F.xxhash64(*probes.columns), lanes)
-    return by_lane(members, every_lane).cogroup(by_lane(probes, one_lane)).applyInArrow(answer, schema)
+    together = by_lane(members, every_lane).cogroup(by_lane(probes, one_lane))
+    return together.applyInArrow(answer, schema)

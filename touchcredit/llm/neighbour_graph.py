@@ -69,7 +69,7 @@ class NeighbourGraph:
                 F.min("vec_id").alias("node"), F.first("vector").alias("vector")
             )
         )
-        members = lookup(usable.select("digest", "vec_id"), nodes.select("digest", "node"), "digest")
+        members = lookup(usable.drop("vector"), nodes.drop("vector"), "digest")
         count = nodes.count()
         descent = _Descent(nodes, degree, max(_MIN_BLOCKS, -(-count // block_rows)))
 
@@ -164,7 +164,8 @@ def _circle_offers(degree: int, block: pa.Table) -> pa.Table:
     row, fresh = arrays.groups_of(sizes), arrays.flat_values(block["fresh"])[0]
     order = np.lexsort((fresh, block["node"].to_numpy()[row], pivot))
     once = order[arrays.run_starts(pivot[order], row[order])]
-    return _local_join(block, block["radius"].to_numpy(), pivot[once], row[once], fresh[once], degree)
+    radius = block["radius"].to_numpy()
+    return _local_join(block, radius, pivot[once], row[once], fresh[once], degree)
 
 
 def _local_join(
@@ -195,7 +196,8 @@ def _local_join(
         reach = np.where(rows < 0, -1, radius[rows])
         if rows.shape[1] > 2 * degree:
             reach = np.minimum(reach, np.partition(distances, degree)[:, :, degree])
-        at, one, other = np.nonzero((distances <= reach[:, :, None]) & (new[:, :, None] | new[:, None]))
+        unmet = new[:, :, None] | new[:, None, :]
+        at, one, other = np.nonzero((distances <= reach[:, :, None]) & unmet)
         real = (one != other) & (rows[at, other] >= 0)
         found.append((rows[at, one][real], rows[at, other][real], distances[at, one, other][real]))
     one, other, distance = map(np.concatenate, zip(*found))
@@ -221,8 +223,9 @@ def _accepted(degree: int, graph: pa.Table, offers: pa.Table) -> pa.Table:
     distance = arrays.flat_values(both["distance"])[0]
     ids = ends.dictionary.to_numpy()
     lists, origin = _nearest_lists(ids, one.repeat(sizes), other, distance, degree)
+    was_offered = origin >= sizes[: len(graph)].sum()
     bounds = lists["neighbour"].combine_chunks().offsets
-    return lists.append_column("fresh", arrays.as_lists(origin >= sizes[: len(graph)].sum(), bounds))
+    return lists.append_column("fresh", arrays.as_lists(was_offered, bounds))
 
 
 def _nearest_lists(

@@ -38,8 +38,8 @@ class Network:
         random = np.random.default_rng(0)
         first = random.normal(0, rows.shape[1] ** -0.5, (rows.shape[1], hidden))
         second = random.normal(0, hidden**-0.5, hidden)
-        spread = rows.std(0, dtype=float) + 1e-6
-        network = cls(rows.mean(0, dtype=float), spread, (first, np.zeros(hidden), second, np.zeros(1)))
+        centre, spread = rows.mean(0, dtype=float), rows.std(0, dtype=float) + 1e-6
+        network = cls(centre, spread, (first, np.zeros(hidden), second, np.zeros(1)))
         means = [np.zeros_like(weight) for weight in network.weights]
         squares = [np.zeros_like(weight) for weight in network.weights]
 
@@ -63,7 +63,7 @@ class Network:
         return network
 
     def margins(self, rows: np.ndarray) -> np.ndarray:
-        """Row by row, so that not even the rounding of a margin depends on the rest of its batch."""
+        """Row by row, so that not even a margin's rounding depends on the rest of its batch."""
         return self._forward(rows[:, None])[2][:, 0]
 
     def _forward(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

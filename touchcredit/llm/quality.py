@@ -20,7 +20,7 @@ from touchcredit.sources.workspace import scratch_scope
 
 @dataclass(frozen=True)
 class QualityModel:
-    """It travels to the tasks whole: 8 MB of word vectors by default, and a few thousand weights."""
+    """It travels to the tasks whole: 8 MB of word vectors and a few thousand weights."""
 
     base_rate: float
     vectors: WordVectors

@@ -59,7 +59,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes they decode to."""
     vocabulary = bpe.Vocabulary.from_file(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
     encoded = bpe.encode(read_documents(spark, data_dir), vocabulary, packed=True)
@@ -102,10 +104,13 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(NeighbourGraph.build(vectors), _queries(vectors, every=100), k=10)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
     tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
-    return packing.pack(packing.cut_pieces(read_documents(spark, data_dir), tokenizer, with_ids=False))
+    pieces = packing.cut_pieces(read_documents(spark, data_dir), tokenizer, with_ids=False)
+    return packing.pack(pieces)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

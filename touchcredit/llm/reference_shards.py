@@ -2,7 +2,7 @@
 
 Streaming every document through the automata of all others would be quadratic. So each window of
 words gets an anchor, the least hash of the shorter grams inside it (winnowing: Schleimer, Wilkerson
-and Aiken, 2003). Equal windows have equal anchors, and a stretch of neighbouring windows shares one.
+and Aiken, 2003). Equal windows have equal anchors, and a stretch of adjacent windows shares one.
 A stretch whose anchor no other document has is unique. Of the others, one in the first document
 becomes reference text, and the rest are probes, bound for the shard of that reference.
 
@@ -60,7 +60,8 @@ class Anchoring:
         for batch in bounded_batches(batches):
             words = Words.of(batch["text"])
             passage = arrays.groups_of(batch["routes"].value_lengths().to_numpy())
-            home, is_reference, first, windows = map(np.asarray, batch["routes"].flatten().flatten())
+            routes = batch["routes"].flatten()
+            home, is_reference, first, windows = map(np.asarray, routes.flatten())
             skipped = first - arrays.bounds_of(windows)[:-1]
             joined = arrays.run_starts(passage, home, is_reference, skipped)
             passage, first = passage[joined], first[joined]

@@ -145,7 +145,7 @@ def _all_matches(text: Column | str, pattern: str) -> Column:
 
 
 def _matches(texts: DataFrame, kind: str, pattern: str) -> DataFrame:
-    """Each match as ``value``, with its ``place`` in order and the gaps ``before`` and ``after``."""
+    """Each match as ``value``, with its ``place`` and the gaps ``before`` and ``after``."""
     gaps = F.split("text", pattern)
     around = F.arrays_zip(
         _all_matches("text", pattern).alias("value"),
@@ -214,7 +214,8 @@ def _revealing_forms(texts: DataFrame, mentions: DataFrame, disclosure: Disclosu
     revealing = lookup(pairs, frequencies, "form", "inner").where(
         (information > 0) & (disclosed >= disclosure.threshold * information)
     )
-    return near.join(revealing, ["entity", "form"], "left_semi").select(*DOCUMENT, "form").distinct()
+    exposed = near.join(revealing, ["entity", "form"], "left_semi")
+    return exposed.select(*DOCUMENT, "form").distinct()
 
 
 def _term_findings(suspects: DataFrame, revealing: DataFrame, disclosure: Disclosure) -> DataFrame:

@@ -40,7 +40,7 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     count = len(words) - width + 1 if words else 0
     votes = np.zeros(64, np.int64)
     for first in range(0, count, _SHINGLES_AT_ONCE):
-        shifted = (words[first + shift : first + shift + _SHINGLES_AT_ONCE] for shift in range(width))
+        shifted = (words[at : at + _SHINGLES_AT_ONCE] for at in range(first, first + width))
         hashes = [xxh64_intdigest(shingle, _SEED) for shingle in map(b" ".join, zip(*shifted))]
         bits = np.unpackbits(np.array(hashes, ">u8").view(np.uint8))
         votes += bits.reshape(-1, 64).sum(0, np.int32)
@@ -80,7 +80,9 @@ def near_duplicate_groups(
     return lookup(prints, named, "fingerprint").select(*prints.columns, "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
     """Of each group of near duplicates, the row with the smallest id, with all its columns.
 
     Of rows that share that id, one stays. Rows without an id go.

@@ -169,11 +169,12 @@ def _character_rates(texts: pa.Array) -> list[np.ndarray]:
     in_one_text = bounds.searchsorted(tripled, "right") == bounds.searchsorted(tripled + 2, "right")
     tripled = tripled[in_one_text & (data[tripled] >= ord("a")) & (data[tripled] <= ord("z"))]
     places = [*(np.flatnonzero(marks == kind) for kind in (1, 2, 3)), tripled]
-    return [np.diff(found.searchsorted(bounds)) / np.maximum(np.diff(bounds), 1) for found in places]
+    sizes = np.maximum(np.diff(bounds), 1)
+    return [np.diff(found.searchsorted(bounds)) / sizes for found in places]
 
 
 def _learn_lexicons(sample: DataFrame, max_terms: int) -> list[dict[str, float]]:
-    """A lexicon without each fold, and then one from all: terms found almost only in toxic texts."""
+    """The terms found almost only in toxic texts: without each fold, and then from all."""
     cells = [f"{mark}_{fold}" for mark in ("clean", "toxic") for fold in range(FOLDS)]
     counts = (
         sample.select("text", (F.col("label") * FOLDS + F.col("fold")).cast("int").alias("cell"))

@@ -37,6 +37,6 @@ def bucket(key: str, count: int) -> Column:
 
 
 def first_ranks(rows: DataFrame, group: str, count: int, *order: Column | str) -> DataFrame:
-    """The first rows of each group with their ``rank`` from 1. Each task sends no more per group."""
+    """Each group's first rows, with their ``rank`` from 1. No task sends more of a group."""
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
