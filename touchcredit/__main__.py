@@ -9,16 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from touchcredit.operators.batching import DEFAULT_LIMITS, Limits
+from touchcredit.operators.calls import ScoringService
 from touchcredit.operators.reporting import CostMode
-from touchcredit.operators.scoring import BuiltInModel, ScoringService
-from touchcredit.plans.attribution import Outputs, Settings, run_attribution
+from touchcredit.operators.scoring import BuiltInModel
+from touchcredit.plans import attribution
+from touchcredit.plans.attribution import Outputs, Settings
 from touchcredit.plans.resume import ResumableRun
+from touchcredit.plans.upkeep import update_run
 from touchcredit.sources.archives import ArchiveInputs
 from touchcredit.sources.database import Database
-from touchcredit.sources.inputs import FolderInputs
+from touchcredit.sources.inputs import FolderInputs, Inputs
 from touchcredit.sources.service import HttpEndpoint
 
 API_KEY_VARIABLE = "TOUCHCREDIT_API_KEY"
+STAGES = ("run", "update", "audit", "report", "export")
 
 
 def parse_options(arguments: Sequence[str] | None) -> argparse.Namespace:
@@ -28,7 +32,9 @@ def parse_options(arguments: Sequence[str] | None) -> argparse.Namespace:
     add = parser.add_argument
     add("source", help="folder of the input tables, a zipped SQLite database, or a jdbc: address")
     add("output_dir", help="folder for credits, report, request payloads and the CSV")
+    add("--stage", choices=STAGES, default="run", help="all but run work on a finished run")
     add("--format", default="parquet", help="file format of the input tables")
+    add("--multi-line", action="store_true", help="CSV fields may hold line breaks")
     add("--start-date", help="first conversion date to score, as YYYY-MM-DD")
     add("--end-date", help="last conversion date to score, as YYYY-MM-DD")
     add("--max-sessions", type=int, default=DEFAULT_LIMITS.max_sessions, help="per request")
@@ -36,39 +42,69 @@ def parse_options(arguments: Sequence[str] | None) -> argparse.Namespace:
     add("--cost-mode", type=CostMode, choices=list(CostMode), default=CostMode.PER_CREDIT)
     add("--service-url", help=f"score through this service, with the key in ${API_KEY_VARIABLE}")
     add("--conversion-type", help="the conversion type that the service should score for")
+    add("--concurrency", type=int, default=8, help="calls to the service at a time")
+    add("--attempts", type=int, default=1, help="how often to send a batch that keeps failing")
+    add("--connections", type=int, default=8, help="database connections at a time")
     add("--resumable", action="store_true", help="score in waves and continue after a stop")
+    add("--publish-partial", action="store_true", help="publish a resumable run despite failures")
     options = parser.parse_args(arguments)
     if options.service_url and not (options.conversion_type and API_KEY_VARIABLE in os.environ):
         parser.error(f"--service-url needs --conversion-type and ${API_KEY_VARIABLE}")
+    if options.stage == "update" and (options.source.startswith("jdbc:") or options.service_url):
+        parser.error("--stage update needs a folder of tables and the built-in model")
     return options
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the job and print the CSV's path. The exit status is 1 if batches remain to be scored."""
+    """Run a stage and print its outcome. The status is 1 for open batches or a failed audit."""
     options = parse_options(arguments)
+    spark = SparkSession.builder.appName("touchcredit").getOrCreate()
+    inputs, outputs = open_tables(spark, options)
+    is_done, path = True, None
+    match options.stage:
+        case "audit":
+            unbalanced = attribution.audit_credits(outputs)
+            print(f"The credits of {unbalanced} conversions do not sum to 1.")
+            return int(unbalanced > 0)
+        case "report":
+            credits = outputs.credits.read()
+            report = attribution.store_report(inputs, outputs, credits, options.cost_mode)
+            print(f"The report has {report.count()} rows.")
+            return 0
+        case "export":
+            path = attribution.export_report(outputs)
+        case "update":
+            path = update_run(inputs, outputs)
+        case "run" if options.resumable:
+            run = ResumableRun(inputs, outputs, run_settings(options))
+            is_done = run.proceed(publish_partial=options.publish_partial)
+            if not (is_done or options.publish_partial):
+                return 1
+            path = None if outputs.report.read().isEmpty() else outputs.export.path()
+        case "run":
+            path = attribution.run_attribution(inputs, outputs, run_settings(options)).export_path
+    print(path or "The report is empty.")
+    return int(not is_done)
+
+
+def open_tables(spark: SparkSession, options: argparse.Namespace) -> tuple[Inputs, Outputs]:
+    if options.source.startswith("jdbc:"):
+        database = Database(spark, options.source, connections=options.connections)
+        return database, Outputs.in_database(database, options.output_dir)
+    outputs = Outputs.in_folder(spark, options.output_dir)
+    if options.source.endswith(".zip"):
+        return ArchiveInputs(spark, options.source), outputs
+    return FolderInputs(spark, options.source, options.format, options.multi_line), outputs
+
+
+def run_settings(options: argparse.Namespace) -> Settings:
     scorer = BuiltInModel()
     if options.service_url:
         endpoint = HttpEndpoint(options.service_url, os.environ[API_KEY_VARIABLE])
-        scorer = ScoringService(endpoint, options.conversion_type)
+        calls = options.concurrency, options.attempts
+        scorer = ScoringService(endpoint, options.conversion_type, *calls)
     limits = Limits(options.max_sessions, options.max_conversions)
-    settings = Settings(options.start_date, options.end_date, limits, scorer, options.cost_mode)
-
-    spark = SparkSession.builder.appName("touchcredit").getOrCreate()
-    outputs = Outputs.in_folder(spark, options.output_dir)
-    if options.source.startswith("jdbc:"):
-        inputs = Database(spark, options.source)
-        outputs = Outputs.in_database(inputs, options.output_dir)
-    elif options.source.endswith(".zip"):
-        inputs = ArchiveInputs(spark, options.source)
-    else:
-        inputs = FolderInputs(spark, options.source, options.format)
-
-    if not options.resumable:
-        run_attribution(inputs, outputs, settings)
-    elif not ResumableRun(inputs, outputs, settings).proceed():
-        return 1
-    print(outputs.export.path() or "The report is empty.")
-    return 0
+    return Settings(options.start_date, options.end_date, limits, scorer, options.cost_mode)
 
 
 if __name__ == "__main__":

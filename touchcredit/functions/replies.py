@@ -1,4 +1,9 @@
-"""The JSON replies of a scoring service: ``{"value": [{conv_id, session_id, ihc}, ...]}``."""
+"""The JSON replies of a scoring service: ``{"value": [{conv_id, session_id, ihc}, ...]}``.
+
+A reply is read one level at a time, with every value as text. That accepts any valid JSON, and of
+repeated keys the last wins. As text, the string ``"0.5"`` would look like the number, so all of a
+body's strings, keys included, first get a mark in front.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,37 +11,47 @@ from pyspark.sql import functions as F
 STATUS_OK = 200
 STATUS_THROTTLED = 429
 
-_RECORDS = "array<struct<conv_id: string, conversion_id: string, session_id: string, ihc: variant>>"
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_RECORD = "`~conv_id` string, `~conversion_id` string, `~session_id` string, `~ihc` string"
 
 
 def parse_body(body: str) -> Column:
     """Parse a body for ``reply_object``.
 
     Spark's parser stops after the first JSON value and ignores what follows. The body is therefore
-    read as the first item of a list whose second item is the body's hash: that item is reached only
-    if the body as a whole is exactly one value.
+    read as the first item of a list whose second item has the only unmarked key: that item is
+    reached only if the body as a whole is exactly one value.
     """
-    seal = F.xxhash64(body).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]")))
+    marked = F.regexp_replace(body, f'"{_REST_OF_STRING}', '"~$1')
+    sealed = F.concat(F.lit("["), marked, F.lit(',{"seal":true}]'))
+    parsed = F.from_json(sealed, "array<struct<`~value`: string, seal: boolean>>", _STRICT)
+    return F.when(F.col(body).rlike(r"\A\s*\{"), parsed)
 
 
-def reply_object(parsed: str, body: str) -> Column:
-    """The reply as a struct with its ``value``; null unless the whole body is a JSON object."""
-    is_whole = F.try_variant_get(parsed, "$[1]", "long") == F.xxhash64(body)
-    return F.when(is_whole, F.try_variant_get(parsed, "$[0]", "struct<value: variant>"))
+def reply_object(parsed: str) -> Column:
+    """The reply as a struct; null unless the whole body is a JSON object."""
+    return F.when(F.get(parsed, 1)["seal"], F.get(parsed, 0))
 
 
 def credit_records(reply: Column) -> Column:
     """The objects in a reply's ``value`` list as credits; empty if there is no such list."""
 
     def credit(record: Column) -> Column:
-        kind = F.substring_index(F.schema_of_variant(record["ihc"]), "(", 1)
-        is_number = kind.isin("BIGINT", "DECIMAL", "DOUBLE")
         return F.struct(
-            F.coalesce(record["conv_id"], record["conversion_id"]).alias("conv_id"),
-            record["session_id"].alias("session_id"),
-            F.when(is_number, record["ihc"].cast("double")).alias("ihc"),
+            _unmarked(F.coalesce(record["~conv_id"], record["~conversion_id"])).alias("conv_id"),
+            _unmarked(record["~session_id"]).alias("session_id"),
+            record["~ihc"].try_cast("double").alias("ihc"),
         )
 
-    items = F.try_variant_get(reply["value"], "$", _RECORDS)
-    return F.coalesce(F.transform(F.array_compact(items), credit), F.array())
+    value = reply["~value"]
+    items = F.from_json(F.when(value.startswith("["), value), "array<string>")
+    objects = F.filter(items, lambda item: item.startswith("{"))
+    listed = F.concat(F.lit("["), F.concat_ws(",", objects), F.lit("]"))
+    return F.transform(F.from_json(listed, f"array<struct<{_RECORD}>>"), credit)
+
+
+def _unmarked(value: Column) -> Column:
+    """A string's own text, or the JSON of any other value."""
+    as_json = F.regexp_replace(value, f'"~{_REST_OF_STRING}', '"$1')
+    return F.when(value.startswith("~"), F.substr(value, F.lit(2))).otherwise(as_json)

@@ -1,132 +1,75 @@
 """A media mix model: how each paid channel's spend drives total revenue, and a better budget split.
 
-Daily revenue is a baseline (level, trend and weekday) plus one term per channel. A channel's spend
-*carries over* into later days with geometric decay, and *saturates*: at the half-saturation spend
-it brings half of its ceiling (Jin et al., "Bayesian methods for media mix modeling with carryover
-and shape effects", 2017). Ceilings are fitted by ridge regression and cannot be negative.
-
-Spark sums the inputs to a table of days by paid channels and tries the candidate shapes side by
-side. The model is observational, so its proposals stay close to the spend it has seen.
+The curves come from ``response_panel``. The model is observational, so its proposals stay close to
+the spend it has seen, and it makes none unless it predicts better than no channels at all.
 """
 
-from __future__ import annotations
-
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.functions.measures import totals
 from touchcredit.functions.moments import calendar_date
-from touchcredit.models.least_squares import NormalEquations
+from touchcredit.models.response_panel import Panel
+from touchcredit.operators.catalog import with_catalog
 from touchcredit.sources.workspace import materialize, small_frame
 
 _BUDGET = (
-    "channel string, carry_over double, half_saturation double, daily_cost double, "
-    "daily_revenue double, marginal_roas double, proposed_daily_cost double, "
+    "channel string, daily_cost double, proposed_daily_cost double, beats_baseline boolean, "
+    "carry_over double, half_saturation double, marginal_roas double, daily_revenue double, "
     "proposed_daily_revenue double, holdout_error double, baseline_holdout_error double"
 )
-_MAX_CELLS = 2_000_000
 _MIN_DAYS = 28
 _HOLDOUT_SHARE = 0.15
-_FOLDS = 4
-_MAX_CARRY_OVER = 0.8
-_RIDGE_PENALTIES = (0.1, 0.3, 1.0)
-
-
-@dataclass(frozen=True)
-class Series:
-    """Spend per day and channel, and revenue per day, on a calendar without gaps."""
-
-    channels: list[str]
-    spend: np.ndarray
-    revenue: np.ndarray
-
-    def baseline(self) -> np.ndarray:
-        """A column for the trend and one for each weekday."""
-        day = np.arange(len(self.revenue))
-        return np.column_stack([day / len(day), np.eye(7)[day % 7]])
-
-
-@dataclass(frozen=True)
-class Shape:
-    """What the regression cannot fit itself: decay and saturation per channel, and the penalty."""
-
-    carry_over: np.ndarray
-    half_saturation: np.ndarray
-    penalty: float
-
-    @classmethod
-    def draw(cls, series: Series, seed: int, number: int) -> Shape:
-        random, count = np.random.default_rng([seed, number]), len(series.channels)
-        return cls(
-            random.uniform(0, _MAX_CARRY_OVER, count),
-            series.spend.mean(axis=0) * 2 ** random.uniform(-1, 2, count),
-            random.choice(_RIDGE_PENALTIES),
-        )
-
-    def saturate(self, spend: np.ndarray) -> np.ndarray:
-        return spend / (spend + self.half_saturation)
-
-    def pressure(self, series: Series) -> np.ndarray:
-        """The share of its ceiling that each channel reaches on each day."""
-        carried, stock = np.empty_like(series.spend), series.spend[:7].mean(axis=0)
-        for day, spend in enumerate(series.spend):
-            stock = carried[day] = self.carry_over * stock + (1 - self.carry_over) * spend
-        return self.saturate(carried)
-
-
-def plan_budget(
-    daily: DataFrame,
-    conversions: DataFrame,
-    max_shift: float = 0.3,
-    candidates: int = 256,
-    seed: int = 0,
+_MAX_HOLDOUT_DAYS = 56
+
+
+def plan_budget(daily: DataFrame, conversions: DataFrame, max_shift: float = 0.3) -> DataFrame:
+    """The ``budget`` of one shop, from its ``daily_totals`` of cost and its orders.
+
+    Only dates with a session, paid or not, count as days of business.
+    """
+    daily = materialize(daily.withColumn("market", F.lit(0)))
+    orders = conversions.distinct().groupBy(calendar_date("conv_date").alias("date"))
+    days = daily.select("market", "date").distinct()
+    revenue = days.join(orders.agg(*totals("revenue")), "date", "left").fillna(0.0, "revenue")
+    return budget(daily.where("is_paid"), revenue, max_shift)
+
+
+def plan_regional_budget(
+    spend: DataFrame, revenue: DataFrame, catalog: DataFrame, max_shift: float = 0.3
 ) -> DataFrame:
-    """One row per paid channel with spend: its fitted curve, and its present and proposed budget.
+    """The ``budget`` of an average region, from the regions' ledgers. Repeated rows count once."""
+    paid = with_catalog(spend.distinct(), catalog).where("is_paid")
+    names = {"region_id": "market", "spend_date": "date", "revenue_date": "date"}
+    lines = (rows.withColumnsRenamed(names) for rows in (paid, revenue.distinct()))
+    return budget(*lines, max_shift)
+
+
+def budget(spend: DataFrame, revenue: DataFrame, max_shift: float = 0.3) -> DataFrame:
+    """Each channel's present and proposed cost per market and day, and its fitted curve.
 
-    The proposal keeps the total and moves no channel by more than ``max_shift``. The two errors are
-    relative errors on the last days, which took no part in choosing the model, with and without the
-    channels. Less than four weeks of data give no rows.
+    Takes lines of ``market``, ``date``, ``channel`` and ``cost``, and lines of ``market``, ``date``
+    and ``revenue``. The proposal keeps the total and moves no channel by more than ``max_shift``;
+    it is the present split unless the model ``beats_baseline`` on the last days, which took no part
+    in the fit. The fit's columns are null with less than four weeks of data, and for a channel
+    whose net cost is not positive.
     """
-    spark = daily.sparkSession
-    series = _series(daily, conversions)
-    if series is None:
-        return small_frame(spark, [], _BUDGET)
-    days = np.arange(len(series.revenue))
-    known, holdout = np.split(days, [round(len(days) * (1 - _HOLDOUT_SHARE))])
-
-    def try_shapes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            shapes = [Shape.draw(series, seed, number) for number in batch["id"]]
-            yield batch.assign(error=[_validation_error(series, shape, known) for shape in shapes])
-
-    trials = spark.range(candidates).mapInPandas(try_shapes, "id long, error double")
-    shape = Shape.draw(series, seed, trials.orderBy("error", "id").first().id)
-
-    pressure, actual = shape.pressure(series), series.revenue[holdout]
-    errors = []
-    for media in (pressure, pressure[:, :0]):
-        missed = _fit(series, media, shape.penalty, known)[1][holdout] - actual
-        errors.append(np.abs(missed).sum() / np.abs(actual).sum() if actual.any() else None)
-
-    ceilings, _ = _fit(series, pressure, shape.penalty, days)
-    present = series.spend.mean(axis=0)
-    proposed = split_budget(ceilings, shape.half_saturation, present, max_shift)
-    columns = [
-        series.channels,
-        shape.carry_over,
-        shape.half_saturation,
-        present,
-        ceilings * shape.saturate(present),
-        ceilings * shape.half_saturation / (present + shape.half_saturation) ** 2,
-        proposed,
-        ceilings * shape.saturate(proposed),
-    ]
-    return small_frame(spark, [(*row, *errors) for row in zip(*columns)], _BUDGET)
+    day = F.unix_date("date").alias("day")
+    spend = materialize(spend.groupBy("market", day, "channel").agg(*totals("cost")))
+    revenue = materialize(revenue.groupBy("market", day).agg(*totals("revenue")))
+    market_days = spend.select("market", "day").union(revenue.drop("revenue")).distinct().count()
+    summed = sorted(spend.groupBy("channel").sum("cost").collect())
+    present = {channel: cost / market_days for channel, cost in summed}
+
+    rows = {channel: (channel, cost, cost, False) for channel, cost in present.items()}
+    funded = {channel: cost for channel, cost in present.items() if cost > 0}
+    days, level = revenue.agg(F.count_distinct("day"), F.avg(F.abs("revenue"))).first()
+    if funded and level and days >= _MIN_DAYS:
+        held_out = min(round(_HOLDOUT_SHARE * days), _MAX_HOLDOUT_DAYS)
+        panel = _scaled_panel(spend, revenue, funded, level, held_out)
+        rows |= {row[0]: row for row in _fitted_rows(panel, funded, level, max_shift)}
+    return small_frame(spend.sparkSession, rows.values(), _BUDGET)
 
 
 def split_budget(
@@ -152,52 +95,38 @@ def split_budget(
     return spend_at(too_high)
 
 
-def _series(daily: DataFrame, conversions: DataFrame) -> Series | None:
-    """Collect the days from the first paid session to the last; None if they are too few."""
-    spend = materialize(daily.where("is_paid AND cost > 0").select("date", "channel", "cost"))
-    first, last, channels = spend.agg(
-        F.min("date"), F.max("date"), F.count_distinct("channel")
-    ).first()
-    days = (last - first).days + 1 if channels else 0
-    if days < _MIN_DAYS:
-        return None
-    if days * channels > _MAX_CELLS:
-        raise ValueError(f"{channels} channels from {first} to {last} are too much for one model")
-
-    day = F.datediff("date", F.lit(first)).alias("day")
-    costs = spend.select(day, "channel", "cost").toArrow().to_pandas()
-    costs = costs.pivot(index="day", columns="channel", values="cost").reindex(range(days))
-    revenues = (
-        conversions.distinct()
-        .withColumn("date", calendar_date("conv_date"))
-        .where(F.col("date").between(first, last))
-        .groupBy(day)
-        .agg(*totals("revenue"))
+def _scaled_panel(
+    spend: DataFrame, revenue: DataFrame, present: dict[str, float], level: float, held_out: int
+) -> Panel:
+    """The panel in units of each channel's mean cost and of the mean revenue."""
+    numbered = [(*entry, number) for number, entry in enumerate(present.items())]
+    channels = small_frame(spend.sparkSession, numbered, "channel string, mean double, number int")
+    scaled = spend.join(channels, "channel").withColumns(
+        {"channel": F.col("number"), "cost": F.col("cost") / F.col("mean")}
+    )
+    last_days = revenue.select("day").distinct().orderBy(F.desc("day")).take(held_out)
+    shares = revenue.withColumn("revenue", F.col("revenue") / level)
+    return Panel(scaled, shares, len(present), last_days[-1].day)
+
+
+def _fitted_rows(
+    panel: Panel, costs: dict[str, float], level: float, max_shift: float
+) -> list[tuple]:
+    curves, present = panel.fit(), np.array(list(costs.values()))
+    errors = panel.judge(curves)
+    half = present * curves.half_saturation
+    ceilings = level * curves.effect * (1 + curves.half_saturation)
+    proposed = present
+    if errors.beats_baseline:
+        proposed = split_budget(ceilings, half, present, max_shift)
+    fitted = zip(
+        curves.carry_over,
+        half,
+        ceilings * half / (present + half) ** 2,
+        ceilings * present / (present + half),
+        ceilings * proposed / (proposed + half),
     )
-    revenue = np.zeros(days)
-    for row in revenues.collect():
-        revenue[row.day] = row.revenue
-    return Series(list(costs.columns), costs.fillna(0.0).to_numpy(), revenue)
-
-
-def _fit(
-    series: Series, media: np.ndarray, penalty: float, days: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The channels' ceilings as learned from some days, and the modelled revenue of all days."""
-    baseline, terms = series.baseline(), np.column_stack([media, series.revenue])
-    explained = baseline @ np.linalg.lstsq(baseline[days], terms[days])[0]
-    rest = terms - explained
-    products = rest[days].T @ rest[days]
-    # The small constant keeps a channel whose spend never varies from being fitted to noise.
-    products += np.diag(penalty * np.diag(products) + 1e-9)
-    ceilings = NormalEquations(len(days), products).solve_non_negative()
-    return ceilings, explained[:, -1] + rest[:, :-1] @ ceilings
-
-
-def _validation_error(series: Series, shape: Shape, days: np.ndarray) -> float:
-    """The squared error on each block of consecutive days when fitted to the other blocks."""
-    pressure, error = shape.pressure(series), 0.0
-    for block in np.array_split(days, _FOLDS):
-        _, modelled = _fit(series, pressure, shape.penalty, np.setdiff1d(days, block))
-        error += float(np.square(modelled[block] - series.revenue[block]).sum())
-    return error
+    return [
+        (channel, now, later, errors.beats_baseline, *fit, errors.model, errors.baseline)
+        for channel, now, later, fit in zip(costs, present, proposed, fitted)
+    ]

@@ -1,14 +1,14 @@
 """Segments of journeys with a similar mix of channel groups."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.functions.measures import add_up
-from touchcredit.operators.catalog import channel_groups, with_groups
+from touchcredit.operators.catalog import UNMAPPED, with_groups
 from touchcredit.operators.history import History, of_session
 from touchcredit.operators.timeline import running_count
 from touchcredit.schemas import DOUBLE, INT, LONG, TEXT, TableSpec
@@ -20,8 +20,8 @@ SEGMENT_PROFILES = TableSpec(
     key=("segment", "channel_group"),
 )
 
-# Each group becomes a column.
-_MAX_GROUPS = 200
+# One scan of the timeline keeps a running count for each of this many groups.
+_GROUPS_PER_SCAN = 64
 # Clustering stops once no centre moves further than this, in shares of a journey.
 _CENTRE_TOLERANCE = 2e-3
 
@@ -38,45 +38,58 @@ def segment_journeys(
     history: History, catalog: DataFrame, segments: int = 5, seed: int = 0
 ) -> Segmentation:
     """Cluster journeys of any length by k-means on the share of their sessions in each group."""
-    groups = channel_groups(catalog, _MAX_GROUPS)
-    shares = [f"share_{at}" for at in range(len(groups))]
-    counts = {s: running_count(of_session("channel_group") == g) for s, g in zip(shares, groups)}
-    timeline = history.timeline().transform(lambda rows: with_groups(rows, catalog))
-    journeys = materialize(
-        history.summarize(timeline, **counts)
-        .where("session_count > 0")
-        .withColumns({share: F.col(share) / F.col("session_count") for share in shares})
-        .select("conv_id", "session_count", *shares)
-    )
-
-    def squared_distance(point: list[Column] | list[float]) -> Column:
-        return add_up((F.col(share) - value) ** 2 for share, value in zip(shares, point))
+    names = history.visits.select("channel_name").distinct()
+    found = with_groups(names, catalog).select("channel_group").distinct().collect()
+    groups = sorted(group for (group,) in found) or [UNMAPPED]
+    journeys = materialize(_mixes(history, catalog, groups))
 
-    centres = _centres(journeys.groupBy(*shares).count(), shares, segments, seed)
-    distances = F.array(*map(squared_distance, centres))
+    centres = _centres(journeys.groupBy("mix").count(), segments, seed) or [[0.0]]
+    distances = F.transform(F.lit(centres), _squared_distance)
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     journeys = journeys.withColumn("segment", nearest.cast("int"))
 
-    mean = F.array(*map(F.avg, shares))
-    found = journeys.groupBy("segment").agg(F.count("*"), mean).collect()
-    for segment, _, mix in found:
-        centres[segment] = mix
-    own_mean = [F.lit(list(column))[F.col("segment")] for column in zip(*centres)]
-    distance = F.sqrt(squared_distance(own_mean)).alias("distance")
-    profiles = [(s, size, *entry) for s, size, mix in found for entry in zip(groups, mix)]
+    shares = journeys.select("segment", F.posexplode("mix").alias("place", "share"))
+    means = shares.groupBy("segment", "place").agg(F.count("*"), F.avg("share")).collect()
+    for segment, place, _, share in means:
+        centres[segment][place] = share
+    distance = F.sqrt(_squared_distance(F.lit(centres)[F.col("segment")])).alias("distance")
+    profiles = [(segment, size, groups[place], share) for segment, place, size, share in means]
     return Segmentation(
         journeys.select("conv_id", "session_count", "segment", distance),
         small_frame(catalog.sparkSession, profiles, SEGMENT_PROFILES.schema),
     )
 
 
-def _centres(mixes: DataFrame, shares: list[str], segments: int, seed: int) -> list[list[float]]:
+def _mixes(history: History, catalog: DataFrame, groups: list[str]) -> DataFrame:
+    """Each journey's ``session_count``, and its share in each group as the array ``mix``."""
+    timeline = history.timeline().transform(lambda rows: with_groups(rows, catalog))
+    keys = ["conv_id", "session_count"]
+
+    def shares_from(first: int) -> DataFrame:
+        some = enumerate(groups[first : first + _GROUPS_PER_SCAN])
+        counts = {f"in_{at}": running_count(of_session("channel_group") == g) for at, g in some}
+        shares = F.array(*(F.col(name) / F.col("session_count") for name in counts))
+        journeys = history.summarize(timeline, **counts).where("session_count > 0")
+        return journeys.select(*keys, shares.alias(f"from_{first}"))
+
+    parts = map(shares_from, range(0, len(groups), _GROUPS_PER_SCAN))
+    joined = reduce(lambda left, right: left.join(right, keys), parts)
+    return joined.select(*keys, F.concat(*joined.drop(*keys).columns).alias("mix"))
+
+
+def _squared_distance(point: Column) -> Column:
+    squares = F.zip_with("mix", point, lambda share, value: (share - value) * (share - value))
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+
+def _centres(mixes: DataFrame, segments: int, seed: int) -> list[list[float]]:
     """Cluster the distinct mixes, each weighted by its number of journeys."""
-    mixes = materialize(mixes)
-    few = mixes.select(*shares).take(segments + 1)
+    # In sorted order, the seed picks the same first centres however the mixes were computed.
+    mixes = materialize(mixes.orderBy("mix"))
+    few = mixes.take(segments + 1)
     if len(few) <= segments:
-        return sorted(map(list, few)) or [[0.0] * len(shares)]
-    points = mixes.select(array_to_vector(F.array(*shares)).alias("features"), "count")
+        return sorted(row.mix for row in few)
+    points = mixes.select(array_to_vector(F.col("mix")).alias("features"), "count")
     k_means = KMeans(
         k=segments, seed=seed, weightCol="count", tol=_CENTRE_TOLERANCE, maxIter=60, solver="row"
     )

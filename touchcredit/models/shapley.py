@@ -1,83 +1,102 @@
-"""Exact Shapley values of channel groups for the conversion rate."""
+"""Exact Shapley values of channel groups for the conversion rate.
+
+The exact value looks at every set of players, so the work doubles with each group that occurs in a
+path. Sets are bit masks. Spark sums over the subsets in their upper bits, which name a block, and
+each block then does the same for its lower bits in one array.
+"""
 
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.functions.measures import add_up
+from touchcredit.functions.measures import totals
 from touchcredit.functions.moments import epoch_seconds
-from touchcredit.operators.catalog import channel_groups, with_groups
+from touchcredit.operators.catalog import with_groups
 from touchcredit.operators.history import place_conversions, place_sessions
-from touchcredit.sources.workspace import small_frame
-
-# The exact value looks at every set of groups: about a million sets at this limit.
-_MAX_GROUPS = 20
+from touchcredit.sources.workspace import materialize, small_frame
 
 
-def group_values(sessions: DataFrame, conversions: DataFrame, catalog: DataFrame) -> DataFrame:
+def group_values(
+    sessions: DataFrame, conversions: DataFrame, catalog: DataFrame, block_bits: int = 18
+) -> DataFrame:
     """Each channel group's users and its average marginal contribution to the conversion rate.
 
-    A user's path is their sessions up to their first order. A set of groups is worth the conversion
-    rate among the users whose path stays within it.
+    A user's path is their sessions up to their first order, and the players are the groups in any
+    path. A set of them is worth the conversion rate among the users whose path stays within it.
     """
-    groups = channel_groups(catalog, _MAX_GROUPS)
-    coalitions = _coalitions(sessions, conversions, catalog, groups).collect()
-    masks, users, buyers = np.array(coalitions, dtype=np.int64).reshape(-1, 3).T
-    members = {name: masks >> bit & 1 for bit, name in enumerate(groups)}
-    players = {name: member for name, member in members.items() if member.any()}
-    sets = sum((member << bit for bit, member in enumerate(players.values())), np.zeros_like(masks))
-    values = shapley_values(_worth(sets, users, buyers, len(players)))
-    counts = [int(users @ member) for member in players.values()]
-    schema = "channel_group string, users long, shapley_value double"
-    return small_frame(sessions.sparkSession, zip(players, counts, values), schema)
-
-
-def _coalitions(
-    sessions: DataFrame, conversions: DataFrame, catalog: DataFrame, groups: list[str]
-) -> DataFrame:
-    """For each set of groups, as a bit mask, the users with exactly that path and their buyers.
+    paths = materialize(_paths(sessions, conversions, catalog))
+    members = paths.select(F.explode("groups").alias("channel_group"), "users")
+    players = sorted(members.groupBy("channel_group").sum("users").collect())
+    count, low_bits = len(players), min(len(players), block_bits)
+
+    names = F.lit([name for name, _ in players]).cast("array<string>")
+    bits = F.map_from_arrays(names, F.lit([1 << bit for bit in range(count)]).cast("array<long>"))
+    mask = F.aggregate("groups", F.lit(0).cast("long"), lambda so_far, name: so_far + bits[name])
+    sets = paths.select(mask.alias("mask"), "users", "buyers")
+    for bit in range(low_bits, count):
+        supersets = F.array_distinct(F.array("mask", F.col("mask").bitwiseOR(1 << bit)))
+        grown = sets.withColumn("mask", F.explode(supersets))
+        sets = grown.groupBy("mask").agg(*totals("users", "buyers"))
+
+    values = (
+        sets.withColumn("block", F.shiftright("mask", low_bits))
+        .groupBy("block")
+        .applyInArrow(lambda rows: _contributions(rows, count, low_bits), "bit long, part double")
+        .groupBy("bit")
+        .agg(F.sum("part").alias("shapley_value"))
+    )
+    numbered = [(bit, *player) for bit, player in enumerate(players)]
+    named = small_frame(paths.sparkSession, numbered, "bit long, channel_group string, users long")
+    return named.join(values, "bit").drop("bit")
+
+
+def _paths(sessions: DataFrame, conversions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For each set of ``groups``, the users with exactly that path and the buyers among them.
 
     A group is in a path if the user first met it no later than their first order, so minima do.
     """
-    seconds, group = epoch_seconds("position").alias("seconds"), F.col("channel_group")
-    visits = with_groups(place_sessions(sessions), catalog).select("user_id", seconds, group)
+    seconds = epoch_seconds("position").alias("seconds")
+    visits = with_groups(place_sessions(sessions), catalog)
     orders = place_conversions(conversions).select("user_id", seconds)
-    met = {f"met_{bit}": group == name for bit, name in enumerate(groups)}
-    firsts = met | {"ordered": group.isNull()}
-    mask = add_up(
-        F.when(F.col(name) <= F.coalesce("ordered", name), 1 << bit).otherwise(0)
-        for bit, name in enumerate(met)
-    )
+    ordered = F.min(F.when(F.col("channel_group").isNull(), F.col("seconds")))
+    in_path = F.filter("met", lambda met: met.seconds <= F.coalesce("ordered", met.seconds))
     return (
-        visits.unionByName(orders, allowMissingColumns=True)
+        visits.select("user_id", seconds, "channel_group")
+        .unionByName(orders, allowMissingColumns=True)
+        .groupBy("user_id", "channel_group")
+        .agg(F.min("seconds").alias("seconds"))
         .groupBy("user_id")
-        .agg(*[F.min(F.when(rows, F.col("seconds"))).alias(name) for name, rows in firsts.items()])
-        .groupBy(mask.alias("mask"))
+        .agg(
+            F.collect_list(F.struct("channel_group", "seconds")).alias("met"),
+            ordered.alias("ordered"),
+        )
+        .groupBy(F.sort_array(F.array_compact(in_path["channel_group"])).alias("groups"))
         .agg(F.count("*").alias("users"), F.count("ordered").alias("buyers"))
-        .where("mask > 0")
+        .where(F.size("groups") > 0)
     )
 
 
-def _worth(sets: np.ndarray, users: np.ndarray, buyers: np.ndarray, players: int) -> np.ndarray:
-    """The conversion rate within every set of players, indexed by its bit mask."""
-    within = np.zeros((2, 2**players))
-    within[:, sets] = users, buyers
-    for bit in range(players):
+def _contributions(block: pa.Table, players: int, low_bits: int) -> pa.Table:
+    """What the sets of one block add to each player's value.
+
+    A set's worth counts for each member by the chance that the member is the last of them to join,
+    and against each outsider by the chance that the outsider joins next.
+    """
+    masks = block["mask"].to_numpy()
+    first = masks[0] >> low_bits << low_bits
+    within = np.zeros((2, 2**low_bits))
+    within[:, masks - first] = block["users"].to_numpy(), block["buyers"].to_numpy()
+    for bit in range(low_bits):
         halves = within.reshape(2, -1, 2, 2**bit)
         halves[:, :, 1] += halves[:, :, 0]
-    return within[1] / np.maximum(within[0], 1)
-
-
-def shapley_values(worth: np.ndarray) -> list[float]:
-    """The Shapley value of each player of a game, given the worth of each bit mask of players."""
-    players = len(worth).bit_length() - 1
-    sets = np.arange(len(worth))
-    chance = np.array([1 / (players * math.comb(players - 1, size)) for size in range(players)])
-    values = []
-    for bit in range(players):
-        others = sets[sets >> bit & 1 == 0]
-        gain = worth[others | 1 << bit] - worth[others]
-        values.append(float(chance[np.bitwise_count(others)] @ gain))
-    return values
+    worth = within[1] / np.maximum(within[0], 1)
+
+    sets = first + np.arange(2**low_bits)
+    sizes = np.bitwise_count(sets).astype(int)
+    chance = np.array([*(1 / (players * math.comb(players - 1, n)) for n in range(players)), 0])
+    gain, loss = worth * chance[sizes - 1], -worth * chance[sizes]
+    parts = [np.where(sets >> bit & 1, gain, loss).sum() for bit in range(players)]
+    return pa.table({"bit": range(players), "part": parts})

@@ -178,11 +178,14 @@ class Packing:
             .select(*self._packed.columns, batch_id.alias("batch_id"))
         )
 
-    def payloads(self) -> DataFrame:
-        """The ``batch_payloads`` of nested journeys, in enough files to keep all tasks busy."""
+    def payloads(self, stored: DataFrame | None = None) -> DataFrame:
+        """The ``batch_payloads`` of nested journeys, in enough files to keep all tasks busy.
+
+        A ``stored`` copy of ``journeys`` saves ranking them again.
+        """
         files = _FILES_PER_TASK * parallelism(self._packed.sparkSession)
         per_file = min(max(self.batch_count // files, MIN_BATCHES_PER_FILE), MAX_BATCHES_PER_FILE)
-        return batch_payloads(self.journeys, per_file)
+        return batch_payloads(self.journeys if stored is None else stored, per_file)
 
 
 def with_batch_totals(journeys: DataFrame) -> DataFrame:

@@ -40,15 +40,6 @@ def with_groups(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     return with_catalog(rows, catalog).fillna({"channel_group": UNMAPPED})
 
 
-def channel_groups(catalog: DataFrame, at_most: int) -> list[str]:
-    """The sorted names that ``with_groups`` can give; ``ValueError`` if there are too many."""
-    found = catalog.select("channel_group").distinct().take(at_most + 1)
-    groups = sorted({UNMAPPED, *(group for (group,) in found)})
-    if len(groups) > at_most:
-        raise ValueError(f"the catalog has more than the {at_most} channel groups supported here")
-    return groups
-
-
 def daily_totals(ledger: DataFrame, catalog: DataFrame, *measures: str) -> DataFrame:
     """``sessions`` and summed measures per catalog channel and real date, from distinct sessions.
 

@@ -37,13 +37,13 @@ def _is_journey() -> Column:
     return ~F.col("is_session") & (F.col("session_count") > 0)
 
 
-def _flow(history: History, owed: dict[str, Column]) -> DataFrame:
+def _flow(history: History, owed: dict[str, Column], touch: Running | None = None) -> DataFrame:
     """The rows of all journeys, with the totals so far and the sums of what later orders owe."""
     later = {name: running_sum(F.when(_is_journey(), rate)) for name, rate in owed.items()}
     return (
         history.timeline()
         .keeping("is_session", "channel_label", "holder", "closer", "revenue")
-        .forward(landmarks=~F.col("is_session"), touch=_touch(), **_journey_totals())
+        .forward(landmarks=~F.col("is_session"), touch=touch or _touch(), **_journey_totals())
         .backward(journeys=running_count(_is_journey()), **later)
         .rows.where("journeys > 0 AND session_count > 0")
     )
@@ -61,8 +61,13 @@ def _phase_rates(weights: PhaseWeights) -> tuple[dict[str, Column], Column]:
     return rates, F.when(closer_total == 0, worth["closer"])
 
 
-def _phase_flow(history: History, amounts: dict[str, Column], weights: PhaseWeights) -> DataFrame:
-    """Rows whose ``<phase>_<amount>`` columns, summed by channel or date, give its credit.
+def _phase_flow(
+    history: History,
+    amounts: dict[str, Column],
+    weights: PhaseWeights,
+    touch: Running | None = None,
+) -> DataFrame:
+    """Rows whose ``<phase>_<amount>`` columns, summed by the fields of ``touch``, give credit.
 
     Each amount is something an order hands out, such as 1 or its revenue.
     """
@@ -81,7 +86,7 @@ def _phase_flow(history: History, amounts: dict[str, Column], weights: PhaseWeig
         credit = credit.otherwise(to_last * amounts[name]) if phase == "closer" else credit
         return credit.alias(f"{phase}_{name}")
 
-    return _flow(history, owed).select(
+    return _flow(history, owed, touch).select(
         "touch.*",
         of_session("journeys").alias("touchpoints"),
         *[earned(phase, name) for phase in PHASES for name in amounts],
@@ -95,6 +100,15 @@ def credit_by_phase(history: History, weights: PhaseWeights = EQUAL_WEIGHTS) ->
     return flow.groupBy("channel_label").agg(*[total(name).alias(name) for name in measures])
 
 
+def credit_by_session(history: History, weights: PhaseWeights = EQUAL_WEIGHTS) -> DataFrame:
+    """The ``session_earnings`` of the unrounded credits, without those credits."""
+    amounts = {"ihc": F.lit(1.0), "ihc_revenue": F.col("revenue")}
+    session = F.struct(moments.session_at("position")["session_id"].alias("session_id"))
+    sums = [add_up(total(f"{phase}_{name}") for phase in PHASES).alias(name) for name in amounts]
+    flow = _phase_flow(history, amounts, weights, last_met(of_session(session)))
+    return flow.groupBy("session_id").agg(total("touchpoints").alias("credit_rows"), *sums)
+
+
 def credit_by_day(
     history: History, long_after: int, weights: PhaseWeights = EQUAL_WEIGHTS
 ) -> DataFrame:

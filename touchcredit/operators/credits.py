@@ -10,6 +10,7 @@ from touchcredit.functions.text import spelling_key
 from touchcredit.operators.history import History, of_session
 from touchcredit.operators.journeys import nested_journeys
 from touchcredit.operators.timeline import Running, first_met, last_met, running_sum
+from touchcredit.sources.workspace import materialize
 
 # Rounded credits are whole multiples of 0.0001.
 UNITS = 10_000
@@ -93,23 +94,31 @@ def unrounded_credits(history: History, weights: PhaseWeights = EQUAL_WEIGHTS) -
 def time_decay_credits(history: History, half_life_days: float = 7) -> DataFrame:
     """Credit journeys of any length so that a session's weight halves with every half-life.
 
-    Weights are taken relative to the journey's most recent era. They would otherwise all vanish in
-    a journey whose sessions are very old.
+    Weights are taken relative to the time of the typical order, so a journey's total weight is a
+    running sum. Where a journey lies so far off that the sum leaves the range of a double, it is
+    taken from the journey's own touchpoints instead.
     """
-    orders = history.orders.withColumn("order_seconds", epoch_seconds("position"))
-    age = F.col("order_seconds") - epoch_seconds("position")
-    halvings = age / (half_life_days * SECONDS_PER_DAY)
-    era = F.floor(halvings / _HALVINGS_PER_ERA) * _HALVINGS_PER_ERA
-    journey_weights = (
-        history.pair(orders)
-        .groupBy("conv_id", era.alias("era"))
-        .agg(F.sum(F.pow(0.5, halvings - era)).alias("weight"))
-        .withColumn("origin", F.min("era").over(Window.partitionBy("conv_id")))
-        .groupBy("conv_id", "origin")
-        .agg(F.sum(F.col("weight") * F.pow(0.5, F.col("era") - F.col("origin"))).alias("weight"))
-    )
-    credit = F.pow(0.5, halvings - F.col("origin")) / F.col("weight")
-    return history.pair(orders.join(journey_weights, "conv_id")).select(
+    time = epoch_seconds("position") / (half_life_days * SECONDS_PER_DAY)
+    typical = history.orders.agg(F.percentile_approx(time, 0.5)).first()[0] or 0.0
+    weight = running_sum(of_session(F.pow(2.0, time - typical)))
+    journeys = materialize(history.summarize(weight=weight).where("session_count > 0"))
+    in_range = F.col("weight").between(0.5**_HALVINGS_PER_ERA, 2.0**_HALVINGS_PER_ERA)
+    weighed = journeys.where(in_range).withColumn("origin", F.lit(typical))
+
+    far_off = journeys.where(~in_range).drop("weight")
+    if not far_off.isEmpty():
+        era = F.floor(time / _HALVINGS_PER_ERA) * _HALVINGS_PER_ERA
+        own_weights = (
+            history.pair(far_off)
+            .groupBy("conv_id", era.alias("era"))
+            .agg(F.sum(F.pow(2.0, time - era)).alias("weight"))
+            .withColumn("origin", F.max("era").over(Window.partitionBy("conv_id")))
+            .groupBy("conv_id", "origin")
+            .agg(F.sum(F.expr("weight * pow(2, era - origin)")).alias("weight"))
+        )
+        weighed = weighed.unionByName(far_off.join(own_weights, "conv_id"))
+    credit = F.pow(2.0, time - F.col("origin")) / F.col("weight")
+    return history.pair(weighed).select(
         "conv_id",
         "session_id",
         credit.alias("credit"),

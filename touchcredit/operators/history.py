@@ -7,6 +7,7 @@ about journeys can be answered with running values instead of a row per conversi
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
@@ -16,13 +17,25 @@ from touchcredit.functions import moments
 from touchcredit.functions.evaluation import computed_once
 from touchcredit.functions.phases import strength
 from touchcredit.functions.text import strip
-from touchcredit.operators.skew import Slices, can_narrow, lookup_each, narrow
+from touchcredit.operators.skew import (
+    MAX_SLICES,
+    Slices,
+    ample_fraction,
+    can_narrow,
+    lookup_each,
+    min_slice_rows,
+    narrow,
+)
 from touchcredit.operators.timeline import Running, Timeline, running_count
 from touchcredit.schemas import FLAGS
 from touchcredit.sources.inputs import Inputs
+from touchcredit.sources.workspace import materialize, small_frame
 
 _LACKS_FLAG = " OR ".join(f"{flag} IS NULL" for flag in FLAGS)
 
+# A task of the pair join takes a slice of sessions and this share of as many orders.
+_ORDERS_PER_SESSION = 0.04
+
 
 def is_traceable_session() -> Column:
     """Whether a session has a user and a valid moment, without which it is in no journey."""
@@ -86,12 +99,31 @@ class History:
 
     @cached_property
     def session_slices(self) -> Slices:
-        return Slices.plan(self.sessions, "user_id", place_sessions, self._counts.sessions)
+        share, picked = ample_fraction(self.sessions.sparkSession), self._glance.where("picked")
+        row_count = round(self._counts.picked_sessions / share)
+        return Slices.plan(picked, "user_id", place_sessions, row_count, share)
 
     @cached_property
     def order_slices(self) -> Slices:
         return Slices.plan(self.conversions, "user_id", place_conversions, self._counts.conversions)
 
+    @cached_property
+    def order_lanes(self) -> dict[str, int]:
+        """For the users with the most sessions times orders, over how many tasks to deal orders."""
+        spark = self.sessions.sparkSession
+        sessions = (F.count("*") / ample_fraction(spark)).alias("sessions")
+        visitors = self._glance.where("picked").groupBy("user_id").agg(sessions)
+        buyers = self.orders.groupBy("user_id").agg(F.count("*").alias("orders"))
+        pairs_per_task = _ORDERS_PER_SESSION * min_slice_rows(spark) ** 2
+        tasks = (F.col("sessions") * F.col("orders") / pairs_per_task).alias("tasks")
+        loads = buyers.join(visitors, "user_id").select("user_id", "orders", tasks)
+        busy, cuts = loads.where("tasks > 1"), self.session_slices.cuts
+        lanes = {
+            user: min(orders, math.ceil(tasks / (len(cuts.get(user, ())) + 1)))
+            for user, orders, tasks in busy.orderBy(F.desc("tasks")).take(MAX_SLICES)
+        }
+        return {user: count for user, count in lanes.items() if count > 1}
+
     @cached_property
     def visits(self) -> DataFrame:
         """The placed sessions. Copies may remain, but never enough of them to overload a task."""
@@ -142,8 +174,8 @@ class History:
         """One row per order and session of its journey, for results that list touchpoints.
 
         ``sessions`` may be a ``session_timeline`` with running values. The order's position becomes
-        ``order_position``. The work of a hot user is spread over a grid of session slices and
-        order slices.
+        ``order_position``. The work of a user with many pairs is spread over a grid of session
+        slices and lanes of orders.
         """
         sessions = (sessions or self.session_timeline()).distinct()
         visits, keys = sessions.rows.withColumns(moments.session_at("position")), sessions.partition
@@ -151,10 +183,16 @@ class History:
         if self.session_slices.cuts:
             orders = self.session_slices.assign(orders, position="order_position")
             orders = orders.withColumn("slice", F.explode(F.sequence(F.lit(0), "slice")))
-        if self.order_slices.cuts:
-            orders = self.order_slices.assign(orders, "order_slice", "order_position")
-            visits = self.order_slices.spread(visits, "order_slice")
-            keys = [*keys, "order_slice"]
+        if self.order_lanes:
+            schema = "user_id string, lanes int"
+            table = F.broadcast(small_frame(orders.sparkSession, self.order_lanes.items(), schema))
+            lanes = F.coalesce("lanes", F.lit(1))
+            one, every = F.pmod(F.hash("conv_id"), lanes), F.sequence(F.lit(0), lanes - 1)
+            orders, visits = (
+                rows.join(table, "user_id", "left").withColumn("lane", lane).drop("lanes")
+                for rows, lane in ((orders, one), (visits, F.explode(every)))
+            )
+            keys = [*keys, "lane"]
         return visits.join(orders, keys).where(F.col("position") < F.col("order_position"))
 
     def match(self, pairs: DataFrame, orders: DataFrame, source: DataFrame) -> DataFrame:
@@ -171,25 +209,35 @@ class History:
 
     def require_flags(self) -> None:
         """Raise ``ValueError`` if a session in some journey lacks an engagement flag."""
-        if not self._counts.sessions_lacking_flags:
-            return
-        lacking = place_sessions(self.sessions.where(_LACKS_FLAG))
+        if self._counts.sessions_lacking_flags and (example := self.users_lacking_flags().first()):
+            raise ValueError(f"a journey of user {example.user_id} has a session with a null flag")
+
+    def users_lacking_flags(self) -> DataFrame:
+        """Each ``user_id`` with a journey in which a session lacks an engagement flag."""
         last_order = F.max(F.when(~F.col("is_session"), F.col("position")))
-        users = (
-            interleave(lacking, self.orders)
+        return (
+            interleave(place_sessions(self._glance.where(_LACKS_FLAG)), self.orders)
+            .where(F.lit(self._counts.sessions_lacking_flags > 0))
             .groupBy("user_id")
             .agg((F.min(of_session("position")) < last_order).alias("is_in_journey"))
+            .where("is_in_journey")
+            .select("user_id")
         )
-        if example := users.where("is_in_journey").first():
-            raise ValueError(f"a journey of user {example.user_id} has a session with a null flag")
+
+    @cached_property
+    def _glance(self) -> DataFrame:
+        """All that planning needs of the sessions, from one scan: a sample, and the faulty ones."""
+        picked = F.rand(1) < ample_fraction(self.sessions.sparkSession)
+        marked = self.sessions.withColumn("picked", picked)
+        return materialize(marked.where(f"picked OR {_LACKS_FLAG}"))
 
     @cached_property
     def _counts(self) -> Row:
-        sessions = self.sessions.select(F.expr(_LACKS_FLAG).alias("lacks_flag"))
+        sessions = self._glance.select("picked", F.expr(_LACKS_FLAG).alias("lacks_flag"))
         return (
             interleave(sessions, self.conversions.select())
             .agg(
-                F.count_if("is_session").alias("sessions"),
+                F.count_if("picked").alias("picked_sessions"),
                 F.count_if(~F.col("is_session")).alias("conversions"),
                 F.count_if("lacks_flag").alias("sessions_lacking_flags"),
             )

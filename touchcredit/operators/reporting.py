@@ -24,7 +24,7 @@ class CostMode(StrEnum):
     PER_SESSION = "per_session"
 
     def cost(self) -> Column:
-        """The cost of a row of ``with_credits``."""
+        """The cost of a row of a ledger."""
         if self is CostMode.PER_SESSION:
             return F.col("cost")
         return F.col("cost") * F.coalesce("credit_rows", F.lit(1))
@@ -36,14 +36,14 @@ def with_costs(sessions: DataFrame, costs: DataFrame) -> DataFrame:
     return sessions.dropDuplicates(key).join(costs.dropDuplicates(key), key, "left")
 
 
-def with_credits(sessions: DataFrame, credits: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Add ``credit_rows``, ``ihc`` and ``ihc_revenue`` to distinct sessions; null if uncredited.
+def session_earnings(credits: DataFrame, conversions: DataFrame) -> DataFrame:
+    """The ``credit_rows``, ``ihc`` and ``ihc_revenue`` of each credited ``session_id``.
 
     Every credit row counts. One whose conversion is unknown adds credit but no revenue. Credits are
     summed per session first, so a session in very many journeys still joins as one row.
     """
     revenues = conversions.select("conv_id", "revenue").dropDuplicates(["conv_id"])
-    earned = (
+    return (
         lookup(credits, revenues, "conv_id")
         .groupBy("session_id")
         .agg(
@@ -52,15 +52,19 @@ def with_credits(sessions: DataFrame, credits: DataFrame, conversions: DataFrame
             F.sum(F.col("ihc") * F.col("revenue")).alias("ihc_revenue"),
         )
     )
-    return sessions.join(earned, "session_id", "left")
+
+
+def ledger_of(sessions: DataFrame, costs: DataFrame, earnings: DataFrame) -> DataFrame:
+    """Each session once, with its ``date``, its cost and its earnings; null where it has none."""
+    ledger = with_costs(sessions, costs).join(earnings, "session_id", "left")
+    return ledger.withColumn("date", F.col("event_date"))
 
 
 def session_ledger(
     sessions: DataFrame, costs: DataFrame, credits: DataFrame, conversions: DataFrame
 ) -> DataFrame:
-    """Each session once, with its ``date``, what it cost and what it earned."""
-    ledger = with_credits(with_costs(sessions, costs), credits, conversions)
-    return ledger.withColumn("date", F.col("event_date"))
+    """The ``ledger_of`` the sessions, with what the credits say they earned."""
+    return ledger_of(sessions, costs, session_earnings(credits, conversions))
 
 
 def channel_report(

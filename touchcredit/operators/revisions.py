@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from touchcredit import schemas
 from touchcredit.functions.evaluation import computed_once
 from touchcredit.functions.text import csv_values
-from touchcredit.operators.skew import hot_keys, lookup
+from touchcredit.operators.skew import lookup
 from touchcredit.schemas import FLAGS, LONG, SESSIONS, TEXT, TIMESTAMP, TableSpec
 
 DELETE = "delete"
@@ -97,20 +97,23 @@ def without_cancelled(conversions: DataFrame) -> DataFrame:
     return conversions.where(~F.col("change_kind").eqNullSafe(DELETE))
 
 
-def upsert_credits(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """Replace each conversion's credits by those of the newest response that scored it.
+def newer_credits(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """Each conversion's records in its newest response, unless its stored credits are as new.
 
     Both frames have the columns of ``SOURCED_CREDITS``, and the records have no nulls. Of two
     values for one session in a response, the larger stays.
     """
-    candidates = records.unionByName(stored.where(F.col("response_id").isNotNull()))
-    newest = F.max(F.struct("sent_at", "response_id"))["response_id"]
-    deciding = candidates.groupBy("conv_id").agg(newest.alias("response_id"))
-    replacements = (
-        candidates.join(deciding, ["conv_id", "response_id"])
+    source = F.struct("sent_at", "response_id")
+    held = stored.dropna(subset="response_id").groupBy("conv_id").agg(F.max(source).alias("held"))
+    deciding = (
+        records.groupBy("conv_id")
+        .agg(F.max(source).alias("newest"))
+        .join(held, "conv_id", "left")
+        .where("held IS NULL OR held < newest")
+    )
+    return (
+        lookup(records, deciding, "conv_id", "inner")
+        .where(source == F.col("newest"))
         .groupBy("conv_id", "session_id", "response_id", "sent_at")
         .agg(F.max("ihc").alias("ihc"))
     )
-    original = stored.where(F.col("response_id").isNull())
-    kept = lookup(original, deciding, "conv_id", "left_anti", hot_keys(stored, "conv_id"))
-    return kept.unionByName(replacements)

@@ -1,30 +1,19 @@
-"""Scoring batches with the built-in model or through a service, and reading its replies."""
+"""What a scorer returns, the built-in scorer, and reading the replies of a scoring service."""
 
 from __future__ import annotations
 
-import datetime
-import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchcredit.functions import replies
 from touchcredit.functions.evaluation import computed_once
 from touchcredit.functions.phases import EQUAL_WEIGHTS, PhaseWeights
-from touchcredit.operators.batching import batch_payloads
 from touchcredit.operators.credits import three_phase_credits
-from touchcredit.schemas import CREDITS, INT, LONG, RESPONSES, TEXT, TIMESTAMP, TableSpec
-from touchcredit.sources.workspace import materialize
+from touchcredit.schemas import CREDITS, INT, LONG, TEXT, TIMESTAMP, TableSpec
 
-# Takes a request's JSON and a conversion type; gives the reply's status and body.
-Endpoint = Callable[[str, str], tuple[int, str | None]]
-
-CALLS = RESPONSES.extended(error=TEXT)
 FAILURES = TableSpec(
     "scoring_failures",
     {"response_id": LONG, "batch_id": LONG, "outcome": TEXT, "status_code": INT, "detail": TEXT},
@@ -71,58 +60,14 @@ class BuiltInModel:
         return Scores(credits.select("batch_id", *CREDITS.columns))
 
 
-@dataclass(frozen=True)
-class ScoringService:
-    """Scores each batch through an endpoint, with at most ``concurrency`` calls at a time.
-
-    A failed call costs only its own batch. A retried task repeats its calls, so the endpoint may
-    see a batch more than once; only one reply is kept.
-    """
-
-    endpoint: Endpoint
-    conversion_type: str
-    concurrency: int = 8
-
-    def __call__(self, journeys: DataFrame) -> Scores:
-        return Scores.from_responses(self.send(batch_payloads(journeys, batches_per_file=1)))
-
-    def send(self, payloads: DataFrame) -> DataFrame:
-        """Make the calls now, and give their log: one row per batch, with the reply or error."""
-        arrow_schema = to_arrow_schema(CALLS.schema)
-        call = partial(_call, self.endpoint, self.conversion_type)
-
-        def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for batch_id, payload in zip(*batch.columns):
-                    entry = call(batch_id.as_py(), payload.as_py())
-                    yield pa.RecordBatch.from_pylist([entry], arrow_schema)
-
-        requests = payloads.select("batch_id", "payload").repartition(self.concurrency, "batch_id")
-        return materialize(requests.mapInArrow(send_all, CALLS.schema))
-
-
-def _call(endpoint: Endpoint, conversion_type: str, batch_id: int, payload: str) -> dict:
-    """Make one call and describe it, whatever happens."""
-    sent_at = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
-    entry = {"response_id": batch_id, "batch_id": batch_id, "sent_at": sent_at}
-    started = time.monotonic()
-    try:
-        status, body = endpoint(payload, conversion_type)
-        # Converting here makes a reply of the wrong type fail its own batch, not the task.
-        entry |= {
-            "status_code": pa.scalar(status, pa.int32()).as_py(),
-            "body": pa.scalar(body, pa.string()).as_py(),
-        }
-    except Exception as error:
-        entry["error"] = repr(error)
-    return entry | {"elapsed_ms": round((time.monotonic() - started) * 1000)}
-
-
 def with_replies(responses: DataFrame) -> DataFrame:
     """Add ``failure``, null for a response that succeeded, and the array of its ``records``.
 
-    A response succeeds if its status is exactly 200 and its whole body is a JSON object.
+    A response succeeds if its status is exactly 200 and its whole body is a JSON object. A call
+    log that already has the two columns is not decoded again.
     """
+    if {"failure", "records"} <= set(responses.columns):
+        return responses
     status, reply = F.col("status_code"), F.col("reply")
     failure = (
         F.when(status.isNull(), "no_reply")
@@ -132,7 +77,7 @@ def with_replies(responses: DataFrame) -> DataFrame:
     parsed = F.when(status == replies.STATUS_OK, replies.parse_body("body"))
     return (
         responses.withColumn("parsed", computed_once(parsed))
-        .withColumn("reply", replies.reply_object("parsed", "body"))
+        .withColumn("reply", replies.reply_object("parsed"))
         .withColumns({"failure": failure, "records": replies.credit_records(reply)})
         .drop("parsed", "reply")
     )
@@ -171,6 +116,12 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
+def numbered_calls(responses: DataFrame) -> DataFrame:
+    """Add each call's ``attempt`` for its batch, from 1 in order of sending."""
+    in_order = Window.partitionBy("batch_id").orderBy("response_id")
+    return responses.withColumn("attempt", F.row_number().over(in_order))
+
+
 def unanswered_batches(responses: DataFrame) -> DataFrame:
     """The batches without a single successful response, with their attempts and latest failure."""
     latest = F.max(F.struct("sent_at", "response_id", "status_code", "failure"))

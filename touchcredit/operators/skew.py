@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchcredit.sources.workspace import small_frame
+from touchcredit.sources.workspace import materialize, small_frame
 
 # The session setting for the fewest rows that are worth a task of their own.
 MIN_SLICE_ROWS = "spark.touchcredit.minSliceRows"
@@ -36,6 +36,16 @@ def parallelism(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def min_slice_rows(spark: SparkSession) -> int:
+    setting = spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))
+    return max(int(setting), _SAMPLES_PER_SLICE)
+
+
+def ample_fraction(spark: SparkSession) -> float:
+    """A share of the rows that is enough to plan the slices of a table of any size."""
+    return _SAMPLES_PER_SLICE / min_slice_rows(spark)
+
+
 @dataclass(frozen=True)
 class _Sample:
     """About ``_SAMPLES_PER_SLICE`` rows of each slice's worth of a table.
@@ -47,21 +57,17 @@ class _Sample:
     hot_from: int
 
     @classmethod
-    def of(cls, table: DataFrame, row_count: int | None) -> _Sample | None:
-        """Sample a table; None if it is too small to have a hot key."""
+    def of(cls, table: DataFrame, row_count: int | None, share: float = 1.0) -> _Sample | None:
+        """Sample a table, or a ``share`` of it; None if it is too small to have a hot key."""
         spark = table.sparkSession
         row_count = table.count() if row_count is None else row_count
         task_rows = row_count / parallelism(spark)
-        slice_rows = max(
-            task_rows / _SLICES_PER_TASK,
-            row_count / MAX_SLICES,
-            int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))),
-            _SAMPLES_PER_SLICE,
-        )
+        largest = max(task_rows / _SLICES_PER_TASK, row_count / MAX_SLICES)
+        slice_rows = max(largest, min_slice_rows(spark))
         hot_rows, fraction = max(2 * slice_rows, task_rows / 2), _SAMPLES_PER_SLICE / slice_rows
         if row_count < hot_rows:
             return None
-        return cls(table.sample(fraction, seed=0), round(hot_rows * fraction))
+        return cls(table.sample(min(fraction / share, 1.0), seed=0), round(hot_rows * fraction))
 
 
 def hot_keys(table: DataFrame, key: str, row_count: int | None = None) -> list:
@@ -119,6 +125,20 @@ def narrow(rows: DataFrame, wanted: DataFrame, key: str, wanted_count: int) -> D
     return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("wanted_hash"), "left_semi")
 
 
+def with_keys(
+    rows: DataFrame, wanted: DataFrame, key: str, hot: Collection | None = None
+) -> DataFrame:
+    """The rows whose key is among the wanted ones, however many and however hot those are.
+
+    The keys are broadcast if their bytes fit the session's threshold, and looked up otherwise.
+    """
+    keys = materialize(wanted.select(key).dropna().distinct())
+    (size,) = keys.agg(F.sum(F.octet_length(F.col(key).cast("string")) + _HASH_BYTES)).first()
+    if can_narrow(rows.sparkSession, (size or 0) // _HASH_BYTES):
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    return lookup(rows, keys, key, "left_semi", hot)
+
+
 def can_narrow(spark: SparkSession, wanted_count: int) -> bool:
     """Whether that many key hashes fit the session's broadcast threshold."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
@@ -145,9 +165,13 @@ class Slices:
         owner: str,
         place: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         row_count: int | None = None,
+        share: float = 1.0,
     ) -> Slices:
-        """Choose cuts from a sample of the table; ``place`` gives sampled rows their position."""
-        sample = _Sample.of(table, row_count)
+        """Choose cuts from a sample of the table; ``place`` gives sampled rows their position.
+
+        The table may itself be a random ``share`` of one with ``row_count`` rows.
+        """
+        sample = _Sample.of(table, row_count, share)
         if sample is None:
             return cls(owner)
         positions = defaultdict(list)
@@ -187,12 +211,6 @@ class Slices:
             rows = rows.withColumn(name, F.col(name) + F.when(passed, 2**power).otherwise(0))
         return rows.drop("cuts")
 
-    def spread(self, rows: DataFrame, name: str = "slice") -> DataFrame:
-        """Repeat each row for every slice of its owner."""
-        last = F.coalesce(F.array_size("cuts"), F.lit(0))
-        numbers = F.explode(F.sequence(F.lit(0), last))
-        return self._with_cuts(rows).withColumn(name, numbers).drop("cuts")
-
     def with_end(self, rows: DataFrame) -> DataFrame:
         """Add ``slice_end``, the cut that ends each row's slice; null in an owner's last slice."""
         return self._with_cuts(rows).withColumn("slice_end", F.get("cuts", "slice")).drop("cuts")

@@ -14,10 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from touchcredit.functions.phases import EQUAL_WEIGHTS, PhaseWeights
 from touchcredit.operators.audits import unbalanced_conversions
 from touchcredit.operators.batching import DEFAULT_LIMITS, Limits, Packing
+from touchcredit.operators.calls import CALLS, ScoringService
+from touchcredit.operators.channel_credit import credit_by_session
 from touchcredit.operators.credits import unrounded_credits
 from touchcredit.operators.history import History
 from touchcredit.operators.journeys import DateBound, in_period, nested_journeys
-from touchcredit.operators.reporting import CostMode, channel_report, session_ledger, with_ratios
+from touchcredit.operators.reporting import (
+    CostMode,
+    channel_report,
+    ledger_of,
+    session_ledger,
+    with_ratios,
+)
 from touchcredit.operators.scoring import FAILURES, BuiltInModel, Scorer, Scores
 from touchcredit.schemas import CREDITS, REPORT
 from touchcredit.sources.database import Database, DatabaseTable
@@ -36,7 +44,7 @@ class Settings:
     start_date: DateBound = None
     end_date: DateBound = None
     limits: Limits = DEFAULT_LIMITS
-    scorer: Scorer = BuiltInModel()
+    scorer: Scorer | ScoringService = BuiltInModel()
     cost_mode: CostMode = CostMode.PER_CREDIT
 
 
@@ -51,6 +59,7 @@ class Outputs:
     credits: StoredTable | DatabaseTable
     report: StoredTable | DatabaseTable
     failures: StoredTable
+    calls: StoredTable
     payloads: PayloadFolder
     export: ReportExport
 
@@ -58,12 +67,12 @@ class Outputs:
     def in_folder(cls, spark: SparkSession, folder: str | None = None) -> Outputs:
         """Everything in one folder; by default a fresh one under ``spark.checkpoint.dir``."""
         folder = output_folder(spark, folder)
-        tables = [StoredTable(spark, folder, spec) for spec in (CREDITS, REPORT, FAILURES)]
+        tables = [StoredTable(spark, folder, spec) for spec in (CREDITS, REPORT, FAILURES, CALLS)]
         return cls(folder, *tables, PayloadFolder(spark, folder), ReportExport(spark, folder))
 
     @classmethod
     def in_database(cls, database: Database, folder: str | None = None) -> Outputs:
-        """Credits and report in the database; payloads, failures and the CSV in the folder."""
+        """Credits and report in the database; payloads, call log and the CSV in the folder."""
         tables = {"credits": database.table(CREDITS), "report": database.table(REPORT)}
         return replace(cls.in_folder(database.spark, folder), **tables)
 
@@ -91,7 +100,11 @@ def run_attribution(
     """
     packing = prepare_batches(inputs, settings)
     outputs.payloads.write(packing.payloads())
-    result = publish(inputs, outputs, settings.scorer(packing.journeys), settings.cost_mode)
+    if isinstance(settings.scorer, ScoringService):
+        scores = Scores.from_responses(settings.scorer.send(outputs.payloads.read(), outputs.calls))
+    else:
+        scores = settings.scorer(packing.journeys)
+    result = publish(inputs, outputs, scores, settings.cost_mode)
     return replace(result, batches=packing.batch_count, dropped_journeys=packing.too_long)
 
 
@@ -101,9 +114,10 @@ def run_in_database(
     output_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
     properties: dict[str, str] | None = None,
+    connections: int = 8,
 ) -> RunResult:
     """Run against the database at a JDBC address, replacing its credits and report tables."""
-    database = Database(spark, url, properties)
+    database = Database(spark, url, properties, connections)
     return run_attribution(database, Outputs.in_database(database, output_dir), settings)
 
 
@@ -115,9 +129,18 @@ def run_without_limit(
     weights: PhaseWeights = EQUAL_WEIGHTS,
     cost_mode: CostMode = CostMode.PER_CREDIT,
 ) -> RunResult:
-    """Run with the built-in model on journeys of any length: no batches, and no rounding."""
-    credits = unrounded_credits(_history(inputs, start_date, end_date), weights)
-    return publish(inputs, outputs, Scores(credits), cost_mode)
+    """Run with the built-in model on journeys of any length: no batches, and no rounding.
+
+    The credits can be as many as a user's sessions times their orders, so they are written and not
+    read again. The report comes from running totals along the users' timelines.
+    """
+    history = _history(inputs, start_date, end_date)
+    credits = unrounded_credits(history, weights)
+    if not outputs.credits.replace(credits, unless_empty=True):
+        return publish(inputs, outputs, Scores(credits.limit(0)), cost_mode)
+    ledger = ledger_of(inputs.sessions, inputs.costs, credit_by_session(history, weights))
+    outputs.report.replace(channel_report(ledger, cost_mode))
+    return RunResult(stored_report(outputs), export_report(outputs), True, 0)
 
 
 def prepare_batches(inputs: Inputs, settings: Settings = DEFAULT_SETTINGS) -> Packing:
@@ -134,10 +157,24 @@ def publish(
     inputs.for_run()
     failed_calls = store_failures(outputs, scores.failures)
     replaced, unbalanced = store_credits(outputs, scores.credits)
-    report = with_ratios(store_report(inputs, outputs, outputs.credits.read(), cost_mode))
-    path = outputs.export.write(report)
-    ordered = report.orderBy("date", "channel_name")
-    return RunResult(ordered, path, replaced, unbalanced, failed_calls)
+    store_report(inputs, outputs, outputs.credits.read(), cost_mode)
+    path = export_report(outputs)
+    return RunResult(stored_report(outputs), path, replaced, unbalanced, failed_calls)
+
+
+def audit_credits(outputs: Outputs) -> int:
+    """Count the conversions whose stored credits do not sum to 1, with a warning if any do not."""
+    return warn_if_unbalanced(unbalanced_conversions(outputs.credits.read()))
+
+
+def stored_report(outputs: Outputs) -> DataFrame:
+    """The stored report with its ratios, by date and channel."""
+    return with_ratios(outputs.report.read()).orderBy("date", "channel_name")
+
+
+def export_report(outputs: Outputs) -> str | None:
+    """Write the CSV from the stored report alone, and give its path; none if that is empty."""
+    return outputs.export.write(with_ratios(outputs.report.read()))
 
 
 def store_failures(outputs: Outputs, failures: DataFrame | None) -> int:
@@ -159,7 +196,7 @@ def store_credits(outputs: Outputs, credits: DataFrame) -> tuple[bool, int]:
         log.warning("there are no new credits; the stored ones stay")
         outputs.credits.create()
         return False, 0
-    return True, warn_if_unbalanced(unbalanced_conversions(outputs.credits.read()))
+    return True, audit_credits(outputs)
 
 
 def warn_if_unbalanced(unbalanced: DataFrame) -> int:

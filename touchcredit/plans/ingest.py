@@ -1,6 +1,6 @@
 """Taking raw lines and revision logs into stored tables, with a quarantine for what is unusable."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.operators import revisions
@@ -25,13 +25,13 @@ def revised_table(output_dir: str, revised: Revised, original: DataFrame) -> Key
 
 def ingest_feed(feed: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
     """Store a feed's accepted sessions and its rejected lines, and read both back."""
-    sessions, quarantine = (
+    sessions, set_aside = (
         StoredTable(feed.sparkSession, output_dir, spec) for spec in (FED_SESSIONS, REJECTED_LINES)
     )
     accepted, rejected = revisions.split_lines(materialize(revisions.parse_feed(feed)))
     sessions.replace(accepted)
-    quarantine.replace(rejected)
-    return sessions.read(), quarantine.read()
+    set_aside.replace(rejected)
+    return sessions.read(), set_aside.read()
 
 
 def merge_conversion_changes(
@@ -40,7 +40,7 @@ def merge_conversion_changes(
     """Apply inserts, updates and deletes to the stored conversions, and read them back."""
     table = revised_table(output_dir, revisions.REVISED_CONVERSIONS, conversions)
     known, unknown = revisions.split_changes(changes)
-    _quarantine(table.spark, output_dir, REJECTED_CHANGES, unknown)
+    quarantine(output_dir, REJECTED_CHANGES, unknown)
     table.upsert(known)
     return revisions.without_cancelled(table.read())
 
@@ -58,13 +58,14 @@ def merge_credits(credits: DataFrame, responses: DataFrame, output_dir: str) ->
     table.create(credits.withColumns({"response_id": F.lit(None), "sent_at": F.lit(None)}))
     records = materialize(response_credits(responses, "response_id", "sent_at"))
     has_null = " OR ".join(f"{name} IS NULL" for name in CREDITS.columns)
-    _quarantine(table.spark, output_dir, REJECTED_CREDITS, records.where(has_null))
+    quarantine(output_dir, REJECTED_CREDITS, records.where(has_null))
     complete = records.dropna(subset=list(CREDITS.columns))
-    table.replace(revisions.upsert_credits(table.read(), complete))
+    newer = materialize(revisions.newer_credits(table.read(), complete))
+    table.swap(newer, newer)
     return table.read()
 
 
-def _quarantine(spark: SparkSession, output_dir: str, spec: TableSpec, rows: DataFrame) -> None:
+def quarantine(output_dir: str, spec: TableSpec, rows: DataFrame) -> None:
     """Add the rows that the quarantine does not hold yet."""
-    table = StoredTable(spark, output_dir, spec)
-    table.append(spec.conform(rows).distinct().subtract(table.read()))
+    table = StoredTable(rows.sparkSession, output_dir, spec)
+    table.append(spec.conform(rows).distinct().subtract(table.read()), unless_empty=True)

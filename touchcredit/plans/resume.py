@@ -8,23 +8,26 @@ import hashlib
 import logging
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchcredit.operators.calls import ScoringService
 from touchcredit.operators.journeys import NESTED_JOURNEYS
-from touchcredit.operators.scoring import Scores
+from touchcredit.operators.scoring import FAILURES, Scores
 from touchcredit.plans.attribution import (
     DEFAULT_SETTINGS,
     Outputs,
     Settings,
     prepare_batches,
     publish,
+    stored_report,
 )
-from touchcredit.schemas import CREDITS, LONG, TableSpec
+from touchcredit.schemas import CREDITS, LONG, REPORT, TableSpec
 from touchcredit.sources.files import Folder
 from touchcredit.sources.inputs import Inputs
 from touchcredit.sources.stored import StoredTable
+from touchcredit.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +35,9 @@ PACKED_JOURNEYS = TableSpec("packed_journeys", NESTED_JOURNEYS.columns | {"batch
 FINISHED_BATCHES = TableSpec(
     "finished_batches", {"batch_id": LONG, "credits": T.ArrayType(CREDITS.schema)}, ("batch_id",)
 )
+UNFINISHED_BATCHES = TableSpec(
+    "unfinished_batches", FAILURES.columns | {"earlier_calls": LONG}, ("batch_id",)
+)
 
 _PUBLISHED = "_PUBLISHED"
 
@@ -51,12 +57,14 @@ class ResumableRun:
         self._folder = Folder(spark, outputs.folder)
         self._packed = StoredTable(spark, outputs.folder, PACKED_JOURNEYS)
         self._finished = StoredTable(spark, outputs.folder, FINISHED_BATCHES)
+        self.unfinished = StoredTable(spark, outputs.folder, UNFINISHED_BATCHES)
 
-    def proceed(self, max_waves: int | None = None) -> bool:
+    def proceed(self, max_waves: int | None = None, publish_partial: bool = False) -> bool:
         """Score what is left, or at most ``max_waves`` waves of it, and tell whether all is done.
 
-        Batches whose call failed stay unfinished and are sent again on the next start. Credits
-        table, report and CSV are written once, when no batch is left.
+        Batches whose call failed are listed in ``unfinished`` and sent again on the next start.
+        Credits table, report and CSV are written when no batch is left. With ``publish_partial``
+        they are written from the finished batches even if others are not, which then stay open.
         """
         self._pack_once()
         if _PUBLISHED in self._folder.names():
@@ -64,13 +72,30 @@ class ResumableRun:
         (batches,) = self._packed.read().agg(F.max("batch_id")).first()
         wave_size = math.ceil((batches or 1) / self.waves)
         for wave in self._open_waves(wave_size)[:max_waves]:
-            self._score(F.col("batch_id").between(wave * wave_size + 1, (wave + 1) * wave_size))
-        if open_waves := self._open_waves(wave_size):
-            log.warning("%d waves have unfinished batches; start the run again", len(open_waves))
-            return False
-        publish(self.inputs, self.outputs, Scores(self.credits()), self.settings.cost_mode)
-        self._folder.touch(_PUBLISHED)
-        return True
+            self._score(wave * wave_size + 1, (wave + 1) * wave_size)
+        self.unfinished.replace(self._open_batches())
+        if left := self.unfinished.read().count():
+            outcome = "the report is partial" if publish_partial else "start the run again"
+            log.warning("%s; the table %s lists %d", outcome, UNFINISHED_BATCHES.name, left)
+        if publish_partial or not left:
+            publish(self.inputs, self.outputs, Scores(self.credits()), self.settings.cost_mode)
+        if not left:
+            self._folder.touch(_PUBLISHED)
+        return not left
+
+    def report(self) -> DataFrame:
+        """The published report with each row's ``pending_touchpoints`` in unfinished batches."""
+        touches = self._open_journeys().select(F.explode("touches.session_id").alias("session_id"))
+        group = F.struct("channel_name", F.col("event_date").alias("date")).alias("group")
+        pending = (
+            self.inputs.sessions.dropDuplicates(["session_id"])
+            .join(touches.groupBy("session_id").count(), "session_id")
+            .groupBy(group)
+            .agg(F.sum("count").alias("pending_touchpoints"))
+        )
+        same = [F.col(name).eqNullSafe(F.col("group")[name]) for name in REPORT.key]
+        report = stored_report(self.outputs).join(pending, same, "left")
+        return report.drop("group").fillna(0, "pending_touchpoints")
 
     def credits(self) -> DataFrame:
         """The credits of the batches finished so far, with their ``batch_id``."""
@@ -85,19 +110,35 @@ class ResumableRun:
         if self._packed.exists():
             raise ValueError(f"{self._folder.path} holds a run with other dates or limits")
         packing = prepare_batches(self.inputs, settings)
-        self.outputs.payloads.write(packing.payloads())
-        self._packed.replace(packing.journeys, tag=tag)
+        journeys = materialize(packing.journeys)
+        self.outputs.payloads.write(packing.payloads(journeys))
+        self._packed.replace(journeys, tag=tag)
 
-    def _unfinished(self) -> DataFrame:
+    def _open_journeys(self) -> DataFrame:
         return self._packed.read().join(self._finished.read(), "batch_id", "left_anti")
 
-    def _open_waves(self, wave_size: int) -> list[int]:
-        waves = self._unfinished().select(F.floor((F.col("batch_id") - 1) / wave_size)).distinct()
-        return sorted(wave for (wave,) in waves.collect())
+    def _open_batches(self) -> DataFrame:
+        """The unfinished batches with their number of calls so far, and the last one's failure."""
+        last = F.max_by(F.struct(*FAILURES.columns).dropFields("batch_id"), "response_id")
+        failures = self.outputs.failures.read().groupBy("batch_id")
+        calls = failures.agg(F.count("*").alias("earlier_calls"), last.alias("last"))
+        batches = self._open_journeys().select("batch_id").distinct()
+        called = batches.join(calls, "batch_id", "left").fillna(0, "earlier_calls")
+        return called.select("batch_id", "earlier_calls", "last.*")
 
-    def _score(self, in_wave: Column) -> None:
-        journeys = self._unfinished().where(in_wave)
-        scores = self.settings.scorer(journeys)
+    def _open_waves(self, wave_size: int) -> list[int]:
+        waves = self._open_journeys().select(F.floor((F.col("batch_id") - 1) / wave_size))
+        return sorted(wave for (wave,) in waves.distinct().collect())
+
+    def _score(self, first: int, last: int) -> None:
+        scorer, in_wave = self.settings.scorer, F.col("batch_id").between(first, last)
+        journeys = self._open_journeys().where(in_wave)
+        if isinstance(scorer, ScoringService):
+            saved = self.outputs.payloads.between(first, last)
+            payloads = saved.join(self._open_batches().where(in_wave), "batch_id")
+            scores = Scores.from_responses(scorer.send(payloads, self.outputs.calls))
+        else:
+            scores = scorer(journeys)
         answered = journeys.select("batch_id").distinct()
         if scores.failures is not None:
             self.outputs.failures.append(scores.failures, unless_empty=True)

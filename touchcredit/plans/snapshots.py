@@ -5,15 +5,19 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchcredit.operators.credits import built_in_credits
-from touchcredit.operators.journeys import DateBound, in_period
+from touchcredit.operators.credits import three_phase_credits
+from touchcredit.operators.history import History
+from touchcredit.operators.journeys import DateBound, in_period, nested_journeys
 from touchcredit.operators.reporting import channel_report, session_ledger, with_ratios
 from touchcredit.schemas import CREDITS, LONG, REPORT, RUN_INPUTS, TableSpec
 from touchcredit.sources.archives import LOADED, MANIFEST, unpack, unpacked_table
 from touchcredit.sources.stored import StoredTable
+from touchcredit.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+NULL_FLAG = "null_flag"
+
 _IDS = ("session_id", "user_id", "conv_id")
 
 
@@ -46,24 +50,40 @@ class Shops:
         return self.manifest.read()
 
     def rejected(self) -> DataFrame:
-        """The archives that could not be loaded, with their state."""
+        """The archives that could not be loaded or credited, with their state."""
         return self.manifest.read().where(F.col("state") != LOADED)
 
     def attribute(self, start_date: DateBound = None, end_date: DateBound = None) -> DataFrame:
         """Credit and report all loaded shops, and give their reports with ratios.
 
         Ids are qualified with their shop's, after which all shops go through one ordinary run. A
-        shop that dwarfs the others is thus spread over the cluster like any other data.
+        shop that dwarfs the others is thus spread over the cluster like any other data. A shop
+        with a null flag in a journey gives no rows, and gets that as its state in the manifest.
         """
         sessions, conversions, costs = (_qualified(table.read()) for table in self.inputs)
-        credits = built_in_credits(sessions, in_period(conversions, start_date, end_date))
-        self.credits.replace(_unqualified(credits))
+        history = History(sessions, in_period(conversions, start_date, end_date))
+        if faulty := self._mark_faulty(history.users_lacking_flags()):
+            sessions = sessions.join(faulty, "archive_id", "left_anti")
+            history = History(sessions, history.conversions)
+        self.credits.replace(_unqualified(three_phase_credits(nested_journeys(history))))
         ledger = session_ledger(
             sessions, costs.drop("archive_id"), _qualified(self.credits.read()), conversions
         )
         self.report.replace(channel_report(ledger, by=self.report.spec.key))
         return with_ratios(self.report.read())
 
+    def _mark_faulty(self, users: DataFrame) -> DataFrame | None:
+        """Make the manifest show just these users' shops as faulty; give them if there are any."""
+        shop = F.substring_index("user_id", ":", 1).cast("long").alias("archive_id")
+        faulty = materialize(users.select(shop, F.lit(NULL_FLAG).alias("fault")).distinct())
+        manifest, has_faulty = self.manifest.read(), not faulty.isEmpty()
+        if has_faulty or not manifest.where(F.col("state") == NULL_FLAG).isEmpty():
+            marked = manifest.replace(NULL_FLAG, LOADED, "state").join(faulty, "archive_id", "left")
+            self.manifest.replace(marked.withColumn("state", F.coalesce("fault", "state")))
+        if has_faulty:
+            log.warning("skipped shops with null flags; see the table %s", MANIFEST.name)
+        return faulty if has_faulty else None
+
 
 def _qualified(rows: DataFrame) -> DataFrame:
     ids = [name for name in _IDS if name in rows.columns]

@@ -1,24 +1,47 @@
-"""Keeping stored credits and the stored report current without scoring everything again."""
+"""Keeping stored credits and the stored report current, at the cost of what has changed.
+
+Each job finds the conversions and the report rows that its changes touch, computes those alone, and
+swaps them into the stored tables. What marks a change as taken in is written last, so a job that
+was stopped can simply be repeated.
+"""
+
+from __future__ import annotations
+
+import logging
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.functions.measures import any_of
 from touchcredit.operators import revisions
-from touchcredit.operators.credits import built_in_credits
+from touchcredit.operators.audits import unbalanced_conversions
+from touchcredit.operators.credits import built_in_credits, three_phase_credits
+from touchcredit.operators.history import History
+from touchcredit.operators.journeys import MAX_SESSIONS, nested_journeys
 from touchcredit.operators.reporting import (
     MEASURES,
     channel_report,
     compare_reports,
     session_ledger,
 )
-from touchcredit.operators.revisions import REVISED_SESSIONS
-from touchcredit.operators.skew import hot_keys, lookup, narrow
-from touchcredit.schemas import CREDITS, SESSIONS, TableSpec
+from touchcredit.operators.revisions import (
+    REVISED_CONVERSIONS,
+    REVISED_COSTS,
+    REVISED_SESSIONS,
+    Revised,
+)
+from touchcredit.operators.skew import lookup, narrow, with_keys
+from touchcredit.plans import ingest
+from touchcredit.plans.attribution import Outputs, export_report, warn_if_unbalanced
+from touchcredit.schemas import CONVERSIONS, COSTS, CREDITS, REPORT, SESSIONS, TableSpec
 from touchcredit.sources.inputs import Inputs
-from touchcredit.sources.stored import StoredTable
+from touchcredit.sources.stored import KeyedTable, StoredTable, matching
 from touchcredit.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # The fed sessions that the stored credits already reflect.
 LATE_SESSIONS = TableSpec("late_sessions", REVISED_SESSIONS.spec.columns, SESSIONS.key)
 
@@ -26,11 +49,45 @@ LATE_SESSIONS = TableSpec("late_sessions", REVISED_SESSIONS.spec.columns, SESSIO
 _SAME_VALUE = 1e-11
 
 
-def score_pending(sessions: DataFrame, conversions: DataFrame, credits: StoredTable) -> DataFrame:
-    """Credit the conversions without stored credits, and give the rows that were appended.
+@dataclass(frozen=True)
+class Change:
+    """What some revisions do to a table.
 
-    The append counts whole or not at all, so a run that was stopped can simply be repeated.
+    ``newer`` are those that win against the table. ``versions`` has the old and the new row of
+    each key whose values really change, and ``merged`` is the whole table afterwards.
     """
+
+    newer: DataFrame
+    versions: DataFrame
+    merged: DataFrame
+
+    @classmethod
+    def of(cls, revised: Revised, table: DataFrame, incoming: DataFrame) -> Change:
+        (key,) = revised.spec.key
+        incoming = materialize(revised.newest(incoming))
+        stored = revised.newest(narrow(table, incoming, key, incoming.count()))
+        old, new = (
+            rows.select(key, F.struct(*revised.spec.columns).alias(name))
+            for rows, name in ((stored, "old"), (incoming, "new"))
+        )
+
+        def issued(side: str) -> Column:
+            return F.struct(*(f"{side}.{name}" for name in revised.order))
+
+        def values(side: str) -> Column:
+            return F.col(side).dropFields(*revised.order)
+
+        pairs = materialize(new.join(old, key, "left").where(issued("new") > issued("old")))
+        changed = pairs.where(~values("new").eqNullSafe(values("old")))
+        return cls(
+            pairs.select("new.*"),
+            changed.select(F.inline(F.array_compact(F.array("old", "new")))),
+            table.join(pairs.select(key), key, "left_anti").unionByName(pairs.select("new.*")),
+        )
+
+
+def score_pending(sessions: DataFrame, conversions: DataFrame, credits: StoredTable) -> DataFrame:
+    """Credit the conversions without stored credits, and give the rows that were appended."""
     scored = credits.read().select("conv_id").distinct()
     pending = conversions.dropDuplicates(["conv_id"]).join(scored, "conv_id", "left_anti")
     version = credits.version()
@@ -38,86 +95,122 @@ def score_pending(sessions: DataFrame, conversions: DataFrame, credits: StoredTa
     return credits.added_after(version)
 
 
-def rescore_late_sessions(inputs: Inputs, credits: StoredTable, late: StoredTable) -> DataFrame:
+def rescore_late_sessions(inputs: Inputs, outputs: Outputs) -> DataFrame:
     """Score again the conversions of users whose sessions the feed changes, and show what moved.
 
     Afterwards the stored credits equal those of a full run on the sessions with all feeds so far
-    merged in; ``late`` keeps those feeds' sessions. It is written last, so a stopped run can be
-    repeated. The result has each credit that appeared, disappeared or changed.
+    merged in. The result has each credit that appeared, disappeared or changed.
     """
-    sessions, earlier = inputs.sessions, late.read()
+    late = KeyedTable(outputs.credits.spark, outputs.folder, LATE_SESSIONS, REVISED_SESSIONS.newest)
+    earlier = late.read()
+    known = inputs.sessions.join(earlier.select("session_id"), "session_id", "left_anti")
+    known = known.unionByName(earlier, allowMissingColumns=True)
     accepted, _ = revisions.split_lines(revisions.parse_feed(inputs.feed))
-    fed = materialize(REVISED_SESSIONS.apply(earlier, accepted))
-    users = _users_of_changed_sessions(sessions, earlier, fed)
-    affected = materialize(lookup(inputs.conversions, users, "user_id", "left_semi").distinct())
+    sessions = Change.of(REVISED_SESSIONS, known, accepted)
 
-    relevant = narrow(sessions, affected, "user_id", affected.count())
-    unchanged = lookup(relevant, fed, "session_id", "left_anti", hot_keys(sessions, "session_id"))
-    merged = materialize(unchanged.unionByName(SESSIONS.conform(fed)))
-    new = materialize(CREDITS.conform(built_in_credits(merged, affected)))
-
-    old, others = _split_credits(credits.read(), affected)
-    credits.replace(others.unionByName(new))
-    late.replace(fed)
+    affected = materialize(with_keys(inputs.conversions, sessions.versions, "user_id").distinct())
+    old = with_keys(outputs.credits.read(), affected, "conv_id")
+    new = _rescore(sessions.merged, affected)
+    outputs.credits.swap(affected, new)
+    late.append(sessions.newer, unless_empty=True)
 
     old, new = old.withColumnRenamed("ihc", "old_ihc"), new.withColumnRenamed("ihc", "new_ihc")
     return old.join(new, list(CREDITS.key), "full").where("old_ihc IS DISTINCT FROM new_ihc")
 
 
 def restate_report(inputs: Inputs, credits: StoredTable, report: StoredTable) -> None:
-    """Bring the stored report in line with order changes and cost corrections, scoring nothing.
+    """Bring the stored report in line with all order changes and cost corrections so far.
 
-    The credits of cancelled orders are deleted. Only report rows whose values really change are
-    replaced, so a second run writes nothing, and a run stopped between the two tables is finished
-    by the next.
+    Nothing is scored; the credits of cancelled orders are deleted. A second run writes nothing.
     """
-    changes, _ = revisions.split_changes(inputs.conversion_changes)
-    conversions = materialize(revisions.REVISED_CONVERSIONS.apply(inputs.conversions, changes))
-    cancelled = conversions.where(F.col("change_kind") == revisions.DELETE)
-    void, remaining = _split_credits(credits.read(), cancelled)
-    if not void.isEmpty():
-        credits.replace(remaining)
-
-    costs = revisions.REVISED_COSTS.apply(inputs.costs, inputs.cost_corrections)
-    live = revisions.without_cancelled(conversions)
-    ledger = session_ledger(inputs.sessions, costs, credits.read(), live)
-    _upsert_changed_rows(report, channel_report(ledger))
-
-
-def _users_of_changed_sessions(stored: DataFrame, earlier: DataFrame, fed: DataFrame) -> DataFrame:
-    """The old and the new user of every fed session that differs from its version so far."""
-
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("session_id", F.struct(*SESSIONS.columns).alias(name))
-
-    stored = narrow(stored, fed, "session_id", fed.count()).dropDuplicates(["session_id"])
-    old, new = F.coalesce("earlier", "stored"), F.col("fed")
-    return (
-        packed(fed, "fed")
-        .join(packed(earlier, "earlier"), "session_id", "left")
-        .join(packed(stored, "stored"), "session_id", "left")
-        .where(~new.eqNullSafe(old))
-        .select(F.explode(F.array(old["user_id"], new["user_id"])).alias("user_id"))
-        .distinct()
+    known, _ = revisions.split_changes(inputs.conversion_changes)
+    changes = materialize(REVISED_CONVERSIONS.newest(known))
+    cancelled = changes.where(F.col("change_kind") == revisions.DELETE).select("conv_id")
+    moved = materialize(with_keys(credits.read(), changes, "conv_id"))
+    touched = _stacked("session_id", moved, inputs.cost_corrections)
+    _refresh_report(
+        report,
+        with_keys(inputs.sessions, touched, "session_id"),
+        inputs.sessions,
+        REVISED_COSTS.apply(inputs.costs, inputs.cost_corrections),
+        lookup(credits.read(), cancelled, "conv_id", "left_anti"),
+        revisions.without_cancelled(REVISED_CONVERSIONS.apply(inputs.conversions, changes)),
     )
+    credits.swap(cancelled.join(moved.select("conv_id").distinct(), "conv_id"))
 
 
-def _split_credits(credits: DataFrame, conversions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The credits of some distinct conversions, and all the others."""
-    ids, hot = conversions.select("conv_id"), hot_keys(credits, "conv_id")
-    return tuple(lookup(credits, ids, "conv_id", how, hot) for how in ("left_semi", "left_anti"))
-
+def update_run(inputs: Inputs, outputs: Outputs) -> str | None:
+    """Take the feed, order changes and cost corrections into a finished run; give the CSV's path.
 
-def _upsert_changed_rows(report: StoredTable, fresh: DataFrame) -> None:
-    """Insert the fresh rows that the report lacks, and update those whose values have moved."""
+    Afterwards credits and report equal those of a first run on the merged tables, which are kept
+    beside them. The logs may come in parts, in any order and more than once.
+    """
+    accepted, rejected = revisions.split_lines(materialize(revisions.parse_feed(inputs.feed)))
+    known, unknown = revisions.split_changes(inputs.conversion_changes)
+    ingest.quarantine(outputs.folder, ingest.REJECTED_LINES, rejected)
+    ingest.quarantine(outputs.folder, ingest.REJECTED_CHANGES, unknown)
+    changes = {}
+    for revised, original, incoming in (
+        (REVISED_SESSIONS, inputs.sessions, accepted),
+        (REVISED_CONVERSIONS, inputs.conversions, known),
+        (REVISED_COSTS, inputs.costs, inputs.cost_corrections),
+    ):
+        table = ingest.revised_table(outputs.folder, revised, original)
+        changes[table] = Change.of(revised, table.read(), incoming)
+    sessions, orders, costs = changes.values()
+
+    live = CONVERSIONS.conform(revisions.without_cancelled(orders.merged))
+    of_moved_users = with_keys(live, sessions.versions, "user_id")
+    affected = materialize(_stacked("conv_id", of_moved_users, orders.versions))
+    new = _rescore(sessions.merged, materialize(with_keys(live, affected, "conv_id")))
+    outputs.credits.swap(affected, new)
+    warn_if_unbalanced(unbalanced_conversions(new))
+
+    buyers = _stacked("user_id", of_moved_users, orders.versions)
+    touched = sessions.versions.unionByName(with_keys(sessions.merged, buyers, "user_id"))
+    touched = touched.unionByName(with_keys(sessions.merged, costs.versions, "session_id"))
+    merged = SESSIONS.conform(sessions.merged), COSTS.conform(costs.merged)
+    _refresh_report(outputs.report, touched, *merged, outputs.credits.read(), live)
+    for table, change in changes.items():
+        table.append(change.newer, unless_empty=True)
+    return export_report(outputs)
+
+
+def _stacked(column: str, *frames: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, (rows.select(column) for rows in frames))
+
+
+def _rescore(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+    """The built-in credits of some stored conversions, from a copy of their users' sessions."""
+    own = materialize(with_keys(SESSIONS.conform(sessions), conversions, "user_id"))
+    journeys = materialize(nested_journeys(History(own, conversions), mark_too_long=True))
+    if too_long := journeys.where("session_count IS NULL").count():
+        log.warning("left out %d journeys over %d sessions", too_long, MAX_SESSIONS)
+    return materialize(CREDITS.conform(three_phase_credits(journeys.dropna(subset="touches"))))
+
+
+def _refresh_report(
+    report: StoredTable,
+    touched: DataFrame,
+    sessions: DataFrame,
+    costs: DataFrame,
+    credits: DataFrame,
+    conversions: DataFrame,
+) -> None:
+    """Compute the report rows of the ``touched`` sessions anew, and swap in those that moved."""
 
     def has_moved(name: str) -> Column:
         new, old = F.col(name), F.col(f"old_{name}")
         is_apart = F.abs(new - old) > _SAME_VALUE * F.greatest(F.abs(old), F.lit(1.0))
-        return new.isNotNull() & (old.isNull() | is_apart)
-
-    rows = materialize(compare_reports(fresh, report.read()))
-    is_changed = any_of(map(has_moved, MEASURES))
-    if not rows.where(is_changed).isEmpty():
-        values = {n: F.when(is_changed, F.col(n)).otherwise(F.col(f"old_{n}")) for n in MEASURES}
-        report.replace(rows.withColumns(values))
+        return F.coalesce(is_apart, F.lit(True))
+
+    date = F.col("event_date").alias("date")
+    groups = materialize(touched.select("channel_name", date).distinct())
+    members = sessions.select("session_id", "channel_name", "event_date", date)
+    members = materialize(matching(members, groups, REPORT.key))
+    count = members.count()
+    costs, credits = (narrow(rows, members, "session_id", count) for rows in (costs, credits))
+    fresh = channel_report(session_ledger(members, costs, credits, conversions))
+    compared = compare_reports(fresh, matching(report.read(), groups, REPORT.key))
+    moved = materialize(compared.where(any_of(map(has_moved, MEASURES))))
+    report.swap(moved, moved.where("cost IS NOT NULL"))

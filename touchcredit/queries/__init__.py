@@ -3,4 +3,6 @@
 Each takes a Spark session and a folder with one ``<table>.parquet`` per input, and gives a
 DataFrame. Those that store results also take ``output_dir``; without it they write to a fresh
 folder under ``spark.checkpoint.dir``. ``definitions`` states in plain SQL what most of them return.
+
+To work on the credits or the call log that a run stored, pass ``[run_folder, data_folder]``.
 """

@@ -6,11 +6,11 @@ from touchcredit.operators import audits
 from touchcredit.operators.history import History
 from touchcredit.plans.attribution import warn_if_unbalanced
 from touchcredit.schemas import CREDITS
-from touchcredit.sources.inputs import FolderInputs
+from touchcredit.sources.inputs import DataDir, FolderInputs
 from touchcredit.sources.workspace import materialize
 
 
-def credit_sum_audit(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
+def credit_sum_audit(spark: SparkSession, data_dir: DataDir, tolerance: float = 0.01) -> DataFrame:
     """The conversions whose stored credits do not sum to 1, with a warning about their number."""
     credits = FolderInputs(spark, data_dir).credits
     unbalanced = materialize(audits.unbalanced_conversions(credits, tolerance))
@@ -18,29 +18,29 @@ def credit_sum_audit(spark: SparkSession, data_dir: str, tolerance: float = 0.01
     return unbalanced
 
 
-def credit_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_key_violations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The stored credits that repeat a key or hold a null."""
     return audits.key_violations(FolderInputs(spark, data_dir).credits, CREDITS)
 
 
-def input_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def input_quality_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How far the three inputs break a run's assumptions. A missing column is an error."""
     return audits.input_quality(*FolderInputs(spark, data_dir).for_run())
 
 
-def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_records(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Costs and credits that point to no session or conversion, and so drop out of the report."""
     inputs = FolderInputs(spark, data_dir)
     return audits.orphans(inputs.sessions, inputs.conversions, inputs.costs, inputs.credits)
 
 
-def stale_credit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_credit_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Scored conversions whose credits no longer match their journey, as after late sessions."""
     inputs = FolderInputs(spark, data_dir)
     return audits.stale_conversions(History.of(inputs), inputs.credits)
 
 
-def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_reconciliation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Explain, day by day, the gap between booked revenue and what the credits hand out."""
     inputs = FolderInputs(spark, data_dir)
     return audits.reconcile_revenue(History.of(inputs), inputs.credits)

@@ -8,52 +8,54 @@ from touchcredit.operators import channel_credit, credits
 from touchcredit.operators.history import History
 from touchcredit.operators.journeys import MAX_SESSIONS, shortened_journeys
 from touchcredit.schemas import CREDITS
-from touchcredit.sources.inputs import FolderInputs
+from touchcredit.sources.inputs import DataDir, FolderInputs
 
 
-def ihc_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+def ihc_credits(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Split one unit of credit over each scorable journey with the built-in three-phase model."""
     inputs = FolderInputs(spark, data_dir)
     return credits.built_in_credits(inputs.sessions, inputs.conversions).select(*CREDITS.columns)
 
 
 def oversize_journey_credits(
-    spark: SparkSession, data_dir: str, max_sessions: int = MAX_SESSIONS
+    spark: SparkSession, data_dir: DataDir, max_sessions: int = MAX_SESSIONS
 ) -> DataFrame:
     """Credit the journeys that a run drops, after cutting each to its first and latest sessions."""
     journeys = shortened_journeys(History.of(FolderInputs(spark, data_dir)), max_sessions)
     return credits.three_phase_credits(journeys).select(*CREDITS.columns, "session_count")
 
 
-def time_decay_credits(spark: SparkSession, data_dir: str, half_life_days: float = 7) -> DataFrame:
+def time_decay_credits(
+    spark: SparkSession, data_dir: DataDir, half_life_days: float = 7
+) -> DataFrame:
     """Split each conversion over its journey so that recent sessions weigh more."""
     return credits.time_decay_credits(History.of(FolderInputs(spark, data_dir)), half_life_days)
 
 
 def last_non_direct_touch(
-    spark: SparkSession, data_dir: str, direct_channel: str = "Typed Address"
+    spark: SparkSession, data_dir: DataDir, direct_channel: str = "Typed Address"
 ) -> DataFrame:
     """Give each conversion to its latest session that was no direct visit: the usual baseline."""
     return credits.last_non_direct_touch(History.of(FolderInputs(spark, data_dir)), direct_channel)
 
 
-def uncapped_channel_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+def uncapped_channel_credit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Daily channel credit over journeys of any length, and the part that the limit hides."""
     return channel_credit.credit_by_day(History.of(FolderInputs(spark, data_dir)), MAX_SESSIONS)
 
 
-def phase_credit_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def phase_credit_by_channel(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Whether each channel earns its credit by starting journeys, holding interest or closing."""
     return channel_credit.credit_by_phase(History.of(FolderInputs(spark, data_dir)))
 
 
-def rule_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_model_comparison(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Channel credit under the first-touch, last-touch, linear and position-based rules."""
     return channel_credit.credit_by_rule(History.of(FolderInputs(spark, data_dir)))
 
 
 def lookback_sensitivity(
-    spark: SparkSession, data_dir: str, lookback_days: Sequence[int] = (1, 7, 30)
+    spark: SparkSession, data_dir: DataDir, lookback_days: Sequence[int] = (1, 7, 30)
 ) -> DataFrame:
     """How channel credit shifts when journeys reach back only so many days."""
     history = History.of(FolderInputs(spark, data_dir))

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from touchcredit.operators import journeys, paths
 from touchcredit.operators.history import History
 from touchcredit.operators.journeys import MAX_SESSIONS, DateBound
-from touchcredit.sources.inputs import FolderInputs
+from touchcredit.sources.inputs import DataDir, FolderInputs
 
 
 def customer_journeys(
-    spark: SparkSession, data_dir: str, start_date: DateBound = None, end_date: DateBound = None
+    spark: SparkSession, data_dir: DataDir, start_date: DateBound = None, end_date: DateBound = None
 ) -> DataFrame:
     """Link each conversion to all of its user's sessions at or before it."""
     inputs = FolderInputs(spark, data_dir)
@@ -19,7 +19,7 @@ def customer_journeys(
 
 
 def journey_sizes(
-    spark: SparkSession, data_dir: str, max_sessions: int = MAX_SESSIONS
+    spark: SparkSession, data_dir: DataDir, max_sessions: int = MAX_SESSIONS
 ) -> DataFrame:
     """Each journey's number of sessions, and whether it is short enough to be scored."""
     return journeys.journey_sizes(History.of(FolderInputs(spark, data_dir))).select(
@@ -30,36 +30,36 @@ def journey_sizes(
     )
 
 
-def exclusive_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+def exclusive_journeys(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Journeys in which an order uses up its sessions, so that no cost is counted twice."""
     inputs = FolderInputs(spark, data_dir)
     costs = inputs.costs.dropDuplicates(["session_id"])
     return paths.exclusive_journeys(History.of(inputs)).join(costs, "session_id", "left")
 
 
-def assisted_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+def assisted_conversions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The conversions that each channel closed, and those it helped along."""
     return paths.assists(History.of(FolderInputs(spark, data_dir)))
 
 
-def top_conversion_paths(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
+def top_conversion_paths(spark: SparkSession, data_dir: DataDir, count: int = 100) -> DataFrame:
     """The most common channel sequences among the journeys that a run scores."""
     history = History.of(FolderInputs(spark, data_dir))
     return paths.top_paths(journeys.nested_journeys(history), count)
 
 
-def channel_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_transitions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How users move from channel to channel until they first buy or are lost."""
     return paths.transitions(History.of(FolderInputs(spark, data_dir), everyone=True))
 
 
 def frequent_channel_sets(
-    spark: SparkSession, data_dir: str, min_support: float = 0.02, min_journeys: int = 10
+    spark: SparkSession, data_dir: DataDir, min_support: float = 0.02, min_journeys: int = 10
 ) -> DataFrame:
     """The combinations of channels that often work together in a journey."""
     return paths.frequent_sets(History.of(FolderInputs(spark, data_dir)), min_support, min_journeys)
 
 
-def approx_time_to_convert(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_time_to_convert(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Percentiles of journey duration and length per opening channel, to help choose limits."""
     return paths.time_to_convert(History.of(FolderInputs(spark, data_dir)))

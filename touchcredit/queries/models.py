@@ -18,52 +18,52 @@ from touchcredit.operators.history import History
 from touchcredit.operators.sampling import estimate_channel_credit
 from touchcredit.queries.journeys import channel_transitions
 from touchcredit.queries.reports import catalog_channel_report, daily_spend, session_ledger
-from touchcredit.sources.inputs import FolderInputs
+from touchcredit.sources.inputs import DataDir, FolderInputs
 from touchcredit.sources.stored import StoredTable
 from touchcredit.sources.workspace import output_folder
 
 
-def markov_removal_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def markov_removal_attribution(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Credit each channel by how far the chance of converting falls without it."""
     return markov.removal_effects(channel_transitions(spark, data_dir))
 
 
-def shapley_group_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def shapley_group_attribution(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Share the conversion rate among channel groups by their average marginal contribution."""
     inputs = FolderInputs(spark, data_dir)
     return shapley.group_values(inputs.sessions, inputs.conversions, inputs.catalog)
 
 
 def credit_surrogate_model(
-    spark: SparkSession, data_dir: str, split_date: str = "2025-02-01"
+    spark: SparkSession, data_dir: DataDir, split_date: str = "2025-02-01"
 ) -> DataFrame:
     """Learn a service's way of splitting credit, and score later journeys of any length with it."""
     inputs = FolderInputs(spark, data_dir)
     return surrogate.predict_credits(History.of(inputs), inputs.credits, split_date)
 
 
-def phase_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def phase_weight_fit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Fit the built-in model's three phase weights to a service's stored credits."""
     inputs = FolderInputs(spark, data_dir)
     return surrogate.fit_phase_weights(History.of(inputs), inputs.credits)
 
 
 def sampled_attribution_estimate(
-    spark: SparkSession, data_dir: str, probability: float = 0.1, seed: int = 0
+    spark: SparkSession, data_dir: DataDir, probability: float = 0.1, seed: int = 0
 ) -> DataFrame:
     """Estimate each channel's credit by scoring only a random part of the conversions."""
     inputs = FolderInputs(spark, data_dir)
     return estimate_channel_credit(inputs.sessions, inputs.conversions, probability, seed)
 
 
-def roas_bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def roas_bootstrap_intervals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """A 95% interval around each paid channel's return on ad spend."""
     inputs = FolderInputs(spark, data_dir)
     return bootstrap.roas_intervals(session_ledger(inputs), inputs.catalog)
 
 
 def conversion_propensity(
-    spark: SparkSession, data_dir: str, cutoff_date: str = "2025-03-01"
+    spark: SparkSession, data_dir: DataDir, cutoff_date: str = "2025-03-01"
 ) -> DataFrame:
     """Predict which known users will order in the four weeks from a date."""
     inputs, cutoff = FolderInputs(spark, data_dir), datetime.date.fromisoformat(cutoff_date)
@@ -71,7 +71,7 @@ def conversion_propensity(
 
 
 def journey_segments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = 5
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, count: int = 5
 ) -> DataFrame:
     """Group journeys by their mix of channel groups, and store each segment's size and mean mix."""
     inputs = FolderInputs(spark, data_dir)
@@ -81,20 +81,27 @@ def journey_segments(
     return found.journeys
 
 
-def spend_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_response_curves(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How each paid channel's credited revenue responds to its daily spend."""
     return spend.response_curves(catalog_channel_report(spark, data_dir))
 
 
 def channel_spend_forecast(
-    spark: SparkSession, data_dir: str, start_date: str = "2025-03-18", days: int = 14
+    spark: SparkSession, data_dir: DataDir, start_date: str = "2025-03-18", days: int = 14
 ) -> DataFrame:
     """Forecast each paid channel's daily spend from a date on, beside what was really spent."""
     daily = daily_spend(FolderInputs(spark, data_dir))
     return spend.forecast_spend(daily, datetime.date.fromisoformat(start_date), days)
 
 
-def media_mix_budget(spark: SparkSession, data_dir: str, max_shift: float = 0.3) -> DataFrame:
+def media_mix_budget(spark: SparkSession, data_dir: DataDir, max_shift: float = 0.3) -> DataFrame:
     """Learn how spend per channel drives total revenue, and propose a better budget split."""
     inputs = FolderInputs(spark, data_dir)
     return media_mix.plan_budget(daily_spend(inputs), inputs.conversions, max_shift)
+
+
+def regional_media_mix(spark: SparkSession, data_dir: DataDir, max_shift: float = 0.3) -> DataFrame:
+    """Learn the channels' curves from how regions differ in spend, and propose a budget split."""
+    inputs = FolderInputs(spark, data_dir)
+    ledgers = inputs.region_spend, inputs.region_revenue
+    return media_mix.plan_regional_budget(*ledgers, inputs.catalog, max_shift)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchcredit.operators import customers, reporting, trends
 from touchcredit.operators.catalog import daily_totals
-from touchcredit.plans.attribution import Outputs, store_report
-from touchcredit.sources.inputs import FolderInputs
+from touchcredit.plans.attribution import Outputs, export_report, store_report
+from touchcredit.sources.inputs import DataDir, FolderInputs
 
 
 def session_ledger(inputs: FolderInputs) -> DataFrame:
@@ -20,68 +20,75 @@ def daily_spend(inputs: FolderInputs) -> DataFrame:
     return daily_totals(reporting.with_costs(inputs.sessions, inputs.costs), inputs.catalog, "cost")
 
 
-def channel_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def channel_report(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
+) -> DataFrame:
     """Rebuild and store cost, credit and credited revenue per channel and session date."""
-    inputs = FolderInputs(spark, data_dir)
-    return store_report(inputs, Outputs.in_folder(spark, output_dir), inputs.credits)
+    return _rebuilt_report(spark, data_dir, output_dir).report.read()
 
 
 def channel_report_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Export the stored report with its two ratios as one CSV, and give the file's rows."""
+    outputs = _rebuilt_report(spark, data_dir, output_dir)
+    return outputs.export.read(export_report(outputs))
+
+
+def _rebuilt_report(spark: SparkSession, data_dir: DataDir, output_dir: str | None) -> Outputs:
+    """Store the report in a folder. If a run left its credits there, it is built from those."""
     inputs, outputs = FolderInputs(spark, data_dir), Outputs.in_folder(spark, output_dir)
-    stored = store_report(inputs, outputs, inputs.credits)
-    outputs.export.write(reporting.with_ratios(stored))
-    return outputs.export.read()
+    credits = outputs.credits.read() if outputs.credits.exists() else inputs.credits
+    store_report(inputs, outputs, credits)
+    return outputs
 
 
-def channel_true_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_true_spend(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The report with each session's cost counted once, beside the standard report's cost."""
     ledger = session_ledger(FolderInputs(spark, data_dir))
     return reporting.with_ratios(reporting.true_spend_report(ledger))
 
 
-def catalog_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_channel_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The daily report at real spend, under the catalog's channel names."""
     inputs = FolderInputs(spark, data_dir)
     return daily_totals(session_ledger(inputs), inputs.catalog, *reporting.MEASURES)
 
 
-def channel_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_period_rollup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The catalog report by week, by month and in total, per channel and over all channels."""
     return trends.period_rollup(catalog_channel_report(spark, data_dir))
 
 
-def rolling_channel_ratios(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+def rolling_channel_ratios(spark: SparkSession, data_dir: DataDir, days: int = 7) -> DataFrame:
     """Cost per order and return on ad spend, smoothed over a calendar without gaps."""
     return trends.rolling_ratios(catalog_channel_report(spark, data_dir), days)
 
 
-def spend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_anomalies(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The days on which a channel's spend jumped or collapsed against its recent level."""
     return trends.spend_anomalies(daily_spend(FolderInputs(spark, data_dir)))
 
 
-def conversion_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_lag_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many days after a session its credit arrives, and so when a day's figures are mature."""
     inputs = FolderInputs(spark, data_dir)
     return customers.conversion_lags(inputs.credits, inputs.sessions, inputs.conversions)
 
 
-def new_versus_repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_versus_repeat_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Credit and credited revenue from first and from repeat orders, per channel and order date."""
     inputs = FolderInputs(spark, data_dir)
     return customers.credit_by_buyer_kind(inputs.credits, inputs.sessions, inputs.conversions)
 
 
-def unconverted_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def unconverted_spend(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each channel's spend before an order, after the last one, and on people who never bought."""
     inputs = FolderInputs(spark, data_dir)
     return customers.spend_by_stage(inputs.sessions, inputs.costs, inputs.conversions)
 
 
-def acquisition_cohort_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def acquisition_cohort_value(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What users cost and later spend, by the month and channel that first brought them."""
     inputs = FolderInputs(spark, data_dir)
     return customers.cohort_value(inputs.sessions, inputs.costs, inputs.conversions)

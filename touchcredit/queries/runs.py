@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchcredit.operators import capacity
+from touchcredit.operators.calls import Endpoint, ScoringService
 from touchcredit.operators.history import History
 from touchcredit.operators.journeys import DateBound
-from touchcredit.operators.scoring import Endpoint, Scores, ScoringService
-from touchcredit.plans import attribution
+from touchcredit.operators.scoring import Scores
+from touchcredit.plans import attribution, ingest, upkeep
 from touchcredit.plans.attribution import Outputs, Settings
 from touchcredit.plans.resume import ResumableRun
 from touchcredit.plans.snapshots import Shops
-from touchcredit.sources.inputs import FolderInputs
+from touchcredit.sources.inputs import DataDir, FolderInputs, FrameInputs
 from touchcredit.sources.workspace import output_folder
 
 
 def attribution_run(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     output_dir: str | None = None,
     start_date: DateBound = None,
     end_date: DateBound = None,
@@ -28,7 +29,7 @@ def attribution_run(
 
 def attribution_run_date_range(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     output_dir: str | None = None,
     start_date: DateBound = "2025-01-01",
     end_date: DateBound = "2025-01-31",
@@ -40,7 +41,7 @@ def attribution_run_date_range(
 
 
 def attribution_run_resume(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Score half of the batches, stop, and finish from what is stored; give the final credits."""
     output_dir = output_folder(spark, output_dir)
@@ -56,7 +57,7 @@ def attribution_run_resume(
 
 
 def uncapped_attribution_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Run with no limit on journey length, so that every conversion with a journey is credited."""
     inputs, outputs = FolderInputs(spark, data_dir), Outputs.in_folder(spark, output_dir)
@@ -65,33 +66,89 @@ def uncapped_attribution_run(
 
 def hosted_service_run(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     endpoint: Endpoint,
     conversion_type: str,
     output_dir: str | None = None,
+    concurrency: int = 8,
 ) -> DataFrame:
     """Run with a service, such as an ``HttpEndpoint``, as the scorer; failed calls are skipped."""
     inputs, outputs = FolderInputs(spark, data_dir), Outputs.in_folder(spark, output_dir)
-    settings = Settings(scorer=ScoringService(endpoint, conversion_type))
+    settings = Settings(scorer=ScoringService(endpoint, conversion_type, concurrency))
     return attribution.run_attribution(inputs, outputs, settings).report
 
 
+def partial_run_publish(
+    spark: SparkSession,
+    data_dir: DataDir,
+    endpoint: Endpoint,
+    conversion_type: str,
+    output_dir: str | None = None,
+    concurrency: int = 8,
+) -> DataFrame:
+    """Give failed batches a second start, then publish what is done and show what is pending."""
+    output_dir = output_folder(spark, output_dir)
+    settings = Settings(scorer=ScoringService(endpoint, conversion_type, concurrency))
+    for publish_partial in (False, True):
+        inputs, outputs = FolderInputs(spark, data_dir), Outputs.in_folder(spark, output_dir)
+        run = ResumableRun(inputs, outputs, settings, waves=2)
+        run.proceed(publish_partial=publish_partial)
+    return run.report()
+
+
+def stored_run_report(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
+) -> DataFrame:
+    """Audit, report and export a finished run again, stage by stage, after costs were restated."""
+    inputs = FolderInputs(spark, data_dir)
+    folder = _finished_run(inputs, output_dir).folder
+    costs = ingest.merge_cost_corrections(inputs.costs, inputs.cost_corrections, folder)
+    restated = FrameInputs(
+        session_sources=inputs.sessions, conversions=inputs.conversions, session_costs=costs
+    )
+    audit, report, export = (Outputs.in_folder(spark, folder) for _ in range(3))
+    attribution.audit_credits(audit)
+    attribution.store_report(restated, report, report.credits.read())
+    return export.export.read(attribution.export_report(export))
+
+
+def incremental_update_run(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
+) -> DataFrame:
+    """Take new and changed sessions, orders and costs into a finished run, and give its report."""
+    inputs = FolderInputs(spark, data_dir)
+    outputs = _finished_run(inputs, output_dir)
+    upkeep.update_run(inputs, outputs)
+    return attribution.stored_report(outputs)
+
+
+def _finished_run(inputs: FolderInputs, output_dir: str | None) -> Outputs:
+    """The outputs of the run in a folder, which is made first if there is none."""
+    outputs = Outputs.in_folder(inputs.spark, output_dir)
+    if not outputs.report.exists():
+        attribution.run_attribution(inputs, outputs)
+    return outputs
+
+
 def recorded_response_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Store, check, report and export the credits in a scoring service's logged replies."""
     inputs, outputs = FolderInputs(spark, data_dir), Outputs.in_folder(spark, output_dir)
     return attribution.publish(inputs, outputs, Scores.from_responses(inputs.responses)).report
 
 
-def snapshot_setup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def snapshot_setup(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
+) -> DataFrame:
     """Load the shops' zipped databases into tables, and tell how each archive fared."""
     shops = Shops(spark, output_folder(spark, output_dir))
-    return shops.load(FolderInputs(spark, data_dir).archives).drop("file_name")
+    manifest = shops.load(FolderInputs(spark, data_dir).archives)
+    return manifest.drop("file_name", "unreadable_values")
 
 
 def snapshot_attribution_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Go from the shops' zipped databases to each shop's credits and channel report."""
     shops = Shops(spark, output_folder(spark, output_dir))
@@ -99,6 +156,6 @@ def snapshot_attribution_run(
     return shops.attribute()
 
 
-def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The counts to check after a run: touchpoints, dropped journeys, batches and report rows."""
     return capacity.run_summary(History.of(FolderInputs(spark, data_dir)))

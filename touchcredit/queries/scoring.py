@@ -3,42 +3,44 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchcredit.operators import batching, capacity, scoring
 from touchcredit.operators.batching import Limits, Packing
+from touchcredit.operators.calls import Endpoint, ScoringService
 from touchcredit.operators.history import History
 from touchcredit.operators.journeys import journey_sizes
 from touchcredit.plans import attribution
 from touchcredit.plans.attribution import Outputs
-from touchcredit.sources.inputs import FolderInputs
+from touchcredit.sources.inputs import DataDir, FolderInputs
 from touchcredit.sources.stored import StoredTable
 from touchcredit.sources.workspace import output_folder
 
 
 def _packed_sizes(
-    spark: SparkSession, data_dir: str, strategy: batching.Strategy = batching.next_fit
+    spark: SparkSession, data_dir: DataDir, strategy: batching.Strategy = batching.next_fit
 ) -> DataFrame:
     sizes = journey_sizes(History.of(FolderInputs(spark, data_dir)))
     return Packing(sizes, strategy=strategy).journeys.withColumnRenamed("conv_id", "conversion_id")
 
 
-def batch_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_assignment(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The batch that a run puts each journey into, with that batch's totals."""
     return batching.with_batch_totals(_packed_sizes(spark, data_dir).drop("revenue"))
 
 
-def batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_stats(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each batch's conversions, sessions and revenue, and how full it is."""
     return batching.batch_stats(_packed_sizes(spark, data_dir))
 
 
-def tight_batch_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+def tight_batch_packing(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Pack journeys into fewer requests, by filling the gaps that the standard packing leaves."""
     return _packed_sizes(spark, data_dir, batching.first_fit).drop("revenue")
 
 
 def request_tier_comparison(
-    spark: SparkSession, data_dir: str, session_limits: Sequence[int] = (200, 1000, 5000)
+    spark: SparkSession, data_dir: DataDir, session_limits: Sequence[int] = (200, 1000, 5000)
 ) -> DataFrame:
     """What higher request limits would gain in journeys and revenue, and save in calls."""
     history = History.of(FolderInputs(spark, data_dir))
@@ -46,7 +48,7 @@ def request_tier_comparison(
 
 
 def request_payloads(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Save every batch's JSON request, and list the records that the saved requests hold."""
     folder = Outputs.in_folder(spark, output_dir).payloads
@@ -57,24 +59,52 @@ def request_payloads(
 
 def custom_scorer_batches(
     spark: SparkSession,
-    data_dir: str,
-    endpoint: scoring.Endpoint,
+    data_dir: DataDir,
+    endpoint: Endpoint,
     conversion_type: str,
     output_dir: str | None = None,
+    concurrency: int = 8,
 ) -> DataFrame:
     """Score all batches through a function, store credits and failures, and tell how each fared."""
-    outputs = Outputs.in_folder(spark, output_dir)
-    packing = attribution.prepare_batches(FolderInputs(spark, data_dir))
-    service = scoring.ScoringService(endpoint, conversion_type)
-    responses = service.send(packing.payloads())
-    attribution.store_failures(outputs, scoring.failed_responses(responses))
-    attribution.store_credits(outputs, scoring.response_credits(responses))
-    outcomes = scoring.response_outcomes(responses)
+    service = ScoringService(endpoint, conversion_type, concurrency)
+    calls = _score(FolderInputs(spark, data_dir), Outputs.in_folder(spark, output_dir), service)
+    outcomes = scoring.response_outcomes(calls)
     return outcomes.select("batch_id", "status_code", "succeeded", "credit_rows", "ihc")
 
 
+def scoring_call_log(
+    spark: SparkSession,
+    data_dir: DataDir,
+    endpoint: Endpoint,
+    conversion_type: str,
+    output_dir: str | None = None,
+    concurrency: int = 8,
+    attempts: int = 3,
+) -> DataFrame:
+    """Score all batches with retries, queue those that never succeed, and list every call."""
+    outputs = Outputs.in_folder(spark, output_dir)
+    service = ScoringService(endpoint, conversion_type, concurrency, attempts)
+    _score(FolderInputs(spark, data_dir), outputs, service)
+    queue = StoredTable(spark, outputs.folder, scoring.RETRY_QUEUE)
+    queue.replace(scoring.unanswered_batches(outputs.calls.read()))
+    return (
+        scoring.response_outcomes(scoring.numbered_calls(outputs.calls.read()))
+        .select("batch_id", "attempt", "status_code", "outcome", "credit_rows", "conversions")
+        .join(queue.read().select("batch_id", F.lit(True).alias("queued")), "batch_id", "left")
+        .fillna(False, "queued")
+    )
+
+
+def _score(inputs: FolderInputs, outputs: Outputs, service: ScoringService) -> DataFrame:
+    """Send all batches, store their credits and failures, and give the calls."""
+    calls = service.send(attribution.prepare_batches(inputs).payloads(), outputs.calls)
+    attribution.store_failures(outputs, scoring.failed_responses(calls))
+    attribution.store_credits(outputs, scoring.response_credits(calls))
+    return calls
+
+
 def response_credits_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Decode the logged replies into credits, and store those in place of earlier ones."""
     outputs = Outputs.in_folder(spark, output_dir)
@@ -83,14 +113,14 @@ def response_credits_load(
     return outputs.credits.read()
 
 
-def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_outcomes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """For every logged call, whether it failed, why, and how many credit records it brought."""
     outcomes = scoring.response_outcomes(FolderInputs(spark, data_dir).responses)
     return outcomes.select("response_id", "batch_id", "outcome", "credit_rows", "conversions")
 
 
 def scoring_retry_queue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Store the queue of batches that never got a good reply, so that they can be sent again."""
     queue = StoredTable(spark, output_folder(spark, output_dir), scoring.RETRY_QUEUE)

@@ -6,7 +6,7 @@ Given the same ``output_dir`` again, each takes only the files that have appeare
 from pyspark.sql import DataFrame, SparkSession
 
 from touchcredit.schemas import CONVERSIONS, COSTS, FEED, RESPONSES, SESSIONS
-from touchcredit.sources.inputs import FolderInputs
+from touchcredit.sources.inputs import DataDir, FolderInputs
 from touchcredit.sources.workspace import output_folder
 from touchcredit.streaming.conversions import ConversionAttribution
 from touchcredit.streaming.responses import CreditReport, ScoringHealth
@@ -14,7 +14,7 @@ from touchcredit.streaming.sessions import ChannelSpend, OpenJourneys, SessionUp
 
 
 def stream_session_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the session table current from the tracker's new, late and corrected lines."""
     inputs, folder = FolderInputs(spark, data_dir), output_folder(spark, output_dir)
@@ -22,7 +22,7 @@ def stream_session_upsert(
 
 
 def stream_conversion_attribution(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Credit each conversion as it arrives, against the stored sessions."""
     inputs, folder = FolderInputs(spark, data_dir), output_folder(spark, output_dir)
@@ -30,7 +30,7 @@ def stream_conversion_attribution(
 
 
 def stream_channel_spend(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Keep spend per channel and day current while sessions and costs arrive separately."""
     inputs, folder = FolderInputs(spark, data_dir), output_folder(spark, output_dir)
@@ -38,7 +38,7 @@ def stream_channel_spend(
 
 
 def stream_credit_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Keep credit per channel and day current as later replies supersede earlier ones."""
     inputs, folder = FolderInputs(spark, data_dir), output_folder(spark, output_dir)
@@ -46,7 +46,7 @@ def stream_credit_report(
 
 
 def stream_scoring_health(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Watch the scoring service's failure rate and response times, hour by hour."""
     inputs, folder = FolderInputs(spark, data_dir), output_folder(spark, output_dir)
@@ -54,7 +54,7 @@ def stream_scoring_health(
 
 
 def stream_open_journeys(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Track each user's journey so far, and whether their next order would be too long to score."""
     inputs, folder = FolderInputs(spark, data_dir), output_folder(spark, output_dir)

@@ -8,13 +8,12 @@ from touchcredit.operators.reporting import compare_reports
 from touchcredit.plans import ingest, upkeep
 from touchcredit.plans.attribution import Outputs, store_report
 from touchcredit.schemas import CONVERSIONS, COSTS, CREDITS, SESSIONS
-from touchcredit.sources.inputs import FolderInputs
-from touchcredit.sources.stored import StoredTable
+from touchcredit.sources.inputs import DataDir, FolderInputs
 from touchcredit.sources.workspace import output_folder
 
 
 def session_feed_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Store the tracker's raw lines as typed sessions or in quarantine, and tell which is which."""
     feed = FolderInputs(spark, data_dir).feed
@@ -24,7 +23,7 @@ def session_feed_ingest(
 
 
 def conversion_changes_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Apply new, changed and cancelled orders to the conversions."""
     inputs, folder = FolderInputs(spark, data_dir), output_folder(spark, output_dir)
@@ -33,7 +32,7 @@ def conversion_changes_merge(
 
 
 def cost_corrections_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Upsert restated costs into the session costs."""
     inputs, folder = FolderInputs(spark, data_dir), output_folder(spark, output_dir)
@@ -41,7 +40,9 @@ def cost_corrections_merge(
     return merged.select(*COSTS.columns, "correction_id")
 
 
-def credits_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def credits_upsert(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
+) -> DataFrame:
     """Merge newly received credits into the stored ones, conversion by conversion."""
     inputs, folder = FolderInputs(spark, data_dir), output_folder(spark, output_dir)
     merged = ingest.merge_credits(inputs.credits, inputs.responses, folder)
@@ -49,7 +50,7 @@ def credits_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def incremental_attribution(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Score only the conversions without credits; give all credits, the appended ones marked."""
     inputs, credits = FolderInputs(spark, data_dir), Outputs.in_folder(spark, output_dir).credits
@@ -60,18 +61,17 @@ def incremental_attribution(
 
 
 def late_session_rescore(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Take in the feed's sessions, score again the conversions they touch, and show what moved."""
     inputs, outputs = FolderInputs(spark, data_dir), Outputs.in_folder(spark, output_dir)
     if not outputs.credits.exists():
         outputs.credits.create(built_in_credits(inputs.sessions, inputs.conversions))
-    late = StoredTable(spark, outputs.folder, upkeep.LATE_SESSIONS)
-    return upkeep.rescore_late_sessions(inputs, outputs.credits, late)
+    return upkeep.rescore_late_sessions(inputs, outputs)
 
 
 def report_restatement(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Restate the stored report after refunds and cost corrections, beside its former values."""
     inputs, outputs = FolderInputs(spark, data_dir), Outputs.in_folder(spark, output_dir)

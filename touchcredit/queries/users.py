@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchcredit.operators import identity, traffic
-from touchcredit.sources.inputs import FolderInputs
+from touchcredit.sources.inputs import DataDir, FolderInputs
 from touchcredit.sources.stored import StoredTable
 from touchcredit.sources.workspace import materialize, output_folder
 
 
 def identity_stitching(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Store the mapping from linked user ids to persons."""
     persons = StoredTable(spark, output_folder(spark, output_dir), identity.PERSONS)
@@ -17,21 +17,21 @@ def identity_stitching(
     return persons.read()
 
 
-def stitched_journey_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+def stitched_journey_gain(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How each conversion's journey and first channel change when a person's ids count as one."""
     inputs = FolderInputs(spark, data_dir)
     persons = materialize(identity.stitch(inputs.user_links))
     return identity.journey_gain(inputs.sessions, inputs.conversions, persons)
 
 
-def suspect_traffic_users(spark: SparkSession, data_dir: str, min_peak: int = 10) -> DataFrame:
+def suspect_traffic_users(spark: SparkSession, data_dir: DataDir, min_peak: int = 10) -> DataFrame:
     """Shared ids and bots, whose bursts of sessions bloat journeys and spend."""
     inputs = FolderInputs(spark, data_dir)
     return traffic.suspect_users(inputs.sessions, inputs.costs, inputs.conversions, min_peak)
 
 
 def approx_channel_reach(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Store sketches of each channel's daily users, and merge them into monthly and total reach."""
     sketches = StoredTable(spark, output_folder(spark, output_dir), traffic.REACH_SKETCHES)

@@ -14,6 +14,7 @@ LONG = T.LongType()
 DOUBLE = T.DoubleType()
 BOOLEAN = T.BooleanType()
 BINARY = T.BinaryType()
+DATE = T.DateType()
 TIMESTAMP = T.TimestampNTZType()
 
 # Stored types that convert to a declared type without changing their meaning.
@@ -32,11 +33,12 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, declared columns and key."""
+    """A table's name, declared columns and key. Rows equal in ``unit`` are replaced together."""
 
     name: str
     columns: dict[str, T.DataType]
     key: tuple[str, ...] = ()
+    unit: tuple[str, ...] = ()
 
     @property
     def schema(self) -> T.StructType:
@@ -44,7 +46,7 @@ class TableSpec:
 
     def extended(self, **columns: T.DataType) -> TableSpec:
         """The same table with further columns."""
-        return TableSpec(self.name, self.columns | columns, self.key)
+        return TableSpec(self.name, self.columns | columns, self.key, self.unit)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the declared columns in their declared types, or raise ``SchemaError``."""
@@ -91,6 +93,7 @@ CREDITS = TableSpec(
     "attribution_customer_journey",
     {"conv_id": TEXT, "session_id": TEXT, "ihc": DOUBLE},
     key=("conv_id", "session_id"),
+    unit=("conv_id",),
 )
 REPORT = TableSpec(
     "channel_reporting",
@@ -148,3 +151,13 @@ CATALOG = TableSpec(
     {"channel_name": TEXT, "channel_group": TEXT, "is_paid": BOOLEAN},
     key=("channel_name",),
 )
+REGION_SPEND = TableSpec(
+    "region_spend",
+    {"spend_id": LONG, "region_id": LONG, "spend_date": DATE, "channel_name": TEXT, "cost": DOUBLE},
+    key=("spend_id",),
+)
+REGION_REVENUE = TableSpec(
+    "region_revenue",
+    {"booking_id": LONG, "region_id": LONG, "revenue_date": DATE, "revenue": DOUBLE},
+    key=("booking_id",),
+)

@@ -1,12 +1,12 @@
 """Zipped SQLite databases, one per shop, unpacked side by side on the executors.
 
-A task opens a database in memory and streams its rows. A large archive is opened by several tasks,
-each of which takes a stripe of the rows. Databases too large for memory are read through JDBC.
+The task that reads an archive opens its database in memory, once, and streams its rows in chunks.
+These are stored in a splittable table, from which even a single large shop spreads over many tasks.
+A database too large for a task's memory is listed as such, and can be read through JDBC.
 """
 
 import io
 import lzma
-import math
 import sqlite3
 import struct
 import zipfile
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from touchcredit.schemas import DOUBLE, INT, LONG, RUN_INPUTS, TEXT, TableSpec
+from touchcredit.schemas import DOUBLE, LONG, RUN_INPUTS, TEXT, TableSpec
 from touchcredit.sources.inputs import Inputs
 from touchcredit.sources.workspace import materialize
 
@@ -37,6 +37,7 @@ MANIFEST = TableSpec(
         "session_rows": LONG,
         "conversion_rows": LONG,
         "cost_rows": LONG,
+        "unreadable_values": LONG,
     },
 )
 
@@ -44,13 +45,10 @@ _UNPACKED = T.StructType(
     [T.StructField("archive_id", LONG)]
     + [T.StructField(spec.name, T.ArrayType(spec.schema)) for spec in (MANIFEST, *RUN_INPUTS)]
 )
-_SQLITE_TYPES = {TEXT: "TEXT", INT: "INTEGER", DOUBLE: "REAL"}
 _ROWS_PER_CHUNK = 1_000
 _CHUNKS_PER_BATCH = 200
 
-# Each stripe gets a copy of its archive, so their number is limited.
-_STRIPE_BYTES = 4 * 2**20
-_MAX_STRIPES = 32
+MAX_DATABASE_BYTES = 2**30
 
 # What damaged, encrypted or unsupported ZIP files raise.
 _ZIP_ERRORS = (
@@ -78,23 +76,17 @@ def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def unpack(archives: DataFrame, stripe_bytes: int = _STRIPE_BYTES) -> DataFrame:
+def unpack(archives: DataFrame, max_database_bytes: int = MAX_DATABASE_BYTES) -> DataFrame:
     """Open every archive now. ``unpacked_table`` picks the tables out of the result."""
     arrow_schema = to_arrow_schema(_UNPACKED)
 
     def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        chunks = (chunk for row in rows for chunk in _chunks(**row))
+        chunks = (chunk for row in rows for chunk in _chunks(max_database_bytes, **row))
         while some := list(islice(chunks, _CHUNKS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    stripes = F.greatest(F.ceil(F.length("content") / stripe_bytes), F.lit(1))
-    return materialize(
-        archives.withColumn("stripes", F.least(stripes, F.lit(_MAX_STRIPES)))
-        .withColumn("stripe", F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)))
-        .repartition("archive_id", "stripe")
-        .mapInArrow(unpack_batches, _UNPACKED)
-    )
+    return materialize(archives.mapInArrow(unpack_batches, _UNPACKED))
 
 
 def unpacked_table(unpacked: DataFrame, spec: TableSpec) -> DataFrame:
@@ -116,42 +108,48 @@ class ArchiveInputs(Inputs):
 
 
 def _chunks(
-    archive_id: int, file_name: str, content: bytes | None, stripe: int, stripes: int
+    max_bytes: int, archive_id: int, file_name: str, content: bytes | None
 ) -> Iterator[dict]:
-    """One stripe of an archive's rows, if it is sound throughout; the first adds the manifest."""
+    """An archive's entry in the manifest and, if it is sound throughout, its rows."""
     with closing(sqlite3.connect(":memory:")) as database:
         database.text_factory = partial(str, encoding="utf-8", errors="replace")
-        state, member, counts = _load(content, database)
-        if stripe == 0:
-            entry = (file_name, state, member, *(counts or [None] * len(RUN_INPUTS)))
-            yield {"archive_id": archive_id, MANIFEST.name: [entry]}
-        for spec, count in zip(RUN_INPUTS, counts):
-            size = math.ceil(count / stripes)
-            cursor = database.execute(f"{_select(spec)} LIMIT ? OFFSET ?", [size, size * stripe])
+        state, *findings = _load(content, database, max_bytes)
+        entry = dict(zip(MANIFEST.columns, (file_name, state, *findings)))
+        yield {"archive_id": archive_id, MANIFEST.name: [entry]}
+        for spec in RUN_INPUTS if state == LOADED else ():
+            values = ", ".join(_converted(name, kind) for name, kind in spec.columns.items())
+            cursor = database.execute(f"SELECT {values} FROM {spec.name}")
             while rows := cursor.fetchmany(_ROWS_PER_CHUNK):
                 yield {"archive_id": archive_id, spec.name: rows}
 
 
-def _load(content: bytes | None, database: sqlite3.Connection) -> tuple[str, str | None, list[int]]:
-    """Open an archive's database; give its state, its name and the size of each input table."""
+def _load(content: bytes | None, database: sqlite3.Connection, max_bytes: int) -> tuple:
+    """Open an archive's database; give its state and as much of the manifest's rest as is known."""
     try:
         with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
             member = next((m for m in archive.infolist() if m.filename.endswith(".db")), None)
             if member is None:
-                return "no_database", None, []
+                return ("no_database",)
+            if member.file_size > max_bytes:
+                return "too_large", member.filename
             image = bytearray(archive.read(member))
+    except MemoryError:
+        return ("too_large",)
     except _ZIP_ERRORS:
-        return "bad_archive", None, []
+        return ("bad_archive",)
     try:
         if image:
             # SQLite refuses to open an image in memory whose header asks for a write-ahead log.
             image[_JOURNAL_MODE] = _ROLLBACK_JOURNAL
             database.deserialize(image)
         if not all(_has_columns(database, spec) for spec in RUN_INPUTS):
-            return "bad_schema", member.filename, []
-        return LOADED, member.filename, [_checked_count(database, spec) for spec in RUN_INPUTS]
+            return "bad_schema", member.filename
+        rows, unreadable = zip(*(_checked_counts(database, spec) for spec in RUN_INPUTS))
+        return LOADED, member.filename, *rows, sum(unreadable)
+    except (MemoryError, OverflowError):
+        return "too_large", member.filename
     except (sqlite3.Error, UnicodeDecodeError):
-        return "bad_database", member.filename, []
+        return "bad_database", member.filename
 
 
 def _has_columns(database: sqlite3.Connection, spec: TableSpec) -> bool:
@@ -159,18 +157,25 @@ def _has_columns(database: sqlite3.Connection, spec: TableSpec) -> bool:
     return set(spec.columns) <= {name for (name,) in found}
 
 
-def _checked_count(database: sqlite3.Connection, spec: TableSpec) -> int:
-    """Count a table's rows while reading every value, so that damage shows before any is loaded."""
-    readings = ", ".join(f"max({name})" for name in spec.columns)
-    return database.execute(f"SELECT count(*), {readings} FROM {spec.name}").fetchone()[0]
+def _checked_counts(database: sqlite3.Connection, spec: TableSpec) -> tuple[int, int]:
+    """Count a table's rows, and its values that do not convert.
 
+    That reads every value, so damage shows before any row is loaded.
+    """
+    readings = [f"max({name})" for name in spec.columns]
+    lost = (f"count({n}) - count({_converted(n, kind)})" for n, kind in spec.columns.items())
+    counts = ", ".join(["count(*)", " + ".join(lost), *readings])
+    return database.execute(f"SELECT {counts} FROM {spec.name}").fetchone()[:2]
 
-def _select(spec: TableSpec) -> str:
-    """A query for a table's rows. SQLite lets any column hold any type, so all are converted."""
 
-    def converted(name: str, kind: T.DataType) -> str:
-        value = f"CAST({name} AS {_SQLITE_TYPES[kind]})"
-        return f"max(min({value}, {2**31 - 1}), {-(2**31)})" if kind == INT else value
+def _converted(name: str, kind: T.DataType) -> str:
+    """A column in its declared type, or null where that would change its value.
 
-    values = ", ".join(converted(name, kind) for name, kind in spec.columns.items())
-    return f"SELECT {values} FROM {spec.name}"
+    SQLite lets any column hold any type. Text equals its own cast only if it spells a number.
+    """
+    if kind == TEXT:
+        return f"CAST({name} AS TEXT)"
+    if kind == DOUBLE:
+        return f"iif({name} = CAST({name} AS NUMERIC), CAST({name} AS REAL), NULL)"
+    whole = f"CAST({name} AS INTEGER)"
+    return f"iif({name} = {whole} AND {whole} BETWEEN {-(2**31)} AND {2**31 - 1}, {whole}, NULL)"

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from os.path import commonprefix
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
 from touchcredit.schemas import TableSpec
 from touchcredit.sources.inputs import Inputs
 from touchcredit.sources.workspace import materialize, small_frame
 
-# Text keys are cut by counts of their prefixes, which grow until they tell the rows apart. These
-# bounds affect only how evenly a table is split.
-_MAX_PREFIX_GROWTH = 32
-_ENOUGH_PREFIXES = 500
+# Text keys are cut by counts of their prefixes. These bounds affect only how evenly that is done.
+_PREFIX_GROWTH = 2
 _MAX_PREFIXES = 200_000
+_MAX_REFINEMENTS = 16
 
 _WRITE_ATTEMPTS = 3
 
@@ -39,6 +38,7 @@ class Database(Inputs):
         self.url = url
         self.connections = connections
         self.properties = {"fetchsize": "10000", "batchsize": "10000", **(properties or {})}
+        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
 
     def open(self, spec: TableSpec) -> DataFrame:
         stored = self.scan(spec.name)
@@ -58,12 +58,11 @@ class Database(Inputs):
 
     def key_ranges(self, table: str, key: StructField) -> list[str]:
         """Predicates on the key that split the table evenly; each row meets exactly one."""
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        column = dialect.quoteIdentifier(key.name)
+        column = self._dialect.quoteIdentifier(key.name)
         if key.metadata.get("jdbcClientType", "").upper().endswith("CLOB"):
             # Large objects cannot be compared, but their beginnings place them just as well.
             column = f"CAST({column} AS VARCHAR(255))"
-        cuts = [str(dialect.compileValue(cut)) for cut in self._cuts(table, column)]
+        cuts = [str(self._dialect.compileValue(cut)) for cut in self._cuts(table, column)]
         if not cuts:
             return ["1 = 1"]
         # A row belongs to the first cut above it. That is unambiguous even if the database
@@ -81,22 +80,32 @@ class Database(Inputs):
         if not isinstance(low, str):
             steps = range(1, self.connections)
             return sorted({int(low + (high - low) * step // self.connections) for step in steps})
-        share, shared_length = count / self.connections, len(commonprefix([low, high]))
-        for length in range(shared_length + 2, shared_length + _MAX_PREFIX_GROWTH, 2):
-            prefixes = self._prefix_counts(table, column, length)
-            if len(prefixes) > _ENOUGH_PREFIXES or all(rows <= share for _, rows in prefixes):
-                break
+        share = count / self.connections
         cuts, passed = [], 0
-        for prefix, rows in prefixes:
+        for first, rows in self._small_ranges(table, column, low, high, share):
             if passed >= share * (len(cuts) + 1):
-                cuts.append(prefix)
+                cuts.append(first)
             passed += rows
         return cuts
 
-    def _prefix_counts(self, table: str, column: str, length: int) -> list[Row]:
-        keys = f"SELECT SUBSTR({column}, 1, {length}) AS p FROM {table}"
-        counts = f"SELECT p, COUNT(*) AS n FROM ({keys} WHERE LENGTH({column}) >= {length}) k"
-        return self.scan(f"({counts} GROUP BY p ORDER BY p) t").take(_MAX_PREFIXES)
+    def _small_ranges(
+        self, table: str, column: str, low: str, high: str, share: float, depth: int = 0
+    ) -> Iterator[tuple[str, int]]:
+        """The first key and the rows of each prefix. Only crowded ranges are looked at again."""
+        literal = self._dialect.compileValue
+        length = len(commonprefix([low, high])) + _PREFIX_GROWTH
+        keys = (
+            f"SELECT {column} AS k, SUBSTR({column}, 1, {length}) AS p FROM {table}"
+            f" WHERE {column} BETWEEN {literal(low)} AND {literal(high)}"
+            f" AND LENGTH({column}) >= {length}"
+        )
+        counts = f"SELECT p, MIN(k) AS lo, MAX(k) AS hi, COUNT(*) AS n FROM ({keys}) s"
+        prefixes = self.scan(f"({counts} GROUP BY p ORDER BY p) t").take(_MAX_PREFIXES)
+        for _, first, last, rows in prefixes:
+            if rows > share and first != last and depth < _MAX_REFINEMENTS:
+                yield from self._small_ranges(table, column, first, last, share, depth + 1)
+            else:
+                yield first, rows
 
 
 class DatabaseTable:
@@ -108,7 +117,7 @@ class DatabaseTable:
         self._copy: DataFrame | None = None
 
     def read(self) -> DataFrame:
-        """The stored rows, fetched once after each write."""
+        """The stored rows: those just written, or else fetched once."""
         if self._copy is None:
             self._copy = self.database.read(self.spec)
         return self._copy
@@ -131,6 +140,7 @@ class DatabaseTable:
             self._write(rows, "overwrite")
             (found,) = self.database.scan(f"(SELECT COUNT(*) AS n FROM {self.spec.name}) t").first()
             if found == expected:
+                self._copy = rows
                 return True
         raise RuntimeError(f"{self.spec.name} holds {found} rows after writing {expected}")
 

@@ -51,13 +51,14 @@ class ReportExport:
             folder.rename(part, self.FILE_NAME)
         return folder.child(self.FILE_NAME)
 
-    def read(self) -> DataFrame:
-        """The rows of the newest export, with lower-case column names."""
-        path, schema = self.path(), EXPORTED_REPORT.schema
+    def read(self, path: str | None) -> DataFrame:
+        """The rows at a path from ``write`` or ``path``, with lower-case column names."""
+        schema = EXPORTED_REPORT.schema
         if path is None:
             rows = small_frame(self.spark, [], schema)
         else:
-            rows = self.spark.read.csv(path, schema, lineSep="\n", **CSV_READ_OPTIONS)
+            options = CSV_READ_OPTIONS | {"lineSep": "\n", "multiLine": True}
+            rows = self.spark.read.csv(path, schema, **options)
         return rows.toDF(*map(str.lower, schema.names))
 
 
@@ -85,15 +86,17 @@ class PayloadFolder:
         """All saved requests, as ``batch_id`` and the JSON text ``payload``."""
         return self._scan(self._current().path)
 
-    def find(self, batch_id: int) -> str | None:
-        """The request of one batch, read from the one file that can hold it."""
+    def between(self, first: int, last: int) -> DataFrame:
+        """The requests of a range of batches, read from the files that can hold them."""
         folder = self._current()
         starts = [int(name.partition("=")[2]) for name in folder.names() if "=" in name]
-        start = max((start for start in starts if start <= batch_id), default=None)
-        if start is None:
-            return None
-        payloads = self._scan(folder.child(f"first_batch={start}"))
-        found = payloads.where(F.col("batch_id") == batch_id).first()
+        earliest = max((start for start in starts if start <= first), default=0)
+        paths = [folder.child(f"first_batch={at}") for at in starts if earliest <= at <= last]
+        return self._scan(paths).where(F.col("batch_id").between(first, last))
+
+    def find(self, batch_id: int) -> str | None:
+        """The request of one batch."""
+        found = self.between(batch_id, batch_id).first()
         return found.payload if found else None
 
     def _current(self) -> Folder:
@@ -102,6 +105,6 @@ class PayloadFolder:
             raise FileNotFoundError("no request payloads have been saved")
         return Folder(self.spark, self.versions.path(current[0]))
 
-    def _scan(self, path: str) -> DataFrame:
+    def _scan(self, path: str | list[str]) -> DataFrame:
         lines = self.spark.read.json(path, "batch_id long, payload string", mode="FAILFAST")
         return lines.select("batch_id", "payload")

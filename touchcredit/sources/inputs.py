@@ -1,13 +1,19 @@
 """Where a job's input tables come from. Every table is checked against its declared schema."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchcredit import schemas
-from touchcredit.schemas import TableSpec
+from touchcredit.schemas import SchemaError, TableSpec
+from touchcredit.sources.stored import ADDED, StoredTable
+
+# A folder of tables, or the output folders of runs followed by such a folder.
+DataDir = str | Sequence[str]
 
 # RFC 4180 with a header that must match the declared columns. Naming a null marker that never
 # occurs makes an empty field null while a quoted empty field stays empty text.
@@ -15,12 +21,12 @@ CSV_READ_OPTIONS = {
     "header": True,
     "enforceSchema": False,
     "escape": '"',
-    "multiLine": True,
     "nullValue": "\0",
     "mode": "FAILFAST",
 }
 
 _NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+_RUN_OUTPUTS = (schemas.CREDITS, schemas.RESPONSES)
 
 
 def _table(spec: TableSpec) -> cached_property:
@@ -41,6 +47,8 @@ class Inputs(ABC):
     cost_corrections = _table(schemas.COST_CORRECTIONS)
     user_links = _table(schemas.USER_LINKS)
     catalog = _table(schemas.CATALOG)
+    region_spend = _table(schemas.REGION_SPEND)
+    region_revenue = _table(schemas.REGION_REVENUE)
 
     def for_run(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Sessions, conversions and costs, opened together so that a bad one fails a run early."""
@@ -56,34 +64,71 @@ class Inputs(ABC):
 
 
 class FolderInputs(Inputs):
-    """A folder with one file or subfolder per table, named ``<table>.<format>``."""
-
-    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
+    """A folder with one file or subfolder per table, named ``<table>.<format>``.
+
+    The output folders of runs may be listed ahead of it. Credits and the call log then come from
+    the first run that has stored them. CSV files are read in splits, unless ``multi_line`` says
+    that their fields may hold line breaks.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: DataDir,
+        file_format: str = "parquet",
+        multi_line: bool = False,
+    ):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        folders = folder if isinstance(folder, (list, tuple)) else [folder]
+        *self.run_folders, self.folder = (str(path).rstrip("/") for path in folders)
         self.file_format = file_format
-        self._options = CSV_READ_OPTIONS if file_format == "csv" else {}
+        self._options = CSV_READ_OPTIONS | {"multiLine": multi_line} if file_format == "csv" else {}
 
     def open(self, spec: TableSpec) -> DataFrame:
+        if run_folder := self._run_folder_with(spec):
+            return StoredTable(self.spark, run_folder, spec).read()
+        path = f"{self.folder}/{spec.name}.{self.file_format}"
         reader = self.spark.read.format(self.file_format).options(**self._options)
         # Self-describing formats are opened as they are: imposing the declared schema on them
         # would turn a missing column into nulls.
         if self.file_format in ("csv", "json"):
             reader = reader.schema(spec.schema).option("mode", "FAILFAST")
-        return reader.load(f"{self.folder}/{spec.name}.{self.file_format}")
+        if self.file_format == "json":
+            _require_fields(self.spark.read.text(path), spec)
+        return reader.load(path)
 
     def stream(self, spec: TableSpec, max_files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that appear in it, in exactly the declared types."""
+        reader = self.spark.readStream.schema(spec.schema)
+        if max_files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        if run_folder := self._run_folder_with(spec):
+            return reader.parquet(f"{run_folder}/{spec.name}/*-{ADDED}")
         try:
             self.read(spec)
         except AnalysisException as error:
             if error.getCondition() != _NO_FILES_YET:
                 raise
-        reader = self.spark.readStream.format(self.file_format).options(**self._options)
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        reader = reader.format(self.file_format).options(**self._options)
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
-        return reader.schema(spec.schema).load(f"{self.folder}/{{{spec.name}}}.{self.file_format}")
+        return reader.load(f"{self.folder}/{{{spec.name}}}.{self.file_format}")
+
+    def _run_folder_with(self, spec: TableSpec) -> str | None:
+        folders = self.run_folders if spec in _RUN_OUTPUTS else []
+        return next((at for at in folders if StoredTable(self.spark, at, spec).exists()), None)
+
+
+def _require_fields(lines: DataFrame, spec: TableSpec) -> None:
+    """Raise ``SchemaError`` for the declared columns that no line of JSON has.
+
+    Writers leave out null fields, so one line is not enough. The search ends once all are seen.
+    """
+    fields = lines.select(F.json_object_keys("value").alias("names")).dropna()
+    missing = list(spec.columns)
+    while missing and (line := fields.where(F.arrays_overlap("names", F.lit(missing))).first()):
+        missing = [name for name in missing if name not in line.names]
+    if missing and not fields.isEmpty():
+        raise SchemaError(f"{spec.name}: " + "; ".join(f"{name} is missing" for name in missing))
 
 
 class CatalogInputs(Inputs):

@@ -4,22 +4,26 @@ Overwriting a Parquet folder first deletes it, so a job that dies midway loses t
 cannot read what it replaces. Here every write goes to a new numbered subfolder, which counts once a
 marker file stands beside it::
 
-    channel_reporting/000001-whole/    000001-whole.done
-    channel_reporting/000002-added/    000002-added.done
+    channel_reporting/000001-whole/      000001-whole.done
+    channel_reporting/000002-added/      000002-added.done
+    channel_reporting/000003-swapped/    000003-swapped.done
 
-A table is its newest ``whole`` version plus the ``added`` ones after it. There is one writer at a
-time. Versions from earlier runs are never deleted.
+A table is its newest ``whole`` version plus the ones after it. A ``swapped`` version also lists the
+keys whose earlier rows no longer count. There is one writer at a time. Versions from earlier runs
+are never deleted.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchcredit.schemas import TableSpec
 from touchcredit.sources.files import Folder
@@ -27,9 +31,12 @@ from touchcredit.sources.workspace import small_frame
 
 WHOLE = "whole"
 ADDED = "added"
+SWAPPED = "swapped"
 
+# Readers of a version's rows pass over a subfolder whose name starts like this.
+_SWAPPED_KEYS = "_keys/rows"
 _DONE = ".done"
-_VERSION = re.compile(r"(\d+)-(whole|added)(?:-([\w-]+))?(?:\.done)?")
+_VERSION = re.compile(r"(\d+)-(whole|added|swapped)(?:-([\w-]+))?(?:\.done)?")
 
 
 class Version(NamedTuple):
@@ -58,7 +65,7 @@ class VersionedFolder:
         return _versions([name for name in self._folder.names() if name.endswith(_DONE)])
 
     def current(self) -> list[Version]:
-        """The newest whole version and all that were added after it."""
+        """The newest whole version and all that came after it."""
         versions = self.committed()
         start = max((at for at, found in enumerate(versions) if found.kind == WHOLE), default=0)
         return versions[start:]
@@ -99,6 +106,14 @@ def _versions(names: list[str]) -> list[Version]:
     return sorted(Version(int(match[1]), match[2], match[3] or "") for match in matches)
 
 
+def matching(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str = "left_semi"
+) -> DataFrame:
+    """The rows that equal some row of ``keys`` in these columns, where null equals null."""
+    wanted = keys.select(*[F.col(name).alias(f"wanted_{name}") for name in on])
+    return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in on], how)
+
+
 class StoredTable:
     """A Parquet table with a declared schema, kept in ``<output_dir>/<table name>``."""
 
@@ -116,7 +131,12 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the returned frame."""
-        return self._scan(self.versions.current())
+        versions = self.versions.current()
+        swaps = [version for version in versions if version.kind == SWAPPED]
+        if not swaps:
+            return self._scan(versions)
+        last = versions.index(swaps[-1])
+        return self._unswapped(versions[:last], swaps).union(self._scan(versions[last:]))
 
     def version(self) -> int:
         """The number of the latest completed write; 0 if there is none."""
@@ -142,6 +162,21 @@ class StoredTable:
             return False
         return self._write(rows, self.versions.reserve(ADDED, tag), unless_empty)
 
+    def swap(self, keys: DataFrame, rows: DataFrame | None = None) -> bool:
+        """Put the rows, if any, in place of all that have one of the keys, in a single commit.
+
+        Keys are values of the table's ``unit`` or, if it has none, of its key. Only they and the
+        new rows are written. Without keys nothing is, and the result is false.
+        """
+        if keys.isEmpty():
+            return False
+        version = self.versions.reserve(SWAPPED)
+        path = self.versions.path(version)
+        (self._scan([]) if rows is None else self.spec.conform(rows)).write.parquet(path)
+        keys.select(*self._unit.names).distinct().write.parquet(f"{path}/{_SWAPPED_KEYS}")
+        self.versions.commit(version)
+        return True
+
     def compact(self) -> None:
         """Rewrite a table of several versions as one."""
         if len(self.versions.current()) > 1:
@@ -156,6 +191,25 @@ class StoredTable:
         self.versions.commit(version)
         return True
 
+    @property
+    def _unit(self) -> StructType:
+        return StructType([self.spec.schema[name] for name in self.spec.unit or self.spec.key])
+
+    def _unswapped(self, versions: list[Version], swaps: list[Version]) -> DataFrame:
+        """The rows of some versions that no later swap has replaced."""
+
+        def keys_of(swap: Version) -> DataFrame:
+            path = f"{self.versions.path(swap)}/{_SWAPPED_KEYS}"
+            keys = self.spark.read.schema(self._unit).parquet(path)
+            return keys.select(F.struct("*").alias("swapped"), F.lit(swap.number).alias("swap"))
+
+        parts = [self._scan([one]).withColumn("version", F.lit(one.number)) for one in versions]
+        rows = reduce(DataFrame.union, parts, self._scan([]).withColumn("version", F.lit(0)))
+        same = [F.col(name).eqNullSafe(F.col("swapped")[name]) for name in self._unit.names]
+        is_replaced = [*same, F.col("version") < F.col("swap")]
+        keys = reduce(DataFrame.union, map(keys_of, swaps))
+        return rows.join(keys, is_replaced, "left_anti").drop("version")
+
     def _scan(self, versions: list[Version]) -> DataFrame:
         if not versions:
             return small_frame(self.spark, [], self.spec.schema)
@@ -188,7 +242,9 @@ class KeyedTable(StoredTable):
         if len(versions) <= 1:
             return self._scan(versions)
         base, changes = self._scan(versions[:1]), self._scan(versions[1:])
-        changed = changes.select(*[F.col(name).alias(f"changed_{name}") for name in self.spec.key])
-        same_key = [F.col(name).eqNullSafe(F.col(f"changed_{name}")) for name in self.spec.key]
-        folded = self.fold(base.join(changed, same_key, "left_semi").unionByName(changes))
-        return base.join(changed, same_key, "left_anti").unionByName(folded)
+        folded = self.fold(matching(base, changes, self.spec.key).unionByName(changes))
+        return matching(base, changes, self.spec.key, "left_anti").unionByName(folded)
+
+    def unfolded(self) -> DataFrame:
+        """The rows of all versions, for readers that pick a few keys and fold only those."""
+        return self._scan(self.versions.current())

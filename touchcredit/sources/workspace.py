@@ -59,7 +59,9 @@ def _new_scratch_path(spark: SparkSession) -> str:
     return f"{folder.child(name)}/rows"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, partition_by: list[str] | None = None
+) -> DataFrame:
     """Compute the rows once, into a scratch table, and read them from there.
 
     The table survives the loss of executors and cuts the lineage. Being Parquet, it also gives
@@ -68,7 +70,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = _new_scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,9 +1,12 @@
 """Crediting conversions as they arrive."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.operators.credits import built_in_credits
+from touchcredit.operators.skew import hot_keys, with_keys
 from touchcredit.schemas import CREDITS, DOUBLE, SESSIONS, TEXT
 from touchcredit.sources.inputs import Inputs
 from touchcredit.streaming.arrivals import first_arrivals
@@ -16,7 +19,8 @@ class ConversionAttribution(StreamJob):
     """Credits each conversion once, against the sessions stored at the time it arrives.
 
     Sessions are a table here, not a second stream: a journey reaches back without limit, so a join
-    of two streams would have to keep every session as state.
+    of two streams would have to keep every session as state. Each micro-batch scans that table
+    once, for its own buyers.
     """
 
     output_mode = "update"
@@ -27,10 +31,17 @@ class ConversionAttribution(StreamJob):
         self.credits = self.table(LABELLED_CREDITS)
 
     def write(self, rows: DataFrame, tag: str) -> None:
-        credits = built_in_credits(self.stored.read(SESSIONS), self.settle(rows))
+        orders = self.settle(rows)
+        sessions = with_keys(self.stored.read(SESSIONS), orders, "user_id", self._hot_users)
+        credits = built_in_credits(self.settle(sessions), orders)
         revenue = F.col("ihc") * F.col("revenue")
         # A conversion passes the stream only once, so inserting its credits is the whole upsert.
         self.credits.append(credits.withColumn("ihc_revenue", revenue), tag=tag)
 
     def result(self) -> DataFrame:
         return self.credits.read()
+
+    @cached_property
+    def _hot_users(self) -> list:
+        """Found once for all micro-batches, as they only decide how rows are spread."""
+        return hot_keys(self.stored.read(SESSIONS), "user_id")

@@ -1,13 +1,13 @@
 """Streams of a scoring service's replies: the credit report and the service's health."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchcredit.functions.measures import totals
+from touchcredit.functions.measures import or_zero, totals
 from touchcredit.operators.revisions import Revised
 from touchcredit.operators.scoring import hourly_health, with_replies
-from touchcredit.operators.skew import hot_keys, lookup, narrow
+from touchcredit.operators.skew import hot_keys, lookup, narrow, with_keys
 from touchcredit.schemas import CONVERSIONS, DOUBLE, INT, LONG, SESSIONS, TEXT, TIMESTAMP, TableSpec
 from touchcredit.sources.inputs import Inputs
 from touchcredit.streaming.job import StreamJob
@@ -17,6 +17,17 @@ _MEASURES = {"credit_rows": LONG, "ihc": DOUBLE, "ihc_revenue": DOUBLE}
 CREDIT_REPORT = TableSpec(
     "credit_report", {"channel_name": TEXT, "date": TEXT, **_MEASURES}, ("channel_name", "date")
 )
+# Sums are kept as decimals, from which a superseded amount vanishes exactly. Amounts too large for
+# that are summed apart.
+_EXACT = T.DecimalType(38, 14)
+_MAX_EXACT = 1e18
+CREDIT_TOTALS = TableSpec(
+    "credit_totals",
+    dict.fromkeys(CREDIT_REPORT.key, TEXT)
+    | dict.fromkeys(_MEASURES, _EXACT)
+    | {f"huge_{name}": DOUBLE for name in _MEASURES},
+    CREDIT_REPORT.key,
+)
 LATEST_REPLIES = Revised(
     TableSpec(
         "latest_replies",
@@ -48,26 +59,39 @@ SCORING_HEALTH = TableSpec(
 class CreditReport(StreamJob):
     """Keeps credit per channel and day, counting only each batch's latest successful reply.
 
-    A reply is joined to sessions and conversions once, and stored as its own few report lines. The
-    report is summed from the lines that count, so superseded credits vanish exactly. Subtracting
-    them would leave floating-point dust behind.
+    A reply is joined to sessions and conversions once, and stored as its own few report lines. A
+    micro-batch adds the lines of its replies to the totals and takes off those they supersede, so
+    it writes only the rows that it touches.
     """
 
     def __init__(self, responses: DataFrame, stored: Inputs, output_dir: str):
         super().__init__(with_replies(responses).where(F.col("failure").isNull()), output_dir)
         self.stored = stored
         self.replies = self.table(LATEST_REPLIES.spec, LATEST_REPLIES.newest)
-        self.report = self.table(CREDIT_REPORT)
+        self.totals = self.table(CREDIT_TOTALS, _summed)
 
     def write(self, rows: DataFrame, tag: str) -> None:
-        replies = rows.select("batch_id", "response_id", "sent_at", "records")
-        replies = self.settle(replies.dropDuplicates(["response_id"]))
-        self.replies.upsert(replies.join(self._lines(replies), "response_id", "left"), tag=tag)
-        lines = self.replies.read().select(F.inline("lines"))
-        self.report.replace(lines.groupBy(*CREDIT_REPORT.key).agg(*totals(*_MEASURES)))
+        reply = F.struct(*LATEST_REPLIES.order, "records")
+        newest = rows.groupBy("batch_id").agg(F.max_by(reply, reply.dropFields("records")))
+        replies = self.settle(newest.toDF("batch_id", "reply").select("batch_id", "reply.*"))
+        held = LATEST_REPLIES.newest(with_keys(self.replies.unfolded(), replies, "batch_id"))
+        sent = F.struct(*LATEST_REPLIES.order)
+        held = held.select("batch_id", sent.alias("held"), F.col("lines").alias("held_lines"))
+        newer = self.settle(
+            replies.drop("records")
+            .join(self._lines(replies), "response_id", "left")
+            .join(held, "batch_id", "left")
+            .where(F.col("held").isNull() | (F.col("held") < sent))
+        )
+        # The totals go first: once the replies are stored, a replay finds nothing newer.
+        changes = _signed(newer, "lines", 1).union(_signed(newer, "held_lines", -1))
+        self.totals.upsert(changes, tag=tag)
+        self.replies.append(newer, tag=tag)
 
     def result(self) -> DataFrame:
-        return self.report.read()
+        whole = {name: F.col(name).cast("double") + F.col(f"huge_{name}") for name in _MEASURES}
+        measures = [whole[name].cast(kind).alias(name) for name, kind in _MEASURES.items()]
+        return self.totals.read().where("credit_rows > 0").select(*CREDIT_REPORT.key, *measures)
 
     def _lines(self, replies: DataFrame) -> DataFrame:
         """Each reply's credit per channel and day, as an array no longer than its records."""
@@ -92,6 +116,23 @@ class CreditReport(StreamJob):
         )
 
 
+def _signed(replies: DataFrame, lines: str, sign: int) -> DataFrame:
+    """A column of report lines as rows of ``CREDIT_TOTALS``, to be added or taken off."""
+
+    def parts(name: str) -> list[Column]:
+        amount = sign * F.col(name)
+        is_huge = F.abs(amount) >= _MAX_EXACT
+        exact, huge = (or_zero(F.when(applies, amount)) for applies in (~is_huge, is_huge))
+        return [exact.cast(_EXACT).alias(name), huge.alias(f"huge_{name}")]
+
+    amounts = [part for name in _MEASURES for part in parts(name)]
+    return replies.select(F.inline(lines)).select(*CREDIT_REPORT.key, *amounts)
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*CREDIT_REPORT.key).agg(*totals(*rows.drop(*CREDIT_REPORT.key).columns))
+
+
 class ScoringHealth(StreamJob):
     """Keeps the service's failure rate and response times per hour."""
 
