@@ -3,7 +3,9 @@ import datetime
 import pytest
 
 from tests.support import SHOP, assert_rows, history_of, inputs_of, many_sessions, order, session
-from touchcredit.operators import journeys, paths
+from touchcredit.operators import journeys
+from touchcredit.operators.history import History
+from touchcredit.schemas import CONVERSIONS, SESSIONS
 from touchcredit.operators.history import History
 
 
@@ -90,9 +92,9 @@ def test_a_null_flag_stops_only_if_it_is_in_a_journey(spark, build):
         build(history_of(spark, sessions, [order("c", "u", "2024-01-02 10:00:00")]))
 
 
-def test_frequent_sets_refuse_a_result_too_large_to_list(spark):
-    at = "2024-01-01 10:00:00"
-    sessions = [session(f"s{n}", "u", at, f"channel {n}") for n in range(40)]
-    history = history_of(spark, sessions, [order(f"c{n}", "u", at) for n in range(10)])
-    with pytest.raises(ValueError, match="higher min_support"):
-        paths.frequent_sets(history)
+def test_many_sessions_times_many_orders_are_split_although_neither_is_hot(spark):
+    at = ("'u'", "'2024-01-01'", "'10:00:00'")
+    rows = spark.range(40_000)
+    sessions = rows.selectExpr("string(id)", *at, "'Search'", "0", "0", "0").toDF(*SESSIONS.columns)
+    history = History(sessions, rows.selectExpr("string(id)", *at, "1D").toDF(*CONVERSIONS.columns))
+    assert history.order_lanes["u"] * (len(history.session_slices.cuts.get("u", [])) + 1) > 30

@@ -21,12 +21,12 @@ from tests.support import (
     session,
     sql_rows,
 )
-from touchcredit.models import markov, media_mix, propensity, segments, spend, surrogate
+from touchcredit.models import markov, media_mix, propensity, segments, shapley, spend, surrogate
 from touchcredit.operators import identity, sampling
 from touchcredit.operators.history import History
 from touchcredit.queries import journeys, models, reports, users
 from touchcredit.queries.definitions import definition
-from touchcredit.schemas import CONVERSIONS, CREDITS
+from touchcredit.schemas import CATALOG, CONVERSIONS, CREDITS
 from touchcredit.sources.inputs import FolderInputs
 from touchcredit.sources.stored import StoredTable
 from touchcredit.sources.workspace import small_frame
@@ -106,6 +106,34 @@ def test_shapley_values_equal_the_mean_gain_over_all_orders_of_joining(spark, aw
     expected = [(group, count, values[group]) for group, count in members.items()]
     assert_rows(models.shapley_group_attribution(spark, awkward_dir), expected)
 
+    shop = FolderInputs(spark, awkward_dir)
+    catalog = with_unused_groups(shop.catalog)
+    in_blocks = shapley.group_values(shop.sessions, shop.conversions, catalog, block_bits=1)
+    assert_rows(in_blocks, expected)
+
+
+def with_unused_groups(catalog):
+    unused = [(f"unused {n}", f"group {n}", True) for n in range(300)]
+    return catalog.union(frame(catalog.sparkSession, CATALOG, unused))
+
+
+def test_equal_players_share_the_rate_equally_however_many_they_are(spark):
+    at, names = "2024-01-01 10:00:00", [f"unused {n}" for n in range(22)]
+    visits = [session(name, name, at, name) for name in names]
+    history = history_of(spark, visits, [order(name, name, at) for name in names])
+    catalog = with_unused_groups(frame(spark, CATALOG, []))
+    found = shapley.group_values(history.sessions, history.conversions, catalog)
+    assert_rows(found, [(f"group {n}", 1, 1 / 22) for n in range(22)])
+
+
+def test_segments_ignore_unused_groups_and_the_number_of_scans(spark, awkward_dir, monkeypatch):
+    shop = FolderInputs(spark, awkward_dir)
+    plain = segments.segment_journeys(History.of(shop), shop.catalog)
+    monkeypatch.setattr(segments, "_GROUPS_PER_SCAN", 2)
+    padded = segments.segment_journeys(History.of(shop), with_unused_groups(shop.catalog))
+    assert_rows(padded.journeys, plain.journeys)
+    assert_rows(padded.profiles, plain.profiles)
+
 
 LABELLED = (
     "{{phase_fractions of touchpoints}} JOIN (SELECT conv_id, session_id, avg(ihc) AS label"
@@ -332,6 +360,30 @@ def test_the_media_mix_moves_budget_to_the_channel_that_works(spark):
     moved = works.proposed_daily_cost - works.daily_cost
     assert moved > 25 and idle.daily_cost - idle.proposed_daily_cost == pytest.approx(moved)
 
+    strays = [("idle", datetime.date(year, 12, 31), True, 50.0, None) for year in (1970, 9999)]
+    with_strays = media_mix.plan_budget(small_frame(spark, daily + strays, DAILY), conversions)
+    proposals = [row.proposed_daily_cost for row in with_strays.orderBy("channel").collect()]
+    assert proposals == pytest.approx([idle.proposed_daily_cost, works.proposed_daily_cost], 0.02)
+
+
+def test_a_few_days_give_the_real_mean_cost_and_no_fit(spark):
+    daily = [("a", day(n), True, cost, None) for n, cost in enumerate([9.0, -3.0, 0.0])]
+    found = media_mix.plan_budget(small_frame(spark, daily, DAILY), frame(spark, CONVERSIONS, []))
+    assert_rows(found, [("a", 2.0, 2.0, False, *[None] * 7)])
+
+
+def test_no_budget_moves_without_beating_the_baseline(spark, data_dir):
+    rows = models.media_mix_budget(spark, data_dir).collect()
+    assert rows and not any(row.beats_baseline for row in rows)
+    assert all(row.proposed_daily_cost == row.daily_cost and row.holdout_error for row in rows)
+
+
+def test_regions_that_spend_differently_reveal_the_curves(spark, data_dir):
+    rows = models.regional_media_mix(spark, data_dir).toPandas()
+    assert rows.beats_baseline.all() and (rows.holdout_error < rows.baseline_holdout_error).all()
+    assert rows.proposed_daily_cost.sum() == pytest.approx(rows.daily_cost.sum())
+    assert rows.proposed_daily_revenue.sum() > rows.daily_revenue.sum()
+
 
 @pytest.mark.parametrize("ceilings", [(0, 0, 0), (5, 0, 0), (0, 900, 0), (40, 90, 70), (1, 1, 900)])
 def test_no_other_split_of_the_budget_earns_more(ceilings):

@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import physical_plan, settings
-from touchcredit.queries import audits, credits, journeys, reports, scoring
+from touchcredit.queries import audits, credits, journeys, reports, runs, scoring
 
 
 @pytest.fixture
@@ -61,4 +62,29 @@ def test_totals_over_journeys_never_pair_sessions_with_orders(spark, data_dir, l
 
 
 def test_each_reply_is_parsed_once(spark, data_dir):
-    assert physical_plan(scoring.response_outcomes(spark, data_dir)).count("parseJson") == 1
+    plan = physical_plan(scoring.response_outcomes(spark, data_dir))
+    assert plan.count("StructField(seal") == plan.count("StructField(~ihc") == 1
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all that is written as Parquet while the test runs."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+def test_a_run_scans_the_sessions_to_plan_to_score_and_to_report(spark, data_dir, written_plans):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        runs.attribution_run(spark, data_dir)
+    assert "".join(written_plans).count("session_sources.parquet") == 3
+
+
+def test_archives_are_opened_where_they_are_read(spark, data_dir, written_plans):
+    runs.snapshot_setup(spark, data_dir)
+    assert "content" in written_plans[0] and "Exchange" not in written_plans[0]

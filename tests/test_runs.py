@@ -17,10 +17,12 @@ from tests.support import (
 )
 from touchcredit.__main__ import main
 from touchcredit.operators.batching import Limits
+from touchcredit.operators.calls import ScoringService
 from touchcredit.operators.reporting import CostMode
-from touchcredit.operators.scoring import BuiltInModel, Scores, ScoringService
+from touchcredit.operators.scoring import BuiltInModel, Scores
 from touchcredit.plans.attribution import Outputs, Settings, run_attribution
 from touchcredit.plans.resume import ResumableRun
+from touchcredit.queries import audits, reports
 from touchcredit.schemas import CREDITS, SchemaError
 
 ONE_PER_BATCH = Settings(limits=Limits(max_conversions=1))
@@ -79,7 +81,7 @@ def test_a_run_without_credits_keeps_and_reports_the_stored_ones(spark, shop, ou
 def test_empty_inputs_give_an_empty_report_and_no_csv(spark, outputs):
     result = run_attribution(inputs_of(spark, **dict.fromkeys(SHOP, [])), outputs)
     assert result.report.isEmpty() and result.export_path is None
-    assert outputs.export.read().isEmpty() and outputs.payloads.read().isEmpty()
+    assert outputs.export.path() is None and outputs.payloads.read().isEmpty()
 
 
 def test_a_missing_column_stops_the_run_before_anything_is_stored(shop, outputs, tmp_path):
@@ -146,3 +148,37 @@ def test_the_command_line_runs_a_period(spark, tmp_path, capsys):
     assert Path(capsys.readouterr().out.strip()).is_file()
     credits = Outputs.in_folder(spark, target).credits.read()
     assert_rows(credits, [row for row in SHOP_CREDITS if row[0] != "c2"])
+
+
+def test_a_partial_report_shows_what_is_pending_and_can_be_completed(shop, outputs, caplog):
+    run = ResumableRun(shop, outputs, half_credit_service(failing="c1"), waves=1)
+    assert not run.proceed(publish_partial=True) and "the report is partial" in caplog.text
+    assert_rows(run.unfinished.read().select("batch_id", "status_code"), [(2, 500)])
+    pending = run.report().where("pending_touchpoints = 1").select("channel_name", "ihc")
+    assert_rows(pending, [("Search", 0.5), ("Email", 0.0)])
+    assert outputs.export.path()
+
+    run = ResumableRun(shop, outputs, half_credit_service(failing=None), waves=1)
+    assert run.proceed() and outputs.calls.read().count() == 4
+    assert_rows(run.report().groupBy().sum("ihc", "pending_touchpoints"), [(1.5, 0)])
+
+
+def test_later_stages_and_queries_work_on_a_runs_own_tables(spark, tmp_path, capsys):
+    stale = {"attribution_customer_journey": [("c1", "s4", 0.2)]}
+    source, target = write_tables(tmp_path / "in", **SHOP, **stale), str(tmp_path / "out")
+    assert [main([source, target, "--stage", stage]) for stage in ("run", "report")] == [0, 0]
+    assert [main(["nowhere", target, "--stage", stage]) for stage in ("audit", "export")] == [0, 0]
+    exported = Outputs.in_folder(spark, target).export.read(capsys.readouterr().out.split()[-1])
+    assert_rows(exported.drop("cpo", "roas"), SHOP_REPORT)
+
+    assert audits.credit_sum_audit(spark, source).count() == 1
+    assert audits.credit_sum_audit(spark, [target, source]).isEmpty()
+    assert_rows(reports.channel_report_export(spark, source, target), exported)
+
+
+def test_an_empty_report_never_shows_an_earlier_export(spark, tmp_path, capsys):
+    target, empty = str(tmp_path / "out"), dict.fromkeys([*SHOP, CREDITS.name], [])
+    main([write_tables(tmp_path / "full", **SHOP), target])
+    main([write_tables(tmp_path / "empty", **empty), target])
+    assert capsys.readouterr().out.endswith("The report is empty.\n")
+    assert reports.channel_report_export(spark, str(tmp_path / "empty"), target).isEmpty()

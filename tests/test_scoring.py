@@ -1,16 +1,23 @@
 """Replies, calls and the HTTP client. Bodies, the address and the key are made up for the tests."""
 
+import datetime
 import io
 import json
+import time
 import urllib.error
 import urllib.response
+from itertools import accumulate
 
 import pytest
 
-from tests.support import assert_rows, frame
+from tests.support import SHOP, assert_rows, frame, write_tables
 from touchcredit.operators import scoring
+from touchcredit.operators.calls import CALLS, ScoringService
+from touchcredit.queries import streams
+from touchcredit.queries.scoring import response_outcomes, scoring_call_log, scoring_retry_queue
 from touchcredit.schemas import RESPONSES
 from touchcredit.sources.service import HttpEndpoint
+from touchcredit.sources.stored import StoredTable
 from touchcredit.sources.workspace import small_frame
 
 GOOD = '{"value": [{"conversion_id": "c", "session_id": "s", "ihc": 1}]}'
@@ -22,8 +29,10 @@ def responses(spark, replies):
 
 def test_each_kind_of_reply_gets_its_outcome(spark):
     broken = [None, "", "[]", "null", '"{}"', GOOD[:-1], GOOD + " x", "{},{}", "{}] ", "{'a': 1}"]
+    broken += ['{"a": "x', '{},{"seal":true}]', '{"a": NaN}', '{"a": 1, "a": 2', '{"a": [1,]}']
     cases = [((200, body), "bad_body") for body in broken]
     cases += [((200, body), "empty") for body in ["{}", '\n{"value": 3} ', '{"value": [1, []]}']]
+    cases += [((200, body), "empty") for body in ['{"value": "[{}]"}', '{"value": ["{}", null]}']]
     cases += [((None, GOOD), "no_reply"), ((206, GOOD), "bad_status"), ((200, GOOD), "scored")]
     found = scoring.response_outcomes(responses(spark, [reply for reply, _ in cases]))
     expected = [(n, outcome) for n, (_, outcome) in enumerate(cases)]
@@ -43,7 +52,77 @@ def test_records_are_taken_as_they_are(spark):
     assert found.collect() == expected + [(None, None, None)] * 2
 
 
-def test_a_failed_call_costs_only_its_own_batch_and_none_is_repeated(spark):
+def test_of_repeated_keys_the_last_wins_in_tables_and_streams(spark, tmp_path):
+    record = '{"conv_id": "c1", "session_id": "s1", "ihc": 0.25}'
+    bodies = [
+        f'{{"value": [{record}, {record}], "value": [{record}]}}',
+        f'{{"value": [{record}], "meta": {{"a": 1, "a": 2}}}}',
+        f'{{"value": [{{"session_id": 7, "ihc": "x", {record[1:]}]}}',
+    ]
+    log = [(n, n, datetime.datetime(2024, 1, 1), 1, 200, body) for n, body in enumerate(bodies)]
+    assert_rows(scoring.response_credits(frame(spark, RESPONSES, log)), [("c1", "s1", 0.25)] * 3)
+    folder = write_tables(tmp_path, **SHOP, scoring_responses=log)
+    report = streams.stream_credit_report(spark, folder)
+    assert_rows(report, [("Search", "2024-01-01", 3, 0.75, 75.0)])
+
+
+@pytest.fixture
+def call_log(spark, tmp_path):
+    return StoredTable(spark, str(tmp_path), CALLS)
+
+
+def numbered_payloads(spark, count):
+    return spark.range(1, count + 1).selectExpr("id AS batch_id", "string(id) AS payload")
+
+
+@pytest.mark.parametrize("concurrency", [3, 40])
+def test_no_more_calls_are_in_flight_than_allowed(spark, call_log, concurrency):
+    def endpoint(payload, conversion_type):
+        started = time.time()
+        time.sleep(0.1)
+        return 200, json.dumps({"span": [started, time.time()]})
+
+    service = ScoringService(endpoint, "orders", concurrency)
+    calls = service.send(numbered_payloads(spark, 8 * concurrency), call_log).collect()
+    steps = sorted(step for call in calls for step in zip(json.loads(call.body)["span"], (1, -1)))
+    assert 1 < max(accumulate(change for _, change in steps)) <= concurrency
+
+
+def test_a_crash_loses_no_more_than_one_wave_of_calls(spark, call_log, tmp_path):
+    made = tmp_path / "calls.txt"
+
+    def endpoint(payload, conversion_type):
+        with made.open("a") as lines:
+            lines.write("call\n")
+        if len(made.read_text().split()) > 40:
+            raise SystemExit("made-up crash")
+        return 200, GOOD
+
+    service = ScoringService(endpoint, "orders", concurrency=2, calls_per_thread=4)
+    with pytest.raises(Exception, match="made-up crash"):
+        service.send(numbered_payloads(spark, 80), call_log)
+    assert 40 - 16 <= call_log.read().count() <= 40
+
+
+def test_the_call_log_feeds_the_jobs_on_replies_and_keeps_earlier_runs(spark, tmp_path):
+    data, run = write_tables(tmp_path / "in", **SHOP), str(tmp_path / "out")
+
+    def recovering(payload, conversion_type, attempt):
+        return (200, GOOD) if attempt > 1 else (503, "")
+
+    first = scoring_call_log(spark, data, lambda *request: (200, "<p>"), "orders", run, attempts=2)
+    assert_rows(first, [(1, attempt, 200, "bad_body", 0, 0, True) for attempt in (1, 2)])
+    assert_rows(scoring_retry_queue(spark, [run, data]).select("batch_id", "attempts"), [(1, 2)])
+
+    both = scoring_call_log(spark, data, recovering, "orders", run)
+    outcomes = list(enumerate(["bad_body", "bad_body", "bad_status", "scored"], 1))
+    assert_rows(both.where("NOT queued").select("attempt", "outcome"), outcomes)
+    assert_rows(response_outcomes(spark, [run, data]).select("response_id", "outcome"), outcomes)
+    health = streams.stream_scoring_health(spark, [run, data])
+    assert_rows(health.groupBy().sum("calls", "failures"), [(4, 3)])
+
+
+def test_a_failed_call_costs_only_its_own_batch_and_none_is_repeated(spark, call_log):
     calls = spark.sparkContext.accumulator(0)
     replies = {"good": (200, GOOD), "down": (500, "oops"), "html": (200, "<p>"), "odd": ("OK", {})}
 
@@ -53,7 +132,7 @@ def test_a_failed_call_costs_only_its_own_batch_and_none_is_repeated(spark):
 
     requests = enumerate([*replies, "unknown"], 1)
     payloads = small_frame(spark, requests, "batch_id long, payload string")
-    log = scoring.ScoringService(endpoint, "orders").send(payloads)
+    log = ScoringService(endpoint, "orders").send(payloads, call_log)
     scores = scoring.Scores.from_responses(log)
 
     assert_rows(scores.credits, [(1, "c", "s", 1.0)])

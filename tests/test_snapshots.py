@@ -84,7 +84,8 @@ def test_each_archive_gets_its_state_and_only_sound_ones_load(spark, shops):
         (zipped[:60] + bytes(20) + zipped[80:], ("bad_archive", None, *nothing)),
     ]
     manifest = shops.load(archives(spark, [content for content, _ in cases]))
-    assert_rows(manifest.drop("file_name"), [(n, *entry) for n, (_, entry) in enumerate(cases)])
+    manifest = manifest.drop("file_name", "unreadable_values")
+    assert_rows(manifest, [(n, *entry) for n, (_, entry) in enumerate(cases)])
     assert [table.read().count() for table in shops.inputs] == [28, 16, 2_515]
     assert shops.rejected().count() == 8
     assert shops.credits.exists() and shops.report.read().isEmpty()
@@ -110,15 +111,36 @@ def test_archives_are_read_from_files(spark, shops, tmp_path):
     assert_rows(shops.load(read_archive_files(spark, str(inbox))).select("state"), [("loaded",)])
 
 
-def test_the_stripes_of_a_large_archive_add_up_to_its_tables(spark):
-    content = archive({"a.db": database(SHOP)})
-    unpacked = unpack(archives(spark, [content]), stripe_bytes=len(content) // 5)
-    assert unpacked_table(unpacked, MANIFEST).count() == 1
-    assert unpacked.where("session_sources IS NOT NULL").count() == 4
+def test_a_database_too_large_to_open_is_listed_and_spares_the_others(spark):
+    large = database(SHOP | {"session_costs": [(f"s{n}", 1.0) for n in range(2_500)]})
+    contents = [archive({"a.db": image}) for image in (database(SHOP), large)]
+    unpacked = unpack(archives(spark, contents), max_database_bytes=len(large) - 1)
+    states = unpacked_table(unpacked, MANIFEST).select("archive_id", "state")
+    assert_rows(states, [(0, "loaded"), (1, "too_large")])
     for spec in RUN_INPUTS:
         assert_rows(unpacked_table(unpacked, spec).drop("archive_id"), SHOP[spec.name])
 
 
+def test_values_that_do_not_convert_are_null_and_counted(spark, shops):
+    flags, costs = ["1", 1.0, "yes", 2**31, 0.5, None], ["1.5", 2, "1e2", "free", "3 euros", None]
+    tables = {
+        "session_sources": [(str(n), *[None] * 4, flag, 0, 0) for n, flag in enumerate(flags)],
+        "session_costs": [(str(n), cost) for n, cost in enumerate(costs)],
+    }
+    manifest = shops.load(archives(spark, [archive({"a.db": database(SHOP | tables)})]))
+    sessions, _, loaded_costs = (table.read().collect() for table in shops.inputs)
+    assert [row.holder_engagement for row in sorted(sessions)] == [1, 1, None, None, None, None]
+    assert [row.cost for row in sorted(loaded_costs)] == [1.5, 2.0, 100.0, None, None, None]
+    assert manifest.first().unreadable_values == 5
+
+
+def test_a_shop_with_a_null_flag_is_listed_and_spares_the_others(spark, shops):
+    flaws = ["", "UPDATE session_sources SET closer_engagement = NULL WHERE session_id = 's2'"]
+    shops.load(archives(spark, [archive({"a.db": database(SHOP, flaw)}) for flaw in flaws]))
+    assert_rows(shops.attribute().drop("cpo", "roas"), [(0, *row) for row in SHOP_REPORT])
+    assert_rows(shops.rejected().select("archive_id", "state"), [(1, "null_flag")])
+
+
 def test_one_archive_serves_as_the_inputs_of_a_run(spark, tmp_path):
     (tmp_path / "shop.zip").write_bytes(archive({"a.db": database(SHOP)}))
     (tmp_path / "notes.zip").write_bytes(archive({"about.txt": ""}))

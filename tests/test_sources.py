@@ -9,7 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import ODD_NAMES
-from tests.support import SHOP, SHOP_CREDITS, SHOP_REPORT, assert_rows, frame, inputs_of, session
+from tests.support import (
+    SHOP,
+    SHOP_CREDITS,
+    SHOP_REPORT,
+    assert_rows,
+    frame,
+    inputs_of,
+    session,
+    settings,
+)
 from touchcredit.operators.reporting import with_ratios
 from touchcredit.plans.attribution import Settings, run_in_database
 from touchcredit.schemas import CONVERSIONS, COSTS, CREDITS, REPORT, SchemaError
@@ -51,6 +60,25 @@ def test_csv_json_and_catalog_tables_are_read_alike(spark, tmp_path):
     assert_rows(CatalogInputs(spark, "global_temp").costs, rows)
 
 
+def test_json_needs_each_column_in_some_line(spark, tmp_path):
+    costs = tmp_path / "session_costs.json"
+    costs.write_text('{"session_id": "a"}\n{"session_id": "b", "price": 1}\n')
+    with pytest.raises(SchemaError, match="session_costs: cost is missing"):
+        FolderInputs(spark, tmp_path, "json").read(COSTS)
+    costs.write_text('{"session_id": "a"}\n{"cost": null}\n')
+    assert_rows(FolderInputs(spark, tmp_path, "json").costs, [("a", None), (None, None)])
+
+
+def test_csv_is_read_in_splits_unless_fields_span_lines(spark, tmp_path):
+    costs = tmp_path / "session_costs.csv"
+    costs.write_text("session_id,cost\n" + "a,1\n" * 1_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        splits = FolderInputs(spark, tmp_path, "csv").costs.groupBy(F.spark_partition_id()).count()
+        assert_rows(splits.agg(F.count("*"), F.sum("count")), [(4, 1_000)])
+    costs.write_text('session_id,cost\n"a\nb",1\n')
+    assert_rows(FolderInputs(spark, tmp_path, "csv", multi_line=True).costs, [("a\nb", 1.0)])
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
@@ -104,6 +132,16 @@ class TestStoredTable:
         assert [version.number for version in later.versions.committed()] == [1, 3]
         assert_rows(table.read(), [("a", 1.0), ("b", 2.0)])
 
+    def test_swaps_replace_and_delete_by_key(self, spark, table):
+        def rows(*pairs):
+            return frame(spark, COSTS, pairs)
+
+        table.append(rows(("b", 1.0), (None, 1.0)))
+        table.swap(rows(("a", 0.0), (None, 0.0)), rows(("a", 2.0), ("a", 3.0)))
+        table.append(rows((None, 4.0)))
+        assert table.swap(rows(("b", 0.0))) and not table.swap(rows())
+        assert_rows(table.read(), [("a", 2.0), ("a", 3.0), (None, 4.0)])
+
     def test_upserts_fold_by_key_with_null_as_a_key(self, spark, tmp_path):
         def summed(rows):
             return rows.groupBy("session_id").agg(F.sum("cost").alias("cost"))
@@ -123,7 +161,7 @@ def test_names_and_numbers_survive_the_export(spark, tmp_path):
         _, *lines = csv.reader(file)
     assert lines[0] == ["Search", "", "2.0", "-1.0", "1.0", "", "0.5"]
     assert [line[0] for line in lines[1:]] == sorted(name or "" for name in names)
-    assert set(export.read().collect()) == set(report.collect())
+    assert set(export.read(export.path()).collect()) == set(report.collect())
 
 
 class TestDatabase:

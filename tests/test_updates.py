@@ -1,14 +1,26 @@
 """Merges and upkeep jobs: order of arrival does not matter, and repeating them changes nothing."""
 
 import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import awkward
-from tests.support import SHOP, SHOP_CREDITS, assert_rows, frame, sql_rows, write_tables
+from tests.support import (
+    SHOP,
+    SHOP_CREDITS,
+    assert_rows,
+    frame,
+    order,
+    session,
+    sql_rows,
+    write_tables,
+)
 from touchcredit.operators import audits
 from touchcredit.plans import ingest
-from touchcredit.queries import updates
+from touchcredit.queries import runs, streams, updates
 from touchcredit.queries.definitions import definition
 from touchcredit.schemas import CREDITS, REPORT
 from touchcredit.sources.stored import StoredTable
@@ -89,6 +101,72 @@ def test_a_second_restatement_writes_nothing(spark, awkward_dir, tmp_path):
     assert first.where("cost != old_cost").count() > 0 == second.where("cost != old_cost").count()
 
 
+LOGS = ("session_feed", "conversion_changes", "cost_corrections")
+
+
+def test_updates_in_parts_equal_one_and_a_repeat_changes_nothing(spark, awkward_dir, tmp_path):
+    tables, output = awkward.tables(), tmp_path / "out"
+    for part in (1, 0):
+        logs = {name: tables[name][part::2] for name in LOGS}
+        folder = write_tables(tmp_path / str(part), **tables | logs)
+        runs.incremental_update_run(spark, folder, str(output))
+    files = set(output.glob("*/*"))
+    report = runs.incremental_update_run(spark, awkward_dir, str(output))
+    assert {file.parent.name for file in set(output.glob("*/*")) - files} == {"export"}
+    assert_rows(report, sql_rows(awkward_dir, definition("incremental_update_run")))
+    first = "SELECT conv_id, session_id, ihc FROM {{rounded_credits of touchpoints_after_update}}"
+    assert_rows(StoredTable(spark, str(output), CREDITS).read(), sql_rows(awkward_dir, first))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        updates.late_session_rescore,
+        updates.credits_upsert,
+        updates.report_restatement,
+        runs.incremental_update_run,
+        streams.stream_conversion_attribution,
+        streams.stream_credit_report,
+    ],
+)
+def test_a_change_to_one_user_writes_only_a_few_rows(spark, skewed, tmp_path, monkeypatch, query):
+    def reply(number, n):
+        body = f'{{"value": [{{"conv_id": "c{n}", "session_id": "s{n}", "ihc": 1}}]}}'
+        return number, n, noon, 1, 200, body
+
+    users, noon, at = range(2_000), datetime.datetime(2024, 2, 1, 12), "2024-01-01 10:00:00"
+    folder = write_tables(
+        tmp_path / "in",
+        session_sources=[session(f"s{n}", f"u{n}", at, f"channel {n}") for n in users],
+        conversions=[order(f"c{n}", f"u{n}", at) for n in users],
+        session_costs=[(f"s{n}", 1.0) for n in users],
+        attribution_customer_journey=[(f"c{n}", f"s{n}", 1.0) for n in users],
+        # Only a stream skips the replies it has seen; for a batch job they are the change itself.
+        scoring_responses=[reply(n, n) for n in users if query is streams.stream_credit_report],
+        **dict.fromkeys(LOGS, []),
+    )
+    query(spark, folder, str(tmp_path / "out"))
+
+    write_tables(
+        folder,
+        conversions=[order("new", "u0", at)],
+        scoring_responses=[reply(9_999, 0)],
+        session_feed=[(1, noon, "late,u0,2024-01-01,09:00:00,channel 0,0,0,0")],
+        conversion_changes=[(1, noon, "delete", "c0", None, None, None, None)],
+        cost_corrections=[(1, noon, "s0", 5.0)],
+    )
+    written, write = [], DataFrameWriter.parquet
+
+    def counting(writer, path, **options):
+        write(writer, path, **options)
+        files = Path(path.removeprefix("file:")).glob("*.parquet")
+        written.extend(pq.read_metadata(file).num_rows for file in files)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    query(spark, folder, str(tmp_path / "out"))
+    assert 0 < sum(written) < 100
+
+
 def test_sums_exactly_at_the_tolerance_pass(spark):
     shares = {"low": [0.98], "edge": [0.33] * 3, "top": [0.91, 0.1], "high": [1.02], "none": [None]}
     rows = [(name, "s", share) for name, found in shares.items() for share in found]
