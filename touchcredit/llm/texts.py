@@ -32,9 +32,11 @@ def spare_name(rows: DataFrame, name: str) -> str:
 
 def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Add a column from rows of ``doc_id``, ``text_hash`` and a value; null where there is none."""
-    owner, digest = spare_name(docs, "owner_id"), spare_name(docs, "owner_hash")
-    same = F.col("doc_id").eqNullSafe(F.col(owner)) & (F.xxhash64("text") == F.col(digest))
-    return docs.join(findings.toDF(owner, digest, name), same, "left").drop(owner, digest)
+    owner, digest, own = (spare_name(docs, base) for base in ("owner_id", "owner_hash", "own_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col(owner)) & (F.col(own) == F.col(digest))
+    # Hashing ahead of the join keeps the texts out of its shuffle if nothing else needs them.
+    hashed = docs.withColumn(own, text_hash())
+    return hashed.join(findings.toDF(owner, digest, name), same, "left").drop(owner, digest, own)
 
 
 def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
