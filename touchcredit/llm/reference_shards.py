@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.llm import arrays
+from touchcredit.llm.sieve import sieve
 from touchcredit.llm.texts import bounded_batches
 from touchcredit.llm.words import Words
-from touchcredit.operators.skew import lookup
+from touchcredit.operators.skew import hot_keys, lookup
 from touchcredit.sources.workspace import materialize
 
 PASSAGE = ["doc_id", "text_hash", "start"]
@@ -96,8 +97,7 @@ def shared_excerpts(passages: DataFrame, anchoring: Anchoring) -> DataFrame:
         )
         .where("owner < latest")
     )
-    if owners.isEmpty():
-        stretches = stretches.limit(0)
+    shared, _ = sieve(stretches, owners, "anchor")
     route = F.struct(
         F.xxhash64("owner", F.floor(F.col("owner_first") / _SECTION_WINDOWS)).alias("home"),
         F.expr("doc_id = owner AND first = owner_first").alias("is_reference"),
@@ -105,12 +105,13 @@ def shared_excerpts(passages: DataFrame, anchoring: Anchoring) -> DataFrame:
         "windows",
     )
     routes = materialize(
-        lookup(stretches, owners, "anchor", "inner")
+        lookup(shared, owners, "anchor", "inner", hot_keys(stretches, "anchor"))
         .groupBy(PASSAGE)
         .agg(F.sort_array(F.collect_set(route)).alias("routes"))
     )
     schema = f"{PASSAGE_SCHEMA}, text binary, words long, is_reference boolean, home long"
-    return passages.join(routes, PASSAGE).mapInArrow(anchoring.cut, schema)
+    routed, _ = sieve(passages, routes, "doc_id")
+    return routed.join(routes, PASSAGE).mapInArrow(anchoring.cut, schema)
 
 
 def _chained(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:

@@ -28,7 +28,8 @@ from touchcredit.llm import arrays
 from touchcredit.llm.automaton import SuffixAutomaton
 from touchcredit.llm.lanes import probe_shards
 from touchcredit.llm.reference_shards import PASSAGE, PASSAGE_SCHEMA, Anchoring, shared_excerpts
-from touchcredit.llm.texts import bounded_batches, spare_name, text_hash, with_findings
+from touchcredit.llm.sieve import with_rare_findings
+from touchcredit.llm.texts import bounded_batches, spare_name, text_hash
 from touchcredit.llm.words import SPACE, Words
 from touchcredit.sources.workspace import materialize_steps
 
@@ -79,7 +80,8 @@ def remove_repeated_spans(
 
     added = StructType.fromDDL("n_words long, n_removed long") if counts else StructType()
     rows = docs.drop(*added.names)
-    marked = with_findings(rows, materialize_steps(spark, copied_spans), spare_name(rows, "copied"))
+    copied = materialize_steps(spark, copied_spans)
+    marked = with_rare_findings(rows, copied, spare_name(rows, "copied"))
     return marked.mapInArrow(partial(_remove, counts), StructType([*rows.schema, *added]))
 
 
