@@ -18,6 +18,7 @@ from xxhash import xxh64_intdigest
 from touchcredit.llm import arrays
 from touchcredit.llm.gray_index import GrayIndex, gray_rank
 from touchcredit.llm.lanes import probe_shards
+from touchcredit.llm.sieve import sieve
 from touchcredit.llm.texts import map_column, spare_name, text_hash, whole_text, with_findings
 from touchcredit.operators.components import component_roots
 from touchcredit.operators.skew import lookup
@@ -87,12 +88,15 @@ def drop_near_duplicates(
 
     Of rows that share that id, one stays. Rows without an id go.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.min("text_hash"))
+    groups = materialize(near_duplicate_groups(docs, shingle_words, max_distance))
+    first_text = F.min(F.when(F.expr("doc_id = component_id"), F.col("text_hash")))
+    ids = groups.groupBy("doc_id").agg(first_text.alias("text_hash"), F.count("*").alias("rows"))
+    doubtful, unique = sieve(docs, ids.where("text_hash IS NULL OR rows > 1"), "doc_id")
+
     name = spare_name(docs, "kept")
     once = F.row_number().over(Window.partitionBy("doc_id").orderBy(name))
-    kept = with_findings(docs, first.withColumn(name, F.lit(True)), name).where(name)
-    return kept.withColumn(name, once).where(F.col(name) == 1).drop(name)
+    kept = with_findings(doubtful, ids, name).dropna(subset=name).withColumn(name, once)
+    return unique.union(kept.where(F.col(name) == 1).drop(name))
 
 
 def _gray_rank(bits: Column) -> Column:

@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchcredit.llm.sieve import with_rare_findings
 from touchcredit.llm.texts import spare_name, whole_text, with_findings
+from touchcredit.sources.workspace import materialize
 
 DOCUMENT = ["doc_id", "text_hash"]
 
@@ -57,7 +59,7 @@ def redact(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
     rest = F.substr(text, F.array_max(found["end"]) + 1)
     redacted = F.concat(F.array_join(F.transform(found, up_to_end_of), ""), rest)
-    marked = with_findings(docs, gathered, name)
+    marked = with_rare_findings(docs, materialize(gathered), name)
     return marked.withColumn("text", F.coalesce(redacted, "text")).drop(name)
 
 
