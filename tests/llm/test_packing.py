@@ -33,16 +33,13 @@ def fill_of(pieces, texts, window):
     """Check that the pieces hold every id once and lie gapless; give the share of seats in use."""
     encode = encoders_of("byte_bpe_50k.json")[1]
     ids = {doc_id: np.array([*encode(text or ""), 0], "<u4") for doc_id, text in texts}
-    expected = Counter(
-        (doc_id, start, len(part), zlib.crc32(part), len(ids[doc_id]))
-        for doc_id, _ in texts
-        for start in range(0, len(ids[doc_id]), window)
-        for part in [ids[doc_id][start : start + window]]
-    )
-    assert Counter(piece[:5] for piece in pieces) == expected
-    seats = defaultdict(list)
+    seats, covered = defaultdict(list), Counter()
     for piece in pieces:
+        places = range(piece.start, piece.start + piece.length)
+        assert piece[3:5] == (zlib.crc32(ids[piece.doc_id][places]), len(ids[piece.doc_id]))
+        covered.update((piece.doc_id, place) for place in places)
         seats[piece.sequence_id].append((piece.offset, piece.length))
+    assert covered == Counter((key, place) for key, _ in texts for place in range(len(ids[key])))
     for taken in seats.values():
         offsets, lengths = zip(*sorted(taken))
         assert offsets == (0, *accumulate(lengths[:-1])) and sum(lengths) <= window
@@ -107,6 +104,15 @@ def test_odd_rows_are_packed_and_assembled(spark):
         packing.pack(pieces, window=8)
 
 
+@pytest.mark.parametrize("max_padding, fill", [(0.005, 0.99), (1.0, 40 / 64)])
+def test_pieces_that_nothing_fits_beside_are_cut_only_to_save_padding(spark, max_padding, fill):
+    rows = [(n, " a b c" * 13) for n in range(800)]
+    tokenizer = queries.tokenizer_file("byte_bpe_50k.json")
+    pieces = packing.cut_pieces(documents(spark, rows), tokenizer, window=64)
+    packed = packing.pack(pieces, window=64, max_padding=max_padding, with_ids=False)
+    assert fill <= fill_of(packed.collect(), rows, 64) < fill + 0.01
+
+
 def test_the_corpus_is_packed_with_little_padding(spark, data_dir):
     texts = read_documents(spark, data_dir).select("doc_id", "text").collect()
-    assert fill_of(queries.packed_pieces(spark, data_dir).collect(), texts, 1024) > 0.98
+    assert fill_of(queries.packed_pieces(spark, data_dir).collect(), texts, 1024) > 0.99

@@ -1,88 +1,93 @@
 """Packing tokenised documents into training sequences with little padding.
 
-A document is cut into full windows and one remainder, so no text is cut that would fit. Only the
-histogram of the pieces' lengths is collected; ``packing_plan`` turns it into recipes. Each piece
-then finds its seat by its rank among the pieces of its length.
+A document is cut into full windows and one remainder. Only the histogram of the pieces' lengths is
+collected; ``packing_plan`` turns it into recipes. Each piece then finds its seat by its rank among
+the pieces of its length. Pieces that nothing fits beside are laid end to end instead, and are cut
+once more where a window ends.
 """
 
 import zlib
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.llm import arrays
-from touchcredit.llm.packing_plan import Recipe, plan_recipes
-from touchcredit.llm.texts import text_slices, whole_text
+from touchcredit.llm.packing_plan import Recipe, plan_recipes, wasteful_recipes
+from touchcredit.llm.texts import bounded_batches, whole_text
 from touchcredit.llm.tokenizer import BatchEncoder
 from touchcredit.sources.workspace import materialize, small_frame
 
-_PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-_SEATS = "length long, seats array<struct<first_rank: long, first_sequence: long, offset: long>>"
+_PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, token_ids binary"
+_SEATS = "length long, seats array<struct<first_rank: long, first_position: long, stride: long>>"
 _BATCH_BYTES = 4 << 20
 # Pieces of one length are ranked in this many groups, since one length may be most of the corpus.
 _RANK_GROUPS = 4096
 
 
 def cut_pieces(
-    docs: DataFrame,
-    tokenizer_file: str,
-    window: int = 1024,
-    separator_id: int = 0,
-    with_ids: bool = True,
+    docs: DataFrame, tokenizer_file: str, window: int = 1024, separator_id: int = 0
 ) -> DataFrame:
     """Tokenise each whole text, append the separator and cut the ids after every full window.
 
     A piece has its ``doc_id``, its ``start`` and ``length`` in tokens, the ``ids_crc32`` of its
-    ids and its document's ``doc_tokens``. ``with_ids`` adds the ``token_ids`` themselves, as
-    little-endian unsigned 32-bit integers. A null or empty text is the separator alone. Every row
-    is cut, even if it is repeated or has no id; other columns are ignored.
+    ids, its document's ``doc_tokens``, and the ``token_ids`` themselves as little-endian unsigned
+    32-bit integers. A null or empty text is the separator alone. Every row is cut, even if it is
+    repeated or has no id; other columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in batches:
+        for batch in bounded_batches(batches, _BATCH_BYTES):
             encoder = encoder or BatchEncoder(definition)
-            for part in text_slices(batch["text"], _BATCH_BYTES):
-                ids, bounds = encoder.encode(batch["text"][part])
-                separated = np.insert(ids, bounds[1:], separator_id).astype("<u4")
-                pieces = _pieces(batch["doc_id"][part], separated, np.diff(bounds) + 1, window)
-                yield pieces if with_ids else pieces.drop_columns("token_ids")
+            ids, bounds = encoder.encode(batch["text"])
+            separated = np.insert(ids, bounds[1:], separator_id).astype("<u4")
+            yield _pieces(batch["doc_id"], separated, np.diff(bounds) + 1, window)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(cut, f"{_PIECES}, token_ids binary" if with_ids else _PIECES)
+    return texts.mapInArrow(cut, _PIECES)
+
 
+def pack(
+    pieces: DataFrame,
+    window: int = 1024,
+    depth: int = 3,
+    max_padding: float = 0.005,
+    with_ids: bool = True,
+) -> DataFrame:
+    """Give the rows of ``cut_pieces`` their ``sequence_id`` and their ``offset``, gapless from 0.
 
-def pack(pieces: DataFrame, window: int = 1024, depth: int = 3) -> DataFrame:
-    """Add each piece's ``sequence_id`` and its ``offset`` there, gapless from 0.
+    ``depth`` is the most pieces in a fitted recipe. If padding would exceed ``max_padding`` of the
+    tokens, pieces of the emptiest sequences are cut in two until it does not, but for the last
+    sequence. Without ``with_ids`` the result is only a layout, and far less is shuffled.
 
-    Pieces need a ``doc_id``, a ``start`` and a ``length`` from 1 to the window. Their other columns
-    are kept, but for two of those names. ``depth`` is the most pieces in a fitted recipe. The same
-    pieces always get the same seats, and no pieces give no rows.
+    Further columns are kept, but for two of the new names. The same pieces always get the same
+    seats, and no pieces give no rows.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
-    histogram = np.zeros(window + 1, np.int64)
-    length = F.when(F.col("length").between(1, window), F.col("length")).otherwise(0)
-    for size, count in pieces.groupBy(length).count().collect():
-        histogram[size] = count
-    if histogram[0]:
-        raise ValueError(f"{histogram[0]} pieces have no length from 1 to {window}")
 
-    seats = small_frame(pieces.sparkSession, _seats(plan_recipes(histogram, depth)).items(), _SEATS)
-    seat = F.element_at(F.filter("seats", lambda run: run.first_rank <= F.col("rank")), -1)
-    sequence_id = F.col("seat.first_sequence") + F.col("rank") - F.col("seat.first_rank")
-    return (
-        _ranked(pieces)
+    def with_ids_if(may_be_cut: Column) -> DataFrame:
+        return pieces.withColumn("token_ids", F.when(may_be_cut | with_ids, F.col("token_ids")))
+
+    length = F.col("length")
+    pieces = materialize(with_ids_if(length < window).drop("sequence_id", "offset"))
+    recipes = plan_recipes(_histogram(pieces, window), depth)
+    loose = wasteful_recipes(recipes, window, max_padding)
+    seats = small_frame(pieces.sparkSession, _seats(recipes - loose, loose, window).items(), _SEATS)
+    run = F.element_at(F.filter("seats", lambda run: run.first_rank <= F.col("rank")), -1)
+    seated = (
+        _ranked(with_ids_if(length.isin(set().union(*loose))))
         .join(F.broadcast(seats), "length")
-        .withColumn("seat", seat)
-        .select("piece.*", sequence_id.alias("sequence_id"), "seat.offset")
+        .withColumn("run", run)
+        .withColumn("position", F.expr("run.first_position + (rank - run.first_rank) * run.stride"))
     )
+    packed = _cut_at_window_ends(seated, window)
+    return packed if with_ids else packed.drop("token_ids")
 
 
 def sequences(packed: DataFrame, window: int = 1024, padding_id: int = 0) -> DataFrame:
@@ -113,17 +118,49 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, window: int)
     return pa.record_batch(columns)
 
 
-def _seats(recipes: Mapping[Recipe, int]) -> dict[int, list[tuple[int, int, int]]]:
-    """For each length, its runs of seats: the same offset in consecutive sequences."""
-    seats, taken, first_sequence = defaultdict(list), defaultdict(int), 0
-    for recipe, count in sorted(recipes.items(), reverse=True):
-        for length, offset in zip(recipe, accumulate(recipe, initial=0)):
-            seats[length].append((taken[length], first_sequence, offset))
-            taken[length] += count
-        first_sequence += count
+def _histogram(pieces: DataFrame, window: int) -> np.ndarray:
+    histogram = np.zeros(window + 1, np.int64)
+    length = F.when(F.col("length").between(1, window), F.col("length")).otherwise(0)
+    for size, count in pieces.groupBy(length).count().collect():
+        histogram[size] = count
+    if histogram[0]:
+        raise ValueError(f"{histogram[0]} pieces have no length from 1 to {window}")
+    return histogram
+
+
+def _seats(kept: Counter[Recipe], loose: Counter[Recipe], window: int) -> dict[int, list[tuple]]:
+    """For each length, its runs of evenly spaced seats. Positions run on through all sequences."""
+    seats, taken, position = defaultdict(list), Counter(), 0
+    for recipes, is_padded in ((kept, True), (loose, False)):
+        for recipe, count in sorted(recipes.items(), reverse=True):
+            stride = window if is_padded else sum(recipe)
+            for length, first in zip(recipe, accumulate(recipe, initial=position)):
+                seats[length].append((taken[length], first, stride))
+                taken[length] += count
+            position += count * stride
     return seats
 
 
+def _cut_at_window_ends(seated: DataFrame, window: int) -> DataFrame:
+    """The columns of each ``piece`` with its seat, in two rows if it runs over a window's end."""
+    length, skipped = F.col("piece.length"), F.col("skipped")
+    room = window - F.col("position") % window
+    starts = F.when(room < length, F.array(F.lit(0), room)).otherwise(F.array(F.lit(0)))
+    size = F.when(skipped > 0, length - skipped).otherwise(F.least(length, room))
+    ids = F.substring("piece.token_ids", (4 * skipped + 1).cast("int"), (4 * size).cast("int"))
+    checksum = F.when(size < length, F.crc32(ids)).otherwise(F.col("piece.ids_crc32"))
+    part = (
+        F.col("piece")
+        .withField("start", F.col("piece.start") + skipped)
+        .withField("length", size)
+        .withField("ids_crc32", checksum)
+        .withField("token_ids", ids)
+    )
+    parts = seated.withColumn("skipped", F.explode(starts))
+    parts = parts.select(part.alias("part"), (F.col("position") + skipped).alias("at"))
+    return parts.selectExpr("part.*", f"at DIV {window} AS sequence_id", f"at % {window} AS offset")
+
+
 def _ranked(pieces: DataFrame) -> DataFrame:
     """Each ``piece`` with its ``length`` and its ``rank`` from 0 among those of that length."""
     group = F.pmod(F.xxhash64("doc_id", "start"), F.lit(_RANK_GROUPS)).alias("group")

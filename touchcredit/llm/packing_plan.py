@@ -4,6 +4,7 @@ After Krell et al., "Efficient sequence packing without cross-contamination", 20
 problem and of the plan depends on the window, not on the number of pieces.
 """
 
+import math
 from bisect import bisect_left, insort
 from collections import Counter
 
@@ -36,6 +37,17 @@ def plan_recipes(histogram: np.ndarray, depth: int = 3) -> Counter[Recipe]:
     return recipes + best_fit_decreasing(left)
 
 
+def wasteful_recipes(recipes: Counter[Recipe], window: int, max_padding: float) -> Counter[Recipe]:
+    """The emptiest recipes, without which padding is ``max_padding`` of the tokens at most."""
+    tokens = sum(sum(recipe) * count for recipe, count in recipes.items())
+    excess, wasteful = recipes.total() * window - tokens * (1 + max_padding), Counter()
+    for recipe in sorted(recipes, key=sum):
+        if excess > 0 and (padding := window - sum(recipe)):
+            wasteful[recipe] = min(recipes[recipe], math.ceil(excess / padding))
+            excess -= wasteful[recipe] * padding
+    return wasteful
+
+
 def filling_combinations(window: int, depth: int) -> np.ndarray:
     """Every descending row of ``depth`` lengths, 0 for none, that add up to the window."""
     rows = np.zeros((1, 0), np.int64)

@@ -109,8 +109,8 @@ def packed_pieces(
 ) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
     tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
-    pieces = packing.cut_pieces(read_documents(spark, data_dir), tokenizer, with_ids=False)
-    return packing.pack(pieces)
+    pieces = packing.cut_pieces(read_documents(spark, data_dir), tokenizer)
+    return packing.pack(pieces, with_ids=False)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
