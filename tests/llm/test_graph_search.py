@@ -32,7 +32,8 @@ def test_descent_and_search_find_the_nearest_in_clusters(spark):
     assert all(math.isclose(scores[pair], truth[pair]) for pair in scores.keys() & truth.keys())
 
 
-def test_copies_ties_and_odd_rows(spark, skewed):
+def test_copies_ties_and_odd_rows(spark, skewed, monkeypatch):
+    monkeypatch.setattr("touchcredit.llm.graph_search._VISITS_PER_TASK", 2)
     grid = [[n % 5 + 2, n // 5] for n in range(25)]
     points = np.array([[1, 1]] * 150 + grid + [[9, 0], [2.0**100, 0]])
     rows = [(n, vector[:1] if n == 175 else vector) for n, vector in enumerate(points.tolist())]

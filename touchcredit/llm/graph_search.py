@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.llm import arrays
+from touchcredit.llm.lanes import probe_shards
 from touchcredit.llm.neighbour_graph import NeighbourGraph, searchable_vectors, with_digest
 from touchcredit.llm.vectors import bucket, first_ranks, matrices
 from touchcredit.sources.workspace import materialize, materialize_steps
 
 _MET = "array<struct<distance: double, node: long>>"
+_MEASURED = "query_id long, distance double, node long"
 _ENTRY_NODES = 32
+_NODES_PER_ENTRANCE = 1024
+_VISITS_PER_TASK = 1 << 16
 
 
 def nearest_neighbours(
@@ -36,8 +40,8 @@ def nearest_neighbours(
     width = max(beam_width, 4 * (k + 1))
     beams = materialize(_starts(graph, queries))
     finished = [beams.limit(0)]
-    while not beams.isEmpty():
-        beams = materialize_steps(queries.sparkSession, partial(_hop, graph, beams, width))
+    while count := beams.count():
+        beams = materialize_steps(queries.sparkSession, partial(_hop, graph, beams, count, width))
         finished.append(beams.where("NOT searching"))
         beams = beams.where("searching")
 
@@ -57,33 +61,38 @@ def nearest_neighbours(
 
 
 def _starts(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
-    """Empty beams, to set out from a few fixed nodes and from the query's own if it has one."""
-    entries = graph.nodes.select("node").orderBy(F.xxhash64("node")).take(_ENTRY_NODES)
-    frontier = F.array_compact(F.array("node", *(F.lit(entry.node) for entry in entries)))
+    """Empty beams, to set out from a few random nodes and from the query's own if it has one."""
+    entrances = graph.nodes.count() // _NODES_PER_ENTRANCE + 1
+    some = F.slice(F.sort_array(F.collect_list(F.struct(F.hash("node"), "node"))), 1, _ENTRY_NODES)
+    entries = graph.nodes.groupBy(bucket("node", entrances).alias("entrance"))
+    frontier = F.array_compact(F.array_prepend(F.coalesce("entries", F.array()), F.col("node")))
     return (
         with_digest(searchable_vectors(queries, "query_id"))
         .join(graph.nodes.select("digest", "node"), "digest", "left")
+        .withColumn("entrance", bucket("query_id", entrances))
+        .join(entries.agg(some["node"].alias("entries")), "entrance", "left")
         .select("query_id", "vector", frontier.alias("frontier"))
         .withColumns({"beam": F.array().cast(_MET), "searching": F.lit(True)})
     )
 
 
-def _hop(graph: NeighbourGraph, beams: DataFrame, width: int) -> DataFrame:
+def _hop(graph: NeighbourGraph, beams: DataFrame, count: int, width: int) -> DataFrame:
     radius = F.coalesce(F.get("beam.distance", width - 1), F.lit(float("inf")))
     onward = F.array_append(F.coalesce("links", F.array()), F.col("node"))
+    shard = bucket("node", graph.blocks).alias("shard")
     visits = (
         beams.select("query_id", F.explode("frontier").alias("node"))
         .join(graph.links, "node", "left")
         .select("query_id", F.explode(onward).alias("node"))
-        .groupBy("query_id", bucket("node", graph.blocks).alias("block"))
+        .groupBy("query_id", shard)
         .agg(F.collect_set("node").alias("nodes"))
         .join(beams.select("query_id", "vector", radius.alias("radius")), "query_id")
     )
+    # A query visits a block once per hop, so only that many queries can crowd one.
+    share = F.lit(1 / _VISITS_PER_TASK) if count > _VISITS_PER_TASK else None
+    blocks = graph.nodes.select("node", "vector", shard)
     met = (
-        graph.nodes.select("node", "vector", bucket("node", graph.blocks).alias("block"))
-        .groupBy("block")
-        .cogroup(visits.groupBy("block"))
-        .applyInArrow(partial(_measure, width), "query_id long, distance double, node long")
+        probe_shards(blocks, visits, share, partial(_measure, width), _MEASURED)
         .groupBy("query_id")
         .agg(F.collect_list(F.struct("distance", "node")).alias("met"))
     )

@@ -12,7 +12,7 @@ from touchcredit.operators.skew import MAX_SLICES
 def probe_shards(
     members: DataFrame,
     probes: DataFrame,
-    lane_share: Column,
+    lane_share: Column | None,
     answer: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
@@ -21,7 +21,11 @@ def probe_shards(
     ``lane_share`` says how much of one call's capacity a probe takes. The probes of a busier shard
     are dealt over several lanes, each with a copy of the members. The table of lanes is broadcast
     and holds the ``MAX_SLICES`` busiest shards; any other has less than that share of the load.
+    Without a ``lane_share``, the caller vouches that no shard has too many probes.
     """
+    if lane_share is None:
+        together = members.groupBy("shard").cogroup(probes.groupBy("shard"))
+        return together.applyInArrow(answer, schema)
     busy = F.broadcast(
         probes.groupBy("shard")
         .agg(F.ceil(F.sum(lane_share)).alias("lanes"))
