@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 from touchcredit.llm import calibration, queries, toxicity
 from touchcredit.llm.boosting import BoostedTrees
 from touchcredit.llm.examples import labelled_sample
@@ -77,6 +77,13 @@ def test_words_used_alike_get_like_vectors(spark):
     assert long[:64] == pytest.approx(cat, abs=1e-3) and long[64:67] == pytest.approx(1, abs=1e-2)
 
 
+def test_word_vectors_do_not_depend_on_how_the_work_is_split(spark):
+    docs = documents(spark, [(n, prose(n, 50)) for n in range(20)])
+    with settings(spark, {"spark.sql.shuffle.partitions": "512"}):
+        in_lanes = WordVectors.learn(docs)
+    assert (in_lanes.table == WordVectors.learn(docs.coalesce(1)).table).all()
+
+
 @pytest.mark.parametrize(
     "fit, marked, mark", [(toxicity.fit_toxicity_model, insulting, 1), (fit_quality_model, junk, 0)]
 )

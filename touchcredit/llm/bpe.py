@@ -39,7 +39,8 @@ def encode(
 
     The ids are an array or, if ``packed``, little-endian unsigned 32-bit integers in one binary
     value. Every row gives one row, repeated or not and whatever its other columns hold; a null or
-    empty text has no ids. No token is special. Of equal ranks the leftmost merges first.
+    empty text has no ids, and an empty table no rows. No token is special, and of equal ranks the
+    leftmost merges first. What counts as a letter follows the Unicode version of ``regex``.
     """
 
     def compute(texts: pa.Array) -> pa.Array:

@@ -18,7 +18,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
     """Up to ``max_examples`` labelled documents: ``doc_id``, ``label``, ``fold`` and ``text``.
 
     They are chosen by a hash of the id. Marks other than 0 and 1 are ignored, and so are documents
-    that have both. Of rows with one id, the least text counts.
+    that have both. Of rows with one id, the least text counts. Rows without an id are left out,
+    and empty tables give an empty sample.
     """
     chosen = (
         labels.select("doc_id", F.col(label).cast("double").alias("label"))

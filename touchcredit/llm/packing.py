@@ -38,7 +38,7 @@ def cut_pieces(
     A piece has its ``doc_id``, its ``start`` and ``length`` in tokens, the ``ids_crc32`` of its
     ids, its document's ``doc_tokens``, and the ``token_ids`` themselves as little-endian unsigned
     32-bit integers. A null or empty text is the separator alone. Every row is cut, even if it is
-    repeated or has no id; other columns are ignored.
+    repeated or has no id, and however long. Other columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 

@@ -30,7 +30,8 @@ class QualityModel:
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a text is good. It depends on the whole text and nothing else.
 
-        Null counts as empty, which has a score too; equal texts have equal scores.
+        Null counts as empty, which has a score too. Texts may have any length, and equal texts have
+        equal scores, so repeated rows tie.
         """
         return score_column(self.probabilities, text)
 

@@ -121,7 +121,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
-    """The folder's quality classifier. A quarter of the labels are held out to judge it by."""
+    """The folder's quality classifier. A quarter of the labels are held out for testing."""
     labels = read_labels(spark, data_dir).where(~_in_fold(2, of=4))
     return fit_quality_model(read_documents(spark, data_dir), labels)
 

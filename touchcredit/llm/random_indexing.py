@@ -15,10 +15,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchcredit.llm import arrays
 from touchcredit.llm.texts import bounded_batches, whole_text
 from touchcredit.llm.words import ALPHANUMERIC, NOT_SPACE, Words, byte_classes
+from touchcredit.operators.skew import parallelism
 
 _WORDS_AND_MARKS = byte_classes(NOT_SPACE, ALPHANUMERIC)
 _SIGNS = (1, -1, 1, -1)
@@ -36,14 +38,13 @@ class WordVectors:
     def learn(cls, docs: DataFrame, slots: int = 1 << 15, dimensions: int = 64) -> WordVectors:
         """Sum up the contexts in all texts: first within tasks, then by stripe of slots."""
         schema = "stripe int, sums binary"
-        stripes = (
-            docs.select(whole_text().alias("text"))
-            .mapInArrow(partial(_context_sums, slots, dimensions), schema)
-            .groupBy("stripe")
-            .applyInArrow(_add_up, schema)
-            .toArrow()
-            .sort_by("stripe")
-        )
+        texts = docs.select(whole_text().alias("text"))
+        parts = texts.mapInArrow(partial(_context_sums, slots, dimensions), schema)
+        # With more tasks than stripes, each stripe is first added up in several lanes.
+        if (lanes := parallelism(docs.sparkSession) // _STRIPES) > 1:
+            dealt = parts.withColumn("lane", F.spark_partition_id() % lanes)
+            parts = dealt.groupBy("stripe", "lane").applyInArrow(_add_up, schema)
+        stripes = parts.groupBy("stripe").applyInArrow(_add_up, schema).toArrow().sort_by("stripe")
         table = np.zeros((slots, dimensions), np.float32)
         for sign, places in zip(_SIGNS, _index_places(slots, dimensions)):
             table[np.arange(slots), places] += sign

@@ -112,7 +112,8 @@ def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -
     entities are left alone, and an entity that is in every document has nothing to disclose.
 
     Null and empty texts hold nothing, and texts of any length are searched whole. Rows equal in id
-    and text share their findings; ids may be null, and other columns are ignored.
+    and text share their findings, and ids may be null. Other columns are ignored, and an empty
+    table gives no rows.
     """
     texts = docs.select("doc_id", text_hash(), whole_text().alias("text"))
 

@@ -77,8 +77,8 @@ def find_secrets(
     lie inside a match of a shape listed before them.
 
     Null and empty texts hold nothing, and texts of any length are scanned whole. A null owner or
-    repository counts as one more of its kind. Rows equal in id and text share their findings, and
-    other columns are ignored.
+    repository counts as one more of its kind. Rows equal in id and text share their findings. Other
+    columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(
         F.col("doc_id").cast("long"),

@@ -56,7 +56,8 @@ def near_duplicate_groups(
     Fingerprints link if they differ in ``max_distance`` bits at most, and a component is named by
     the smallest id that links lead to. Null and empty texts have the fingerprint 0, which links
     like any other. Repeated rows are repeated; a row without an id links others but names no
-    component. Other columns are ignored.
+    component. Texts of any length count whole, and a tied bit is 0. Other columns are ignored, and
+    an empty table gives no rows.
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:

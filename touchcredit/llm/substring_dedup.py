@@ -8,7 +8,7 @@ The automata of the busiest shards are built once and broadcast, as far as a byt
 passages stream through them where they lie. Every other shard goes only to the tasks that need it.
 
 A window that the first document with its anchor lacks may still be in the second. So what stays
-unmatched goes round again with whole windows as anchors, until no two documents share one. Hashes
+unmatched is tried again with whole windows as anchors, until no two documents share one. Hashes
 only route text: whatever is removed has been compared word by word.
 """
 
@@ -57,8 +57,11 @@ def remove_repeated_spans(
     text's ``n_words`` before and its ``n_removed``, in place of any columns of these names.
 
     Null and empty texts have no words and stay. Rows of one id take nothing from each other, and
-    rows without an id neither lose words nor take any.
+    rows without an id neither lose words nor take any. Repeated rows are treated alike, texts may
+    have any length, and an empty table gives no rows.
     """
+    if min_words < 1:
+        raise ValueError("min_words must be at least 1")
     spark = docs.sparkSession
     matcher = _Matcher(min_words, shard_words, broadcast_bytes)
 
