@@ -182,3 +182,21 @@ def test_an_empty_report_never_shows_an_earlier_export(spark, tmp_path, capsys):
     main([write_tables(tmp_path / "empty", **empty), target])
     assert capsys.readouterr().out.endswith("The report is empty.\n")
     assert reports.channel_report_export(spark, str(tmp_path / "empty"), target).isEmpty()
+
+
+def test_a_restart_pays_for_no_reply_that_is_already_logged(shop, outputs, monkeypatch):
+    def second_time_lucky(payload, conversion_type, attempt):
+        first = json.loads(payload)["customer_journeys"][0]
+        return 503 if attempt == 1 else 200, json.dumps({"value": [first | {"ihc": 1}]})
+
+    def send_and_crash(*arguments, send=ScoringService.send):
+        send(*arguments)
+        raise RuntimeError("made-up crash")
+
+    service = ScoringService(second_time_lucky, "orders", attempts=2)
+    run = ResumableRun(shop, outputs, replace(ONE_PER_BATCH, scorer=service), waves=1)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up crash"):
+        patch.setattr(ScoringService, "send", send_and_crash)
+        run.proceed()
+    assert run.proceed() and outputs.calls.read().count() == 6
+    assert_rows(outputs.credits.read().select("conv_id"), [("c1",), ("c2",), ("c3",)])

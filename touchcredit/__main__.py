@@ -74,7 +74,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         case "export":
             path = attribution.export_report(outputs)
         case "update":
-            path = update_run(inputs, outputs)
+            path = update_run(inputs, outputs, options.cost_mode)
         case "run" if options.resumable:
             run = ResumableRun(inputs, outputs, run_settings(options))
             is_done = run.proceed(publish_partial=options.publish_partial)

@@ -113,7 +113,7 @@ def _fitted_rows(
     panel: Panel, costs: dict[str, float], level: float, max_shift: float
 ) -> list[tuple]:
     curves, present = panel.fit(), np.array(list(costs.values()))
-    errors = panel.judge(curves)
+    errors = panel.holdout_errors(curves)
     half = present * curves.half_saturation
     ceilings = level * curves.effect * (1 + curves.half_saturation)
     proposed = present

@@ -130,7 +130,7 @@ class Panel:
                 damping = max(10 * damping, _FIRST_DAMPING)
         return Curves.of(best)
 
-    def judge(self, curves: Curves) -> HoldoutErrors:
+    def holdout_errors(self, curves: Curves) -> HoldoutErrors:
         """The curves beat the baseline if their gain per day exceeds two standard errors."""
         days, revenue, missed, missed_without, gain_squares = self._sum(_holdout_sums, curves)
         if not revenue:
@@ -183,8 +183,9 @@ def _normal_equations(
 def _holdout_sums(
     revenue: np.ndarray, known: np.ndarray, terms: np.ndarray, freedom: int
 ) -> np.ndarray:
-    """A year without known days has no baseline to judge by."""
-    judged = ~known & known.any()
-    missed, missed_without = np.abs(terms[judged, -2:]).T
-    sums = [judged, np.abs(revenue[judged]), missed, missed_without, (missed_without - missed) ** 2]
+    """A year without known days has no baseline, and is left out."""
+    counted = ~known & known.any()
+    missed, missed_without = np.abs(terms[counted, -2:]).T
+    gain_squares = (missed_without - missed) ** 2
+    sums = [counted, np.abs(revenue[counted]), missed, missed_without, gain_squares]
     return np.array([values.sum() for values in sums], float)

@@ -2,6 +2,7 @@
 
 The packed journeys are stored once and then scored in waves. A wave's finished batches and their
 credits are the same rows of one table, committed together, so neither exists without the other.
+Replies of a service count from the moment they are logged, even if their wave was cut short.
 """
 
 import hashlib
@@ -14,7 +15,7 @@ from pyspark.sql import types as T
 
 from touchcredit.operators.calls import ScoringService
 from touchcredit.operators.journeys import NESTED_JOURNEYS
-from touchcredit.operators.scoring import FAILURES, Scores
+from touchcredit.operators.scoring import FAILURES, Scores, failed_responses
 from touchcredit.plans.attribution import (
     DEFAULT_SETTINGS,
     Outputs,
@@ -35,9 +36,7 @@ PACKED_JOURNEYS = TableSpec("packed_journeys", NESTED_JOURNEYS.columns | {"batch
 FINISHED_BATCHES = TableSpec(
     "finished_batches", {"batch_id": LONG, "credits": T.ArrayType(CREDITS.schema)}, ("batch_id",)
 )
-UNFINISHED_BATCHES = TableSpec(
-    "unfinished_batches", FAILURES.columns | {"earlier_calls": LONG}, ("batch_id",)
-)
+UNFINISHED_BATCHES = TableSpec("unfinished_batches", FAILURES.columns, ("batch_id",))
 
 _PUBLISHED = "_PUBLISHED"
 
@@ -104,46 +103,63 @@ class ResumableRun:
     def _pack_once(self) -> None:
         settings = self.settings
         scope = f"{settings.start_date or ''} {settings.end_date or ''} {settings.limits}"
-        tag = hashlib.sha256(scope.encode()).hexdigest()[:12]
-        if self._packed.has_tag(tag):
-            return
+        digest = hashlib.sha256(scope.encode()).hexdigest()[:12]
         if self._packed.exists():
+            if self._packing_tag()[0] == digest:
+                return
             raise ValueError(f"{self._folder.path} holds a run with other dates or limits")
         packing = prepare_batches(self.inputs, settings)
         journeys = materialize(packing.journeys)
         self.outputs.payloads.write(packing.payloads(journeys))
-        self._packed.replace(journeys, tag=tag)
+        self._packed.replace(journeys, tag=f"{digest}-{self.outputs.calls.version()}")
+
+    def _packing_tag(self) -> tuple[str, int]:
+        """A digest of the run's dates and limits, and the version of the call log it began at."""
+        digest, _, log_version = self._packed.versions.current()[0].tag.partition("-")
+        return digest, int(log_version or 0)
 
     def _open_journeys(self) -> DataFrame:
         return self._packed.read().join(self._finished.read(), "batch_id", "left_anti")
 
     def _open_batches(self) -> DataFrame:
-        """The unfinished batches with their number of calls so far, and the last one's failure."""
-        last = F.max_by(F.struct(*FAILURES.columns).dropFields("batch_id"), "response_id")
-        failures = self.outputs.failures.read().groupBy("batch_id")
-        calls = failures.agg(F.count("*").alias("earlier_calls"), last.alias("last"))
+        """The unfinished batches with their last failure, if they have been sent."""
+        last = F.max_by(F.struct(*FAILURES.columns), "response_id").alias("last")
+        failures = self.outputs.failures.read().groupBy("batch_id").agg(last).select("last.*")
         batches = self._open_journeys().select("batch_id").distinct()
-        called = batches.join(calls, "batch_id", "left").fillna(0, "earlier_calls")
-        return called.select("batch_id", "earlier_calls", "last.*")
+        return batches.join(failures, "batch_id", "left")
 
     def _open_waves(self, wave_size: int) -> list[int]:
         waves = self._open_journeys().select(F.floor((F.col("batch_id") - 1) / wave_size))
         return sorted(wave for (wave,) in waves.distinct().collect())
 
     def _score(self, first: int, last: int) -> None:
-        scorer, in_wave = self.settings.scorer, F.col("batch_id").between(first, last)
-        journeys = self._open_journeys().where(in_wave)
-        if isinstance(scorer, ScoringService):
-            saved = self.outputs.payloads.between(first, last)
-            payloads = saved.join(self._open_batches().where(in_wave), "batch_id")
-            scores = Scores.from_responses(scorer.send(payloads, self.outputs.calls))
+        journeys = self._open_journeys().where(F.col("batch_id").between(first, last))
+        batches = journeys.select("batch_id").distinct()
+        if isinstance(self.settings.scorer, ScoringService):
+            finished, failures = self._call_service(batches, first, last)
         else:
-            scores = scorer(journeys)
-        answered = journeys.select("batch_id").distinct()
-        if scores.failures is not None:
-            self.outputs.failures.append(scores.failures, unless_empty=True)
-            answered = answered.join(scores.failures, "batch_id", "left_anti")
-        credits = scores.credits.groupBy("batch_id").agg(
-            F.collect_list(F.struct(*CREDITS.columns)).alias("credits")
-        )
-        self._finished.append(answered.join(credits, "batch_id", "left"))
+            scores = self.settings.scorer(journeys)
+            credits = scores.credits.groupBy("batch_id").agg(
+                F.collect_list(F.struct(*CREDITS.columns)).alias("credits")
+            )
+            finished, failures = batches.join(credits, "batch_id", "left"), scores.failures
+            if failures is not None:
+                finished = finished.join(failures, "batch_id", "left_anti")
+        if failures is not None:
+            self.outputs.failures.append(failures, unless_empty=True)
+        self._finished.append(finished)
+
+    def _call_service(self, batches: DataFrame, first: int, last: int) -> tuple[DataFrame, ...]:
+        """Send the batches without a logged success; give all successes and the new failures."""
+        call_log, (_, since) = self.outputs.calls, self._packing_tag()
+
+        def logged() -> DataFrame:
+            calls = call_log.added_after(since).where(F.col("batch_id").between(first, last))
+            return batches.join(calls, "batch_id", "left")
+
+        earlier = logged().groupBy("batch_id").agg(F.count("response_id"), F.count("failure"))
+        due = earlier.toDF("batch_id", "earlier_calls", "failed").where("failed = earlier_calls")
+        payloads = self.outputs.payloads.between(first, last).join(due, "batch_id")
+        calls = self.settings.scorer.send(payloads, call_log)
+        answered = logged().where("response_id IS NOT NULL AND failure IS NULL")
+        return answered.withColumnRenamed("records", "credits"), failed_responses(calls)

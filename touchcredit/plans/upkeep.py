@@ -22,6 +22,7 @@ from touchcredit.operators.history import History
 from touchcredit.operators.journeys import MAX_SESSIONS, nested_journeys
 from touchcredit.operators.reporting import (
     MEASURES,
+    CostMode,
     channel_report,
     compare_reports,
     session_ledger,
@@ -139,11 +140,14 @@ def restate_report(inputs: Inputs, credits: StoredTable, report: StoredTable) ->
     credits.swap(cancelled.join(moved.select("conv_id").distinct(), "conv_id"))
 
 
-def update_run(inputs: Inputs, outputs: Outputs) -> str | None:
+def update_run(
+    inputs: Inputs, outputs: Outputs, cost_mode: CostMode = CostMode.PER_CREDIT
+) -> str | None:
     """Take the feed, order changes and cost corrections into a finished run; give the CSV's path.
 
-    Afterwards credits and report equal those of a first run on the merged tables, which are kept
-    beside them. The logs may come in parts, in any order and more than once.
+    The run must be one of the built-in model without date bounds. Afterwards credits and report
+    equal those of a first run on the merged tables, which are kept beside them. The logs may come
+    in parts, in any order and more than once.
     """
     accepted, rejected = revisions.split_lines(materialize(revisions.parse_feed(inputs.feed)))
     known, unknown = revisions.split_changes(inputs.conversion_changes)
@@ -170,7 +174,7 @@ def update_run(inputs: Inputs, outputs: Outputs) -> str | None:
     touched = sessions.versions.unionByName(with_keys(sessions.merged, buyers, "user_id"))
     touched = touched.unionByName(with_keys(sessions.merged, costs.versions, "session_id"))
     merged = SESSIONS.conform(sessions.merged), COSTS.conform(costs.merged)
-    _refresh_report(outputs.report, touched, *merged, outputs.credits.read(), live)
+    _refresh_report(outputs.report, touched, *merged, outputs.credits.read(), live, cost_mode)
     for table, change in changes.items():
         table.append(change.newer, unless_empty=True)
     return export_report(outputs)
@@ -196,6 +200,7 @@ def _refresh_report(
     costs: DataFrame,
     credits: DataFrame,
     conversions: DataFrame,
+    cost_mode: CostMode = CostMode.PER_CREDIT,
 ) -> None:
     """Compute the report rows of the ``touched`` sessions anew, and swap in those that moved."""
 
@@ -210,7 +215,7 @@ def _refresh_report(
     members = materialize(matching(members, groups, REPORT.key))
     count = members.count()
     costs, credits = (narrow(rows, members, "session_id", count) for rows in (costs, credits))
-    fresh = channel_report(session_ledger(members, costs, credits, conversions))
+    fresh = channel_report(session_ledger(members, costs, credits, conversions), cost_mode)
     compared = compare_reports(fresh, matching(report.read(), groups, REPORT.key))
     moved = materialize(compared.where(any_of(map(has_moved, MEASURES))))
     report.swap(moved, moved.where("cost IS NOT NULL"))
