@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.llm import arrays
-from touchcredit.llm.texts import map_column, text_slices, whole_text
+from touchcredit.llm.texts import bounded_batches, map_column, whole_text
 from touchcredit.sources.workspace import materialize
 
 FOLDS = 4
@@ -72,7 +72,8 @@ def score_column(probabilities: Callable[[pa.Array], np.ndarray], text: Column |
     """Apply a model to whole texts, in batches of bounded size."""
 
     def score(texts: pa.Array) -> pa.Array:
-        parts = [probabilities(texts[part]) for part in text_slices(texts)]
+        batches = bounded_batches([pa.record_batch({"text": texts})])
+        parts = [probabilities(batch["text"]) for batch in batches]
         return pa.array(np.concatenate([np.zeros(0), *parts]))
 
     return F.arrow_udf(score, "double")(whole_text(text))

@@ -25,7 +25,7 @@ from touchcredit.sources.workspace import materialize, small_frame
 
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, token_ids binary"
 _SEATS = "length long, seats array<struct<first_rank: long, first_position: long, stride: long>>"
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 # Pieces of one length are ranked in this many groups, since one length may be most of the corpus.
 _RANK_GROUPS = 4096
 

@@ -1,6 +1,6 @@
 """Column helpers for documents, and a way to process their texts in batches of bounded size."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -53,10 +53,14 @@ def text_slices(values: pa.Array, budget: int = BATCH_BYTES) -> Iterator[slice]:
 
 
 def bounded_batches(
-    batches: Iterator[pa.RecordBatch], budget: int = BATCH_BYTES, column: str = "text"
+    batches: Iterable[pa.RecordBatch], budget: int = BATCH_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``budget`` of a column, or one larger value."""
-    return (batch[part] for batch in batches for part in text_slices(batch[column], budget))
+    for batch in batches:
+        for part in text_slices(batch[column], budget):
+            yield batch[part]
+            # Arrow would keep what it has freed, where NumPy cannot use it.
+            pa.default_memory_pool().release_unused()
 
 
 def map_column(
