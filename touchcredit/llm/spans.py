@@ -15,6 +15,8 @@ from touchcredit.sources.workspace import materialize
 
 DOCUMENT = ["doc_id", "text_hash"]
 
+_BLOCK_CHARACTERS = 256
+
 
 def summary(docs: DataFrame, findings: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``n_<kind>``, ``base_sha256`` and ``spans``.
@@ -46,23 +48,38 @@ def redact(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """The documents, with all their columns, and each finding in ``text`` replaced.
 
     Findings that overlap are replaced as one, by the replacement of the first. Texts without
-    findings, null ones included, stay as they are.
+    findings, null ones included, stay as they are. The time is linear in a text and its findings.
     """
     span = F.struct("start", "covered", "end", "replacement")
     gathered = with_covered(findings).groupBy(DOCUMENT).agg(F.sort_array(F.collect_list(span)))
     name = spare_name(docs, "found")
-    text, found = whole_text(), F.col(name)
-
-    def up_to_end_of(one: Column) -> Column:
-        gap = F.substring(text, one.covered + 1, one.start - one.covered)
-        return F.when(one.start >= one.covered, F.concat(gap, one.replacement))
-
-    rest = F.substr(text, F.array_max(found["end"]) + 1)
-    redacted = F.concat(F.array_join(F.transform(found, up_to_end_of), ""), rest)
+    redacted = F.when(F.col(name).isNotNull(), _replaced(whole_text(), F.col(name)))
     marked = with_rare_findings(docs, materialize(gathered), name)
     return marked.withColumn("text", F.coalesce(redacted, "text")).drop(name)
 
 
+def _replaced(text: Column, found: Column) -> Column:
+    """The text with its ordered findings replaced.
+
+    ``substring`` walks to a position from the start of its input. So the text is cut into short
+    blocks once, and each gap between findings is taken from the blocks that it touches.
+    """
+
+    def up_to_last_end(blocks: Column) -> Column:
+        def up_to_end_of(one: Column) -> Column:
+            first, last = ((one[at] / _BLOCK_CHARACTERS).cast("int") for at in ("covered", "start"))
+            touched = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+            gap = F.substring(touched, one.covered % _BLOCK_CHARACTERS + 1, one.start - one.covered)
+            return F.when(one.start >= one.covered, F.concat(gap, one.replacement))
+
+        return F.array_join(F.transform(found, up_to_end_of), "")
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARACTERS}}}"), 0)
+    # As the argument of a function, the blocks are not computed anew for each finding.
+    head = F.transform(F.array(blocks), up_to_last_end)[0]
+    return F.concat(head, F.substr(text, F.array_max(found["end"]) + 1))
+
+
 def with_covered(findings: DataFrame) -> DataFrame:
     """Add ``covered``: how far the findings reach that start earlier, or there and are longer."""
     earlier = (
