@@ -42,6 +42,15 @@ def test_ids_equal_the_librarys(tokenizers, texts):
     assert encoded(vocabulary, texts) == list(map(expected, texts))
 
 
+def test_every_character_is_split_off_as_by_the_library(tokenizers):
+    vocabulary, expected = tokenizers
+    points = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200)]
+    # The "'s" after a character stays one token only if that is a letter, a digit or a space.
+    texts = ["'s".join(map(chr, points[n : n + 512])) + "'s" for n in range(0, len(points), 512)]
+    differing = [t[0] for t, ids in zip(texts, encoded(vocabulary, texts)) if ids != expected(t)]
+    assert differing == []
+
+
 def test_very_long_pre_tokens(tokenizers):
     vocabulary, expected = tokenizers
     texts = ["a" * 20_001, "=" * 9_999, "the" * 5_000, " " * 5_000]

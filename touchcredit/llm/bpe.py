@@ -15,11 +15,11 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.llm import arrays
+from touchcredit.llm.pre_tokens import Splitter
 from touchcredit.llm.texts import map_column, whole_text
 
 # The pre-token pattern of the GPT-2 family of vocabularies.
@@ -40,7 +40,7 @@ def encode(
     The ids are an array or, if ``packed``, little-endian unsigned 32-bit integers in one binary
     value. Every row gives one row, repeated or not and whatever its other columns hold; a null or
     empty text has no ids, and an empty table no rows. No token is special, and of equal ranks the
-    leftmost merges first. What counts as a letter follows the Unicode version of ``regex``.
+    leftmost merges first. What counts as a letter follows the Unicode version of tiktoken.
     """
 
     def compute(texts: pa.Array) -> pa.Array:
@@ -70,9 +70,7 @@ class Vocabulary:
     """Tokens by merge rank, which is also their id. It must hold all 256 single bytes."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.pattern = regex.compile(pattern)
-        if self.pattern.groups:
-            raise ValueError("the split pattern must have no capturing groups")
+        self.splitter = Splitter(pattern)
         self.byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         by_rank = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
@@ -100,8 +98,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and their bounds."""
-        found = (self.pattern.findall(text.as_py()) for text in texts)
-        pre_tokens = pa.array(found, pa.list_(pa.string()), size=len(texts))
+        pre_tokens = self.splitter.split(texts)
         distinct = pre_tokens.flatten().cast(pa.binary()).dictionary_encode()
         ids, bounds = _TokenList(distinct.dictionary, self).merge_all()
         in_order = arrays.as_lists(ids, bounds).take(distinct.indices)
