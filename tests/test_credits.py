@@ -108,6 +108,19 @@ def test_closed_lookback_windows_leave_no_dust_on_earlier_sessions(spark):
     assert early.first().ihc_revenue == 0
 
 
+def test_a_huge_order_does_not_blur_its_buyers_other_lookback_windows(spark):
+    sessions = [
+        session("a", "u", "2024-01-01 10:00:00", "Early", holder=1, closer=1),
+        session("b", "u", "2024-01-01 20:00:00", "Late", holder=1, closer=1),
+    ]
+    orders = [
+        order("small", "u", "2024-01-01 21:00:00", 19.99),
+        order("huge", "u", "2024-01-02 15:00:00", 1e15),
+    ]
+    credited = channel_credit.credit_by_lookback(history_of(spark, sessions, orders), [1])
+    assert_rows(credited.where("channel_label = 'Early'").select("ihc_revenue"), [(19.99 * 2 / 3,)])
+
+
 def test_the_direct_channel_wins_only_where_there_is_no_other(spark):
     found = credits.last_non_direct_touch(History.of(inputs_of(spark, **SHOP)), " SEARCH")
     assert_rows(

@@ -7,7 +7,7 @@ up the rates of all later orders. What an order owes its last session stays on t
 which carries that session's channel as ``touch``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ from touchcredit.operators.history import History, interleave, of_session, place
 from touchcredit.operators.skew import Slices
 from touchcredit.operators.timeline import Running, Timeline, last_met, running_count, running_sum
 
+# Doubles add multiples of this without rounding, up to a total of 2^73.
+_COARSE_UNIT = 2.0**20
+
 
 def _touch() -> Running:
     date = F.substring("position", 1, len("YYYY-MM-DD")).alias("date")
@@ -166,12 +169,13 @@ def credit_by_lookback(
     own = ["user_id", "days", "revenue", "holder_total", "closer_total", "last_touch"]
     edges = windows.select(*own, ends.alias("position", "sign"))
 
+    amounts = {"ihc": (F.lit(1.0), _undivided), "ihc_revenue": (F.col("revenue"), _coarse_and_fine)}
     owed, sums = {}, {}
     for days in lookback_days:
         sums[days] = {"touchpoints": total(of_session(f"ihc_{days}_windows"))}
-        for name, amount in {"ihc": F.lit(1.0), "ihc_revenue": F.col("revenue")}.items():
+        for name, (amount, parts_of) in amounts.items():
             own_amount = F.when(F.col("days") == days, amount)
-            running, earned = _window_payout(f"{name}_{days}", own_amount, weights)
+            running, earned = _window_payout(f"{name}_{days}", own_amount, weights, parts_of)
             owed |= running
             sums[days][name] = total(earned)
     timeline = Timeline.of(interleave(history.visits, edges), slices, has_copies=True)
@@ -180,15 +184,30 @@ def credit_by_lookback(
     return _per_channel_and_variant(flow, "lookback_days", sums).where("touchpoints > 0")
 
 
+def _undivided(rate: Column) -> list[Column]:
+    return [rate]
+
+
+def _coarse_and_fine(rate: Column) -> list[Column]:
+    """Two parts to sum apart, so that a huge rate comes and goes without blurring small ones."""
+    coarse = F.rint(rate / _COARSE_UNIT) * _COARSE_UNIT
+    return [coarse, rate - coarse]
+
+
 def _window_payout(
-    prefix: str, amount: Column, weights: PhaseWeights
+    prefix: str, amount: Column, weights: PhaseWeights, parts_of: Callable[[Column], list[Column]]
 ) -> tuple[dict[str, Running], Column]:
     """The running sums by which windows hand out an amount, and what each row earns from them."""
     sign, windows = F.col("sign"), f"{prefix}_windows"
     rates, to_last = _phase_rates(weights)
     on_edge = F.when(sign == 1, to_last).otherwise(rates.pop("initializer")) * amount
-    running = {f"{prefix}_{p}": running_sum(sign * rate * amount) for p, rate in rates.items()}
-    on_session = add_up(F.col(phase) * F.col(f"{prefix}_{phase}") for phase in rates)
+    parts = [
+        (phase, f"{prefix}_{phase}_{number}", part)
+        for phase, rate in rates.items()
+        for number, part in enumerate(parts_of(rate * amount))
+    ]
+    running = {name: running_sum(sign * part) for _, name, part in parts}
+    on_session = add_up(F.col(phase) * F.col(name) for phase, name, _ in parts)
     # Rates that were added and taken off again leave rounding dust, so open windows are counted.
     running[windows] = running_sum(F.when(amount != 0, sign))
     return running, F.when(~F.col("is_session"), on_edge).when(F.col(windows) > 0, on_session)
