@@ -85,6 +85,18 @@ def test_lookup_equals_a_plain_join(spark, how, hot):
     assert_rows(lookup(facts, dimension, "key", how, hot), facts.join(dimension, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(2_000, True), (1_000, False)])
+def test_wide_rows_of_hot_keys_are_broadcast_only_if_they_fit(
+    spark, skewed, how, max_bytes, is_broadcast
+):
+    facts = small_frame(spark, enumerate(["a"] * 40 + ["b", "gone", None]), "n int, key string")
+    wide = small_frame(spark, [("a", ["x" * 1_500]), ("b", [])], "key string, texts array<string>")
+    joined = lookup(facts, wide, "key", how, ["a", "gone", None], max_bytes)
+    assert ("BroadcastExchange" in physical_plan(joined)) == is_broadcast
+    assert_rows(joined, facts.join(wide, "key", how))
+
+
 def test_null_counts_as_a_hot_key(events, skewed):
     with_nulls = events.withColumn("owner", F.nullif("owner", F.lit("hot")))
     assert set(hot_keys(with_nulls, "owner")) == {None, "warm"}

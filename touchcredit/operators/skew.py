@@ -26,6 +26,8 @@ MAX_SLICES = 20_000
 _SLICES_PER_TASK = 16
 _SAMPLES_PER_SLICE = 20
 
+_MAX_HOT_BYTES = 32 << 20
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 _HASH_BYTES = 8
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
@@ -85,11 +87,15 @@ def lookup(
     key: str,
     how: str = "left",
     hot: Collection | None = None,
+    max_hot_bytes: int = _MAX_HOT_BYTES,
 ) -> DataFrame:
     """Join facts to a dimension with one row per key, however unevenly the facts are keyed.
 
     Facts of hot keys are not shuffled: their dimension rows, one per hot key, are broadcast to
-    them. Pass ``hot`` when the facts are costly to compute and their source shows the same skew.
+    them. Rows with texts or lists are measured first. Above ``max_hot_bytes`` they are copied to
+    lanes instead, over which the facts are dealt by a hash of their values.
+
+    Pass ``hot`` when the facts are costly to compute and their source shows the same skew.
     """
     hot = hot_keys(facts, key) if hot is None else hot
     if not hot:
@@ -98,10 +104,23 @@ def lookup(
     crowded = facts.where(is_listed | F.col(key).isNull())
     ordinary = facts.where(~is_listed & F.col(key).isNotNull())
     return ordinary.join(dimension, key, how).unionByName(
-        crowded.join(F.broadcast(dimension.where(is_listed)), key, how)
+        _join_hot(crowded, dimension.where(is_listed), key, how, max_hot_bytes)
     )
 
 
+def _join_hot(facts: DataFrame, rows: DataFrame, key: str, how: str, max_bytes: int) -> DataFrame:
+    if not all(isinstance(column.dataType, _FIXED_WIDTH) for column in rows.drop(key).schema):
+        rows = materialize(rows)
+        (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+        if (size or 0) > max_bytes:
+            lanes = F.lit(parallelism(rows.sparkSession))
+            dealt = facts.withColumn("hot_lane", F.pmod(F.hash(*facts.columns), lanes))
+            copies = rows.withColumn("hot_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+            # Spark would judge the copies by the size of their compressed source, and broadcast.
+            return dealt.join(copies.hint("merge"), [key, "hot_lane"], how).drop("hot_lane")
+    return facts.join(F.broadcast(rows), key, how)
+
+
 def lookup_each(
     facts: DataFrame, dimensions: Mapping[str, DataFrame], source: DataFrame | None = None
 ) -> DataFrame:
