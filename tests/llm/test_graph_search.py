@@ -6,6 +6,8 @@ from tests.llm.support import embeddings
 from tests.support import assert_rows
 from touchcredit.llm.graph_search import nearest_neighbours
 from touchcredit.llm.neighbour_graph import NeighbourGraph
+from touchcredit.llm.recall import sampled_recall
+from touchcredit.sources.workspace import small_frame
 
 
 def plain_nearest(vectors, query, k, own=None):
@@ -32,6 +34,34 @@ def test_descent_and_search_find_the_nearest_in_clusters(spark):
     assert all(math.isclose(scores[pair], truth[pair]) for pair in scores.keys() & truth.keys())
 
 
+def test_recall_by_hand(spark):
+    nodes = small_frame(spark, [([x],) for x in (1.0, 2.0, 3.0, 5.0, 9.0)], "vector array<double>")
+    # The first has found 2 and one of the tied 1 and 5; the second has 5 but has missed 3.
+    rows = [(1, [3.0], [0.0, 1.0, 2.0]), (2, [9.0, 0.0], [0.0, 4.0, 7.0])]
+    schema = "query_id long, vector array<double>, distances array<double>"
+    searches = small_frame(spark, rows, schema)
+    assert sampled_recall(nodes, searches, 2, 10) == 0.75
+    assert sampled_recall(nodes, searches, 2, 1) in (0.5, 1)
+    assert sampled_recall(nodes.limit(0), searches, 2, 10) == 1
+    assert sampled_recall(nodes, searches.limit(0), 2, 10) == 1
+
+
+def test_narrow_beams_widen_until_they_reach_the_recall(spark, monkeypatch, caplog):
+    points = np.random.default_rng(1).normal(size=(1000, 24)).astype("f4")
+    rows = list(enumerate(points.tolist()))
+    graph = NeighbourGraph.build(embeddings(spark, rows[:960]), degree=8, max_passes=2)
+    asked = embeddings(spark, rows[960:], "query_id")
+    truth = {(q, n) for q, point in rows[960:] for n, _ in plain_nearest(points[:960], point, 10)}
+
+    def recall():
+        found = nearest_neighbours(graph, asked, beam_width=1, min_recall=0.99).collect()
+        return len(truth & {(row.query_id, row.vec_id) for row in found}) / len(truth)
+
+    assert recall() >= 0.99 and "higher degree" not in caplog.text
+    monkeypatch.setattr("touchcredit.llm.graph_search._MAX_BEAM_WIDTH", 1)
+    assert recall() < 0.99 and "higher degree" in caplog.text
+
+
 def test_copies_ties_and_odd_rows(spark, skewed, monkeypatch):
     monkeypatch.setattr("touchcredit.llm.graph_search._VISITS_PER_TASK", 2)
     grid = [[n % 5 + 2, n // 5] for n in range(25)]

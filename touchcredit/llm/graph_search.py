@@ -3,8 +3,12 @@
 Each query keeps a beam of the nearest nodes it has met. In one hop, all queries follow the links of
 the nodes that have newly entered their beams, by a join with the graph, and are measured against
 what lies there in the blocks that hold those vectors. No task ever holds the graph.
+
+A beam of fixed width misses more as the graph grows. So a few queries are audited by brute force,
+and all go on with beams twice as wide until those reach the recall that was asked for.
 """
 
+import logging
 from functools import partial, reduce
 
 import numpy as np
@@ -15,38 +19,54 @@ from pyspark.sql import functions as F
 from touchcredit.llm import arrays
 from touchcredit.llm.lanes import probe_shards
 from touchcredit.llm.neighbour_graph import NeighbourGraph, searchable_vectors, with_digest
+from touchcredit.llm.recall import sampled_recall
 from touchcredit.llm.vectors import bucket, first_ranks, matrices
 from touchcredit.sources.workspace import materialize, materialize_steps
 
+log = logging.getLogger(__name__)
+
 _MET = "array<struct<distance: double, node: long>>"
 _MEASURED = "query_id long, distance double, node long"
 _ENTRY_NODES = 32
 _NODES_PER_ENTRANCE = 1024
 _VISITS_PER_TASK = 1 << 16
+_MAX_BEAM_WIDTH = 1 << 13
 
 
 def nearest_neighbours(
-    graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam_width: int = 256
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    k: int = 10,
+    beam_width: int = 256,
+    min_recall: float = 0.93,
+    audited_queries: int = 128,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Queries have a ``query_id`` and an ``embedding``. The score is the exact Euclidean distance;
     ties go to the smaller id, and a query does not find its own id. A query ends when a hop brings
-    nothing new into the nearest quarter of its beam, so a wider beam buys recall with time.
+    nothing new into the nearest quarter of its beam, so a wider beam buys recall with time. Beams
+    start at ``beam_width`` and double until ``audited_queries`` of them reach ``min_recall``; zero
+    skips the audit. If beams of 8,192 nodes fall short, their results come with a warning.
 
     Null, zero and non-finite queries get no rows, rows of one id count once, and short vectors end
     in zeros. Other columns are ignored. An empty graph or an empty table gives no rows.
     """
     width = max(beam_width, 4 * (k + 1))
-    beams = materialize(_starts(graph, queries))
-    finished = [beams.limit(0)]
-    while count := beams.count():
-        beams = materialize_steps(queries.sparkSession, partial(_hop, graph, beams, count, width))
-        finished.append(beams.where("NOT searching"))
-        beams = beams.where("searching")
+    beams = _settled(graph, materialize(_starts(graph, queries)), width)
+    while min_recall:
+        searches = beams.withColumn("distances", F.slice("beam.distance", 1, k + 1))
+        recall = sampled_recall(graph.nodes, searches, k, audited_queries)
+        log.info("beams of %d nodes have a recall of %.3f", width, recall)
+        if recall >= min_recall:
+            break
+        if width >= _MAX_BEAM_WIDTH:
+            log.warning("the recall stays at %.3f; build the graph with a higher degree", recall)
+            break
+        width = min(2 * width, _MAX_BEAM_WIDTH)
+        beams = _settled(graph, beams.withColumn("frontier", F.col("beam.node")), width)
 
     nearest = F.explode(F.slice("beam.node", 1, width // 4)).alias("node")
-    beams = reduce(DataFrame.union, finished)
     found = beams.select("query_id", F.col("vector").alias("own"), nearest)
     gaps = F.zip_with("own", "vector", lambda a, b: F.zeroifnull(a) - F.zeroifnull(b))
     distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
@@ -76,6 +96,16 @@ def _starts(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
     )
 
 
+def _settled(graph: NeighbourGraph, beams: DataFrame, width: int) -> DataFrame:
+    """The beams after as many hops as each of them needs."""
+    finished = [beams.limit(0)]
+    while count := beams.count():
+        beams = materialize_steps(beams.sparkSession, partial(_hop, graph, beams, count, width))
+        finished.append(beams.where("NOT searching"))
+        beams = beams.where("searching")
+    return reduce(DataFrame.union, finished)
+
+
 def _hop(graph: NeighbourGraph, beams: DataFrame, count: int, width: int) -> DataFrame:
     radius = F.coalesce(F.get("beam.distance", width - 1), F.lit(float("inf")))
     onward = F.array_append(F.coalesce("links", F.array()), F.col("node"))
