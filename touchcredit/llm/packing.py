@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.llm import arrays
 from touchcredit.llm.packing_plan import Recipe, plan_recipes, wasteful_recipes
-from touchcredit.llm.texts import bounded_batches, whole_text
+from touchcredit.llm.texts import bounded_batches, map_texts, whole_text
 from touchcredit.llm.tokenizer import BatchEncoder
 from touchcredit.sources.workspace import materialize, small_frame
 
@@ -51,7 +51,7 @@ def cut_pieces(
             yield _pieces(batch["doc_id"], separated, np.diff(bounds) + 1, window)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(cut, _PIECES)
+    return map_texts(texts, cut, _PIECES)
 
 
 def pack(

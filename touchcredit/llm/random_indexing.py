@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.llm import arrays
-from touchcredit.llm.texts import bounded_batches, whole_text
+from touchcredit.llm.texts import bounded_batches, map_texts, whole_text
 from touchcredit.llm.words import ALPHANUMERIC, NOT_SPACE, Words, byte_classes
 from touchcredit.operators.skew import parallelism
 
@@ -39,7 +39,7 @@ class WordVectors:
         """Sum up the contexts in all texts: first within tasks, then by stripe of slots."""
         schema = "stripe int, sums binary"
         texts = docs.select(whole_text().alias("text"))
-        parts = texts.mapInArrow(partial(_context_sums, slots, dimensions), schema)
+        parts = map_texts(texts, partial(_context_sums, slots, dimensions), schema)
         # With more tasks than stripes, each stripe is first added up in several lanes.
         if (lanes := parallelism(docs.sparkSession) // _STRIPES) > 1:
             dealt = parts.withColumn("lane", F.spark_partition_id() % lanes)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.llm import arrays
 from touchcredit.llm.sieve import sieve
-from touchcredit.llm.texts import bounded_batches
+from touchcredit.llm.texts import bounded_batches, map_texts
 from touchcredit.llm.words import Words
 from touchcredit.operators.skew import hot_keys, lookup
 from touchcredit.sources.workspace import materialize
@@ -87,7 +87,7 @@ def shared_excerpts(passages: DataFrame, anchoring: Anchoring) -> DataFrame:
     section of reference text that it is part of or is to be matched against.
     """
     schema = f"{PASSAGE_SCHEMA}, first long, windows long, anchor long"
-    stretches = materialize(passages.mapInArrow(anchoring.stretches, schema))
+    stretches = materialize(map_texts(passages, anchoring.stretches, schema))
     owners = materialize(
         stretches.groupBy("anchor")
         .agg(
@@ -111,7 +111,7 @@ def shared_excerpts(passages: DataFrame, anchoring: Anchoring) -> DataFrame:
     )
     schema = f"{PASSAGE_SCHEMA}, text binary, words long, is_reference boolean, home long"
     routed, _ = sieve(passages, routes, "doc_id")
-    return routed.join(routes, PASSAGE).mapInArrow(anchoring.cut, schema)
+    return map_texts(routed.join(routes, PASSAGE), anchoring.cut, schema)
 
 
 def _chained(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.llm import spans
-from touchcredit.llm.texts import bounded_batches, text_hash, whole_text
+from touchcredit.llm.texts import bounded_batches, map_texts, text_hash, whole_text
 from touchcredit.operators.skew import lookup
 from touchcredit.sources.workspace import materialize
 
@@ -88,7 +88,7 @@ def find_secrets(
         whole_text().alias("text"),
     )
     schema = f"doc_id long, text_hash long, owner long, repository long, {_CANDIDATE}"
-    candidates = materialize(texts.mapInArrow(_scan, schema))
+    candidates = materialize(map_texts(texts, _scan, schema))
     # Each step sums up within tasks first, so a value that millions hold weighs on no one task.
     ownership = materialize(
         candidates.groupBy("secret_hash", "owner")

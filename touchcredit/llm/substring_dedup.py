@@ -29,7 +29,7 @@ from touchcredit.llm.automaton import SuffixAutomaton
 from touchcredit.llm.lanes import probe_shards
 from touchcredit.llm.reference_shards import PASSAGE, PASSAGE_SCHEMA, Anchoring, shared_excerpts
 from touchcredit.llm.sieve import with_rare_findings
-from touchcredit.llm.texts import bounded_batches, spare_name, text_hash
+from touchcredit.llm.texts import bounded_batches, map_texts, spare_name, text_hash
 from touchcredit.llm.words import SPACE, Words
 from touchcredit.sources.workspace import materialize_steps
 
@@ -85,7 +85,7 @@ def remove_repeated_spans(
     rows = docs.drop(*added.names)
     copied = materialize_steps(spark, copied_spans)
     marked = with_rare_findings(rows, copied, spare_name(rows, "copied"))
-    return marked.mapInArrow(partial(_remove, counts), StructType([*rows.schema, *added]))
+    return map_texts(marked, partial(_remove, counts), StructType([*rows.schema, *added]))
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 BATCH_BYTES = 1 << 20
 
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TRANSFER_BYTES = 4 << 20
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """The text as valid UTF-8; empty if it is null."""
@@ -63,6 +66,23 @@ def bounded_batches(
             pa.default_memory_pool().release_unused()
 
 
+def map_texts(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts.
+
+    Spark sends up to 64 MB to Python at once, and each task keeps several copies of that outside
+    the heap. So the session gets the limit ``TRANSFER_BYTES``, unless it has one of its own. The
+    limit stays, since Spark reads it only when the result is computed.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(TRANSFER_SETTING, None) is None:
+        settings.set(TRANSFER_SETTING, TRANSFER_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def map_column(
     rows: DataFrame,
     source: Column,
@@ -84,4 +104,4 @@ def map_column(
             *kept, values = batch.columns
             yield pa.record_batch([*kept, compute(values)], names=schema.names)
 
-    return rows.select(*keep, source.alias(added.name)).mapInArrow(run, schema)
+    return map_texts(rows.select(*keep, source.alias(added.name)), run, schema)
