@@ -44,6 +44,11 @@ def summary(docs):
     return spans.summary(docs, sanitisation.find_personal_data(docs), KINDS)
 
 
+def reported_terms(spark, rows, disclosure=sanitisation.Disclosure()):
+    found = sanitisation.find_personal_data(documents(spark, rows), disclosure)
+    return found.where("kind = 'term'").select("doc_id", "start", "end")
+
+
 def test_base_spans_equal_a_plain_scan(spark):
     parts = ["a", "@", "@b.c", ".", "_", "+1", " ", "-", "(", "😀", "\n", "0"]
     parts += ["25.", "256.", "1.2.", "4111 1111 1111 1111", "5550123", "000000000007."]
@@ -99,5 +104,39 @@ def test_the_threshold_is_a_share_of_the_entitys_information(spark):
         assert found.where("kind = 'term'").count() == expected
 
 
+def test_a_name_in_the_heading_reveals_the_address_in_the_signature(spark):
+    letters = [(n, f"Zyxie {'plain ' * 500} note{n} z@mail.test") for n in range(3)]
+    logs = [(n, f"Quill 999.1.1.1 10.0.0.1 note{n}") for n in range(3, 6)]
+    others = [(n, "plain 999 1") for n in range(6, 60)]
+    assert_rows(reported_terms(spark, letters + logs + others), [(n, 0, 5) for n in range(6)])
+
+
+def test_a_term_is_reported_in_every_document_of_a_common_entity(spark, skewed):
+    letters = [(n, f"Zyxie {'plain ' * n} z@mail.test note{n}") for n in range(98)]
+    letters += [(None, "Zyxie z@mail.test"), (98, letters[-1][1])]
+    others = [(n, "plain") for n in range(100, 299)] + [(299, "Zyxie y@other.test")]
+    assert_rows(reported_terms(spark, letters + others), [(n, 0, 5) for n, _ in letters])
+
+
+def test_each_entity_of_a_document_has_its_own_bound_on_terms(spark):
+    # At half the information, 4 of 64 documents allow a term 16, and 16 of 64 allow it 32.
+    reach = {"aa": 16, "bb": 32, "cc": 33, "plain " * 30: 64, "z@mail.test": 4, "10.0.0.1": 16}
+    rows = [(n, " ".join(part for part, docs in reach.items() if n < docs)) for n in range(64)]
+    shared = {"dd": [*range(4), *range(40, 52)], "ee": [*range(4), *range(40, 53)]}
+    for word, holders in shared.items():
+        rows = [(n, f"{word if n in holders else '--'} {text}") for n, text in rows]
+    rows = [(n, f"{text} note{n}") for n, text in rows]
+    expected = [(n, 3, 5) for n in range(4)]
+    expected += [(n, start, start + 2) for n in range(16) for start in (6, 9)]
+    assert_rows(reported_terms(spark, rows, sanitisation.Disclosure(0.5)), expected)
+
+
+def test_a_long_list_of_addresses_is_not_paired_with_itself(spark):
+    members = " ".join(f"m{n}@mail.test" for n in range(20_000))
+    lists = [(n, f"Zyxie {'plain ' * 30} {members} note{n}") for n in range(3)]
+    others = [(n, "plain") for n in range(3, 60)]
+    assert_rows(reported_terms(spark, lists + others), [(n, 0, 5) for n in range(3)])
+
+
 def test_an_empty_table(spark):
     assert sanitisation.sanitise(documents(spark, [])).isEmpty()

@@ -6,8 +6,8 @@ if a nickname or a street stands beside one wherever it occurs. After Sánchez a
 carries the information ``IC(c) = -log p(c)``, of which a term ``t`` discloses
 ``PMI(c; t) = log p(c, t) / (p(c) p(t))``. The probabilities are shares of all documents.
 
-A term co-occurs with an entity if it stands within a number of words of it. The work therefore
-grows with the mentions, not with the product of a document's entities and terms.
+A term co-occurs with an entity if one document holds both, however far apart. An entity is paired
+with all terms of its documents but those whose frequency alone proves that they cannot reveal it.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from touchcredit.llm import spans
 from touchcredit.llm.spans import DOCUMENT
 from touchcredit.llm.texts import text_hash, whole_text
-from touchcredit.operators.skew import lookup
+from touchcredit.operators.skew import lookup, with_keys
 from touchcredit.sources.workspace import materialize, materialize_steps
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -84,15 +84,13 @@ def initials(term: Column) -> Column:
 class Disclosure:
     """When a term gives an entity away, and what stands in for it.
 
-    It must disclose ``threshold`` of the entity's information, and stand within ``context_words``
-    of it in ``min_texts`` different texts; copies of one text are no evidence. The context of a
-    mention ends at the next match of its kind. ``generalise`` maps a lower-case term to a broader
-    one, which must not itself look like a term.
+    It must disclose ``threshold`` of the entity's information, and occur with it in ``min_texts``
+    different texts; copies of one text are no evidence. ``generalise`` maps a lower-case term to a
+    broader one, which must not itself look like a term.
     """
 
     threshold: float = 0.9
     min_texts: int = 3
-    context_words: int = 25
     generalise: Callable[[Column], Column] = initials
 
     def forms(self, terms: Column) -> Column:
@@ -107,7 +105,7 @@ class Disclosure:
 def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
     """Findings (see ``spans``) of the ``KINDS`` of entities, and of kind ``term``.
 
-    Where a revealing term stands near its entity, it is reported throughout that document. Its
+    A revealing term is reported wherever it stands, in every document that holds its entity. Its
     replacement is its generalisation, or nothing if that is revealing too. Documents without
     entities are left alone, and an entity that is in every document has nothing to disclose.
 
@@ -123,8 +121,8 @@ def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -
             .groupBy(DOCUMENT)
             .agg(F.first("text").alias("text"), F.count("*").alias("copies"))
         )
-        mentions = materialize(_mentions(suspects, disclosure))
-        revealing = materialize(_revealing_forms(texts, mentions, disclosure))
+        mentions = materialize(_mentions(suspects))
+        revealing = materialize(_revealing_forms(texts, suspects, mentions, disclosure))
         terms = _term_findings(suspects, revealing, disclosure)
         findings = spans.with_covered(terms.unionByName(mentions.select(terms.columns)))
         return findings.where("kind != 'term' OR end > covered").drop("covered")
@@ -146,12 +144,9 @@ def _all_matches(text: Column | str, pattern: str) -> Column:
 
 
 def _matches(texts: DataFrame, kind: str, pattern: str) -> DataFrame:
-    """Each match as ``value``, with its ``place`` and the gaps ``before`` and ``after``."""
-    gaps = F.split("text", pattern)
+    """Each match as ``value``, with its ``place`` and the gap ``before`` it."""
     around = F.arrays_zip(
-        _all_matches("text", pattern).alias("value"),
-        gaps.alias("before"),
-        F.slice(gaps, 2, F.size(gaps)).alias("after"),
+        _all_matches("text", pattern).alias("value"), F.split("text", pattern).alias("before")
     )
     return (
         texts.select(*DOCUMENT, "copies", F.posexplode(around).alias("place", "match"))
@@ -169,67 +164,95 @@ def _located(matches: DataFrame) -> DataFrame:
     return ended.withColumn("start", F.col("end") - F.col("length"))
 
 
-def _mentions(suspects: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """The valid matches, each with its ``entity`` and the ``forms`` of the terms around it."""
-    context = F.concat(
-        F.slice(F.reverse(_all_matches("before", _TERM)), 1, disclosure.context_words),
-        F.slice(_all_matches("after", _TERM), 1, disclosure.context_words),
-    )
+def _mentions(suspects: DataFrame) -> DataFrame:
+    """The valid matches, each with its ``entity``."""
 
     def of_kind(name: str, kind: EntityKind) -> DataFrame:
         value = F.col("value")
         entity = F.when(kind.is_valid(value), F.xxhash64("kind", kind.canonical(value)))
         found = _matches(suspects.where(_occurs(kind)), name, kind.pattern)
-        described = {
-            "entity": entity,
-            "forms": disclosure.forms(context),
-            "replacement": F.lit(f"<{name.upper()}>"),
-        }
-        return found.withColumns(described).drop("value", "before", "after")
+        described = {"entity": entity, "replacement": F.lit(f"<{name.upper()}>")}
+        return found.withColumns(described).drop("value", "before")
 
     matches = reduce(DataFrame.unionByName, (of_kind(*entry) for entry in KINDS.items()))
     return _located(matches).where("entity IS NOT NULL")
 
 
-def _revealing_forms(texts: DataFrame, mentions: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """For each document, the ``form`` of each term that reveals an entity near which it stands."""
+def _held_entities(mentions: DataFrame, total: int, disclosure: Disclosure) -> DataFrame:
+    """For each distinct text, its ``copies`` and each ``entity`` that a term could reveal.
 
-    def supported(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-        per_document = rows.select(*keys, *DOCUMENT, "copies").distinct()
-        counted = per_document.groupBy(keys).agg(
-            F.sum("copies").alias(name), F.count_distinct("text_hash").alias("texts")
+    A term shares at most ``entity_docs`` documents with an entity, so it misses the threshold if it
+    is in more than ``max_form_docs``. Entities of the very same texts are revealed by the same
+    terms, and one stands for them all: a list of addresses is not paired with itself.
+    """
+    held = materialize(
+        mentions.select(*DOCUMENT, "copies", "entity")
+        .distinct()
+        .groupBy("text_hash", "entity")
+        .agg(F.sum("copies").alias("copies"))
+    )
+    entity_docs = F.col("entity_docs")
+    # Rounded up, so that no rounding error costs a term that just meets the threshold.
+    max_form_docs = F.ceil(entity_docs * F.pow(total / entity_docs, 1 - disclosure.threshold))
+    entities = materialize(
+        held.groupBy("entity")
+        .agg(
+            F.sum("copies").alias("entity_docs"),
+            F.count("*").alias("texts"),
+            F.bit_xor("text_hash").alias("texts_hash"),
         )
-        return counted.where(F.col("texts") >= disclosure.min_texts).drop("texts")
+        .where((F.col("texts") >= disclosure.min_texts) & (entity_docs < total))
+        .groupBy("entity_docs", "texts", "texts_hash")
+        .agg(F.min("entity").alias("entity"))
+        .select("entity", "entity_docs", max_form_docs.alias("max_form_docs"))
+    )
+    return lookup(held, entities, "entity", "inner")
+
 
-    entities = materialize(supported(mentions, ["entity"], "entity_docs"))
-    near = lookup(mentions, entities, "entity", "inner").withColumn("form", F.explode("forms"))
-    near = materialize(near.select(*DOCUMENT, "copies", "entity", "entity_docs", "form"))
-    pairs = materialize(supported(near, ["entity", "entity_docs", "form"], "joint_docs"))
+def _revealing_forms(
+    texts: DataFrame, suspects: DataFrame, mentions: DataFrame, disclosure: Disclosure
+) -> DataFrame:
+    """For each distinct text, the ``form`` of each term that reveals one of its entities."""
+    total = texts.count()
+    held = materialize(_held_entities(mentions, total, disclosure))
 
     all_forms = F.explode_outer(disclosure.forms(_all_matches("text", _TERM))).alias("form")
     frequencies = texts.select(all_forms).groupBy("form").agg(F.count("*").alias("form_docs"))
-    frequencies = materialize(frequencies.join(pairs.select("form").distinct(), "form"))
-
-    information = F.log(F.lit(texts.count()) / F.col("entity_docs"))
+    frequencies = materialize(frequencies.where(F.col("form_docs") >= disclosure.min_texts))
+
+    # The forms too common for every entity of their text go before any pair is made.
+    is_rare_enough = F.col("form_docs") <= F.col("max_form_docs")
+    loosest = held.groupBy("text_hash").agg(F.max("max_form_docs").alias("max_form_docs"))
+    holders = suspects.dropDuplicates(["text_hash"]).join(loosest, "text_hash")
+    forms = materialize(holders.select("text_hash", "max_form_docs", all_forms))
+    candidates = lookup(forms, frequencies, "form", "inner").where(is_rare_enough)
+    candidates = materialize(candidates.drop("max_form_docs"))
+    pairs = candidates.join(held, "text_hash").where(is_rare_enough)
+
+    information = F.log(total / F.col("entity_docs"))
     disclosed = information + F.log(F.col("joint_docs") / F.col("form_docs"))
-    revealing = lookup(pairs, frequencies, "form", "inner").where(
-        (information > 0) & (disclosed >= disclosure.threshold * information)
+    revealing = materialize(
+        pairs.groupBy("entity", "entity_docs", "form", "form_docs")
+        .agg(F.sum("copies").alias("joint_docs"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= disclosure.min_texts)
+        .where(disclosed >= disclosure.threshold * information)
+        .select("entity", "form")
     )
-    exposed = near.join(revealing, ["entity", "form"], "left_semi")
-    return exposed.select(*DOCUMENT, "form").distinct()
+    exposed = pairs.join(revealing, ["entity", "form"], "left_semi")
+    return exposed.select("text_hash", "form").distinct()
 
 
 def _term_findings(suspects: DataFrame, revealing: DataFrame, disclosure: Disclosure) -> DataFrame:
     """Every occurrence of a document's revealing terms, with what may stand in for it."""
-    too_close = revealing.select(*DOCUMENT, F.col("form").alias("broader"), F.lit("").alias("none"))
+    too_close = revealing.withColumnRenamed("form", "broader").withColumn("none", F.lit(""))
     replacements = (
         revealing.withColumn("broader", disclosure.generalise(F.col("form")))
-        .join(too_close, [*DOCUMENT, "broader"], "left")
-        .select(*DOCUMENT, "form", F.coalesce("none", "broader", F.lit("")).alias("replacement"))
+        .join(too_close, ["text_hash", "broader"], "left")
+        .select("text_hash", "form", F.coalesce("none", "broader", F.lit("")).alias("replacement"))
     )
-    terms = _matches(suspects.join(revealing, DOCUMENT, "left_semi"), "term", _TERM)
+    terms = _matches(with_keys(suspects, revealing, "text_hash"), "term", _TERM)
     return (
         _located(terms.withColumn("form", F.lower("value")))
-        .join(replacements, [*DOCUMENT, "form"])
+        .join(replacements, ["text_hash", "form"])
         .select(*DOCUMENT, "kind", "start", "end", "replacement")
     )
