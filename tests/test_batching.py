@@ -1,3 +1,4 @@
+import gzip
 import json
 from collections import Counter
 
@@ -92,3 +93,10 @@ def test_a_saved_payload_is_found_by_its_batch_number(spark, tmp_path):
     assert json.loads(folder.find(3)) == {"customer_journeys": expected}
     assert folder.find(0) is None and folder.find(4) is None
     assert len(list(tmp_path.rglob("first_batch=*"))) == 2
+
+
+def test_payloads_are_saved_as_gzipped_json_lines(spark, tmp_path):
+    payloads = spark.sql("""SELECT 1 AS first_batch, 7 AS batch_id, '{"a": "é"}' AS payload""")
+    PayloadFolder(spark, str(tmp_path)).write(payloads)
+    (file,) = tmp_path.rglob("part-*")
+    assert json.loads(gzip.decompress(file.read_bytes())) == {"batch_id": 7, "payload": {"a": "é"}}

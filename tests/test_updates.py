@@ -14,15 +14,17 @@ from tests.support import (
     assert_rows,
     frame,
     order,
+    physical_plan,
     session,
     sql_rows,
     write_tables,
 )
 from touchcredit.operators import audits
-from touchcredit.plans import ingest
+from touchcredit.operators.revisions import REVISED_COSTS
+from touchcredit.plans import ingest, upkeep
 from touchcredit.queries import runs, streams, updates
 from touchcredit.queries.definitions import definition
-from touchcredit.schemas import CREDITS, REPORT
+from touchcredit.schemas import COST_CORRECTIONS, COSTS, CREDITS, REPORT
 from touchcredit.sources.stored import StoredTable
 
 
@@ -167,6 +169,17 @@ def test_a_change_to_one_user_writes_only_a_few_rows(spark, skewed, tmp_path, mo
     assert 0 < sum(written) < 100
 
 
+def test_a_merged_table_is_read_without_a_shuffle(spark, skewed, tmp_path):
+    noon, costs = datetime.datetime(2024, 2, 1, 12), {f"s{n}": 1.0 for n in range(5_000)}
+    corrected = {f"s{n}": 2.0 for n in range(4_500, 5_100)}
+    corrections = [(number, noon, *row) for number, row in enumerate(corrected.items())]
+    table = ingest.revised_table(str(tmp_path), REVISED_COSTS, frame(spark, COSTS, costs.items()))
+    incoming = frame(spark, COST_CORRECTIONS, corrections)
+    merged = upkeep.Change.of(REVISED_COSTS, table.read(), incoming).merged
+    assert "hashpartitioning" not in physical_plan(merged)
+    assert_rows(COSTS.conform(merged), (costs | corrected).items())
+
+
 def test_sums_exactly_at_the_tolerance_pass(spark):
     shares = {"low": [0.98], "edge": [0.33] * 3, "top": [0.91, 0.1], "high": [1.02], "none": [None]}
     rows = [(name, "s", share) for name, found in shares.items() for share in found]

@@ -42,7 +42,8 @@ class SessionUpsert(StreamJob):
         super().__init__(feed, output_dir)
         self.rejected = self.table(REJECTED_LINES)
         self.sessions = self.table(REVISED_SESSIONS.spec, REVISED_SESSIONS.newest)
-        self.sessions.create(REVISED_SESSIONS.unrevised(sessions))
+        if not self.sessions.exists():
+            self.sessions.create(REVISED_SESSIONS.unrevised(sessions))
 
     def write(self, rows: DataFrame, tag: str) -> None:
         accepted, rejected = split_lines(self.settle(parse_feed(rows)))
