@@ -16,10 +16,11 @@ from tests.support import (
     order,
     physical_plan,
     session,
+    settings,
     sql_rows,
     write_tables,
 )
-from touchcredit.operators import audits
+from touchcredit.operators import audits, key_filter
 from touchcredit.operators.revisions import REVISED_COSTS
 from touchcredit.plans import ingest, upkeep
 from touchcredit.queries import runs, streams, updates
@@ -180,6 +181,39 @@ def test_a_merged_table_is_read_without_a_shuffle(spark, skewed, tmp_path):
     assert_rows(COSTS.conform(merged), (costs | corrected).items())
 
 
+def test_a_change_leaves_null_and_repeated_keys_as_they_are(spark):
+    noon = datetime.datetime(2024, 2, 1, 12)
+    watched = [("twice", 1.0), ("twice", 2.0), ("copy", None), ("copy", None), (None, 3.0)]
+    rows = [*watched, ("fixed", 4.0), ("fixed", 5.0), ("other", 6.0)]
+    table = frame(spark, REVISED_COSTS.spec, [(*row, None, None) for row in rows])
+    incoming = frame(spark, COST_CORRECTIONS, [(1, noon, "fixed", 7.0)] * 2)
+    change = upkeep.Change.of(REVISED_COSTS, table, incoming, frame(spark, COSTS, watched))
+    assert_rows(COSTS.conform(change.excerpt), [*watched, ("fixed", 7.0)])
+    assert_rows(COSTS.conform(change.merged), [*watched, ("fixed", 7.0), ("other", 6.0)])
+
+
+def test_an_update_scans_the_stored_sessions_to_merge_to_score_and_to_report(
+    spark, skewed, awkward_dir, tmp_path, monkeypatch
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    # Filters this weak let many unwanted users through, which must not show in the results.
+    monkeypatch.setattr(key_filter, "MAX_PAGES", 1)
+    monkeypatch.setattr(key_filter, "_WORDS_PER_PAGE", 1)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        report = runs.incremental_update_run(spark, awkward_dir, str(tmp_path))
+    assert "".join(plans).count("session_sources/000001-whole") == 3
+    assert "".join(plans).count("session_costs/000001-whole") == 2
+    assert_rows(report, sql_rows(awkward_dir, definition("incremental_update_run")))
+    first = "SELECT conv_id, session_id, ihc FROM {{rounded_credits of touchpoints_after_update}}"
+    assert_rows(StoredTable(spark, str(tmp_path), CREDITS).read(), sql_rows(awkward_dir, first))
+
+
 def test_sums_exactly_at_the_tolerance_pass(spark):
     shares = {"low": [0.98], "edge": [0.33] * 3, "top": [0.91, 0.1], "high": [1.02], "none": [None]}
     rows = [(name, "s", share) for name, found in shares.items() for share in found]
