@@ -1,10 +1,10 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests import awkward
-from tests.support import SKEW_SETTINGS, settings, write_tables
+from tests.support import SKEW_SETTINGS, physical_plan, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +41,24 @@ def skewed(spark):
     """Treat a few dozen rows of one key as hot, and broadcast nothing of unknown size."""
     with settings(spark, SKEW_SETTINGS):
         yield
+
+
+@pytest.fixture
+def scans(spark, monkeypatch):
+    """Tell how often a path is scanned by all that the test stores, counts or collects."""
+    plans, frame_type = [], type(spark.range(0))
+
+    def record(owner, name):
+        action = getattr(owner, name)
+
+        def recording(self, *arguments, **options):
+            plans.append(physical_plan((self if owner is frame_type else self._df).select("*")))
+            return action(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, recording)
+
+    record(DataFrameWriter, "parquet")
+    record(frame_type, "count")
+    record(frame_type, "collect")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield lambda path: "".join(plans).count(path)

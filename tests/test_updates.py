@@ -11,6 +11,7 @@ from tests import awkward
 from tests.support import (
     SHOP,
     SHOP_CREDITS,
+    SHOP_REPORT,
     assert_rows,
     frame,
     order,
@@ -192,7 +193,7 @@ def test_a_change_leaves_null_and_repeated_keys_as_they_are(spark):
     assert_rows(COSTS.conform(change.merged), [*watched, ("fixed", 7.0), ("other", 6.0)])
 
 
-def test_an_update_scans_the_stored_sessions_to_merge_to_score_and_to_report(
+def test_an_update_scans_the_stored_sessions_to_score_and_to_report(
     spark, skewed, awkward_dir, tmp_path, monkeypatch
 ):
     plans, write = [], DataFrameWriter.parquet
@@ -207,13 +208,32 @@ def test_an_update_scans_the_stored_sessions_to_merge_to_score_and_to_report(
     monkeypatch.setattr(key_filter, "_WORDS_PER_PAGE", 1)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         report = runs.incremental_update_run(spark, awkward_dir, str(tmp_path))
-    assert "".join(plans).count("session_sources/000001-whole") == 3
-    assert "".join(plans).count("session_costs/000001-whole") == 2
+    assert "".join(plans).count("session_sources/000001-whole") == 2
+    assert "".join(plans).count("session_costs/000001-whole") == 1
     assert_rows(report, sql_rows(awkward_dir, definition("incremental_update_run")))
     first = "SELECT conv_id, session_id, ihc FROM {{rounded_credits of touchpoints_after_update}}"
     assert_rows(StoredTable(spark, str(tmp_path), CREDITS).read(), sql_rows(awkward_dir, first))
 
 
+def test_a_first_update_finds_copies_and_revised_rows_in_one_scan(spark, tmp_path, scans):
+    noon = datetime.datetime(2024, 2, 1, 12)
+    odd = [("twice", 1.0), ("twice", 2.0), ("copy", None), (None, 3.0), (None, 4.0)]
+    costs = SHOP["session_costs"] + odd + odd + [("fixed", 4.0), ("fixed", 5.0), ("once", 6.0)]
+    corrected = [("fixed", 7.0), ("once", None), ("new", 8.0)]
+    corrections = [(number, noon, *row) for number, row in enumerate(corrected)]
+    tables = SHOP | dict.fromkeys(LOGS, [])
+    folder = write_tables(
+        tmp_path / "in", **tables | {"session_costs": costs, "cost_corrections": corrections}
+    )
+    report = runs.incremental_update_run(spark, folder, str(tmp_path))
+    assert scans("session_costs/000001-whole") == 1
+    # The first run checks, counts and reports the credits; the update counts and splits them.
+    assert scans(f"{CREDITS.name}/000001-whole") <= 6
+    assert_rows(REPORT.conform(report), SHOP_REPORT)
+    stored = ingest.revised_table(str(tmp_path), REVISED_COSTS, frame(spark, COSTS, []))
+    assert_rows(COSTS.conform(stored.read()), SHOP["session_costs"] + odd + corrected)
+
+
 def test_sums_exactly_at_the_tolerance_pass(spark):
     shares = {"low": [0.98], "edge": [0.33] * 3, "top": [0.91, 0.1], "high": [1.02], "none": [None]}
     rows = [(name, "s", share) for name, found in shares.items() for share in found]
