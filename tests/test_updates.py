@@ -227,13 +227,39 @@ def test_a_first_update_finds_copies_and_revised_rows_in_one_scan(spark, tmp_pat
     )
     report = runs.incremental_update_run(spark, folder, str(tmp_path))
     assert scans("session_costs/000001-whole") == 1
-    # The first run checks, counts and reports the credits; the update counts and splits them.
-    assert scans(f"{CREDITS.name}/000001-whole") <= 6
+    # The first run checks and reports the credits; the update counts them and splits them in two.
+    assert scans(f"{CREDITS.name}/000001-whole") == 5
     assert_rows(REPORT.conform(report), SHOP_REPORT)
     stored = ingest.revised_table(str(tmp_path), REVISED_COSTS, frame(spark, COSTS, []))
     assert_rows(COSTS.conform(stored.read()), SHOP["session_costs"] + odd + corrected)
 
 
+def test_original_rows_are_scanned_once_and_compacted_revisions_still_win(spark, tmp_path):
+    early, late = (datetime.datetime(2024, 2, day) for day in (1, 2))
+    odd = [("twice", 1.0), ("twice", 2.0)]
+    costs = frame(spark, COSTS, [*odd, ("a", 1.0), ("b", 1.0), ("b", 2.0), (None, 1.0)] * 2)
+
+    def merged(*rows):
+        corrections = frame(spark, COST_CORRECTIONS, rows)
+        return COSTS.conform(ingest.merge_cost_corrections(costs, corrections, str(tmp_path)))
+
+    restated = merged((5, late, "a", None), (6, None, "b", 6.0), (7, late, None, 7.0))
+    expected = [*odd, ("a", None), ("b", 6.0), (None, 7.0)]
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        assert physical_plan(restated).count("session_costs/000001-whole") == 1
+    assert_rows(restated, expected)
+    ingest.revised_table(str(tmp_path), REVISED_COSTS, costs).compact()
+    assert_rows(merged((1, early, "a", 0.0), (2, None, "b", 0.0), (3, early, None, 0.0)), expected)
+
+
+def test_a_run_does_not_search_its_built_in_credits_for_hot_keys(spark, tmp_path, scans):
+    folder = write_tables(tmp_path / "in", **SHOP, cost_corrections=[])
+    report = runs.stored_run_report(spark, folder, str(tmp_path))
+    # Two audits and two reports, of which the one that starts on its own also counts the credits.
+    assert scans(f"{CREDITS.name}/000001-whole") == 5
+    assert_rows(REPORT.conform(report), SHOP_REPORT)
+
+
 def test_sums_exactly_at_the_tolerance_pass(spark):
     shares = {"low": [0.98], "edge": [0.33] * 3, "top": [0.91, 0.1], "high": [1.02], "none": [None]}
     rows = [(name, "s", share) for name, found in shares.items() for share in found]
