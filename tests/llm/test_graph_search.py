@@ -1,11 +1,12 @@
 import math
+import re
 
 import numpy as np
 
 from tests.llm.support import embeddings
-from tests.support import assert_rows
-from touchcredit.llm.graph_search import nearest_neighbours
-from touchcredit.llm.neighbour_graph import NeighbourGraph
+from tests.support import assert_rows, physical_plan
+from touchcredit.llm.graph_search import _hop, _starts, nearest_neighbours
+from touchcredit.llm.neighbour_graph import _GRAPH, NeighbourGraph, _Descent, with_digest
 from touchcredit.llm.recall import sampled_recall
 from touchcredit.sources.workspace import small_frame
 
@@ -34,6 +35,36 @@ def test_descent_and_search_find_the_nearest_in_clusters(spark):
     assert all(math.isclose(scores[pair], truth[pair]) for pair in scores.keys() & truth.keys())
 
 
+def on_a_line(spark, *places):
+    rows = [(node, [place]) for node, place in enumerate(places)]
+    return with_digest(small_frame(spark, rows, "node long, vector array<double>"))
+
+
+def test_edges_are_grouped_only_by_their_pivot_and_a_hub_keeps_the_nearest(spark):
+    edges = [(0, 1, 1.0), (1, 0, 1.0), (2, 0, 1.5), (3, 0, 1.5), (4, 0, 4.0)]
+    graph = small_frame(spark, [(node, [to], [gap], [True]) for node, to, gap in edges], _GRAPH)
+    descent = _Descent(on_a_line(spark, 5.0, 6.0, 6.5, 3.5, 1.0), degree=2, blocks=3)
+    improved = descent.improved(graph)
+    assert set(re.findall(r"Aggregate\(keys=\[(\w+)", physical_plan(improved))) == {"neighbour"}
+    # Of the tied 2 and 3, only the smaller id gets into the hub's circle and meets 1 there.
+    expected = [(0, [1]), (1, [2, 0]), (2, [1, 0]), (3, [0]), (4, [0])]
+    assert_rows(improved.select("node", "neighbour"), expected)
+    links = descent.links(graph, graph.where("node = 4")).selectExpr("node", "sort_array(links)")
+    assert_rows(links, [(0, [1, 2]), (1, [0]), (2, [0]), (3, [0]), (4, [0])])
+
+
+def test_a_hop_keeps_links_in_lists_and_meets_each_node_once(spark):
+    nodes = on_a_line(spark, 1.0, 2.0, 4.0, 8.0, 16.0)
+    links = small_frame(spark, [(0, [1, 2]), (1, [0, 2])], "node long, links array<long>")
+    graph = NeighbourGraph(nodes, nodes.selectExpr("node AS vec_id", "node"), links, blocks=3)
+    asked = embeddings(spark, [(7, [1.0]), (7, [1.0]), (8, None), (None, [2.0])], "query_id")
+    beams = _starts(graph, asked).drop("frontier").selectExpr("*", "array(0L, 1L, 3L) AS frontier")
+    hopped = _hop(graph, beams, count=1, width=8)
+    assert physical_plan(hopped).count("Generate") == 1
+    met = [(0.0, 0), (1.0, 1), (3.0, 2), (7.0, 3)]
+    assert_rows(hopped.select("query_id", "beam"), [(7, met)])
+
+
 def test_recall_by_hand(spark):
     nodes = small_frame(spark, [([x],) for x in (1.0, 2.0, 3.0, 5.0, 9.0)], "vector array<double>")
     # The first has found 2 and one of the tied 1 and 5; the second has 5 but has missed 3.

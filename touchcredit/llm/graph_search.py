approximate_neighbours: keep edges and links in lists

Symptom: Building and searching the neighbour graph took 15,853 CPU seconds per GB on 51,282 vectors, most of it in the JVM.
Evidence: The costliest stage exploded a pass's edges and collected them again into some 600,000 short lists; each search hop did the same with its links.
Fix: Circles and links travel as lists and are regrouped per block or query in NumPy; a beam is sorted once per hop, and a block's vectors are cleaned once.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1039 -> 945 s, shuffle 6.53 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.52 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 13758 -> 7899 s, shuffle 147.45 -> 135.72 GB, spill 4.39 -> 0.00 GB, read 45.07 -> 44.11 GB, longest task 51 -> 14 s, peak JVM execution memory of a task 340 -> 340 MB; with hot keys, at 0.6 GB of input CPU 922 -> 793 s, shuffle 4.86 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.21 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 
 _MET = "array<struct<distance: double, node: long>>"
 _MEASURED = "query_id long, distance double, node long"
+_VISITS = "query_id long, shard int, nodes array<long>"
 _ENTRY_NODES = 32
 _NODES_PER_ENTRANCE = 1024
 _VISITS_PER_TASK = 1 << 16
@@ -110,12 +111,15 @@ def _hop(graph: NeighbourGraph, beams: DataFrame, count: int, width: int) -> Dat
     radius = F.coalesce(F.get("beam.distance", width - 1), F.lit(float("inf")))
     onward = F.array_append(F.coalesce("links", F.array()), F.col("node"))
     shard = bucket("node", graph.blocks).alias("shard")
+    shards = F.transform("nodes", lambda node: bucket(node, graph.blocks))
     visits = (
         beams.select("query_id", F.explode("frontier").alias("node"))
         .join(graph.links, "node", "left")
-        .select("query_id", F.explode(onward).alias("node"))
-        .groupBy("query_id", shard)
-        .agg(F.collect_set("node").alias("nodes"))
+        .select("query_id", onward.alias("nodes"))
+        .repartition("query_id")
+        .withColumn("shards", shards)
+        .groupBy("query_id")
+        .applyInArrow(_visits, _VISITS)
         .join(beams.select("query_id", "vector", radius.alias("radius")), "query_id")
     )
     # A query visits a block once per hop, so only that many queries can crowd one.
@@ -127,11 +131,12 @@ def _hop(graph: NeighbourGraph, beams: DataFrame, count: int, width: int) -> Dat
         .agg(F.collect_list(F.struct("distance", "node")).alias("met"))
     )
     # Nodes that were met again lie beside their earlier entry.
-    ordered = F.sort_array(F.concat("beam", F.coalesce("met", F.array())))
+    ordered = F.col("ordered")
     beside = F.arrays_zip(ordered.alias("own"), F.slice(ordered, 2, F.size(ordered)).alias("next"))
     distinct = F.filter(beside, lambda pair: ~pair.own.node.eqNullSafe(pair.next.node))["own"]
     return (
         beams.join(met, "query_id", "left")
+        .withColumn("ordered", F.sort_array(F.concat("beam", F.coalesce("met", F.array()))))
         .withColumns({"known": F.col("beam.node"), "beam": F.slice(distinct, 1, width)})
         .withColumn("frontier", F.array_except("beam.node", "known"))
         .withColumn("searching", F.arrays_overlap(F.slice("beam.node", 1, width // 4), "frontier"))
@@ -139,6 +144,20 @@ def _hop(graph: NeighbourGraph, beams: DataFrame, count: int, width: int) -> Dat
     )
 
 
+def _visits(onward: pa.Table) -> pa.Table:
+    """The distinct nodes that the frontier of one query leads to, listed by their shard."""
+    nodes, first = np.unique(arrays.flat_values(onward["nodes"])[0], return_index=True)
+    shards = arrays.flat_values(onward["shards"])[0][first]
+    order = shards.argsort(kind="stable")
+    starts = arrays.run_starts(shards[order])
+    visits = {
+        "query_id": pa.repeat(onward["query_id"][0], len(starts)),
+        "shard": shards[order[starts]],
+        "nodes": arrays.as_lists(nodes[order], np.append(starts, len(order))),
+    }
+    return pa.table(visits)
+
+
 def _measure(width: int, block: pa.Table, visits: pa.Table) -> pa.Table:
     """Of the nodes that each query visits in a block, the nearest that could enter its beam."""
     block = block.sort_by("node")

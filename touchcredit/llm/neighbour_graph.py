@@ -28,6 +28,7 @@ from touchcredit.sources.workspace import materialize, materialize_steps
 
 _LISTS = "node long, neighbour array<long>, distance array<float>"
 _GRAPH = f"{_LISTS}, fresh array<boolean>"
+_SEATS = "block int, node long, pivot array<long>, fresh array<boolean>"
 _MIN_BLOCKS = 8
 _PAIRS_AT_ONCE = 1 << 20
 _SEED_CIRCLE = 512
@@ -114,8 +115,9 @@ class _Descent:
         described = self._compact().join(graph.select("node", radius.alias("radius")), "node")
         in_blocks = (
             self._circles(graph)
-            .groupBy(self._block("pivot"), "node")
-            .agg(F.collect_list("pivot").alias("pivot"), F.collect_list("fresh").alias("fresh"))
+            .select("*", self._block("pivot"))
+            .groupBy("block")
+            .applyInArrow(_seats, _SEATS)
             .join(described, "node")
         )
         return self._accept(graph, self._offers(in_blocks, _circle_offers))
@@ -124,16 +126,18 @@ class _Descent:
         """Circles, and two shortcuts a node: its farthest seed, and a node picked at random."""
         shuffled = Window.partitionBy(self._block("node")).orderBy(F.xxhash64("node"))
         shortcuts = F.array(F.element_at("neighbour", -1), F.lead("node").over(shuffled))
-        far = seeds.select("node", shortcuts.alias("far")).select("node", F.explode("far"))
+        far = seeds.select("node", F.array_compact(shortcuts))
         both = self._circles(graph).drop("fresh").union(far)
-        return both.groupBy("pivot").agg(F.collect_set("node")).toDF("node", "links")
+        links = F.array_distinct(F.flatten(F.collect_list("nodes")))
+        return both.groupBy("pivot").agg(links).toDF("node", "links")
 
     def _circles(self, graph: DataFrame) -> DataFrame:
-        """Each ``pivot`` with every ``node`` it points to, and the nearest that point to it."""
+        """Two rows a ``pivot``: the ``nodes`` it points to, and the nearest that point to it."""
         edges = graph.select("node", F.inline(F.arrays_zip("neighbour", "distance", "fresh")))
-        inward = first_ranks(edges, "neighbour", self.degree, "distance", "node")
-        outward = edges.select("node", "neighbour", "fresh").toDF("pivot", "node", "fresh")
-        return outward.union(inward.select("neighbour", "node", "fresh"))
+        nearest = first_ranks(edges, "neighbour", self.degree, "distance", "node")
+        inward = nearest.groupBy("neighbour").agg(F.collect_list("node"), F.collect_list("fresh"))
+        outward = graph.select("node", "neighbour", "fresh")
+        return outward.union(inward).toDF("pivot", "nodes", "fresh")
 
     def _offers(self, in_blocks: DataFrame, find: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
         degree = self.degree
@@ -151,6 +155,24 @@ class _Descent:
         return bucket(key, self.blocks).alias("block")
 
 
+def _seats(circles: pa.Table) -> pa.Table:
+    """Each node in a block's circles, with their pivots and whether it is fresh in each.
+
+    Spark would sort all edges and keep a buffer for each of these many short lists.
+    """
+    node, sizes = arrays.flat_values(circles["nodes"])
+    order = node.argsort()
+    starts = arrays.run_starts(node[order])
+    bounds = np.append(starts, len(order))
+    seats = {
+        "block": pa.repeat(circles["block"][0], len(starts)),
+        "node": node[order[starts]],
+        "pivot": arrays.as_lists(circles["pivot"].to_numpy().repeat(sizes)[order], bounds),
+        "fresh": arrays.as_lists(arrays.flat_values(circles["fresh"])[0][order], bounds),
+    }
+    return pa.table(seats)
+
+
 def _seed_offers(degree: int, block: pa.Table) -> pa.Table:
     ids = block["node"].to_numpy()
     shuffled = arrays.mix(ids.view(np.uint64)).argsort()
@@ -182,6 +204,7 @@ def _local_join(
     met in an earlier pass.
     """
     ids, (vectors,) = block["node"].to_numpy(), matrices(block["vector"])
+    np.nan_to_num(vectors, copy=False)
     sizes = arrays.run_sizes(circle)
     seats = (arrays.groups_of(sizes), arrays.places_of(sizes))
     seated = np.full((len(sizes), sizes.max()), -1, np.int32)
@@ -192,21 +215,22 @@ def _local_join(
     for start in range(0, len(seated), step):
         rows, new = seated[start : start + step], is_fresh[start : start + step]
         distances = _within_circles(vectors[rows])
-        distances[np.broadcast_to(rows[:, None, :] < 0, distances.shape)] = np.inf
-        reach = np.where(rows < 0, -1, radius[rows])
+        np.copyto(distances, np.inf, where=rows[:, None, :] < 0)
+        reach = np.where(rows < 0, -1, radius[rows]).astype(distances.dtype)
         if rows.shape[1] > 2 * degree:
             reach = np.minimum(reach, np.partition(distances, degree)[:, :, degree])
         unmet = new[:, :, None] | new[:, None, :]
-        at, one, other = np.nonzero((distances <= reach[:, :, None]) & unmet)
+        near = np.flatnonzero((distances <= reach[:, :, None]) & unmet)
+        at, one, other = np.unravel_index(near, distances.shape)
         real = (one != other) & (rows[at, other] >= 0)
-        found.append((rows[at, one][real], rows[at, other][real], distances[at, one, other][real]))
+        found.append((rows[at, one][real], rows[at, other][real], distances.take(near[real])))
     one, other, distance = map(np.concatenate, zip(*found))
     return _nearest_lists(ids, one, other, distance, degree)[0]
 
 
 def _within_circles(vectors: np.ndarray) -> np.ndarray:
     """All distances in each circle. Centring keeps those between near copies precise."""
-    centred = np.nan_to_num(vectors).astype(float)
+    centred = vectors.astype(float)
     centred -= centred[:, :1].copy()
     squares = centred @ (-2 * centred.transpose(0, 2, 1))
     norms = np.einsum("ijk,ijk->ij", centred, centred)

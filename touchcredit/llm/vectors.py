@@ -32,7 +32,7 @@ def matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
     return dense
 
 
-def bucket(key: str, count: int) -> Column:
+def bucket(key: Column | str, count: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
 
 
